@@ -1,0 +1,107 @@
+"""What the plans share: working copies of stored tables, summaries, and pieces of SQL.
+
+A plan never changes its data folder. A job that writes gets fresh tables in the shared scratch
+folder, and the plan returns what the job stored there.
+
+The `*_SQL` constants state results a second time, in DuckDB's dialect and as plainly as possible.
+The tests compare each plan with its SQL.
+"""
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartlake.operators.joins import union_all
+from chartlake.scratch import scratch_folder
+from chartlake.sources.datasets import TableDump
+from chartlake.sources.lake import Lake
+from chartlake.sources.warehouse import FolderWarehouse
+from chartlake.tables import DATE
+
+# The scheduled start of the weekly run. Stamping loads with it makes the plans repeatable.
+RUN_CLOCK = "02:30:00"
+
+LAKE_IDS = {
+    "regions": "region_code",
+    "categories": "category_id",
+    "videos": "video_id",
+    "comments": "comment_id",
+}
+WAREHOUSE_IDS = {**LAKE_IDS, "categories": "category_key", "video_stats": "video_id"}
+
+
+def lake_copy(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+    """A new lake with the named tables of the data folder, by default all."""
+    lake = Lake(scratch_folder(spark, "lake"))
+    TableDump(spark, data_dir, "lake").restore(lake, *names)
+    return lake
+
+
+def warehouse_copy(spark: SparkSession, data_dir: str, *names: str) -> FolderWarehouse:
+    """A new warehouse with the named tables of the data folder, by default all."""
+    warehouse = FolderWarehouse(scratch_folder(spark, "warehouse"))
+    TableDump(spark, data_dir, "dw").restore(warehouse, *names)
+    return warehouse
+
+
+def summarise_tables(
+    tables: Mapping[str, DataFrame], ids: Mapping[str, str], by_date: Collection[str] = ()
+) -> DataFrame:
+    """Rows that have an id, distinct ids and likes: per table, and for some per ingestion date."""
+    rows = union_all(
+        [
+            table.selectExpr(
+                f"'{name}' AS table_name",
+                DATE if name in by_date else f"'all' AS {DATE}",
+                f"string({ids[name]}) AS id",
+                f"bigint({'like_count' if 'like_count' in table.columns else 'NULL'}) AS likes",
+            )
+            for name, table in tables.items()
+        ]
+    )
+    return (
+        rows.dropna(subset=["id"])
+        .groupBy("table_name", DATE)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("id").alias("id_count"),
+            F.sum("likes").alias("like_sum"),
+        )
+    )
+
+
+def files_sql(table: str) -> str:
+    """The files of a table with their folders and `items`, which is null if a body is unusable."""
+    return f"""(
+        SELECT *, split_part(path, '/', 2) AS run_date, split_part(path, '/', 3) AS region_code,
+            CASE WHEN json_valid(body) THEN
+                CASE WHEN json_type(body, '$.items') = 'ARRAY'
+                    THEN json_extract(body, '$.items[*]') END
+            END AS items
+        FROM {table})"""
+
+
+def items_sql(table: str) -> str:
+    """A row per `item` of a table's files, with its position `pos`."""
+    return f"""(
+        SELECT path, landed_at, run_date, region_code,
+            unnest(items) AS item, unnest(range(1, len(items) + 1)) AS pos
+        FROM {files_sql(table)})"""
+
+
+def whole_number_sql(text: str, sql_type: str = "BIGINT") -> str:
+    return f"TRY_CAST(regexp_extract({text}, '^ *([+-]?[0-9]+) *$', 1) AS {sql_type})"
+
+
+def instant_sql(text: str) -> str:
+    """The UTC wall time of an ISO 8601 text."""
+    pattern = r"^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
+    return f"timezone('UTC', TRY_CAST(regexp_extract({text}, '{pattern}') AS TIMESTAMPTZ))"
+
+
+NEWEST_LIST_SQL = "(SELECT * FROM region_files ORDER BY landed_at DESC LIMIT 1)"
+
+BATCH_FILES_SQL = f"""(
+    SELECT 'videos' AS kind, * FROM {files_sql("video_files")}
+    UNION ALL SELECT 'comments', * FROM {files_sql("comment_files")})"""
