@@ -5,7 +5,7 @@ before the last, whose outcome is known. Features look only backwards from an ex
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,27 +25,26 @@ def predict_stay(videos: DataFrame, test_runs: int = 4) -> DataFrame:
     """The `probability`, by logistic regression, that a video is in any chart of the next run."""
     label = F.col("stayed").cast("double")
     examples, stay_rate = _labelled(_examples(videos, test_runs), label)
-    test = examples.where("is_test")
     if stay_rate in (None, 0.0, 1.0):
         probability = F.lit(0.5 if stay_rate is None else stay_rate)
     else:
         learner = LogisticRegression(maxIter=25, regParam=_REGULARISATION, tol=1e-4)
-        test = learner.fit(examples.where("NOT is_test")).transform(test)
-        probability = vector_to_array(F.col("probability"))[1]
-    return test.select("video_id", DATE, "stayed", probability.alias("probability"))
+        probability = 1 / (1 + F.exp(-_fitted_score(learner, examples)))
+    return examples.where("is_test").select(
+        "video_id", DATE, "stayed", probability.alias("probability")
+    )
 
 
 def forecast_views(videos: DataFrame, test_runs: int = 4) -> DataFrame:
     """The `predicted_views` at the next run, by linear regression on the logarithm of growth."""
     measured = _examples(videos, test_runs).dropna(subset=["view_count", "next_views"])
     examples, mean_growth = _labelled(measured, _growth(F.col("view_count"), F.col("next_views")))
-    test, growth = examples.where("is_test"), F.lit(0.0)
+    growth = F.lit(0.0)
     if mean_growth:
         learner = LinearRegression(solver="normal", regParam=_REGULARISATION)
-        test = learner.fit(examples.where("NOT is_test")).transform(test)
-        growth = _clamp(F.col("prediction"), 0.0, _MAX_LOG_GROWTH)
+        growth = _clamp(_fitted_score(learner, examples), 0.0, _MAX_LOG_GROWTH)
     predicted = F.col("view_count") * F.exp(growth)
-    return test.select(
+    return examples.where("is_test").select(
         "video_id", DATE, "view_count", "next_views", predicted.alias("predicted_views")
     )
 
@@ -53,8 +52,16 @@ def forecast_views(videos: DataFrame, test_runs: int = 4) -> DataFrame:
 def _labelled(examples: DataFrame, label: Column) -> tuple[DataFrame, float | None]:
     """The stored examples, and the mean label of those that train."""
     training_mean = F.avg(F.when(~F.col("is_test"), F.col("label")))
-    stored, mean = materialize_measuring(examples.withColumn("label", label), training_mean)
-    return stored.withColumn("features", array_to_vector(F.col("features"))), mean
+    return materialize_measuring(examples.withColumn("label", label), training_mean)
+
+
+def _fitted_score(learner: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
+    """Fit the training examples, and return the model's linear score as a plain expression."""
+    features = F.col("features")
+    training = examples.where("NOT is_test").withColumn("features", array_to_vector(features))
+    model = learner.fit(training)
+    terms = (features[index] * float(weight) for index, weight in enumerate(model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _examples(videos: DataFrame, test_runs: int) -> DataFrame:

@@ -1,6 +1,87 @@
-"""Discover the themes of comments with latent Dirichlet allocation."""
+"""Discover the themes of comments with latent Dirichlet allocation.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+Single comments are too short to show a theme, so a document is all comments of one video. A word
+counts once per video, which keeps pasted texts from forming themes of their own.
+"""
+
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from chartlake.functions.text import words
+from chartlake.scratch import materialize, materialize_measuring
+from chartlake.tables import TEXT
+
+# In most languages shorter words carry grammar and would sort videos by language, not by theme.
+_MIN_WORD_LENGTH = 3
+_WORDS_SHOWN = 8
+_UPDATES = 15
+_VIDEOS_PER_UPDATE = 2000
+
+
+def video_topics(
+    comments: DataFrame, topics: int = 12, vocabulary_size: int = 4096, seed: int = 7
+) -> DataFrame:
+    """A row per commented video and `topic`, with its `share` and the `topic_words` that mark it.
+
+    A video's shares add up to 1. They are equal if it has no word of the vocabulary.
+    """
+    usage = materialize(
+        comments.dropna(subset=["video_id"])
+        .select("video_id", F.explode_outer(words(F.col(TEXT))).alias("word"))
+        .withColumn("word", F.when(F.length("word") >= _MIN_WORD_LENGTH, F.col("word")))
+        .distinct()
+    )
+    even_shares = F.lit([1 / topics] * topics)
+    if vocabulary := _vocabulary(usage, vocabulary_size):
+        documents, model = _fit(usage, vocabulary, topics, seed)
+        shares = F.when(F.size("words") > 0, vector_to_array(F.col("mix"))).otherwise(even_shares)
+        mixes = model.transform(documents).select("video_id", shares.alias("shares"))
+        names = _topic_names(model, vocabulary)
+    else:
+        mixes = usage.select("video_id").distinct().withColumn("shares", even_shares)
+        names = [""] * topics
+    return mixes.select("video_id", F.posexplode("shares").alias("topic", "share")).withColumn(
+        "topic_words", F.get(F.lit(names), "topic")
+    )
+
+
+def _vocabulary(usage: DataFrame, size: int) -> list[str]:
+    """The words that most videos use; one that a single video uses links nothing."""
+    spread = usage.dropna().groupBy("word").count().where(F.col("count") > 1)
+    return [row.word for row in spread.orderBy(F.desc("count"), "word").take(size)]
+
+
+def _fit(
+    usage: DataFrame, vocabulary: list[str], topics: int, seed: int
+) -> tuple[DataFrame, LDAModel]:
+    """The videos as word vectors, and the model that online mini-batch updates learn from them."""
+    known = usage.sparkSession.tvf.explode(F.split(F.lit(" ".join(vocabulary)), " ")).toDF("known")
+    # Both the broadcast and a video's list of words are bounded by the vocabulary's size.
+    documents, video_count = materialize_measuring(
+        usage.join(F.broadcast(known), F.col("word") == F.col("known"), "left")
+        .groupBy("video_id")
+        .agg(F.sort_array(F.collect_list("known")).alias("words")),
+        F.count("*"),
+    )
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    learner = LDA(
+        k=topics,
+        maxIter=_UPDATES,
+        subsamplingRate=min(1.0, _VIDEOS_PER_UPDATE / video_count),
+        learningOffset=1.0,
+        topicDistributionCol="mix",
+        seed=seed,
+    )
+    documents = vectors.transform(documents)
+    return documents, learner.fit(documents)
+
+
+def _topic_names(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """For each topic, the words that are both common in it and rare in the others."""
+    weights = model.topicsMatrix().toArray()
+    distinctive = weights**2 / weights.sum(axis=1, keepdims=True)
+    best = (-distinctive.T).argsort(axis=1, kind="stable")[:, :_WORDS_SHOWN]
+    return [" ".join(vocabulary[index] for index in indices) for indices in best]
