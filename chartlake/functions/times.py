@@ -67,6 +67,7 @@ def duration_seconds(text: Column) -> Column:
     """
     total = F.lit(0)
     for pattern, seconds in _DURATION_PARTS.items():
-        amount = F.regexp_extract(text, pattern, 1)
+        # The leading zero makes an absent part a number too; a cast that fails is slow.
+        amount = F.concat(F.lit("0"), F.regexp_extract(text, pattern, 1))
         total += F.coalesce(amount.try_cast("int").cast("bigint"), F.lit(0)) * seconds
     return total

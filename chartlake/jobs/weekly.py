@@ -13,35 +13,15 @@ from chartlake.jobs.gold import load_warehouse
 from chartlake.jobs.silver import load_lake
 from chartlake.sources.csv_file import CsvFile
 from chartlake.sources.lake import Lake
-from chartlake.sources.raw import RawFiles, RawStore
-from chartlake.sources.storage import Location
-from chartlake.sources.warehouse import FolderWarehouse, Warehouse
+from chartlake.sources.raw import RawFiles
+from chartlake.sources.stores import Stores
+from chartlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
 
-@dataclass(frozen=True)
-class Stores:
-    """The four places that a run writes to."""
-
-    raw: RawStore
-    lake: Lake
-    warehouse: Warehouse
-    export_folder: Location
-
-    @classmethod
-    def under(cls, root: Location, warehouse: Warehouse | None = None) -> "Stores":
-        """The standard layout under one folder; the warehouse may be a database instead."""
-        return cls(
-            RawStore(root / "raw"),
-            Lake(root / "lake"),
-            warehouse or FolderWarehouse(root / "warehouse"),
-            root / "export",
-        )
-
-
 @dataclass(frozen=True)
 class RetryPolicy:
     """How often a failed stage starts over. Stages keep no state but what they have stored."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.joins import union_all
 from chartlake.scratch import scratch_folder
-from chartlake.sources.datasets import TableDump
+from chartlake.sources.datasets import Layer
 from chartlake.sources.lake import Lake
 from chartlake.sources.warehouse import FolderWarehouse
 from chartlake.tables import DATE
@@ -34,14 +34,14 @@ WAREHOUSE_IDS = {**LAKE_IDS, "categories": "category_key", "video_stats": "video
 def lake_copy(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A new lake with the named tables of the data folder, by default all."""
     lake = Lake(scratch_folder(spark, "lake"))
-    TableDump(spark, data_dir, "lake").restore(lake, *names)
+    Layer(spark, data_dir, "lake").restore(lake, *names)
     return lake
 
 
 def warehouse_copy(spark: SparkSession, data_dir: str, *names: str) -> FolderWarehouse:
     """A new warehouse with the named tables of the data folder, by default all."""
     warehouse = FolderWarehouse(scratch_folder(spark, "warehouse"))
-    TableDump(spark, data_dir, "dw").restore(warehouse, *names)
+    Layer(spark, data_dir, "dw").restore(warehouse, *names)
     return warehouse
 
 

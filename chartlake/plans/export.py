@@ -10,14 +10,14 @@ from chartlake.jobs import marts
 from chartlake.jobs.export import export_table, export_tables
 from chartlake.operators.joins import union_all
 from chartlake.scratch import scratch_folder
-from chartlake.sources.datasets import TableDump, read_table
+from chartlake.sources.datasets import Layer, read_table
 from chartlake.tables import WAREHOUSE_TABLES, TableSpec
 
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five warehouse tables as CSV files, and measure what is read back from each."""
     today = datetime.now(timezone.utc).date().isoformat()
-    files = export_tables(TableDump(spark, data_dir, "dw"), scratch_folder(spark, "export"), today)
+    files = export_tables(Layer(spark, data_dir, "dw"), scratch_folder(spark, "export"), today)
 
     def measure(name: str) -> DataFrame:
         nulls, length = _null_count_and_text_length(WAREHOUSE_TABLES[name])
@@ -55,7 +55,7 @@ EXPORT_SNAPSHOT_SQL = " UNION ALL ".join(
 
 def export_comments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the warehouse's comments as comments.csv, and read the file back."""
-    warehouse = TableDump(spark, data_dir, "dw")
+    warehouse = Layer(spark, data_dir, "dw")
     return export_table(warehouse, "comments", scratch_folder(spark, "export")).read()
 
 
@@ -64,7 +64,7 @@ EXPORT_COMMENTS_CSV_SQL = "SELECT * FROM dw_comments"
 
 def video_stats_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the facts joined with their video, category and region."""
-    warehouse = TableDump(spark, data_dir, "dw")
+    warehouse = Layer(spark, data_dir, "dw")
     return marts.write_video_stats_mart(warehouse, scratch_folder(spark, "mart")).read()
 
 

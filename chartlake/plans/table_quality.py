@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.plans.silver import FLATTEN_COMMENTS_SQL
 from chartlake.quality import join_modes, lake, warehouse
-from chartlake.sources.datasets import TableDump, read_table, read_tables
+from chartlake.sources.datasets import Layer, read_table, read_tables
 
 
 def repeated_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ QUALIFY incoming
 
 def lake_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date, what is unloaded, only in the warehouse, equal or different."""
-    return warehouse.reconcile(TableDump(spark, data_dir, "lake"), TableDump(spark, data_dir, "dw"))
+    return warehouse.reconcile(Layer(spark, data_dir, "lake"), Layer(spark, data_dir, "dw"))
 
 
 def _reconcile_sql(subject: str, lake_table: str, keys: list[str], values: str) -> str:
@@ -152,7 +152,7 @@ WHERE warehouse_value IS DISTINCT FROM lake_value
 
 def warehouse_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse values that refer to a missing video, region or category."""
-    return warehouse.orphans(TableDump(spark, data_dir, "dw"))
+    return warehouse.orphans(Layer(spark, data_dir, "dw"))
 
 
 WAREHOUSE_ORPHANS_SQL = """

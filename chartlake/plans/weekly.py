@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.concurrency import together
 from chartlake.jobs.drill import run_restart_drill
-from chartlake.jobs.weekly import RetryPolicy, Stores, run_weekly
+from chartlake.jobs.weekly import RetryPolicy, run_weekly
 from chartlake.plans.bronze import KEPT_REGION_LIST_SQL
 from chartlake.plans.common import (
     BATCH_FILES_SQL,
@@ -15,15 +15,16 @@ from chartlake.plans.common import (
 )
 from chartlake.plans.silver import FLATTEN_COMMENTS_SQL, SILVER_VIDEOS_UPSERT_SQL
 from chartlake.scratch import scratch_folder
-from chartlake.sources.datasets import TableDump, raw_files
+from chartlake.sources.datasets import Layer, raw_files
+from chartlake.sources.stores import Stores
 
 
 def _restored_stores(spark: SparkSession, data_dir: str) -> Stores:
     stores = Stores.under(scratch_folder(spark, "weekly"))
     together(
         spark,
-        lambda: TableDump(spark, data_dir, "lake").restore(stores.lake),
-        lambda: TableDump(spark, data_dir, "dw").restore(stores.warehouse),
+        lambda: Layer(spark, data_dir, "lake").restore(stores.lake),
+        lambda: Layer(spark, data_dir, "dw").restore(stores.warehouse),
     )
     return stores
 

@@ -1,4 +1,8 @@
-"""A data folder: raw files, lake and warehouse dumped as one Parquet file or folder per table."""
+"""A data folder, which holds raw files, lake and warehouse as named tables.
+
+It is either a dump, with one Parquet file or folder `<name>.parquet` per table, or the root of a
+live installation.
+"""
 
 from collections.abc import Collection
 
@@ -9,7 +13,9 @@ from chartlake.concurrency import for_each
 from chartlake.operators.calendar import on_dates
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw import FileTables
+from chartlake.sources.snapshots import BYTES_PER_BATCH, SnapshotTable
 from chartlake.sources.storage import Location
+from chartlake.sources.stores import Stores
 from chartlake.sources.warehouse import Warehouse
 from chartlake.tables import LAKE_TABLES, RAW_FILES, WAREHOUSE_TABLES
 
@@ -19,6 +25,7 @@ FILE_TABLES = {
     "videos": "video_files",
     "comments": "comment_files",
 }
+_KINDS = {table: kind for kind, table in FILE_TABLES.items()}
 
 TABLES = {
     **dict.fromkeys(FILE_TABLES.values(), RAW_FILES),
@@ -30,23 +37,41 @@ TABLES = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     name = check_choice("table", name, TABLES)
-    location = Location(spark, data_dir) / f"{name}.parquet"
-    return spark.read.schema(TABLES[name].schema).parquet(location.pattern)
+    folder = Location(spark, data_dir)
+    if _is_live(folder):
+        stores = Stores.under(folder)
+        if name in _KINDS:
+            return stores.raw.files(_KINDS[name])
+        return _live_table(stores, name).read()
+    return spark.read.schema(TABLES[name].schema).parquet((folder / f"{name}.parquet").pattern)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 << 30
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the Parquet files that it has or gains."""
     name = check_choice("table", name, TABLES)
+    folder = Location(spark, data_dir)
+    if _is_live(folder):
+        stores = Stores.under(folder)
+        if name in _KINDS:
+            return stores.raw.stream(_KINDS[name])
+        return _live_table(stores, name).stream()
     reader = spark.readStream.schema(TABLES[name].schema)
     # As a glob, the name may be that of a single file as well as of a folder.
-    pattern = f"{Location(spark, data_dir).pattern}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    pattern = f"{folder.pattern}/{{{name}.parquet}}"
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+
+
+def _is_live(folder: Location) -> bool:
+    return (folder / "lake").exists()
+
+
+def _live_table(stores: Stores, name: str) -> SnapshotTable:
+    layer, _, table = name.partition("_")
+    return (stores.lake if layer == "lake" else stores.warehouse).table(table)
 
 
 def raw_files(spark: SparkSession, data_dir: str, *kinds: str) -> FileTables:
@@ -56,7 +81,7 @@ def raw_files(spark: SparkSession, data_dir: str, *kinds: str) -> FileTables:
     )
 
 
-class TableDump:
+class Layer:
     """The folder's `lake` or `dw` tables, read-only, under their names in that layer."""
 
     def __init__(self, spark: SparkSession, data_dir: str, layer: str):
@@ -65,13 +90,16 @@ class TableDump:
         self._layer = check_choice("layer", layer, ("lake", "dw"))
 
     def exists(self, name: str) -> bool:
-        return (Location(self._spark, self._data_dir) / f"{self._layer}_{name}.parquet").exists()
+        folder, table = Location(self._spark, self._data_dir), f"{self._layer}_{name}"
+        if _is_live(folder):
+            return _live_table(Stores.under(folder), table).exists()
+        return (folder / f"{table}.parquet").exists()
 
     def read(self, name: str, dates: Collection[str] | None = None) -> DataFrame:
         return on_dates(read_table(self._spark, self._data_dir, f"{self._layer}_{name}"), dates)
 
     def restore(self, target: Lake | Warehouse, *names: str) -> None:
-        """Copy the named tables, by default all that were dumped, to a place that lacks them."""
+        """Copy the named tables, by default all that exist, to a place that lacks them."""
         layer_tables = LAKE_TABLES if self._layer == "lake" else WAREHOUSE_TABLES
         for_each(
             self._spark,

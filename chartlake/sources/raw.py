@@ -89,6 +89,11 @@ class RawStore(RawFiles):
             return super().batch_files(run_dates)
         return self.batches.read(run_dates).select(*RAW_FILES.columns, "kind")
 
+    def stream(self, kind: str) -> DataFrame:
+        """The video or comment files, as they land."""
+        files = self.batches.stream().where(F.col("kind") == check_kind(kind))
+        return files.select(*RAW_FILES.columns)
+
 
 class RawFolder(RawFiles):
     """A tree of real JSON files. Spark lists no file of length 0, so those are not seen."""

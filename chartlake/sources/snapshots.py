@@ -25,6 +25,9 @@ from chartlake.arguments import check_write_mode
 from chartlake.sources.storage import Location
 from chartlake.tables import no_rows
 
+# A stream works off a backlog in batches of this size, so that a failure repeats little.
+BYTES_PER_BATCH = 256 << 30
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs does not exist."""
@@ -60,6 +63,12 @@ class SnapshotTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         return self.snapshot().read(partitions)
 
+    def stream(self) -> DataFrame:
+        """All rows ever written, as a stream. A rewritten partition is delivered again."""
+        reader = self.location.spark.readStream.schema(self.read([]).schema)
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.parquet((self.location / "data").pattern).drop("write")
+
     def write(self, rows: DataFrame, mode: str) -> int:
         """Write in one of Spark's save modes and return the number of rows written."""
         mode = check_write_mode(mode)
