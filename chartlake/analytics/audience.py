@@ -48,7 +48,7 @@ def audience_core(comments: DataFrame, min_links: int = 3) -> DataFrame:
         members = links.unpivot([], ["author", "channel"], "member_kind", "member_id")
         return members.groupBy("member_kind", "member_id").agg(F.count("*").alias(output))
 
-    links = materialize(_audiences(comments))
+    links = _audiences(comments)
     return link_counts(bipartite_core(links, min_links), "core_links").join(
         link_counts(links, "all_links"), ["member_kind", "member_id"]
     )
@@ -76,7 +76,8 @@ def channel_communities(comments: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _audiences(comments: DataFrame) -> DataFrame:
-    return attributed_comments(comments).select("author", "channel").distinct()
+    """Who has commented on which channel, as a stored table."""
+    return materialize(attributed_comments(comments).select("author", "channel").distinct())
 
 
 def _channel_graph(comments: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -42,7 +42,8 @@ def leaderboard(videos: DataFrame) -> DataFrame:
         )
     )
     standing = ("chart_month", "chart_entries")
-    ahead = total_before("count", Window.partitionBy("chart_month").orderBy(F.desc("chart_entries")))
+    best_first = Window.partitionBy("chart_month").orderBy(F.desc("chart_entries"))
+    ahead = total_before("count", best_first)
     ranks = channels.groupBy(*standing).count().select(*standing, (ahead + 1).alias("channel_rank"))
     return lookup(channels, ranks, standing).select(*channels.columns, "channel_rank")
 
@@ -53,14 +54,13 @@ def view_concentration(videos: DataFrame) -> DataFrame:
     The Gini sum over all pairs of channels follows from ranks alone: a channel's views are added
     once for each smaller channel and taken off once for each larger one.
     """
-    channels = materialize(
+    channels = (
         videos.dropna(subset=["video_id", "channel_id"])
         .where(F.col("view_count") > 0)
         .groupBy(*CHART, "channel_id", "video_id")
         .agg(F.max("view_count").alias("views"))
         .groupBy(*CHART, "channel_id")
         .agg(F.sum(F.col("views").cast("decimal(19,0)")).alias("views"))
-        .drop("channel_id")
     )
     views, copies = F.col("views"), F.col("copies")
     channel_count, total = F.sum(copies), F.sum(views * copies)

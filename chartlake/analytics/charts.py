@@ -7,16 +7,14 @@ What is then gathered per video or region is bounded by the numbers of run dates
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.nested import record
 from chartlake.functions.numbers import whole_number
 from chartlake.functions.paths import file_number
-from chartlake.jobs.gold import CATEGORY
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordered import with_total_before
 from chartlake.operators.ranking import best_row, top_rows
 from chartlake.scratch import materialize
 from chartlake.sources.documents import BATCH, read_batch_items
-from chartlake.tables import CHART, CHART_ENTRY, DATE
+from chartlake.tables import CATEGORY, CHART, CHART_ENTRY, DATE
 
 _POSITION_BITS = 32
 _PAGES_PER_BUCKET_BITS = 6
@@ -59,13 +57,15 @@ def positions(video_files: DataFrame) -> DataFrame:
 
 def streaks(videos: DataFrame) -> DataFrame:
     """Each unbroken stay of a video in a region's chart. A week without a chart breaks none."""
+    # Within a streak, the number of the region's charts that the video has missed stays the same.
+    missed = (F.col("chart") - F.col("earlier")).alias("missed")
     in_order = Window.partitionBy("video_id", "region_code").orderBy("missed")
     return (
         _appearances(videos)
-        .groupBy("video_id", "region_code", (F.col("chart") - F.col("earlier")).alias("missed"))
+        .groupBy("video_id", "region_code", missed)
         .agg(
-            F.min(DATE).alias("first_date"),
-            F.max(DATE).alias("last_date"),
+            F.min("day").cast("string").alias("first_date"),
+            F.max("day").cast("string").alias("last_date"),
             F.count("*").cast("int").alias("chart_count"),
             F.bool_or("is_latest").alias("ongoing"),
         )
@@ -87,7 +87,7 @@ def turnover(videos: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("region_code").orderBy(DATE)
     return (
         _appearances(videos)
-        .groupBy("region_code", DATE)
+        .groupBy("region_code", F.col("day").cast("string").alias(DATE))
         .agg(
             F.count("*").alias("video_count"),
             F.count_if(gap == 1).alias("stayed"),
@@ -126,10 +126,11 @@ def category_share(videos: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _with_chart_numbers(entries: DataFrame, date: str) -> DataFrame:
-    """Add `chart`, which counts the region's charts from 1, and whether that one `is_latest`."""
+    """Add `chart`, which counts the region's charts from 1, its `day`, and if it `is_latest`."""
     in_order = Window.partitionBy("region_code").orderBy(date)
     numbers = {
         "chart": F.row_number().over(in_order),
+        "day": F.col(date).cast("date"),
         "is_latest": F.lead(date).over(in_order).isNull(),
     }
     charts = entries.select("region_code", date).distinct().withColumns(numbers)
@@ -139,18 +140,10 @@ def _with_chart_numbers(entries: DataFrame, date: str) -> DataFrame:
 def _appearances(videos: DataFrame) -> DataFrame:
     """A row per video and chart, with its `earlier` appearances there and the `previous_chart`."""
     entries = _with_chart_numbers(videos.select(*CHART_ENTRY).dropna(subset=["video_id"]), DATE)
-    chart = record(chart=F.col("chart"), date=F.col(DATE), is_latest=F.col("is_latest"))
+    previous_chart = F.get("charts", F.col("earlier") - 1)["chart"].alias("previous_chart")
     return (
         entries.groupBy("video_id", "region_code")
-        .agg(F.sort_array(F.collect_set(chart)).alias("charts"))
+        .agg(F.sort_array(F.collect_set(F.struct("chart", "day", "is_latest"))).alias("charts"))
         .select("*", F.posexplode("charts").alias("earlier", "this"))
-        .select(
-            "video_id",
-            "region_code",
-            F.col("this.date").alias(DATE),
-            "this.chart",
-            "this.is_latest",
-            "earlier",
-            F.get("charts", F.col("earlier") - 1)["chart"].alias("previous_chart"),
-        )
+        .select("video_id", "region_code", "this.*", "earlier", previous_chart)
     )

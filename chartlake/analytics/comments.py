@@ -9,6 +9,8 @@ from chartlake.functions.text import non_empty, words
 from chartlake.functions.times import days_between, epoch_seconds
 from chartlake.operators.joins import as_of_join, lookup
 from chartlake.operators.ranking import greatest_first, top_rows
+from chartlake.operators.sizes import spread_over_cores
+from chartlake.operators.skew import HotKeys
 from chartlake.scratch import materialize
 from chartlake.tables import AUTHOR, DATE, TEXT
 
@@ -71,25 +73,37 @@ def timed_comments(comments: DataFrame) -> DataFrame:
 def sessions(comments: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each author's bursts of comments; a pause of more than `gap_seconds` ends one.
 
-    Time is cut into slots as long as the gap, so a slot never spans two sessions. Only the slots of
-    an author are put in order, and their number is bounded by time however much a bot writes.
+    An ordinary author's comments are simply put in order. For one who writes too much for a task,
+    time is cut into slots as long as the gap, so that no slot spans two sessions. Only the slots
+    are put in order, and their number is bounded by time however much a bot writes.
     """
-    slotted = timed_comments(comments).select(
-        AUTHOR, floor_to(F.col("instant"), gap_seconds).alias("slot"), "instant", "video_id"
+    timed = timed_comments(comments).select(AUTHOR, "instant", "video_id")
+    prolific = HotKeys.find(timed, [AUTHOR])
+    ordinary = timed.where(~prolific.is_hot) if prolific else timed
+    found = _session_totals(_number_sessions(ordinary, "instant", "instant", gap_seconds))
+    if not prolific:
+        return found
+    slot = floor_to(F.col("instant"), gap_seconds)
+    slotted = timed.where(prolific.is_hot).withColumn("slot", slot)
+    slots = slotted.groupBy(AUTHOR, "slot").agg(
+        F.min("instant").alias("first"), F.max("instant").alias("last")
     )
-    in_order = Window.partitionBy(AUTHOR).orderBy("slot")
-    pause = F.col("first") - F.lag("last").over(in_order)
-    continuations = (
-        slotted.groupBy(AUTHOR, "slot")
-        .agg(F.min("instant").alias("first"), F.max("instant").alias("last"))
-        .withColumn("continues", (pause <= gap_seconds).eqNullSafe(True))
-        .withColumn("opening", F.max(F.when(~F.col("continues"), F.col("slot"))).over(in_order))
-        .where("continues")
-        .select(AUTHOR, "slot", "opening")
+    numbered = _number_sessions(slots, "first", "last", gap_seconds)
+    return found.union(_session_totals(lookup(slotted, numbered, [AUTHOR, "slot"])))
+
+
+def _number_sessions(spans: DataFrame, start: str, end: str, gap_seconds: int) -> DataFrame:
+    """Add to an author's spans of activity a `session` number that rises after each pause."""
+    in_order = Window.partitionBy(AUTHOR).orderBy(start)
+    after_pause = F.col(start) - F.lag(end).over(in_order) > gap_seconds
+    return spans.withColumn("after_pause", after_pause).withColumn(
+        "session", F.count_if("after_pause").over(in_order)
     )
+
+
+def _session_totals(comments: DataFrame) -> DataFrame:
     return (
-        lookup(slotted, continuations, [AUTHOR, "slot"])
-        .groupBy(AUTHOR, F.coalesce("opening", "slot").alias("session"))
+        comments.groupBy(AUTHOR, "session")
         .agg(
             F.timestamp_seconds(F.min("instant")).alias("started_at"),
             F.timestamp_seconds(F.max("instant")).alias("ended_at"),
@@ -103,7 +117,8 @@ def sessions(comments: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def channel_keywords(comments: DataFrame, count: int = 5) -> DataFrame:
     """The words that most set each channel's comments apart: frequent there, rare elsewhere."""
     usage = materialize(
-        comments.dropna(subset=["content_channel_id"])
+        spread_over_cores(comments)
+        .dropna(subset=["content_channel_id"])
         .select(
             F.col("content_channel_id").alias("channel_id"),
             F.explode(words(F.col(TEXT))).alias("word"),

@@ -7,8 +7,8 @@ from chartlake.analytics.audience import attributed_comments
 from chartlake.functions.text import words
 from chartlake.functions.times import month_of
 from chartlake.operators.bloom import build_filter, screen
-from chartlake.operators.calendar import dates_of
 from chartlake.operators.ranking import top_rows
+from chartlake.operators.sizes import spread_over_cores
 from chartlake.scratch import materialize_measuring
 from chartlake.sources.merging import merge_into
 from chartlake.sources.snapshots import SnapshotTable
@@ -17,10 +17,12 @@ from chartlake.tables import DATE, TEXT
 
 # 2**13 registers give a standard error of 1.2 percent.
 _DISTINCT_SKETCH_BITS = 13
-# This size keeps the error in rank below 0.1 percent.
-_QUANTILE_SKETCH_SIZE = 4096
+# The rank of a quantile is off by at most one in this many rows.
+_QUANTILE_ACCURACY = 1000
 # With this many counters, a count is off by less than 0.025 percent of all words.
 _WORDS_TRACKED = 12000
+# Word sketches are merged in two steps, so that no task receives one from every partition.
+_MERGE_GROUPS = 512
 
 
 class CommenterSketches:
@@ -61,6 +63,7 @@ class KnownComments:
         self.table = SnapshotTable(location)
 
     def rebuild(self, stored_comments: DataFrame) -> None:
+        """Store the filter of these comments' ids in the place of an earlier one."""
         self.table.write(build_filter(stored_comments, "comment_id"), "overwrite")
 
     def screen(self, comments: DataFrame) -> DataFrame:
@@ -70,17 +73,15 @@ class KnownComments:
 
 
 def view_quantiles(videos: DataFrame, percentiles: tuple[int, ...] = (10, 50, 90, 99)) -> DataFrame:
-    """View counts at given percentiles of each region's rows, from a KLL sketch."""
-    ranks = F.lit([percentile / 100 for percentile in percentiles])
-    estimates = F.map_from_arrays(
-        F.lit(list(percentiles)), F.kll_sketch_get_quantile_bigint("sketch", ranks)
-    )
+    """View counts at percentiles of each region's rows, from a Greenwald-Khanna summary."""
+    ranks = [percentile / 100 for percentile in percentiles]
+    estimates = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
         videos.dropna(subset=["view_count"])
         .groupBy("region_code")
         .agg(
             F.count("*").alias("row_count"),
-            F.kll_sketch_agg_bigint("view_count", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.percentile_approx("view_count", ranks, _QUANTILE_ACCURACY).alias("estimates"),
         )
         .select("*", F.explode(estimates).alias("percentile", "view_estimate"))
         .select("region_code", "percentile", "row_count", "view_estimate")
@@ -94,15 +95,13 @@ def frequent_words(comments: DataFrame, count: int = 20) -> DataFrame:
     counted exactly instead.
     """
     month = F.col("ingestion_month")
-    occurrences = comments.select(
+    occurrences = spread_over_cores(comments).select(
         month_of(F.col(DATE)).alias("ingestion_month"), F.explode(words(F.col(TEXT))).alias("word")
     )
-    summaries = occurrences.groupBy(month).agg(
-        F.count("*").alias("total_words"),
-        F.expr(f"approx_top_k(word, {count}, {_WORDS_TRACKED})").alias("top"),
-    )
     too_few = F.size("top") < count
-    summaries, flat_months = materialize_measuring(summaries, F.collect_set(F.when(too_few, month)))
+    summaries, flat_months = materialize_measuring(
+        _sketched_top_words(occurrences, count), F.collect_set(F.when(too_few, month))
+    )
     counts = summaries.where(~too_few).select(
         month, F.inline("top").alias("word", "count_estimate"), "total_words"
     )
@@ -112,3 +111,21 @@ def frequent_words(comments: DataFrame, count: int = 20) -> DataFrame:
     return top_rows(counts, [month], [F.desc("count_estimate"), "word"], count, "word_rank").select(
         month, "word_rank", "word", "count_estimate", "total_words"
     )
+
+
+def _sketched_top_words(occurrences: DataFrame, count: int) -> DataFrame:
+    """Each month's exact `total_words`, and its `top` words with their estimated counts."""
+    merged = f"approx_top_k_combine(sketch, {_WORDS_TRACKED})"
+    return (
+        occurrences.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("ingestion_month", "merge_group")
+        .agg(
+            F.count("*").alias("total_words"),
+            F.expr(f"approx_top_k_accumulate(word, {_WORDS_TRACKED})").alias("sketch"),
+        )
+        .groupBy("ingestion_month")
+        .agg(
+            F.sum("total_words").alias("total_words"),
+            F.expr(f"approx_top_k_estimate({merged}, {count})").alias("top"),
+        )
+    )

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.hashes import FINGERPRINT, fingerprint
 from chartlake.functions.text import non_empty, plain_text
-from chartlake.operators.graph import connected_components
+from chartlake.operators.components import connected_components
 from chartlake.operators.joins import lookup, with_group_size
+from chartlake.operators.sizes import fits_broadcast, spread_over_cores
 from chartlake.scratch import materialize
 from chartlake.tables import AUTHOR, TEXT
 
@@ -15,9 +17,11 @@ MIN_TEXT_LENGTH = 20
 
 def copied_comments(comments: DataFrame, min_videos: int = 3) -> DataFrame:
     """Texts that, apart from case and spacing, stand under several videos."""
+    postings = _long_texts(comments).select("plain_text", "video_id", AUTHOR, "published_date_utc")
+    if not fits_broadcast(comments):
+        postings = _without_rare_texts(postings, min_videos)
     return (
-        _long_texts(comments)
-        .groupBy("plain_text")
+        postings.groupBy("plain_text")
         .agg(
             F.count("*").alias("comment_count"),
             F.count_distinct("video_id").alias("video_count"),
@@ -34,17 +38,14 @@ def copy_rings(comments: DataFrame) -> DataFrame:
 
     Linking the authors of a text to the first of them connects them as well as all pairs would.
     """
-    postings = materialize(
-        _long_texts(comments.where(F.col(AUTHOR) != "")).select(
-            F.unhex(F.sha2("plain_text", 256)).alias("digest"), F.col(AUTHOR).alias("source")
-        )
-    )
+    signed = _long_texts(comments).where(F.col(AUTHOR) != "")
+    postings = materialize(signed.select(*fingerprint("plain_text"), F.col(AUTHOR).alias("source")))
     shared_texts = (
-        postings.groupBy("digest")
+        postings.groupBy(*FINGERPRINT)
         .agg(F.min("source").alias("target"), F.max("source").alias("last"))
         .where(F.col("target") != F.col("last"))
     )
-    rings = connected_components(lookup(postings, shared_texts, ["digest"], "inner"))
+    rings = connected_components(lookup(postings, shared_texts, FINGERPRINT, "inner"))
     return with_group_size(rings.toDF(AUTHOR, "ring_id"), "ring_id", "ring_size")
 
 
@@ -54,4 +55,14 @@ def _long_texts(comments: DataFrame) -> DataFrame:
     long_enough = F.filter(
         F.array(plain_text(F.col(TEXT))), lambda text: F.length(text) >= MIN_TEXT_LENGTH
     )
-    return comments.withColumn("plain_text", F.explode(long_enough))
+    return spread_over_cores(comments).withColumn("plain_text", F.explode(long_enough))
+
+
+def _without_rare_texts(postings: DataFrame, min_copies: int) -> DataFrame:
+    """Leave out texts that certainly have fewer copies, as nearly all do, before any is shuffled.
+
+    Counting goes by hash. Texts that share one only pass too easily, so no copied text is lost.
+    """
+    hashed = postings.withColumn("text_hash", F.xxhash64("plain_text"))
+    frequent = hashed.groupBy("text_hash").count().where(F.col("count") >= min_copies)
+    return lookup(hashed, materialize(frequent.drop("count")), ["text_hash"], "semi")

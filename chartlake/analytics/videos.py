@@ -12,7 +12,6 @@ from chartlake.functions.times import days_between
 from chartlake.operators.calendar import date_array, dates_of, run_number
 from chartlake.operators.ordered import exact_median
 from chartlake.operators.ranking import best_row, greatest_first, smallest_first, top_rows
-from chartlake.scratch import materialize
 from chartlake.tables import DATE, WORLDWIDE
 
 # The longest video of each length band, in seconds; all others are long.
@@ -173,7 +172,7 @@ def publish_slots(videos: DataFrame) -> DataFrame:
     )
     slot = ("audio_language", "publish_weekday", "publish_hour")
     in_language = F.sum("row_count").over(Window.partitionBy("audio_language"))
-    return exact_median(materialize(slots), slot, "view_count").select(
+    return exact_median(slots, slot, "view_count").select(
         *slot,
         F.col("row_count").alias("video_count"),
         (F.col("row_count") / in_language).alias("slot_share"),

@@ -22,15 +22,19 @@ def check_write_mode(mode: str) -> str:
     return "error" if mode == "errorifexists" else mode
 
 
+def check_run_date(text: str) -> str:
+    """Return the run date, which must be a valid yyyy-MM-dd."""
+    if not _is_canonical(text, date):
+        raise ValueError(f"run date {text!r} is not a valid yyyy-MM-dd date")
+    return text
+
+
 def check_run_dates(run_dates: RunDates | None) -> list[str]:
-    """Return one or several yyyy-MM-dd run dates, oldest first and without repeats."""
+    """Return one or several run dates, oldest first and without repeats."""
     dates = [run_dates] if isinstance(run_dates, str) else list(run_dates or ())
     if not dates:
         raise ValueError("a run date is required")
-    for text in dates:
-        if not _is_canonical(text, date):
-            raise ValueError(f"run date {text!r} is not a valid yyyy-MM-dd date")
-    return sorted(set(dates))
+    return sorted(set(map(check_run_date, dates)))
 
 
 def check_clock(clock: str | None) -> str:

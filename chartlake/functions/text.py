@@ -16,12 +16,12 @@ def non_empty(text: Column) -> Column:
 
 def plain_text(text: Column) -> Column:
     """The text in lower case, with single spaces for all white space and none at the ends."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]{2,}|[\t\r\n]", " "))
+    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
 
 
-def words(text: Column) -> Column:
-    """All runs of Unicode letters and numbers in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def words(text: Column, min_length: int = 1) -> Column:
+    """The runs of `min_length` or more Unicode letters and numbers, lower-cased and in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{N}}]{{{min_length},}}"), 0)
 
 
 def hashtags(text: Column) -> Column:

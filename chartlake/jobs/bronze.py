@@ -10,7 +10,8 @@ from chartlake.concurrency import together
 from chartlake.functions.nested import record
 from chartlake.functions.paths import BATCH_FOLDER, CATEGORY_FOLDER, file_stem
 from chartlake.operators.calendar import date_array, dates_of
-from chartlake.operators.joins import key_difference, missing_rows
+from chartlake.operators.joins import missing_rows
+from chartlake.operators.sets import difference
 from chartlake.sources.documents import (
     BATCH,
     declared_fields,
@@ -70,8 +71,10 @@ def land_region_list(responses: RawFiles, store: RawStore) -> None:
 
 def land_categories(responses: RawFiles, store: RawStore) -> None:
     """Land the category files that the store lacks."""
-    missing = missing_rows(responses.files("categories"), store.files("categories"), ["path"])
-    store.categories.write(missing, "append")
+    files = responses.files("categories")
+    if store.categories.exists():
+        files = missing_rows(files, store.categories.read(), ["path"])
+    store.categories.write(files, "append")
 
 
 def land_batches(
@@ -116,7 +119,7 @@ def missing_category_files(region_files: DataFrame, category_files: DataFrame) -
     """The regions of the newest list that have no category file, with the path it should get."""
     wanted = newest_list(region_files).select(F.explode(_codes()).alias("region_code"))
     landed = category_files.select(file_stem(F.col("path")).alias("region_code"))
-    return key_difference(wanted, landed, ["region_code"]).withColumn(
+    return difference(wanted, landed).withColumn(
         "path", F.format_string(f"{CATEGORY_FOLDER}/%s.json", "region_code")
     )
 
@@ -130,7 +133,7 @@ def pending_chart_batches(region_files: DataFrame, video_files: DataFrame) -> Da
         .select(F.explode(regions).alias("region_code"))
         .withColumn("run_date", F.explode(date_array(dates_of(landed, "run_date"))))
     )
-    return key_difference(expected, landed, BATCH).withColumn(
+    return difference(expected.select(*BATCH), landed).withColumn(
         "folder", F.concat_ws("/", F.lit(BATCH_FOLDER), *BATCH)
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.arguments import RunDates, check_clock, check_run_dates
-from chartlake.jobs.weekly import RetryPolicy, load_run
+from chartlake.jobs.weekly import RetryPolicy, load_runs
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw import RawFiles
 from chartlake.sources.warehouse import Warehouse
@@ -55,11 +55,11 @@ class StopInsideCommentAppend(Warehouse):
 def run_restart_drill(
     raw: RawFiles, lake: Lake, warehouse: Warehouse, run_dates: RunDates, clock: str | None = None
 ) -> None:
-    """Load lake and warehouse date by date, stopping the newest date twice."""
+    """Load lake and warehouse for the run dates, stopping the newest twice."""
     *earlier, newest = check_run_dates(run_dates)
     clock, retry = check_clock(clock), RetryPolicy(pause_seconds=0)
-    for date in earlier:
-        load_run(raw, lake, warehouse, date, clock, retry)
-    load_run(
-        StopBeforeComments(raw), lake, StopInsideCommentAppend(warehouse), newest, clock, retry
+    if earlier:
+        load_runs(raw, lake, warehouse, earlier, clock, retry)
+    load_runs(
+        StopBeforeComments(raw), lake, StopInsideCommentAppend(warehouse), [newest], clock, retry
     )

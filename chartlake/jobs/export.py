@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from chartlake.arguments import check_choice, check_run_dates
+from chartlake.arguments import check_choice, check_run_date
 from chartlake.concurrency import for_each
 from chartlake.sources.csv_file import QUOTE, CsvFile, write_csv_file
 from chartlake.sources.lake import TableReader
@@ -21,15 +22,16 @@ def export_tables(
     escape: str = QUOTE,
 ) -> dict[str, CsvFile]:
     """Write each table whole to `<table>.csv` in `folder`, in the place of an earlier export."""
-    check_run_dates(run_date)
+    check_run_date(run_date)
     names = [check_choice("warehouse table", name, WAREHOUSE_TABLES) for name in tables]
     log.info("exporting %s after the run of %s", ", ".join(names), run_date)
-    files = for_each(folder.spark, lambda name: export_table(warehouse, name, folder, escape), names)
-    return dict(zip(names, files))
+    export = partial(export_table, warehouse, folder=folder, escape=escape)
+    return dict(zip(names, for_each(folder.spark, export, names)))
 
 
 def export_table(
     warehouse: TableReader, name: str, folder: Location, escape: str = QUOTE
 ) -> CsvFile:
+    """Write one table. `escape` is the character that precedes a quote inside a value."""
     name = check_choice("warehouse table", name, WAREHOUSE_TABLES)
     return write_csv_file(warehouse.read(name), folder, f"{name}.csv", escape)

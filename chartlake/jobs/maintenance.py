@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.jobs.flatten import category_rows
-from chartlake.jobs.gold import CATEGORY, with_category_key
+from chartlake.jobs.gold import with_category_key
 from chartlake.operators.joins import lookup, missing_rows
 from chartlake.operators.keys import with_surrogate_keys
 from chartlake.operators.ranking import best_row
 from chartlake.scratch import materialize
 from chartlake.sources.warehouse import Warehouse
-from chartlake.tables import DATE, LAKE_CATEGORIES
+from chartlake.tables import CATEGORY, DATE, LAKE_CATEGORIES
 
 
 def top_up_categories(category_files: DataFrame, warehouse: Warehouse) -> int:
@@ -57,8 +57,7 @@ def repair_category_keys(lake_videos: DataFrame, warehouse: Warehouse) -> DataFr
     findings = materialize(find_category_keys(dimension, categories, lake_videos))
     valid = categories.select("category_key", F.col("category_key").alias("valid_key"))
     found = findings.select("video_id", F.col("category_key").alias("found_key"))
-    repaired = lookup(lookup(dimension, valid, ["category_key"]), found, ["video_id"]).withColumn(
-        "category_key", F.coalesce("valid_key", "found_key", "category_key")
-    )
-    warehouse.write("videos", repaired, "overwrite")
+    candidates = lookup(lookup(dimension, valid, ["category_key"]), found, ["video_id"])
+    best_key = F.coalesce("valid_key", "found_key", "category_key")
+    warehouse.write("videos", candidates.withColumn("category_key", best_key), "overwrite")
     return findings

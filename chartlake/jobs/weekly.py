@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -10,7 +10,7 @@ from chartlake.arguments import RunDates, check_clock, check_run_dates
 from chartlake.jobs.bronze import land
 from chartlake.jobs.export import export_tables
 from chartlake.jobs.gold import load_warehouse
-from chartlake.jobs.silver import load_lake
+from chartlake.jobs.silver import load_lake, update_comments
 from chartlake.sources.csv_file import CsvFile
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw import RawFiles
@@ -29,17 +29,20 @@ class RetryPolicy:
     retries: int = 3
     pause_seconds: float = 60
 
-    def run(self, stage: Callable[..., Result], *arguments) -> Result:
+    def run(self, stage: Callable[..., Result], *arguments, **options) -> Result:
         """Run a stage. A bad argument or a missing input fails at once, as waiting cannot help."""
         for _ in range(self.retries):
             try:
-                return stage(*arguments)
+                return stage(*arguments, **options)
             except (ValueError, FileNotFoundError):
                 raise
             except Exception as error:
                 log.warning("%s failed and will start over: %s", stage.__name__, error)
                 time.sleep(self.pause_seconds)
-        return stage(*arguments)
+        return stage(*arguments, **options)
+
+
+DEFAULT_RETRY = RetryPolicy()
 
 
 def run_weekly(
@@ -47,23 +50,35 @@ def run_weekly(
     stores: Stores,
     run_dates: RunDates,
     clock: str | None = None,
-    retry: RetryPolicy = RetryPolicy(),
+    retry: RetryPolicy = DEFAULT_RETRY,
 ) -> dict[str, CsvFile]:
-    """Run one date or several, oldest first. A stage that keeps failing stops all later ones.
+    """Run one date or several. A stage that keeps failing stops all later ones.
 
-    Dates go through one at a time, since the warehouse must get a comment as it was before a later
-    run updates it in the lake. Every export is whole, so only the last date's is written.
+    Each stage reads only what the one before it stored. Returns the exported files by table.
     """
     dates, clock = check_run_dates(run_dates), check_clock(clock)
-    for date in dates:
-        retry.run(land, responses, stores.raw, date)
-        load_run(stores.raw, stores.lake, stores.warehouse, date, clock, retry)
+    retry.run(land, responses, stores.raw, dates)
+    load_runs(stores.raw, stores.lake, stores.warehouse, dates, clock, retry)
     return retry.run(export_tables, stores.warehouse, stores.export_folder, dates[-1])
 
 
-def load_run(
-    raw: RawFiles, lake: Lake, warehouse: Warehouse, run_date: str, clock: str, retry: RetryPolicy
+def load_runs(
+    raw: RawFiles,
+    lake: Lake,
+    warehouse: Warehouse,
+    run_dates: Sequence[str],
+    clock: str,
+    retry: RetryPolicy,
 ) -> None:
-    """Take one run date from raw files through the lake to the warehouse."""
-    retry.run(load_lake, raw, lake, run_date, clock)
-    retry.run(load_warehouse, lake, warehouse, run_date)
+    """Take run dates through lake and warehouse, with the result of doing so one by one.
+
+    Only comments make the order matter: the warehouse keeps one as the first run saw it, and the
+    lake as the last run did. So for a backlog the lake holds the first sightings while the
+    warehouse loads, and is updated afterwards. However many weeks were missed, the largest table
+    is merged twice and every other once.
+    """
+    is_backlog = len(run_dates) > 1
+    retry.run(load_lake, raw, lake, run_dates, clock, first_sightings=is_backlog)
+    retry.run(load_warehouse, lake, warehouse, run_dates)
+    if is_backlog:
+        retry.run(update_comments, raw, lake, run_dates, clock)

@@ -25,11 +25,10 @@ def classify_titles(videos: DataFrame, test_runs: int = 5) -> DataFrame:
     titled = videos.dropna(subset=["video_id", "video_title"])
     category = F.min(whole_number(F.col("category_id"), "int"))
     trains = category.isNotNull() & ~F.min(DATE).isin(dates_of(titled)[-test_runs:])
+    tokens = F.array_append(F.array_distinct(words(F.min("video_title"))), _ANY_TITLE)
     examples, categories = materialize_measuring(
         titled.groupBy("video_id").agg(
-            category.alias("category_id"),
-            F.array_append(F.array_distinct(words(F.min("video_title"))), _ANY_TITLE).alias("words"),
-            trains.alias("trains"),
+            category.alias("category_id"), tokens.alias("words"), trains.alias("trains")
         ),
         F.sort_array(F.collect_set(F.when(F.col("trains"), F.col("category_id")))),
     )

@@ -4,12 +4,12 @@ Both models are back-tested: they learn from the earlier runs and predict the `t
 before the last, whose outcome is known. Features look only backwards from an example's date.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chartlake.functions.nested import record
 from chartlake.functions.times import days_between
 from chartlake.operators.calendar import dates_of, run_number
 from chartlake.scratch import materialize_measuring
@@ -18,18 +18,17 @@ from chartlake.tables import DATE, WORLDWIDE
 _DAYS_TO_NEXT_RUN = 7
 _MAX_LOG_GROWTH = 3.0
 _MAX_LOG_DECLINE = 0.1
-_REGULARISATION = 0.001
+_REGULARISATION = 0.01
+_TOLERANCE = 0.01
 
 
 def predict_stay(videos: DataFrame, test_runs: int = 4) -> DataFrame:
     """The `probability`, by logistic regression, that a video is in any chart of the next run."""
-    label = F.col("stayed").cast("double")
-    examples, stay_rate = _labelled(_examples(videos, test_runs), label)
-    if stay_rate in (None, 0.0, 1.0):
-        probability = F.lit(0.5 if stay_rate is None else stay_rate)
+    examples, labels = _labelled(_examples(videos, test_runs), F.col("stayed").cast("double"))
+    if labels.vary:
+        probability = 1 / (1 + F.exp(-_fitted_score("binomial", examples)))
     else:
-        learner = LogisticRegression(maxIter=25, regParam=_REGULARISATION, tol=1e-4)
-        probability = 1 / (1 + F.exp(-_fitted_score(learner, examples)))
+        probability = F.lit(0.5 if labels.mean is None else labels.mean)
     return examples.where("is_test").select(
         "video_id", DATE, "stayed", probability.alias("probability")
     )
@@ -38,27 +37,29 @@ def predict_stay(videos: DataFrame, test_runs: int = 4) -> DataFrame:
 def forecast_views(videos: DataFrame, test_runs: int = 4) -> DataFrame:
     """The `predicted_views` at the next run, by linear regression on the logarithm of growth."""
     measured = _examples(videos, test_runs).dropna(subset=["view_count", "next_views"])
-    examples, mean_growth = _labelled(measured, _growth(F.col("view_count"), F.col("next_views")))
-    growth = F.lit(0.0)
-    if mean_growth:
-        learner = LinearRegression(solver="normal", regParam=_REGULARISATION)
-        growth = _clamp(_fitted_score(learner, examples), 0.0, _MAX_LOG_GROWTH)
-    predicted = F.col("view_count") * F.exp(growth)
+    examples, labels = _labelled(measured, _growth(F.col("view_count"), F.col("next_views")))
+    growth = _fitted_score("gaussian", examples) if labels.vary else F.lit(labels.mean or 0.0)
+    predicted = F.col("view_count") * F.exp(_clamp(growth, 0.0, _MAX_LOG_GROWTH))
     return examples.where("is_test").select(
         "video_id", DATE, "view_count", "next_views", predicted.alias("predicted_views")
     )
 
 
-def _labelled(examples: DataFrame, label: Column) -> tuple[DataFrame, float | None]:
-    """The stored examples, and the mean label of those that train."""
-    training_mean = F.avg(F.when(~F.col("is_test"), F.col("label")))
-    return materialize_measuring(examples.withColumn("label", label), training_mean)
+def _labelled(examples: DataFrame, label: Column) -> tuple[DataFrame, Row]:
+    """The stored examples, and the `mean` of the training labels and whether they `vary`."""
+    training = F.when(~F.col("is_test"), F.col("label"))
+    summary = record(mean=F.avg(training), vary=F.min(training) < F.max(training))
+    return materialize_measuring(examples.withColumn("label", label), summary)
 
 
-def _fitted_score(learner: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
-    """Fit the training examples, and return the model's linear score as a plain expression."""
+def _fitted_score(family: str, examples: DataFrame) -> Column:
+    """Fit the training examples, and return the model's linear score as a plain expression.
+
+    With so few features, least squares take one pass and reweighted least squares a handful.
+    """
     features = F.col("features")
     training = examples.where("NOT is_test").withColumn("features", array_to_vector(features))
+    learner = GeneralizedLinearRegression(family=family, regParam=_REGULARISATION, tol=_TOLERANCE)
     model = learner.fit(training)
     terms = (features[index] * float(weight) for index, weight in enumerate(model.coefficients))
     return sum(terms, F.lit(model.intercept))
@@ -67,7 +68,7 @@ def _fitted_score(learner: LinearRegression | LogisticRegression, examples: Data
 def _examples(videos: DataFrame, test_runs: int) -> DataFrame:
     """A row per video and run but the last, with its features and what the next run showed."""
     dates = dates_of(videos)
-    views, regions, run = F.col("view_count"), F.col("regions"), F.col("run")
+    views, run = F.col("view_count"), F.col("run")
     sightings = (
         videos.dropna(subset=["video_id"])
         .groupBy("video_id", DATE)
@@ -81,6 +82,22 @@ def _examples(videos: DataFrame, test_runs: int) -> DataFrame:
         .withColumn("run", run_number(F.col(DATE), dates))
     )
     career = Window.partitionBy("video_id").orderBy("run")
+    stayed = (F.lead(run).over(career) == run + 1).eqNullSafe(True)
+    return sightings.select(
+        "video_id",
+        DATE,
+        run,
+        views,
+        stayed.alias("stayed"),
+        F.when(stayed, F.lead(views).over(career)).alias("next_views"),
+        (run >= len(dates) - test_runs).alias("is_test"),
+        _features(career).alias("features"),
+    ).where(run < len(dates))
+
+
+def _features(career: WindowSpec) -> Column:
+    """A sighting's age, momentum, reach and popularity as an array; what is unknown counts as 0."""
+    views, regions, run = F.col("view_count"), F.col("regions"), F.col("run")
     runs_so_far = F.row_number().over(career)
     age = F.coalesce(days_between(F.col("published"), F.col(DATE)), runs_so_far * _DAYS_TO_NEXT_RUN)
     age = F.greatest(age, F.lit(1))
@@ -100,17 +117,7 @@ def _examples(videos: DataFrame, test_runs: int) -> DataFrame:
         views.isNull(),
         _clamp(F.col("likes") / views, 0.0, 1.0),
     ]
-    stayed = (F.lead(run).over(career) == run + 1).eqNullSafe(True)
-    return sightings.select(
-        "video_id",
-        DATE,
-        run,
-        views,
-        stayed.alias("stayed"),
-        F.when(stayed, F.lead(views).over(career)).alias("next_views"),
-        (run >= len(dates) - test_runs).alias("is_test"),
-        F.array(*(F.coalesce(f.cast("double"), F.lit(0.0)) for f in features)).alias("features"),
-    ).where(run < len(dates))
+    return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
 
 
 def _growth(before: Column, after: Column) -> Column:

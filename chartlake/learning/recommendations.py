@@ -5,17 +5,20 @@ for an author adds up the confidence of the rules that lead to it from the autho
 Popularity breaks ties, and so orders all the channels that no rule reaches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.analytics.audience import attributed_comments
+from chartlake.functions.hashes import hash_bucket
 from chartlake.operators.calendar import dates_of, on_dates
-from chartlake.operators.joins import lookup, union_all, with_group_size
+from chartlake.operators.joins import lookup
 from chartlake.operators.ordered import with_previous, with_total_before
 from chartlake.operators.ranking import top_rows
+from chartlake.operators.sets import union_all
 from chartlake.scratch import materialize
+from chartlake.tables import AUTHOR
 
-_HASH_BITS_DROPPED = 56
+_BUCKET_BITS = 8
 
 
 def recommend(
@@ -26,14 +29,13 @@ def recommend(
     if held_out_runs:
         attributed = on_dates(attributed, dates_of(attributed)[:-held_out_runs])
     visits = materialize(attributed.select("author", "channel").distinct())
-    regulars = visits.groupBy("author").count().where(F.col("count") > 1)
-    regular_visits = lookup(visits, regulars, ["author"], "semi")
     popularity = materialize(_popularity_places(visits))
+    regulars = visits.groupBy("author").count().where(F.col("count") > 1)
+    regular_visits = materialize(lookup(visits, regulars, ["author"], "semi"))
     rules = materialize(_rules(regular_visits, min_confidence).join(popularity, "channel"))
 
-    by_rule = lookup(
-        regular_visits.withColumnRenamed("channel", "source"), rules, ["source"], "inner"
-    ).drop("source")
+    sources = regular_visits.withColumnRenamed("channel", "source")
+    by_rule = lookup(sources, rules, ["source"], "inner").drop("source")
     # However many of the most popular channels an author has visited, this many leave enough.
     places = F.explode(F.sequence(F.lit(0), F.col("count") + count - 1)).alias("place")
     by_popularity = lookup(regulars.select("author", places), popularity, ["place"], "inner")
@@ -48,9 +50,7 @@ def recommend(
         .where(F.col("visited").isNull())
     )
     return top_rows(scored, ["author"], [F.desc("score"), "place"], count, "pick_rank").select(
-        F.col("author").alias("author_display_name"),
-        "pick_rank",
-        F.col("channel").alias("channel_id"),
+        F.col("author").alias(AUTHOR), "pick_rank", F.col("channel").alias("channel_id")
     )
 
 
@@ -61,17 +61,21 @@ def _rules(visits: DataFrame, min_confidence: float) -> DataFrame:
     Any two are as likely to meet, the work stays linear, and a bot weighs no more per channel than
     anyone else.
     """
-    shuffled = F.xxhash64("author", "channel")
-    chained = with_previous(
-        visits, "source", "channel", ["author"], [shuffled, "channel"], _bucket(shuffled)
-    ).dropna(subset=["source"])
+    order = [F.xxhash64("author", "channel"), "channel"]
+    bucket = hash_bucket(_BUCKET_BITS, "author", "channel")
     evidence = materialize(
-        chained.selectExpr("stack(2, source, channel, channel, source) AS (source, channel)")
+        with_previous(visits, "source", "channel", ["author"], order, bucket)
+        .dropna(subset=["source"])
+        .selectExpr("stack(2, source, channel, channel, source) AS (source, channel)")
+        .groupBy("source", "channel")
+        .count()
     )
+    totals = evidence.groupBy("source").agg(F.sum("count").alias("total"))
+    # Decimals add up to the same score in any order, so that ties always fall the same way.
+    confidence = (F.col("count") / F.col("total")).cast("decimal(7,6)")
     return (
-        with_group_size(evidence, "source", "total")
-        .groupBy("source", "channel")
-        .agg((F.count("*") / F.max("total")).cast("decimal(7,6)").alias("confidence"))
+        lookup(evidence, totals, ["source"])
+        .select("source", "channel", confidence.alias("confidence"))
         .where(F.col("confidence") >= min_confidence)
     )
 
@@ -79,9 +83,5 @@ def _rules(visits: DataFrame, min_confidence: float) -> DataFrame:
 def _popularity_places(visits: DataFrame) -> DataFrame:
     """Each channel's `place`, from 0, by its number of authors."""
     audiences = visits.groupBy("channel").count()
-    bucket = F.struct(-F.col("count"), _bucket(F.xxhash64("channel")))
+    bucket = F.struct(-F.col("count"), hash_bucket(_BUCKET_BITS, "channel"))
     return with_total_before(audiences, "place", F.lit(1), [], ["channel"], bucket).drop("count")
-
-
-def _bucket(hashed: Column) -> Column:
-    return F.shiftright(hashed, _HASH_BITS_DROPPED)

@@ -1,87 +1,93 @@
-"""Discover the themes of comments with latent Dirichlet allocation.
+"""Discover the themes of comments by spherical k-means (Dhillon and Modha, 2001).
 
 Single comments are too short to show a theme, so a document is all comments of one video. A word
-counts once per video, which keeps pasted texts from forming themes of their own.
+counts once per video, which keeps pasted texts from forming themes of their own. Videos with like
+words form a theme; a word belongs to each theme as far as it weighs in that theme's centre; and a
+video's mix is the average over its words.
 """
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import words
+from chartlake.operators.sizes import spread_over_cores
 from chartlake.scratch import materialize, materialize_measuring
 from chartlake.tables import TEXT
 
 # In most languages shorter words carry grammar and would sort videos by language, not by theme.
-_MIN_WORD_LENGTH = 3
+_MIN_WORD_LENGTH = 5
 _WORDS_SHOWN = 8
-_UPDATES = 15
-_VIDEOS_PER_UPDATE = 2000
+_MAX_ITERATIONS = 12
+_SMOOTHING = 1e-9
 
 
 def video_topics(
-    comments: DataFrame, topics: int = 12, vocabulary_size: int = 4096, seed: int = 7
+    comments: DataFrame, topics: int = 12, vocabulary_size: int = 8192, seed: int = 7
 ) -> DataFrame:
     """A row per commented video and `topic`, with its `share` and the `topic_words` that mark it.
 
-    A video's shares add up to 1. They are equal if it has no word of the vocabulary.
+    A video's shares add up to 1. They are equal if it has no word of the vocabulary. There are
+    fewer topics than asked for if too few videos differ.
     """
-    usage = materialize(
-        comments.dropna(subset=["video_id"])
-        .select("video_id", F.explode_outer(words(F.col(TEXT))).alias("word"))
-        .withColumn("word", F.when(F.length("word") >= _MIN_WORD_LENGTH, F.col("word")))
-        .distinct()
+    documents, worded_count = materialize_measuring(
+        _documents(comments, vocabulary_size), F.count_if(F.size("words") > 0)
     )
-    even_shares = F.lit([1 / topics] * topics)
-    if vocabulary := _vocabulary(usage, vocabulary_size):
-        documents, model = _fit(usage, vocabulary, topics, seed)
-        shares = F.when(F.size("words") > 0, vector_to_array(F.col("mix"))).otherwise(even_shares)
-        mixes = model.transform(documents).select("video_id", shares.alias("shares"))
-        names = _topic_names(model, vocabulary)
-    else:
-        mixes = usage.select("video_id").distinct().withColumn("shares", even_shares)
-        names = [""] * topics
-    return mixes.select("video_id", F.posexplode("shares").alias("topic", "share")).withColumn(
+    if not worded_count:
+        return documents.selectExpr("video_id", "0 AS topic", "1D AS share", "'' AS topic_words")
+    vocabulary, centres = _fit(documents.where(F.size("words") > 0), topics, seed)
+    affinity = (centres + _SMOOTHING) / (centres + _SMOOTHING).sum(axis=0)
+    distinctive = np.argsort(-centres * affinity, axis=1, kind="stable")[:, :_WORDS_SHOWN]
+    names = [" ".join(vocabulary[index] for index in indices) for indices in distinctive]
+    return _mixes(documents, vocabulary, affinity).withColumn(
         "topic_words", F.get(F.lit(names), "topic")
     )
 
 
-def _vocabulary(usage: DataFrame, size: int) -> list[str]:
-    """The words that most videos use; one that a single video uses links nothing."""
-    spread = usage.dropna().groupBy("word").count().where(F.col("count") > 1)
-    return [row.word for row in spread.orderBy(F.desc("count"), "word").take(size)]
-
-
-def _fit(
-    usage: DataFrame, vocabulary: list[str], topics: int, seed: int
-) -> tuple[DataFrame, LDAModel]:
-    """The videos as word vectors, and the model that online mini-batch updates learn from them."""
-    known = usage.sparkSession.tvf.explode(F.split(F.lit(" ".join(vocabulary)), " ")).toDF("known")
+def _documents(comments: DataFrame, vocabulary_size: int) -> DataFrame:
+    """Each video with its distinct `words`, of those that the most videos and at least two use."""
+    long_words = words(F.col(TEXT), _MIN_WORD_LENGTH)
+    usage = materialize(
+        spread_over_cores(comments)
+        .dropna(subset=["video_id"])
+        .select("video_id", F.explode_outer(long_words).alias("word"))
+        .distinct()
+    )
+    vocabulary = (
+        usage.dropna()
+        .groupBy(F.col("word").alias("known"))
+        .count()
+        .where("count > 1")
+        .orderBy(F.desc("count"), "known")
+        .limit(vocabulary_size)
+    )
     # Both the broadcast and a video's list of words are bounded by the vocabulary's size.
-    documents, video_count = materialize_measuring(
-        usage.join(F.broadcast(known), F.col("word") == F.col("known"), "left")
+    return (
+        usage.join(F.broadcast(vocabulary), F.col("word") == F.col("known"), "left")
         .groupBy("video_id")
-        .agg(F.sort_array(F.collect_list("known")).alias("words")),
-        F.count("*"),
-    )
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    learner = LDA(
-        k=topics,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, _VIDEOS_PER_UPDATE / video_count),
-        learningOffset=1.0,
-        topicDistributionCol="mix",
-        seed=seed,
+        .agg(F.collect_list("known").alias("words"))
     )
-    documents = vectors.transform(documents)
-    return documents, learner.fit(documents)
 
 
-def _topic_names(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """For each topic, the words that are both common in it and rare in the others."""
-    weights = model.topicsMatrix().toArray()
-    distinctive = weights**2 / weights.sum(axis=1, keepdims=True)
-    best = (-distinctive.T).argsort(axis=1, kind="stable")[:, :_WORDS_SHOWN]
-    return [" ".join(vocabulary[index] for index in indices) for indices in best]
+def _fit(documents: DataFrame, topics: int, seed: int) -> tuple[list[str], np.ndarray]:
+    """The vocabulary, and the weight of each of its words in the centre of each topic."""
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(documents)
+    learner = KMeans(k=topics, distanceMeasure="cosine", maxIter=_MAX_ITERATIONS, seed=seed)
+    model = learner.fit(vectorizer.transform(documents))
+    return vectorizer.vocabulary, np.array(model.clusterCenters())
+
+
+def _mixes(documents: DataFrame, vocabulary: list[str], affinity: np.ndarray) -> DataFrame:
+    by_topic = {f"topic_{topic}": shares for topic, shares in enumerate(affinity)}
+    affinities = documents.sparkSession.createDataFrame(pa.table({"word": vocabulary, **by_topic}))
+    shares = [F.coalesce(F.avg(topic), F.lit(1 / len(by_topic))) for topic in by_topic]
+    return (
+        documents.select("video_id", F.explode_outer("words").alias("word"))
+        .join(F.broadcast(affinities), "word", "left")
+        .groupBy("video_id")
+        .agg(F.array(*shares).alias("shares"))
+        .select("video_id", F.posexplode("shares").alias("topic", "share"))
+    )

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins and aggregations.
+"""Graph algorithms as repeated joins and aggregations. Nodes are named by text.
 
 Nodes and links stay distributed throughout. Hubs are salted by `Lookup`, messages are combined
 before each shuffle, and state is written to the shared folder every few steps, so a lost executor
@@ -8,16 +8,19 @@ costs those steps only.
 from collections.abc import Callable
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.nested import record
 from chartlake.operators.joins import Lookup, lookup
-from chartlake.scratch import materialize, materialize_measuring, scratch_root
+from chartlake.scratch import materialize, materialize_measuring, temporary_folder
 from chartlake.sources.storage import Location
 
 _STEPS_PER_WRITE = 7
 
+# PageRank adds a node of its own. All others get a prefix, so that none can have its name.
+_POOL = "pool"
+_NODE_PREFIX = "#"
+
 
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
@@ -28,39 +31,46 @@ def page_rank(
     extra node, the pool. An iteration is then a single join and sum that needs no global total.
     """
     spark = nodes.sparkSession
-    node_count = max(nodes.count(), 1)
-    # Ids are wrapped in a struct, within which null, the pool's id, is equal to itself.
-    pool = record(id=F.lit(None).cast(nodes.schema["node"].dataType))
-    links = links.withColumns({end: record(id=F.col(end)) for end in ("source", "target")})
+    jumps = F.when(F.col("target") == _POOL, 1 - damping).otherwise(0.0)
+    new_score = (F.sum(F.col("score") * F.col("share")) + jumps).alias("score")
+
+    with temporary_folder(spark, "page-rank") as scratch:
+        flows = Lookup(materialize(_flows(nodes, links, damping), scratch), ["source"])
+
+        def spread(scores: DataFrame) -> DataFrame:
+            received = flows.join(scores, "inner").groupBy("target").agg(new_score)
+            return received.toDF("source", "score")
+
+        # All score starts in the pool, so that one more step gives every node its equal start.
+        start = spark.range(1).select(F.lit(_POOL).alias("source"), F.lit(1.0).alias("score"))
+        scores = _repeat(spread, start, iterations + 1, scratch)
+    node = F.substr("source", F.lit(len(_NODE_PREFIX) + 1))
+    return scores.where(F.col("source") != _POOL).select(node.alias("node"), "score")
+
+
+def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that a `source` hands to a `target` in one iteration."""
+
+    def prefixed(name: str) -> Column:
+        return F.concat(F.lit(_NODE_PREFIX), name)
+
+    links = links.withColumns({end: prefixed(end) for end in ("source", "target")})
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("total"))
     followed = lookup(links, outgoing, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    moves = followed.union(nodes.select(pool, record(id=F.col("node")), F.lit(1 / node_count)))
+    even_share = F.lit(1 / max(nodes.count(), 1))
+    moves = followed.union(nodes.select(F.lit(_POOL), prefixed("node"), even_share))
+
+    # What a dead end receives is booked to the pool at once, ready for the next iteration.
     stranded = F.when(F.col("total").isNull(), damping * F.col("share")).otherwise(0.0)
     into_pool = (
         lookup(moves, outgoing.withColumnRenamed("source", "target"), ["target"])
         .groupBy("source")
-        .agg(pool.alias("target"), F.sum(stranded).alias("share"))
-        .where((F.col("share") > 0) | (F.col("source") == pool))
+        .agg(F.lit(_POOL).alias("target"), F.sum(stranded).alias("share"))
+        .where((F.col("share") > 0) | (F.col("source") == _POOL))
     )
-    jumps = F.when(F.col("target") == pool, 1 - damping).otherwise(0.0)
-
-    with scratch_root(spark).temporary_child("page-rank") as scratch:
-        flows = Lookup(materialize(moves.union(into_pool), scratch), ["source"])
-
-        def spread(scores: DataFrame) -> DataFrame:
-            return (
-                flows.join(scores, "inner")
-                .groupBy("target")
-                .agg((F.sum(F.col("score") * F.col("share")) + jumps).alias("score"))
-                .withColumnRenamed("target", "source")
-            )
-
-        # All score starts in the pool, so that one more step gives every node its equal start.
-        start = spark.range(1).select(pool.alias("source"), F.lit(1.0).alias("score"))
-        scores = _repeat(spread, start, iterations + 1, scratch)
-    return scores.select(F.col("source.id").alias("node"), "score").dropna(subset=["node"])
+    return moves.union(into_pool)
 
 
 def label_propagation(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -74,68 +84,19 @@ def label_propagation(links: DataFrame, iterations: int = 10) -> DataFrame:
     )
     neighbours = both_ways.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     own = neighbours.groupBy("source").agg(F.col("source").alias("target"), F.max("weight"))
+    votes = F.sum("weight").alias("votes")
+    winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
 
-    with scratch_root(links.sparkSession).temporary_child("labels") as scratch:
+    with temporary_folder(links.sparkSession, "labels") as scratch:
         ballots = materialize(neighbours.union(own), scratch)
         voters = Lookup(ballots, ["source"])
 
         def vote(labels: DataFrame) -> DataFrame:
-            return (
-                voters.join(labels, "inner")
-                .groupBy("target", "label")
-                .agg((-F.sum("weight")).alias("deficit"))
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.min(F.struct("deficit", "label"))["label"].alias("label"))
-            )
-
-        start = ballots.where(F.col("source") == F.col("target")).select(
-            "source", F.col("source").alias("label")
-        )
-        return _repeat(vote, start, iterations, scratch).withColumnRenamed("source", "node")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """The `component`, named by its smallest node, of each `node` that is linked to another.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Links never multiply, and long chains halve with every pass.
-    """
-    ends = ("source", "target")
-    pairs = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    with scratch_root(links.sparkSession).temporary_child("components") as scratch:
-        pairs = materialize(pairs.where(F.col("high") > F.col("low")).distinct(), scratch)
-        idle_steps = 0
-        for step in cycle((_small_star, _large_star)):
-            relinked = step(pairs).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-            pairs, moved = materialize_measuring(relinked, F.count_if("moved"), scratch)
-            idle_steps = 0 if moved else idle_steps + 1
-            if idle_steps == 2:
-                break
-        members = pairs.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        return materialize(members.union(pairs.select("low").distinct().select("low", "low")))
+            tally = voters.join(labels, "inner").groupBy("target", "label").agg(votes)
+            return tally.groupBy("target").agg(winner).toDF("source", "label")
 
-
-def _lowest_neighbours(pairs: DataFrame, end: str) -> DataFrame:
-    """Add the `lowest` of the smaller neighbours of one end of each pair; null if it has none."""
-    lowest = pairs.groupBy(F.col("high").alias(end)).agg(F.min(pairs["low"]).alias("lowest"))
-    return lookup(pairs.select("high", "low"), lowest, [end])
-
-
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to its lowest neighbour."""
-    return _lowest_neighbours(pairs, "low").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-    )
-
-
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Hand each node's smaller neighbours over to its lowest neighbour."""
-    moved = F.col("low") != F.col("lowest")
-    return _lowest_neighbours(pairs, "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        moved.alias("moved"),
-    )
+        start = ballots.where("source = target").selectExpr("source", "source AS label")
+        return _repeat(vote, start, iterations, scratch).toDF("node", "label")
 
 
 def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
@@ -143,7 +104,7 @@ def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
 
     The two sides are thinned out in turn until one loses nothing.
     """
-    with scratch_root(links.sparkSession).temporary_child("core") as scratch:
+    with temporary_folder(links.sparkSession, "core") as scratch:
         previous_count = None
         for side in cycle(links.columns):
             strong = links.groupBy(side).count().where(F.col("count") >= min_links).select(side)

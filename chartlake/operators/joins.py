@@ -1,13 +1,14 @@
 """Joins on lists of equally named keys. Keys appear once, and a null key never matches."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.arguments import check_choice
-from chartlake.operators.skew import fits_broadcast, hot_keys, salted_join
+from chartlake.operators.sizes import fits_broadcast
+from chartlake.operators.skew import SALT, HotKeys
 
 JOIN_MODES = ("inner", "left", "right", "full", "semi", "anti")
 LOOKUP_MODES = ("inner", "left", "semi", "anti")
@@ -37,30 +38,42 @@ class Lookup:
     If a side is within the broadcast limit, there is nothing to spread. Otherwise the hot keys
     of `rows` are found, once for all joins, and salted. Adaptive execution cannot stand in for
     this: it splits no join whose other side comes straight from an aggregation on the key.
+
+    Finding the keys reads `rows` an extra time, so it should be a stored table or close to one.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = keys
 
-    def join(self, other: DataFrame, how: str = "left") -> DataFrame:
+    def join(self, other: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
+        """Join in one of `LOOKUP_MODES`. Rows match if their keys are equal and `where` holds."""
         how = check_choice("lookup mode", how, LOOKUP_MODES)
-        if self._rows_are_few or fits_broadcast(other):
-            return join_on_keys(self._rows, other, self._keys, how)
-        return salted_join(self._rows, other, self._keys, how, self._hot_keys)
-
-    @cached_property
-    def _rows_are_few(self) -> bool:
-        return fits_broadcast(self._rows)
+        rows, keys = self._rows, self._keys
+        if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+            raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
+        if not fits_broadcast(other) and self._hot:
+            rows, other, keys = self._hot.salt(rows), self._hot.repeat(other), [*keys, SALT]
+        if where is None:
+            return join_on_keys(rows, other, keys, how).drop(SALT)
+        twins = {key: f"_other_{key}" for key in keys}
+        matches = [*(F.col(key) == F.col(twin) for key, twin in twins.items()), where]
+        return rows.join(other.withColumnsRenamed(twins), matches, how).drop(SALT, *twins.values())
 
     @cached_property
-    def _hot_keys(self) -> dict[int, int]:
-        return hot_keys(self._rows, self._keys)
+    def _hot(self) -> HotKeys:
+        return HotKeys.find(self._rows, self._keys)
 
 
-def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
     """One join of a `Lookup`."""
-    return Lookup(rows, keys).join(other, how)
+    return Lookup(rows, keys).join(other, how, where)
 
 
 def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,11 +82,6 @@ def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, known, keys, "anti").select(*rows.columns)
 
 
-def key_difference(new: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of `new` that `existing` lacks. Here null equals null."""
-    return new.select(*keys).distinct().subtract(existing.select(*keys).distinct())
-
-
 def with_group_size(rows: DataFrame, key: str, output: str) -> DataFrame:
     """Add the number of rows that share the key. Unlike a window, this gathers no group."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(output))
@@ -85,22 +93,13 @@ def as_of_join(
 ) -> DataFrame:
     """Add to each row its key's latest snapshot on or before `row_date`; nulls if there is none.
 
-    `snapshots` has one row per key and date, so a key's history is bounded by the calendar and
-    travels as one array. No row is multiplied and no key's rows are sorted together.
+    `snapshots` has one row per key and date, which holds until the next. Exactly one such period
+    can cover a row, so no row is multiplied and no key's rows are sorted together.
     """
-    values = [name for name in snapshots.columns if name not in (*keys, snapshot_date)]
-    day = F.col(snapshot_date).cast("date").alias("_day")
-    histories = snapshots.groupBy(*keys).agg(
-        F.collect_list(F.struct(day, snapshot_date, *values)).alias("_history")
-    )
-    latest = F.array_max(F.filter("_history", lambda entry: entry["_day"] <= F.col(row_date)))
-    return (
-        lookup(rows, histories, keys)
-        .withColumn("_latest", latest)
-        .select(*rows.columns, *(f"_latest.{name}" for name in (snapshot_date, *values)))
+    day = F.col(snapshot_date).cast("date")
+    periods = snapshots.withColumns(
+        {"_from": day, "_until": F.lead(day).over(Window.partitionBy(*keys).orderBy(day))}
     )
-
-
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables by column name; a column that a table lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+    when, until = F.col(row_date), F.col("_until")
+    covers = (F.col("_from") <= when) & (until.isNull() | (when < until))
+    return lookup(rows, periods, keys, where=covers).drop("_from", "_until")

@@ -5,26 +5,25 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import lookup
-from chartlake.operators.ordered import with_total_before
+from chartlake.operators.joins import lookup, with_group_size
 from chartlake.scratch import materialize
 
-_HASH_BITS_DROPPED = 58
+_SETS_PER_BLOCK = 256
 
 
 def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
     """All pairs of sets that share `min_shared` members and `min_jaccard` of their union.
 
-    `memberships` has distinct rows of `set_id` and `member`. The result has `set_a` before `set_b`,
-    `size_a`, `size_b` and `shared`.
+    `memberships` is a stored table of distinct `set_id` and `member`. The result has `set_a`
+    before `set_b`, `size_a`, `size_b` and `shared`.
 
-    This is prefix filtering (Chaudhuri et al., 2006). Members are ordered from rare to popular. A
-    set that must share t members shares one outside its t - 1 most popular, its tail, so only the
-    others, its head, propose pairs. Tails are then looked up for just those pairs that can still
-    qualify, which makes the count exact.
+    This is prefix filtering (Chaudhuri et al., 2006). A set that must share t members shares one
+    outside any t - 1 of them. So up to t - 1 of its most popular members, its tail, propose no
+    pairs; only the others, its head, do. Tails are then looked up for just those pairs that can
+    still qualify, which makes the count exact.
     """
 
     def enough(shared: Column) -> Column:
@@ -32,35 +31,24 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction)
         similar = shared * min_jaccard.denominator >= union * min_jaccard.numerator
         return (shared >= min_shared) & similar
 
-    members = materialize(_heads_and_tails(materialize(memberships), min_shared, min_jaccard))
-    heads = members.where("in_head").groupBy("set_id").agg(F.max("order").alias("head_end"))
-    heads = lookup(members.where("in_head"), heads, ["set_id"])
-
-    def side(suffix: str) -> DataFrame:
-        return heads.select(
-            "member",
-            F.col("set_id").alias(f"set_{suffix}"),
-            *(F.col(name).alias(f"{name}_{suffix}") for name in ("size", "tail", "head_end")),
-        )
-
-    # A shared member that the heads do not both hold lies in the tail of the head that ends first.
-    a_ends_first = F.col("a_ends_first")
+    members = materialize(_heads_and_tails(memberships, min_shared, min_jaccard))
+    # A shared member that is not in both heads lies in the tail of the set with the lower cut.
+    a_is_cut_first = F.col("a_is_cut_first")
     pair = ("set_a", "set_b", "size_a", "size_b")
     candidates = (
-        side("a")
-        .join(side("b"), "member")
-        .where((F.col("set_a") < F.col("set_b")) & enough(F.least("size_a", "size_b")))
-        .withColumn("a_ends_first", F.col("head_end_a") <= F.col("head_end_b"))
-        .withColumn("tail", F.when(a_ends_first, F.col("tail_a")).otherwise(F.col("tail_b")))
-        .groupBy(*pair, "a_ends_first", "tail")
+        _meetings(members.where("in_head"))
+        .where(enough(F.least("size_a", "size_b")))
+        .withColumn("a_is_cut_first", F.col("cut_a") <= F.col("cut_b"))
+        .withColumn("tail", F.when(a_is_cut_first, F.col("tail_a")).otherwise(F.col("tail_b")))
+        .groupBy(*pair, "a_is_cut_first", "tail")
         .agg(F.count("*").alias("in_heads"))
         .where(enough(F.col("in_heads") + F.col("tail")))
     )
-    first = F.when(a_ends_first, F.col("set_a")).otherwise(F.col("set_b"))
-    second = F.when(a_ends_first, F.col("set_b")).otherwise(F.col("set_a"))
+    first = F.when(a_is_cut_first, F.col("set_a")).otherwise(F.col("set_b"))
+    second = F.when(a_is_cut_first, F.col("set_b")).otherwise(F.col("set_a"))
     return (
         candidates.withColumn("set_id", first)
-        .join(members.where(~F.col("in_head")).select("set_id", "member"), "set_id", "left")
+        .join(members.where("NOT in_head").select("set_id", "member"), "set_id", "left")
         .withColumn("set_id", second)
         .join(members.select("set_id", "member", "in_head"), ["set_id", "member"], "left")
         .groupBy(*pair)
@@ -70,39 +58,57 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction)
 
 
 def _heads_and_tails(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """The members that are in several sets, with their `order` and whether they are `in_head`."""
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
-    popularity = memberships.groupBy("member").agg(F.count("*").alias("sets"))
-    shareable = lookup(memberships, popularity.where(F.col("sets") > 1), ["member"], "inner")
-    spread = F.shiftright(F.xxhash64("member"), _HASH_BITS_DROPPED)
-    ranked = with_total_before(
-        shareable.withColumn("spread", spread),
-        "more_popular",
-        F.lit(1),
-        ["set_id"],
-        [F.desc("member")],
-        F.struct(-F.col("sets"), -F.col("spread")),
+    """The members that are in several sets, and whether each is `in_head` of its set.
+
+    A set's `cut` is the greatest popularity in its head, and `tail` counts the members above it.
+    Both come from a histogram of popularity, so the members of a large set are never sorted.
+    """
+    rated = materialize(with_group_size(memberships, "member", "popularity"))
+    popularity, count = F.col("popularity"), F.col("count")
+    in_set = Window.partitionBy("set_id")
+    at_least_as_popular = F.sum(count).over(in_set.orderBy(popularity.desc()))
+    size = F.sum(count).over(in_set)
+    in_head = (at_least_as_popular >= min_shared) & (
+        at_least_as_popular * min_jaccard.denominator >= size * min_jaccard.numerator
     )
-    needed = F.ceil(F.col("size") * min_jaccard.numerator / min_jaccard.denominator)
-    return (
-        lookup(ranked, sizes.where(F.col("size") >= min_shared), ["set_id"], "inner")
-        .withColumn("tail", F.greatest(needed, F.lit(min_shared)) - 1)
-        .select(
-            "set_id",
-            "member",
-            "size",
-            "tail",
-            F.struct("sets", "spread", "member").alias("order"),
-            (F.col("more_popular") >= F.col("tail")).alias("in_head"),
+    sets = (
+        rated.groupBy("set_id", popularity)
+        .count()
+        .withColumn("in_head", in_head)
+        .groupBy("set_id")
+        .agg(
+            F.sum(count).alias("size"),
+            F.max(F.when(F.col("in_head"), popularity)).alias("cut"),
+            F.sum(F.when(F.col("in_head"), 0).otherwise(count)).alias("tail"),
         )
+        .where("cut > 1")
     )
+    shareable = lookup(rated.where(popularity > 1), sets, ["set_id"], "inner")
+    return shareable.withColumn("in_head", popularity <= F.col("cut"))
+
+
+def _meetings(heads: DataFrame) -> DataFrame:
+    """A row per member and two heads that hold it. A popular member is split over many tasks."""
+    blocks = F.ceil(F.col("popularity") / _SETS_PER_BLOCK)
+
+    def side(suffix: str, block: Column) -> DataFrame:
+        return heads.select(
+            "member",
+            block.alias("block"),
+            F.col("set_id").alias(f"set_{suffix}"),
+            *(F.col(name).alias(f"{name}_{suffix}") for name in ("size", "cut", "tail")),
+        )
+
+    own_block = side("a", F.pmod(F.xxhash64("set_id"), blocks))
+    every_block = side("b", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return own_block.join(every_block, ["member", "block"]).where("set_a < set_b")
 
 
 def overlaps_of_few_sets(memberships: DataFrame) -> DataFrame:
     """For every two of a few large sets: the members they share, and which had them earlier.
 
     `memberships` has one row per `set_id` and `member`, with the whole number `since`. The result
-    has `set_a`, `set_b`, `shared`, `a_first` and `b_first`; a set paired with itself gives its size.
+    has `set_a`, `set_b`, `shared`, `a_first` and `b_first`; a set with itself gives its size.
 
     Each task lays its members out as a matrix against the sets and adds up columns, so it emits a
     row per two sets, however many members those share.

@@ -1,53 +1,77 @@
-"""Find the join keys that would overload a task, and spread their rows over several."""
+"""Find the keys that would overload a task, so that their rows can be spread over several."""
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys beyond the hundred hottest hold under one percent each and are left to adaptive execution.
-_HOTTEST = 100
-_TRACKED = 4096
+from chartlake.functions.hashes import hash_bucket
+from chartlake.operators.sizes import fits_broadcast
+
+SALT = "_salt"
+
+# Keys are dealt to 64 sketches, each of which names its 32 most frequent.
+_SKETCH_BITS = 6
+_NAMED_PER_SKETCH = 32
+_TRACKED_PER_SKETCH = 256
 _MIN_HOT_ROWS = 1000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for `rows` is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each overfull key to the number of pieces to cut its rows into.
-
-    One pass over the key columns fills a fixed-size sketch. A piece is at most about half of an
-    average shuffle partition, so all pieces together stay within a few per partition.
-    """
-    summary = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .selectExpr("count(*) AS total", f"approx_top_k(key, {_HOTTEST}, {_TRACKED}) AS hottest")
-        .first()
-    )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(summary.total / (2 * partitions), _MIN_HOT_ROWS)
-    return {key: math.ceil(count / piece) for key, count in summary.hottest if count > piece}
-
-
-def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]
-) -> DataFrame:
-    """Join (inner, left, semi or anti) with the rows of each `hot` key cut into pieces.
-
-    Only the rows of `other` with such a key are repeated, once per piece. A row's piece follows
-    from its input partition, so that even exact copies spread and a retried task sends each row
-    to the same place.
-    """
-    if not hot:
-        return rows.join(other, list(keys), how)
-    key = F.xxhash64(*keys)
-    pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    pieces = F.when(key.isin(*hot), pieces_by_key.cast("map<bigint,int>")[key]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+@dataclass(frozen=True)
+class HotKeys:
+    """The overfull values of `keys`: for the hash of each, the pieces to cut its rows into."""
+
+    keys: Sequence[str]
+    pieces: Mapping[int, int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Look for them in one pass over the key columns, unless the table is too small to matter.
+
+        A piece is about half of an average shuffle partition, so all pieces together stay within
+        a few per partition. The pass shuffles only sketches of a fixed size.
+        """
+        if fits_broadcast(rows):
+            return cls(keys, {})
+        frequent = F.expr(f"approx_top_k(key, {_NAMED_PER_SKETCH}, {_TRACKED_PER_SKETCH})")
+        sketches = (
+            rows.select(F.xxhash64(*keys).alias("key"))
+            .groupBy(hash_bucket(_SKETCH_BITS, "key"))
+            .agg(F.count("*").alias("total"), frequent.alias("frequent"))
+            .collect()
+        )
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece = max(sum(sketch.total for sketch in sketches) / (2 * partitions), _MIN_HOT_ROWS)
+        counts = (entry for sketch in sketches for entry in sketch.frequent)
+        return cls(keys, {key: math.ceil(count / piece) for key, count in counts if count > piece})
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys. Like the salts, it needs at least one."""
+        hashes = ", ".join(f"{key}L" for key in self.pieces)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Add `SALT`: the row's piece of its key.
+
+        It follows from the row's values and its input partition. Thus even exact copies spread,
+        and a retried task sends each row to the same place as before.
+        """
+        hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+        piece = F.pmod(F.hash(F.spark_partition_id(), *hashable), self._piece_count)
+        return rows.withColumn(SALT, F.when(self.is_hot, piece).otherwise(0))
+
+    def repeat(self, other: DataFrame) -> DataFrame:
+        """Repeat the rows that have a hot key once for every `SALT` of that key."""
+        last_piece = F.when(self.is_hot, self._piece_count - 1).otherwise(0)
+        return other.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+
+    @property
+    def _piece_count(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
+        return F.expr(f"map({entries})")[F.xxhash64(*self.keys)]

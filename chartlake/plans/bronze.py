@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.paths import file_stem
 from chartlake.jobs import bronze
-from chartlake.operators.joins import union_all
+from chartlake.operators.sets import union_all
 from chartlake.plans.common import BATCH_FILES_SQL, NEWEST_LIST_SQL, items_sql
 from chartlake.quality.raw import batch_inventory
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import raw_files, read_table, read_tables
 from chartlake.sources.documents import BATCH, BATCH_KINDS, with_batch
-from chartlake.sources.raw import RawFolder, RawStore
+from chartlake.sources.raw import RawFolder, RawStore, of_kind
 
 
 def bronze_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,8 @@ def scan_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the video and comment files as a tree of real files, and count what a scan finds."""
     folder = RawFolder(scratch_folder(spark, "tree"))
     folder.store(raw_files(spark, data_dir, *BATCH_KINDS).batch_files())
-    dates = folder.run_dates()
-    return union_all([batch_inventory(folder.files(kind, dates), kind) for kind in BATCH_KINDS])
+    files = folder.batch_files(folder.run_dates())
+    return union_all(batch_inventory(of_kind(files, kind), kind) for kind in BATCH_KINDS)
 
 
 SCAN_RAW_FOLDERS_SQL = f"""

@@ -60,8 +60,9 @@ SELECT video_id, region_code, streak_number, min(ingestion_date_utc) AS first_da
     max(ingestion_date_utc) AS last_date, count(*)::INT AS chart_count,
     bool_or(ingestion_date_utc = latest_date) AS ongoing
 FROM (
-    SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY video_id, region_code ORDER BY chart))::INT
-        AS streak_number
+    SELECT *,
+        (count(*) FILTER (opens) OVER (PARTITION BY video_id, region_code ORDER BY chart))::INT
+            AS streak_number
     FROM (
         SELECT *, chart - 1 IS DISTINCT FROM
             lag(chart) OVER (PARTITION BY video_id, region_code ORDER BY chart) AS opens

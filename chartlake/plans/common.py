@@ -12,12 +12,12 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import union_all
+from chartlake.operators.sets import union_all
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import Layer
 from chartlake.sources.lake import Lake
-from chartlake.sources.warehouse import FolderWarehouse
-from chartlake.tables import DATE
+from chartlake.sources.warehouse import BranchWarehouse
+from chartlake.tables import DATE, WAREHOUSE_TABLES
 
 # The scheduled start of the weekly run. Stamping loads with it makes the plans repeatable.
 RUN_CLOCK = "02:30:00"
@@ -38,30 +38,35 @@ def lake_copy(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     return lake
 
 
-def warehouse_copy(spark: SparkSession, data_dir: str, *names: str) -> FolderWarehouse:
-    """A new warehouse with the named tables of the data folder, by default all."""
-    warehouse = FolderWarehouse(scratch_folder(spark, "warehouse"))
-    Layer(spark, data_dir, "dw").restore(warehouse, *names)
-    return warehouse
+def warehouse_branch(spark: SparkSession, data_dir: str, *names: str) -> BranchWarehouse:
+    """A new warehouse that starts as the named tables of the data folder, by default all."""
+    stored = Layer(spark, data_dir, "dw")
+    inherited = {name: stored.read(name) for name in names or WAREHOUSE_TABLES}
+    return BranchWarehouse(scratch_folder(spark, "warehouse"), inherited)
 
 
-def summarise_tables(
+def identified_rows(
     tables: Mapping[str, DataFrame], ids: Mapping[str, str], by_date: Collection[str] = ()
 ) -> DataFrame:
-    """Rows that have an id, distinct ids and likes: per table, and for some per ingestion date."""
+    """The `id` and `likes` of all rows that have an id, by table and for some by ingestion date."""
     rows = union_all(
-        [
-            table.selectExpr(
-                f"'{name}' AS table_name",
-                DATE if name in by_date else f"'all' AS {DATE}",
-                f"string({ids[name]}) AS id",
-                f"bigint({'like_count' if 'like_count' in table.columns else 'NULL'}) AS likes",
-            )
-            for name, table in tables.items()
-        ]
+        table.selectExpr(
+            f"'{name}' AS table_name",
+            DATE if name in by_date else f"'all' AS {DATE}",
+            f"string({ids[name]}) AS id",
+            f"bigint({'like_count' if 'like_count' in table.columns else 'NULL'}) AS likes",
+        )
+        for name, table in tables.items()
     )
+    return rows.dropna(subset=["id"])
+
+
+def summarise_tables(
+    tables: Mapping[str, DataFrame], ids: Mapping[str, str], by_date: Collection[str]
+) -> DataFrame:
+    """The count, the distinct ids and the likes of the `identified_rows`."""
     return (
-        rows.dropna(subset=["id"])
+        identified_rows(tables, ids, by_date)
         .groupBy("table_name", DATE)
         .agg(
             F.count("*").alias("row_count"),
@@ -105,3 +110,7 @@ NEWEST_LIST_SQL = "(SELECT * FROM region_files ORDER BY landed_at DESC LIMIT 1)"
 BATCH_FILES_SQL = f"""(
     SELECT 'videos' AS kind, * FROM {files_sql("video_files")}
     UNION ALL SELECT 'comments', * FROM {files_sql("comment_files")})"""
+
+RUN_DATES_SQL = """(
+    SELECT split_part(path, '/', 2) FROM video_files
+    UNION SELECT split_part(path, '/', 2) FROM comment_files)"""

@@ -1,4 +1,4 @@
-"""Exports and reporting tables."""
+"""Exports, each with a check of what a consumer reads back."""
 
 from datetime import datetime, timezone
 
@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.concurrency import for_each
-from chartlake.jobs import marts
 from chartlake.jobs.export import export_table, export_tables
-from chartlake.operators.joins import union_all
+from chartlake.operators.sets import union_all
 from chartlake.scratch import scratch_folder
-from chartlake.sources.datasets import Layer, read_table
+from chartlake.sources.datasets import Layer
 from chartlake.tables import WAREHOUSE_TABLES, TableSpec
 
 
@@ -21,7 +20,8 @@ def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def measure(name: str) -> DataFrame:
         nulls, length = _null_count_and_text_length(WAREHOUSE_TABLES[name])
-        return files[name].read().select(
+        records = files[name].read()
+        return records.select(
             F.lit(f"{name}.csv").alias("file_name"),
             F.lit(files[name].header()).alias("header"),
             F.count("*").alias("row_count"),
@@ -60,47 +60,3 @@ def export_comments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_COMMENTS_CSV_SQL = "SELECT * FROM dw_comments"
-
-
-def video_stats_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the facts joined with their video, category and region."""
-    warehouse = Layer(spark, data_dir, "dw")
-    return marts.write_video_stats_mart(warehouse, scratch_folder(spark, "mart")).read()
-
-
-VIDEO_STATS_MART_SQL = """
-WITH facts AS (
-    SELECT video_id, region_code, ingestion_date_utc, max(view_count) AS view_count,
-        max(like_count) AS like_count, max(comment_count) AS comment_count
-    FROM dw_video_stats WHERE video_id IS NOT NULL GROUP BY ALL
-), videos AS (
-    FROM dw_videos QUALIFY row_number() OVER (
-        PARTITION BY video_id ORDER BY category_key, video_title, channel_name) = 1
-)
-SELECT video_id, f.region_code, ingestion_date_utc,
-    (SELECT min(region_name) FROM dw_regions r WHERE r.region_code = f.region_code) AS region_name,
-    video_title, channel_name, category_title, view_count, like_count, comment_count
-FROM facts f LEFT JOIN videos USING (video_id) LEFT JOIN dw_categories USING (category_key)
-"""
-
-
-def video_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the versions of each video's title, channel name and category."""
-    videos = read_table(spark, data_dir, "lake_videos")
-    return marts.write_video_history(videos, scratch_folder(spark, "history")).read()
-
-
-VIDEO_ATTRIBUTE_HISTORY_SQL = """
-WITH states AS (
-    SELECT video_id, ingestion_date_utc AS valid_from, min(video_title) AS video_title,
-        min(channel_name) AS channel_name, min(category_id) AS category_id
-    FROM lake_videos WHERE video_id IS NOT NULL GROUP BY ALL
-), changes AS (
-    FROM states QUALIFY [video_title, channel_name, category_id] IS DISTINCT FROM
-        lag([video_title, channel_name, category_id])
-            OVER (PARTITION BY video_id ORDER BY valid_from)
-)
-SELECT video_id, (row_number() OVER w)::INT AS version, video_title, channel_name, category_id,
-    valid_from, lead(valid_from) OVER w AS valid_to
-FROM changes WINDOW w AS (PARTITION BY video_id ORDER BY valid_from)
-"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.operators.joins import union_all
-from chartlake.plans.common import BATCH_FILES_SQL, items_sql, whole_number_sql
+from chartlake.operators.sets import union_all
+from chartlake.plans.common import BATCH_FILES_SQL, instant_sql, items_sql, whole_number_sql
 from chartlake.quality import drift, raw
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import FILE_TABLES, raw_files, read_table, read_tables
@@ -32,7 +32,7 @@ FROM {BATCH_FILES_SQL}
 def raw_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video and comment items that lack a required field."""
     files = raw_files(spark, data_dir, *BATCH_KINDS)
-    return union_all([raw.missing_required_fields(files.files(kind), kind) for kind in BATCH_KINDS])
+    return union_all(raw.missing_required_fields(files.files(kind), kind) for kind in BATCH_KINDS)
 
 
 def _required_fields_sql(kind: str) -> str:
@@ -51,6 +51,36 @@ def _required_fields_sql(kind: str) -> str:
 RAW_REQUIRED_FIELDS_SQL = " UNION ALL ".join(_required_fields_sql(kind) for kind in BATCH_KINDS)
 
 
+def raw_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts, categories and publication times that are present but convert to null."""
+    files = raw_files(spark, data_dir, *BATCH_KINDS)
+    return union_all(raw.unreadable_values(files.files(kind), kind) for kind in BATCH_KINDS)
+
+
+RAW_UNREADABLE_VALUES_SQL = f"""
+WITH cells AS (
+    SELECT kind, run_date, split_part(field, '.', -1) AS field_name,
+        json_extract_string(item, '$.' || field) AS raw_value
+    FROM (
+        SELECT 'videos' AS kind, run_date, item, unnest([
+            'snippet.categoryId', 'snippet.publishedAt',
+            'statistics.viewCount', 'statistics.likeCount', 'statistics.commentCount']) AS field
+        FROM {items_sql("video_files")}
+        UNION ALL
+        SELECT 'comments', run_date, item, 'snippet.topLevelComment.snippet.publishedAt'
+        FROM {items_sql("comment_files")})
+)
+SELECT kind, field_name, raw_value, count(*) AS item_count,
+    min(run_date) AS first_date, max(run_date) AS last_date
+FROM cells
+WHERE raw_value IS NOT NULL AND CASE field_name
+    WHEN 'publishedAt' THEN {instant_sql("raw_value")} IS NULL
+    WHEN 'categoryId' THEN {whole_number_sql("raw_value", "INT")} IS NULL
+    ELSE {whole_number_sql("raw_value")} IS NULL END
+GROUP BY ALL
+"""
+
+
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that video items really carry, declared or not, and since when."""
     return drift.schema_drift(read_table(spark, data_dir, "video_files"))
@@ -96,3 +126,20 @@ SELECT *, EXISTS (FROM landed l WHERE l.run_date = c.run_date AND l.video_id = c
 FROM charted c ANTI JOIN landed USING (run_date, region_code, video_id)
 WHERE video_id IS NOT NULL AND comment_count > 0
 """
+
+
+def repeated_comment_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each run's comment requests that fetched a video's comments again."""
+    return raw.repeated_comment_fetches(read_table(spark, data_dir, "comment_files"))
+
+
+REPEATED_COMMENT_FETCHES_SQL = f"""
+WITH fetches AS (
+    SELECT DISTINCT run_date, path, item->>'$.snippet.videoId' AS video_id
+    FROM {items_sql("comment_files")}
+)
+SELECT run_date, count(*) AS fetch_count, count(DISTINCT video_id) AS video_count,
+    max(turn) AS most_per_video, count(*) FILTER (turn > 1) / count(*) AS repeat_share
+FROM (SELECT *, row_number() OVER (PARTITION BY run_date, video_id) AS turn FROM fetches)
+WHERE video_id IS NOT NULL GROUP BY run_date
+"""

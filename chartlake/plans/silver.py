@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from chartlake.concurrency import for_each
 from chartlake.jobs import silver
 from chartlake.jobs.flatten import video_rows
-from chartlake.operators.joins import union_all
+from chartlake.operators.sets import union_all
 from chartlake.plans.common import (
     LAKE_IDS,
     NEWEST_LIST_SQL,
     RUN_CLOCK,
+    RUN_DATES_SQL,
     instant_sql,
     items_sql,
     lake_copy,
@@ -197,9 +198,12 @@ FROM (
     FROM ({SILVER_VIDEOS_UPSERT_SQL})
     UNION ALL SELECT 'comments', ingestion_date_utc, comment_id, like_count
     FROM ({SILVER_COMMENTS_UPSERT_SQL})
+    UNION ALL SELECT 'regions', 'all', region_code, NULL FROM lake_regions
     UNION ALL SELECT 'regions', 'all', region_code, NULL
-    FROM ({SILVER_REGIONS_LOAD_SQL}) WHERE scenario = 'appended'
-    UNION ALL SELECT 'categories', 'all', category_id::VARCHAR, NULL FROM {CATEGORY_ITEMS_SQL})
+    FROM {_LISTED_REGIONS_SQL} ANTI JOIN lake_regions USING (region_code)
+    WHERE EXISTS {RUN_DATES_SQL}
+    UNION ALL SELECT 'categories', 'all', category_id::VARCHAR, NULL
+    FROM {CATEGORY_ITEMS_SQL} WHERE EXISTS {RUN_DATES_SQL})
 WHERE id IS NOT NULL
 GROUP BY ALL
 """

@@ -7,7 +7,7 @@ from chartlake.plans.common import (
     RUN_CLOCK,
     instant_sql,
     items_sql,
-    warehouse_copy,
+    warehouse_branch,
 )
 from chartlake.plans.gold import GOLD_VIDEO_STATS_LOAD_SQL
 from chartlake.plans.silver import FLATTEN_COMMENTS_SQL, VIDEO_ITEMS_SQL
@@ -62,12 +62,10 @@ QUALIFY row_number() OVER (
 
 def stream_gold_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that the fact table gains when it is fed from the lake continuously."""
-    warehouse = warehouse_copy(spark, data_dir, "video_stats")
-    facts = warehouse.table("video_stats")
-    before = facts.snapshot()
+    warehouse = warehouse_branch(spark, data_dir, "video_stats")
     feed = StatsFeed(scratch_folder(spark, "settled-keys"), warehouse)
     _catch_up(feed.follow(stream_table(spark, data_dir, "lake_videos")))
-    return facts.snapshot().read_since(before)
+    return warehouse.gained("video_stats")
 
 
 STREAM_GOLD_STATS_SQL = f"""

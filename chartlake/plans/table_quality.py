@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.plans.silver import FLATTEN_COMMENTS_SQL
+from chartlake.plans.silver import FLATTEN_COMMENTS_SQL, VIDEO_ITEMS_SQL
 from chartlake.quality import join_modes, lake, warehouse
 from chartlake.sources.datasets import Layer, read_table, read_tables
 
@@ -86,6 +86,50 @@ QUALIFY incoming
 """
 
 
+def falling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running totals of views, likes or comments that are lower than when last seen."""
+    return lake.falling_counts(read_table(spark, data_dir, "lake_videos"))
+
+
+FALLING_COUNTS_SQL = """
+SELECT video_id, ingestion_date_utc, count_name, max(cell) AS total,
+    lag(ingestion_date_utc) OVER w AS previous_date, lag(max(cell)) OVER w AS previous_total
+FROM lake_videos UNPIVOT (cell FOR count_name IN (view_count, like_count, comment_count))
+WHERE video_id IS NOT NULL
+GROUP BY video_id, ingestion_date_utc, count_name
+WINDOW w AS (PARTITION BY video_id, count_name ORDER BY ingestion_date_utc)
+QUALIFY total < previous_total
+"""
+
+
+def raw_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed run date, the chart entries that the lake lacks, has alone, or holds outdated."""
+    return lake.reconcile_with_raw(*read_tables(spark, data_dir, "video_files", "lake_videos"))
+
+
+RAW_LAKE_RECONCILE_SQL = f"""
+WITH landed AS (
+    SELECT video_id, region_code, ingestion_date_utc,
+        [json_array(view_count, like_count, comment_count)::VARCHAR] AS raw_counts
+    FROM {VIDEO_ITEMS_SQL}
+    QUALIFY row_number() OVER (PARTITION BY video_id, region_code, ingestion_date_utc
+        ORDER BY view_count DESC NULLS LAST, path, pos) = 1
+), loaded AS (
+    SELECT video_id, region_code, ingestion_date_utc,
+        list(DISTINCT json_array(view_count, like_count, comment_count)::VARCHAR) AS lake_counts
+    FROM lake_videos
+    WHERE ingestion_date_utc IN (SELECT split_part(path, '/', 2) FROM video_files) GROUP BY ALL
+)
+SELECT ingestion_date_utc,
+    count(*) FILTER (lake_counts IS NULL) AS only_raw,
+    count(*) FILTER (raw_counts IS NULL) AS only_lake,
+    count(*) FILTER (raw_counts = lake_counts) AS equal_keys,
+    count(*) FILTER (raw_counts <> lake_counts) AS different_keys
+FROM landed FULL JOIN loaded USING (video_id, region_code, ingestion_date_utc)
+WHERE video_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def lake_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date, what is unloaded, only in the warehouse, equal or different."""
     return warehouse.reconcile(Layer(spark, data_dir, "lake"), Layer(spark, data_dir, "dw"))

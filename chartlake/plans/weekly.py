@@ -2,49 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.concurrency import together
 from chartlake.jobs.drill import run_restart_drill
 from chartlake.jobs.weekly import RetryPolicy, run_weekly
 from chartlake.plans.bronze import KEPT_REGION_LIST_SQL
 from chartlake.plans.common import (
-    BATCH_FILES_SQL,
     RUN_CLOCK,
+    RUN_DATES_SQL,
     WAREHOUSE_IDS,
     items_sql,
+    lake_copy,
     summarise_tables,
+    warehouse_branch,
 )
 from chartlake.plans.silver import FLATTEN_COMMENTS_SQL, SILVER_VIDEOS_UPSERT_SQL
 from chartlake.scratch import scratch_folder
-from chartlake.sources.datasets import Layer, raw_files
+from chartlake.sources.datasets import raw_files, restore_stores
 from chartlake.sources.stores import Stores
 
 
-def _restored_stores(spark: SparkSession, data_dir: str) -> Stores:
-    stores = Stores.under(scratch_folder(spark, "weekly"))
-    together(
-        spark,
-        lambda: Layer(spark, data_dir, "lake").restore(stores.lake),
-        lambda: Layer(spark, data_dir, "dw").restore(stores.warehouse),
-    )
-    return stores
-
-
 def weekly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that the warehouse gains although the newest run stops twice."""
-    raw, stores = raw_files(spark, data_dir), _restored_stores(spark, data_dir)
-    comments = stores.warehouse.table("comments")
-    before = comments.snapshot()
+    raw = raw_files(spark, data_dir)
+    lake, warehouse = lake_copy(spark, data_dir), warehouse_branch(spark, data_dir)
     if dates := raw.run_dates():
-        run_restart_drill(raw, stores.lake, stores.warehouse, dates, RUN_CLOCK)
-    return comments.snapshot().read_since(before).dropna(subset=["comment_id"])
-
+        run_restart_drill(raw, lake, warehouse, dates, RUN_CLOCK)
+    return warehouse.gained("comments").dropna(subset=["comment_id"])
 
-_RUN_DATES_SQL = f"(SELECT run_date FROM {BATCH_FILES_SQL})"
 
 WEEKLY_RUN_RESTART_SQL = f"""
 SELECT * EXCLUDE (merged) FROM (
     SELECT *, true AS merged FROM ({FLATTEN_COMMENTS_SQL})
-    UNION ALL SELECT *, false FROM lake_comments WHERE ingestion_date_utc IN {_RUN_DATES_SQL})
+    UNION ALL SELECT *, false FROM lake_comments WHERE ingestion_date_utc IN {RUN_DATES_SQL})
 ANTI JOIN dw_comments USING (comment_id)
 WHERE comment_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY ingestion_date_utc, merged DESC) = 1
@@ -53,7 +41,8 @@ QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY ingestion_date_utc,
 
 def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, load and export every raw run date, and summarise the exported files."""
-    responses, stores = raw_files(spark, data_dir), _restored_stores(spark, data_dir)
+    responses, stores = raw_files(spark, data_dir), Stores.under(scratch_folder(spark, "weekly"))
+    restore_stores(spark, data_dir, stores)
     if dates := responses.run_dates():
         files = run_weekly(responses, stores, dates, RUN_CLOCK, RetryPolicy(pause_seconds=0))
         tables = {name: file.read() for name, file in files.items()}
@@ -64,12 +53,13 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_RUN_SQL = f"""
 WITH loaded AS (
-    FROM ({SILVER_VIDEOS_UPSERT_SQL}) WHERE ingestion_date_utc IN {_RUN_DATES_SQL}
+    FROM ({SILVER_VIDEOS_UPSERT_SQL}) WHERE ingestion_date_utc IN {RUN_DATES_SQL}
 ), regions AS (
     SELECT region_code FROM lake_regions
     UNION ALL
     FROM (SELECT item->>'$.snippet.gl' AS region_code FROM {items_sql(KEPT_REGION_LIST_SQL)})
     ANTI JOIN lake_regions USING (region_code)
+    WHERE EXISTS {RUN_DATES_SQL}
 )
 SELECT table_name, ingestion_date_utc, count(*) AS row_count, count(DISTINCT id) AS id_count,
     sum(likes)::BIGINT AS like_sum

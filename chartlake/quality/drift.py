@@ -1,85 +1,75 @@
 """Which fields raw items really carry, including those that the declared schemas drop."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
+import json
+from collections import Counter
+from collections.abc import Collection, Iterator
+from functools import partial
 
-from chartlake.functions.nested import record
-from chartlake.scratch import materialize_measuring
-from chartlake.sources.documents import declared_fields, parse_items, with_batch
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
-_LEVELS_PER_PASS = 4
+from chartlake.functions.paths import run_date_folder
+from chartlake.operators.sizes import spread_over_cores
+from chartlake.sources.documents import declared_fields, parse_items
 
 
 def schema_drift(files: DataFrame, kind: str = "videos") -> DataFrame:
     """Each dotted path that ends in a value, how many items have it, and in which runs.
 
-    Arrays and declared maps count as values; nulls and other empty objects do not. A pass opens
-    several levels of every item and then counts items by shape, which leaves very few rows.
-    Another pass follows only while some item is nested deeper still.
+    Arrays and declared maps count as values; nulls and other empty objects do not. No column
+    expression follows nesting of unknown depth, so tasks walk their items in Python and send on
+    only a count per path and run.
     """
     declared = declared_fields(kind).values()
-    maps = [field.path for field in declared if isinstance(field.type, MapType)]
-    items = with_batch(files).select(
-        "run_date", F.explode(parse_items(F.col("body"), VariantType())).alias("item")
-    )
-    shapes = items.select(
-        F.array().cast("array<string>").alias("paths"),
-        F.array(record(prefix=F.lit(""), value=F.col("item"))).alias("objects"),
-        F.lit(1).alias("item_count"),
-        F.col("run_date").alias("first_date"),
-        F.col("run_date").alias("last_date"),
+    maps = {field.path for field in declared if isinstance(field.type, MapType)}
+    items = spread_over_cores(files).select(
+        run_date_folder(F.col("path")).alias("run_date"),
+        F.explode(parse_items(F.col("body"), StringType())).alias("item"),
     )
-    totals = (
-        F.sum("item_count").alias("item_count"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    )
-    unfinished = True
-    while unfinished:
-        for _ in range(_LEVELS_PER_PASS):
-            shapes = _open_objects(shapes, maps)
-        counted = shapes.groupBy("paths", _recode_objects(F.to_json).alias("objects")).agg(*totals)
-        counted, unfinished = materialize_measuring(counted, F.count_if(F.size("objects") > 0))
-        shapes = counted.withColumn("objects", _recode_objects(F.parse_json))
-    is_declared = F.col("field_path").isin([field.path for field in declared])
     return (
-        shapes.withColumn("field_path", F.explode(F.array_distinct("paths")))
+        items.where(F.col("item").startswith("{"))
+        .mapInArrow(partial(_count_paths, maps), "run_date string, field_path string, items bigint")
         .groupBy("field_path")
-        .agg(is_declared.alias("declared"), *totals)
+        .agg(
+            F.col("field_path").isin([field.path for field in declared]).alias("declared"),
+            F.sum("items").alias("item_count"),
+            F.min("run_date").alias("first_date"),
+            F.max("run_date").alias("last_date"),
+        )
     )
 
 
-def _open_objects(shapes: DataFrame, maps: list[str]) -> DataFrame:
-    """Go one level down: members that are values join `paths`, the others are the new `objects`."""
-
-    def members(parent: Column) -> Column:
-        entries = F.map_entries(parent["value"].try_cast("map<string,variant>"))
-        return F.transform(
-            F.filter(entries, lambda entry: ~F.is_variant_null(entry["value"])),
-            lambda entry: record(
-                path=F.concat(parent["prefix"], entry["key"]), value=entry["value"]
-            ),
+def _count_paths(
+    maps: Collection[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = Counter(
+            (run_date, path)
+            for run_date, item in zip(batch["run_date"].to_pylist(), batch["item"].to_pylist())
+            for path in _value_paths(item, maps)
         )
+        if counts:
+            run_dates, paths = zip(*counts)
+            yield pa.record_batch(
+                {"run_date": run_dates, "field_path": paths, "items": list(counts.values())}
+            )
 
-    def is_object(member: Column) -> Column:
-        opens = member["value"].try_cast("struct<>").isNotNull()
-        return opens & ~member["path"].isin(maps)
 
-    def as_parent(member: Column) -> Column:
-        return record(prefix=F.concat(member["path"], F.lit(".")), value=member["value"])
-
-    values = F.filter("members", lambda member: ~is_object(member))
-    return (
-        shapes.withColumn("members", F.flatten(F.array_compact(F.transform("objects", members))))
-        .withColumn("paths", F.concat("paths", values["path"]))
-        .withColumn("objects", F.transform(F.filter("members", is_object), as_parent))
-        .drop("members")
-    )
-
-
-def _recode_objects(recode) -> Column:
-    """Variants cannot be grouped by, so unopened objects cross a shuffle as JSON text."""
-    return F.transform(
-        "objects", lambda parent: record(prefix=parent["prefix"], value=recode(parent["value"]))
-    )
+def _value_paths(item: str, maps: Collection[str]) -> set[str]:
+    try:
+        objects = [("", json.loads(item))]
+    except json.JSONDecodeError:
+        # The item is a text that merely starts like an object.
+        return set()
+    paths = set()
+    while objects:
+        prefix, members = objects.pop()
+        for name, value in members.items():
+            path = prefix + name
+            if isinstance(value, dict) and path not in maps:
+                objects.append((f"{path}.", value))
+            elif value is not None:
+                paths.add(path)
+    return paths

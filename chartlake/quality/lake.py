@@ -1,10 +1,16 @@
 """Audits of the lake."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.jobs.silver import comments_per_run
-from chartlake.tables import CHART_ENTRY, DATE, TEXT
+from chartlake.functions.hashes import fingerprint
+from chartlake.functions.nested import record
+from chartlake.functions.paths import run_date_folder
+from chartlake.jobs.silver import comments_per_run, videos_per_chart
+from chartlake.operators.calendar import dates_of, on_dates
+from chartlake.operators.sizes import spread_over_cores
+from chartlake.quality.compare import compare_tables
+from chartlake.tables import CHART_ENTRY, COUNTS, DATE, TEXT
 
 RUN_WEEKDAY = "Wednesday"
 
@@ -13,9 +19,11 @@ _USUAL_CHARTS = 4
 
 def repeated_merge_keys(videos: DataFrame) -> DataFrame:
     """Keys that the video table holds more than once, and in how many different versions."""
-    versions = videos.dropna(subset=["video_id"]).groupBy(*videos.columns).count()
     return (
-        versions.groupBy(*CHART_ENTRY)
+        videos.dropna(subset=["video_id"])
+        .groupBy(*CHART_ENTRY, "view_count", *fingerprint(*videos.columns))
+        .count()
+        .groupBy(*CHART_ENTRY)
         .agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("version_count"),
@@ -30,7 +38,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Exact counts of null, blank, distinct and commonest values, per ingestion date and column."""
     columns = [name for name in rows.columns if name != DATE]
     frequencies = (
-        rows.selectExpr(DATE, *(f"CAST({name} AS string) AS {name}" for name in columns))
+        spread_over_cores(rows)
+        .selectExpr(DATE, *(f"CAST({name} AS string) AS {name}" for name in columns))
         .unpivot(DATE, columns, "column_name", "value")
         .groupBy(DATE, "column_name", "value")
         .count()
@@ -101,3 +110,42 @@ def comment_merge_changes(comment_files: DataFrame, comments: DataFrame) -> Data
         (new["like_count"].cast("bigint") - old["like_count"]).alias("like_change"),
         F.when(old.isNotNull(), ~new[TEXT].eqNullSafe(old[TEXT])).alias("text_changed"),
     )
+
+
+def falling_counts(videos: DataFrame) -> DataFrame:
+    """Running totals of views, likes or comments that are lower than when last seen.
+
+    A total falls when the platform discounts bought views or removes spam, and any report on
+    growth then shows a loss.
+    """
+    earlier = (
+        Window.partitionBy("video_id").orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def change(count: str) -> Column:
+        date_if_known = F.when(F.col(count).isNotNull(), F.col(DATE))
+        return record(
+            count_name=F.lit(count),
+            total=F.col(count),
+            previous_date=F.last(date_if_known, ignorenulls=True).over(earlier),
+            previous_total=F.last(count, ignorenulls=True).over(earlier),
+        )
+
+    return (
+        videos.dropna(subset=["video_id"])
+        .groupBy("video_id", DATE)
+        .agg(*(F.max(count).alias(count) for count in COUNTS))
+        .withColumn("changes", F.array(*map(change, COUNTS)))
+        .select("video_id", DATE, F.inline("changes"))
+        .where(F.col("total") < F.col("previous_total"))
+    )
+
+
+def reconcile_with_raw(video_files: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per run date that has chart pages: entries only there, only in the lake, equal or different.
+
+    A date with entries that are only raw or differ in their counts needs a lake load.
+    """
+    landed_dates = dates_of(video_files, run_date_folder(F.col("path")))
+    sides = {"raw": videos_per_chart(video_files), "lake": on_dates(videos, landed_dates)}
+    return compare_tables(sides, CHART_ENTRY, COUNTS)

@@ -1,11 +1,16 @@
 """Audits of the raw files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.nested import record
 from chartlake.functions.numbers import whole_number
-from chartlake.functions.times import days_between, duration_seconds, utc_date
-from chartlake.operators.joins import missing_rows, union_all
+from chartlake.functions.times import days_between, duration_seconds, parse_instant, utc_date
+from chartlake.operators.joins import missing_rows
+from chartlake.operators.sets import union_all
+from chartlake.operators.sizes import spread_over_cores
 from chartlake.scratch import materialize
 from chartlake.sources.documents import (
     BATCH,
@@ -20,6 +25,18 @@ from chartlake.sources.snapshots import SnapshotTable
 
 UNUSABLE = ("blank", "malformed", "no_items")
 
+# The text fields that loads or reports convert, and how.
+_CONVERSIONS = {
+    "videos": {
+        "category_id": partial(whole_number, data_type="int"),
+        "published_at": parse_instant,
+        "view_count": whole_number,
+        "like_count": whole_number,
+        "comment_count": whole_number,
+    },
+    "comments": {"published_at": parse_instant},
+}
+
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Add to each video or comment file its batch, `status`, `item_count` and `days_late`."""
@@ -32,7 +49,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     return (
-        with_batch(files)
+        with_batch(spread_over_cores(files))
         .withColumn("item_count", count_items(body))
         .withColumns(
             {
@@ -54,7 +71,7 @@ def audit_files(files: DataFrame, quarantine: SnapshotTable) -> DataFrame:
     set_aside = audit.where(unusable).select("path", "body", "status")
     if quarantine.exists():
         set_aside = missing_rows(set_aside, quarantine.read(), ["path"])
-    quarantine.write(set_aside, "append")
+    quarantine.write(set_aside.hint("rebalance"), "append")
     return audit.select(*findings)
 
 
@@ -90,6 +107,34 @@ def missing_required_fields(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def unreadable_values(files: DataFrame, kind: str) -> DataFrame:
+    """The texts that a field has but that convert to null, with their items and run dates.
+
+    In the lake these look like hidden counts or missing dates, so only the raw files tell when
+    the source has changed a format.
+    """
+    conversions = _CONVERSIONS[kind]
+    fields = declared_fields(kind, list(conversions))
+    readings = (
+        record(
+            field_name=F.lit(fields[name].name),
+            raw_value=F.when(convert(F.col(name)).isNull(), F.col(name)),
+        )
+        for name, convert in conversions.items()
+    )
+    return (
+        read_batch_items(files, kind, list(conversions))
+        .select("run_date", F.inline(F.array(*readings)))
+        .dropna(subset=["raw_value"])
+        .groupBy(F.lit(kind).alias("kind"), "field_name", "raw_value")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.min("run_date").alias("first_date"),
+            F.max("run_date").alias("last_date"),
+        )
+    )
+
+
 def duration_readings(video_files: DataFrame) -> DataFrame:
     """Each distinct duration text, the seconds that it is read as, and how many items have it."""
     return (
@@ -123,3 +168,25 @@ def comment_fetch_gaps(video_files: DataFrame, comment_files: DataFrame) -> Data
         .where((F.col("comment_count") > 0) & ~F.col("landed"))
         .drop("landed")
     )
+
+
+def repeated_comment_fetches(comment_files: DataFrame) -> DataFrame:
+    """Per run, how many comment requests asked for a video that another had already covered.
+
+    Comments are the same in every region, but are fetched for each chart that lists the video.
+    `repeat_share` is the part of the request quota that fetching them once would save.
+    """
+    fetches, videos = F.sum("fetches"), F.count("*")
+    return (
+        read_batch_items(comment_files, "comments", ["video_id"])
+        .dropna(subset=["video_id"])
+        .groupBy("run_date", "video_id")
+        .agg(F.count_distinct("path").alias("fetches"))
+        .groupBy("run_date")
+        .agg(
+            fetches.alias("fetch_count"),
+            videos.alias("video_count"),
+            F.max("fetches").alias("most_per_video"),
+            ((fetches - videos) / fetches).alias("repeat_share"),
+        )
+    )

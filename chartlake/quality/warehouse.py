@@ -1,12 +1,11 @@
 """Audits of the warehouse, by itself and against the lake."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.nested import record
-from chartlake.operators.joins import union_all
+from chartlake.operators.sets import union_all
+from chartlake.quality.compare import compare_tables
 from chartlake.sources.lake import TableReader
 from chartlake.tables import CHART_ENTRY, COUNTS, DATE, TEXT
 
@@ -24,10 +23,13 @@ _CHANGING = ("video_title", "channel_name", "live_broadcast_content", "default_a
 
 def reconcile(lake: TableReader, warehouse: TableReader) -> DataFrame:
     """Per run date, the measurements and comments on one side only, equal, or different."""
-    stats = compare_tables(lake.read("videos"), warehouse.read("video_stats"), CHART_ENTRY, COUNTS)
+    stats = compare_tables(
+        {"lake": lake.read("videos"), "warehouse": warehouse.read("video_stats")},
+        CHART_ENTRY,
+        COUNTS,
+    )
     comments = compare_tables(
-        lake.read("comments"),
-        warehouse.read("comments"),
+        {"lake": lake.read("comments"), "warehouse": warehouse.read("comments")},
         ["comment_id"],
         [TEXT, "like_count", "total_replies_count"],
     )
@@ -36,47 +38,21 @@ def reconcile(lake: TableReader, warehouse: TableReader) -> DataFrame:
     )
 
 
-def compare_tables(
-    lake_rows: DataFrame, warehouse_rows: DataFrame, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """Count keys by how their sets of values compare; rows without the first key are ignored.
-
-    Stacking and grouping the two sides, where a join would pair them, keeps repeats harmless.
-    """
-    stacked = union_all(
-        [
-            lake_rows.select(*keys, *values, F.col(DATE).alias("lake_date")),
-            warehouse_rows.select(*keys, *values, F.col(DATE).alias("warehouse_date")),
-        ]
-    )
-    latest = [F.max(F.col(side).cast("date")).alias(side) for side in ("lake_date", "warehouse_date")]
-    in_lake, in_warehouse = F.col("lake_date").isNotNull(), F.col("warehouse_date").isNotNull()
-    return (
-        stacked.dropna(subset=keys[:1])
-        .groupBy(*keys, *values)
-        .agg(*latest)
-        .withColumn("equal", in_lake & in_warehouse)
-        .groupBy(*keys)
-        .agg(*latest, F.bool_and("equal").alias("equal"))
-        .groupBy(F.coalesce("lake_date", "warehouse_date").cast("string").alias(DATE))
-        .agg(
-            F.count_if(~in_warehouse).alias("only_lake"),
-            F.count_if(~in_lake).alias("only_warehouse"),
-            F.count_if("equal").alias("equal_keys"),
-            F.count_if(in_lake & in_warehouse & ~F.col("equal")).alias("different_keys"),
-        )
-    )
-
-
 def stale_videos(dimension: DataFrame, lake_videos: DataFrame) -> DataFrame:
     """The fields in which the first-seen video dimension differs from the lake's latest run."""
+
+    def smallest_of_latest_run(name: str) -> Column:
+        return F.min(F.struct("age", F.isnull(name), name))[name].alias(name)
+
     smallest = F.struct(*(F.min(name).alias(name) for name in _CHANGING))
     stored = dimension.groupBy("video_id").agg(smallest.alias("stored"))
     latest = (
-        lake_videos.groupBy("video_id", DATE)
-        .agg(smallest.alias("seen"))
+        lake_videos.withColumn("age", -F.unix_date(F.col(DATE).cast("date")))
         .groupBy("video_id")
-        .agg(F.max_by("seen", DATE).alias("seen"), F.max(DATE).alias("lake_date"))
+        .agg(
+            F.struct(*map(smallest_of_latest_run, _CHANGING)).alias("seen"),
+            F.max(DATE).alias("lake_date"),
+        )
     )
     fields = (
         record(
@@ -97,13 +73,20 @@ def stale_videos(dimension: DataFrame, lake_videos: DataFrame) -> DataFrame:
 def orphans(warehouse: TableReader) -> DataFrame:
     """The values that refer to a missing video, region or category, and how many rows have each."""
 
-    def dangling(link: str, referring: str, referred: str, column: str) -> DataFrame:
-        used = warehouse.read(referring).groupBy(column).agg(F.count("*").alias("row_count"))
-        known = warehouse.read(referred).select(column).distinct()
-        return used.join(known, column, "anti").select(
-            F.lit(link).alias("reference_name"),
-            F.col(column).cast("string").alias("missing_value"),
-            "row_count",
+    def mentions(link: str, table: str, column: str, is_use: bool) -> DataFrame:
+        return warehouse.read(table).selectExpr(
+            f"'{link}' AS reference_name",
+            f"string({column}) AS missing_value",
+            f"{is_use} AS is_use",
         )
 
-    return union_all([dangling(link, *ends) for link, ends in _LINKS.items()])
+    uses = [mentions(link, table, column, True) for link, (table, _, column) in _LINKS.items()]
+    known = [mentions(link, table, column, False) for link, (_, table, column) in _LINKS.items()]
+    return (
+        union_all(uses + known)
+        .where("is_use OR missing_value IS NOT NULL")
+        .groupBy("reference_name", "missing_value")
+        .agg(F.count("*").alias("row_count"), F.bool_and("is_use").alias("is_missing"))
+        .where("is_missing")
+        .drop("is_missing")
+    )

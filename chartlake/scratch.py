@@ -4,7 +4,10 @@ A written table cuts lineage, outlives any executor, and tells the planner its t
 it is broadcast exactly when it is small.
 """
 
+import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import Any
 
@@ -15,9 +18,13 @@ from chartlake.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_SETTING = "spark.chartlake.scratchScope"
+
 
 def scratch_root(spark: SparkSession) -> Location:
     """The shared folder for intermediate data. Only a single-process session may go without."""
+    if scope := spark.conf.get(_SCOPE_SETTING, ""):
+        return Location(spark, scope)
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
@@ -29,19 +36,38 @@ def scratch_root(spark: SparkSession) -> Location:
 
 @cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="chartlake-")
+    folder = tempfile.TemporaryDirectory(prefix="chartlake-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A fresh place under the shared folder."""
+    """A fresh place under the shared folder, for data that a returned DataFrame still reads."""
     return scratch_root(spark).unique_child(label)
 
 
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[Location]:
+    """A fresh place under the shared folder that is removed when the `with` block ends."""
+    return scratch_root(spark).temporary_child(label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on exit the intermediate data made within; results must be saved or used by then."""
+    outer_scope = spark.conf.get(_SCOPE_SETTING, "")
+    with temporary_folder(spark, "scope") as folder:
+        spark.conf.set(_SCOPE_SETTING, folder.uri)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_SETTING, outer_scope)
+
+
 def materialize(rows: DataFrame, parent: Location | None = None) -> DataFrame:
     """Compute `rows` once into a table under `parent`, by default the shared folder."""
     folder = (parent or scratch_root(rows.sparkSession)).unique_child("rows")
     rows.write.parquet(folder.uri)
-    return folder.spark.read.schema(rows.schema).parquet(folder.pattern)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
 
 def materialize_measuring(

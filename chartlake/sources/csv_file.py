@@ -4,7 +4,7 @@ Files are UTF-8 with a header and a line feed after each record. Null is an empt
 text is `""`. Inside quotes, `escape` precedes a quote; the default doubles it, as in RFC 4180.
 
 A single file does not take a single task. Spark writes the records as parts in parallel, and the
-parts are then joined: by the executors on a mounted file system, else by the file system itself.
+parts are then joined: by the executors on a mounted file system, else by `Location.write_joined`.
 """
 
 import os
@@ -25,6 +25,9 @@ from chartlake.sources.storage import Location
 
 QUOTE = '"'
 
+# Joining or reading a smaller file takes less time than starting tasks for it.
+PARALLEL_FROM_BYTES = 16 << 20
+
 _BLOCK_BYTES = 16 << 20
 
 
@@ -38,13 +41,13 @@ class CsvFile:
     boundaries: Sequence[int] = ()
 
     def header(self) -> str:
+        """The file's first line."""
         return self.location.spark.read.text(self.location.pattern).first()[0]
 
     def read(self) -> DataFrame:
         """The records. As they may span lines, only known boundaries allow a parallel read."""
         spark = self.location.spark
-        if self.boundaries:
-            ranges = list(pairwise(self.boundaries))
+        if ranges := list(pairwise(self.boundaries)):
             schema = self.schema.toNullable()
             path, arrow_schema = self.location.mounted_path, to_arrow_schema(schema)
             parse = partial(_parse_ranges, path, ranges, arrow_schema, self.escape)
@@ -70,14 +73,15 @@ def write_csv_file(
     with folder.temporary_child("staging") as staging:
         parts = staging / "parts"
         rows.write.options(**_format_options(escape)).csv(parts.uri)
-        pieces = [parts / "header", *(parts / name for name in parts.names())]
-        pieces[0].write_text(",".join(rows.columns) + "\n")
+        names = ["header", *parts.names()]
+        (parts / "header").write_text(",".join(rows.columns) + "\n")
         draft = staging / file_name
         if target.mounted_path is None:
-            draft.write_joined(pieces)
+            draft.write_joined([parts / name for name in names])
             draft.publish_as(target)
             return CsvFile(target, rows.schema, escape)
-        boundaries = _join_mounted(pieces, draft)
+        paths = [os.path.join(parts.mounted_path, name) for name in names]
+        boundaries = _join_mounted(folder.spark, paths, draft.mounted_path)
         os.replace(draft.mounted_path, target.mounted_path)
         return CsvFile(target, rows.schema, escape, boundaries)
 
@@ -96,17 +100,18 @@ def _one_task_each(spark: SparkSession, items: Sequence) -> DataFrame:
     return spark.range(len(items), numPartitions=len(items))
 
 
-def _join_mounted(pieces: Sequence[Location], draft: Location) -> list[int]:
-    """Have each piece copied to its offset in the file, and return the boundaries between them."""
-    if len(pieces) <= 2:
-        draft.write_joined(pieces)
-        return []
-    paths = [piece.mounted_path for piece in pieces]
+def _join_mounted(spark: SparkSession, paths: Sequence[str], target: str) -> list[int]:
+    """Copy each part to its offset in a new file. Returns the boundaries if the file is large."""
     offsets = [0, *accumulate(os.path.getsize(path) for path in paths)]
-    with open(draft.mounted_path, "xb") as stream:
+    with open(target, "xb") as stream:
         stream.truncate(offsets[-1])
-    copy = partial(_copy_pieces, draft.mounted_path, list(zip(paths, offsets)))
-    _one_task_each(draft.spark, paths).mapInArrow(copy, "id bigint").count()
+    pieces = list(zip(paths, offsets))
+    if offsets[-1] < PARALLEL_FROM_BYTES:
+        for path, offset in pieces:
+            _copy_piece(target, path, offset)
+        return []
+    copy = partial(_copy_pieces, target, pieces)
+    _one_task_each(spark, pieces).mapInArrow(copy, "id bigint").count()
     return sorted(set(offsets[1:]))
 
 
@@ -116,13 +121,16 @@ def _copy_pieces(
     """A task that is repeated writes the same bytes to the same place."""
     for batch in batches:
         for index in batch["id"].to_pylist():
-            path, offset = pieces[index]
-            with open(path, "rb") as source, open(target, "r+b") as stream:
-                stream.seek(offset)
-                shutil.copyfileobj(source, stream, _BLOCK_BYTES)
+            _copy_piece(target, *pieces[index])
         yield batch
 
 
+def _copy_piece(target: str, path: str, offset: int) -> None:
+    with open(path, "rb") as source, open(target, "r+b") as stream:
+        stream.seek(offset)
+        shutil.copyfileobj(source, stream, _BLOCK_BYTES)
+
+
 def _parse_ranges(
     path: str,
     ranges: Sequence[tuple[int, int]],

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.arguments import check_choice
-from chartlake.concurrency import for_each
+from chartlake.concurrency import for_each, together
 from chartlake.operators.calendar import on_dates
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw import FileTables
@@ -47,6 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """`read_table` for each of the names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -106,3 +107,12 @@ class Layer:
             lambda name: target.write(name, self.read(name), "error"),
             names or filter(self.exists, layer_tables),
         )
+
+
+def restore_stores(spark: SparkSession, data_dir: str, stores: Stores) -> None:
+    """Start an installation's lake and warehouse as copies of the data folder's."""
+    together(
+        spark,
+        lambda: Layer(spark, data_dir, "lake").restore(stores.lake),
+        lambda: Layer(spark, data_dir, "dw").restore(stores.warehouse),
+    )

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 from chartlake.arguments import check_choice
 from chartlake.functions.nested import evaluate_once
 from chartlake.functions.paths import region_folder, run_date_folder
+from chartlake.operators.sizes import spread_over_cores
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,9 @@ def read_items(files: DataFrame, kind: str, names: Sequence[str] | None = None)
     fields = declared_fields(kind, names)
     file_columns = [name for name in files.columns if name != "body"]
     items = parse_items(F.col("body"), item_schema(fields.values()))
-    return files.select(*file_columns, F.posexplode(items).alias("index", "item")).selectExpr(
+    numbered = F.posexplode(items).alias("index", "item")
+    exploded = spread_over_cores(files).select(*file_columns, numbered)
+    return exploded.selectExpr(
         *file_columns,
         "index + 1 AS position",
         *(f"item.{field.path} AS {name}" for name, field in fields.items()),

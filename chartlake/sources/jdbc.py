@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.arguments import check_run_dates, check_write_mode
-from chartlake.scratch import materialize_measuring, scratch_root
+from chartlake.arguments import check_run_date, check_write_mode
+from chartlake.scratch import materialize_measuring, temporary_folder
 from chartlake.session import is_single_process
 from chartlake.sources.snapshots import TableExistsError
 from chartlake.sources.warehouse import DEFAULT_DATABASE, Warehouse
@@ -61,6 +61,7 @@ class JdbcWarehouse(Warehouse):
         }
 
     def create_database(self) -> None:
+        """Create the database or schema that is to hold the tables."""
         self._execute(f"CREATE SCHEMA {self.database}")
 
     def exists(self, name: str) -> bool:
@@ -107,7 +108,8 @@ class JdbcWarehouse(Warehouse):
             raise TableExistsError(f"the table {table} exists")
         if present and mode == "ignore":
             return 0
-        with scratch_root(self.spark).temporary_child("jdbc") as scratch:
+        with temporary_folder(self.spark, "jdbc") as scratch:
+            # Stored first, so that the whole cluster computes what a few connections then write.
             rows, row_count = materialize_measuring(rows, F.count("*"), scratch)
             if not present:
                 self._insert(table, no_rows(self.spark, rows.schema))
@@ -149,11 +151,15 @@ class JdbcWarehouse(Warehouse):
         return int(self.query(f"SELECT COUNT(*) AS row_total FROM {table}").first()[0])
 
     def _date_predicates(self, table: str, dates: Collection[str] | None) -> list[str]:
+        """One condition per date. Without `dates`, they cover every row of the table."""
         (column,) = self._quoted_columns(table, [DATE])
+        undated = []
         if dates is None:
             stored = self.query(f"SELECT DISTINCT {column} FROM {table}").collect()
-            dates = [str(row[0]) for row in stored]
-        return [f"{column} = '{date}'" for date in check_run_dates(dates)] if dates else ["1 = 0"]
+            dates = [str(date) for (date,) in stored if date is not None]
+            undated = [f"{column} IS NULL"] if len(dates) < len(stored) else []
+        dated = [f"{column} = '{check_run_date(date)}'" for date in sorted(set(dates))]
+        return dated + undated or ["1 = 0"]
 
     def _key_range(self, table: str) -> dict:
         (column,) = self._quoted_columns(table, ["category_key"])

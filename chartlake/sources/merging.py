@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake.operators.calendar import dates_of
 from chartlake.operators.joins import lookup
 from chartlake.operators.merge import replace_rows
-from chartlake.operators.ranking import best_row
-from chartlake.scratch import materialize, scratch_root
-from chartlake.sources.snapshots import Snapshot, SnapshotTable
+from chartlake.scratch import materialize_measuring, temporary_folder
+from chartlake.sources.snapshots import SnapshotTable
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -17,42 +17,24 @@ Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 def merge_into(
     table: SnapshotTable, incoming: DataFrame, keys: Sequence[str], combine: Combine = replace_rows
 ) -> None:
-    """Create the table from `incoming`, or `combine` it with the stored rows in one commit.
+    """Create the table from `incoming`, or `combine` the stored rows with it in one commit.
 
-    If the partition column is no key, a row may move. The partition that it leaves is rewritten
-    in the same commit, so no reader sees it twice or not at all.
+    If the partition column is no key, a row may move. A scan of the keys alone finds the partition
+    that it leaves, which is rewritten in the same commit, so no reader sees the row twice or not
+    at all.
     """
     current = table.snapshot()
     if not current.exists:
         current.overwrite(incoming)
         return
-    with scratch_root(table.location.spark).temporary_child("merge") as scratch:
-        incoming = materialize(incoming, scratch)
-        partitions = _affected_partitions(current, incoming, keys)
-        if partitions:
-            merged = combine(current.read(partitions), incoming, keys)
-            current.replace_partitions(partitions, merged.select(*current.schema.names))
-
-
-def keep_best(order: Sequence[str | Column]) -> Combine:
-    """A way to combine in which the stored and the incoming row of a key compete in `order`.
-
-    The outcome is then the same however often, and in whatever order, rows are delivered.
-    """
-
-    def combine(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-        contested = lookup(stored, incoming.select(*keys), keys, "semi")
-        untouched = lookup(stored, incoming.select(*keys), keys, "anti")
-        return best_row(incoming.unionByName(contested), keys, order).unionByName(untouched)
-
-    return combine
-
-
-def _affected_partitions(current: Snapshot, incoming: DataFrame, keys: Sequence[str]) -> list[str]:
-    partition = current.table.partition_by[0]
-    affected = incoming.select(partition)
-    if partition not in keys:
-        stored = current.read().select(*keys, partition)
-        matched = lookup(stored, incoming.select(*keys), keys, "semi")
-        affected = affected.union(matched.select(partition))
-    return dates_of(affected, partition)
+    partition = table.partition_by[0]
+    with temporary_folder(table.location.spark, "merge") as scratch:
+        incoming, entered = materialize_measuring(incoming, F.collect_set(partition), scratch)
+        affected = set(entered)
+        if affected and partition not in keys:
+            elsewhere = current.read(set(current.partitions) - affected).select(*keys, partition)
+            leaving = lookup(elsewhere, incoming.select(*keys), keys, "semi")
+            affected.update(dates_of(leaving, partition))
+        if affected:
+            merged = combine(current.read(affected), incoming, keys)
+            current.replace_partitions(affected, merged.selectExpr(*current.schema.names))

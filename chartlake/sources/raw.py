@@ -1,7 +1,6 @@
 """Raw (bronze) files, wherever they are kept, as rows of `path`, `landed_at` and `body`."""
 
 import operator
-import os
 import posixpath
 import uuid
 from abc import ABC, abstractmethod
@@ -9,17 +8,22 @@ from collections.abc import Collection, Iterator, Mapping
 from functools import partial, reduce
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chartlake.functions.paths import BATCH_FOLDER, CATEGORY_FOLDER, REGION_LIST, run_date_folder
 from chartlake.operators.calendar import dates_of
-from chartlake.operators.joins import union_all
+from chartlake.operators.sets import union_all
+from chartlake.operators.sizes import spread_over_cores
 from chartlake.sources.documents import BATCH, BATCH_KINDS, check_kind
 from chartlake.sources.snapshots import SnapshotTable
 from chartlake.sources.storage import Location
 from chartlake.tables import RAW_FILES, no_rows
 
+_FILES_WITH_KIND = StructType([*RAW_FILES.schema, StructField("kind", StringType())])
+
 
 class RawFiles(ABC):
     """A source of the four kinds of raw file: regions, categories, videos and comments."""
@@ -72,93 +76,99 @@ class RawStore(RawFiles):
         self.spark = location.spark
         self.regions = SnapshotTable(location / "regions")
         self.categories = SnapshotTable(location / "categories")
-        self.batches = SnapshotTable(location / "batches", BATCH)
+        self.batches = SnapshotTable(location / "batches", BATCH, sort_by=["kind"])
 
     def files(self, kind: str, run_dates: Collection[str] | None = None) -> DataFrame:
         kind = check_kind(kind)
-        table = {"regions": self.regions, "categories": self.categories}.get(kind, self.batches)
-        stored = table.snapshot()
-        if not stored.exists:
-            return no_rows(self.spark, RAW_FILES.schema)
-        if kind not in BATCH_KINDS:
-            return stored.read()
-        return stored.read(run_dates).where(F.col("kind") == kind).select(*RAW_FILES.columns)
+        if kind in BATCH_KINDS:
+            return of_kind(self.batch_files(run_dates), kind)
+        table = self.regions if kind == "regions" else self.categories
+        return table.read() if table.exists() else no_rows(self.spark, RAW_FILES.schema)
 
     def batch_files(self, run_dates: Collection[str] | None = None) -> DataFrame:
         if not self.batches.exists():
-            return super().batch_files(run_dates)
-        return self.batches.read(run_dates).select(*RAW_FILES.columns, "kind")
+            return no_rows(self.spark, _FILES_WITH_KIND)
+        return self.batches.read(run_dates).select(*_FILES_WITH_KIND.names)
+
+    def run_dates(self) -> list[str]:
+        return self.batches.snapshot().partitions
 
     def stream(self, kind: str) -> DataFrame:
         """The video or comment files, as they land."""
-        files = self.batches.stream().where(F.col("kind") == check_kind(kind))
-        return files.select(*RAW_FILES.columns)
+        return of_kind(self.batches.stream(), kind)
 
 
 class RawFolder(RawFiles):
-    """A tree of real JSON files. Spark lists no file of length 0, so those are not seen."""
+    """A tree of real JSON files. Spark reads no file of length 0, so those are not seen."""
 
     def __init__(self, location: Location):
         self.location = location
 
     def files(self, kind: str, run_dates: Collection[str] | None = None) -> DataFrame:
-        """As for any source, but a requested run date without any file is an error."""
         kind = check_kind(kind)
         if kind == "regions":
-            return self._scan([self.location / REGION_LIST], "*.json", depth=2)
+            return self._scan([self.location / REGION_LIST], depth=2).drop("kind")
         if kind == "categories":
-            return self._scan([self.location / CATEGORY_FOLDER], "*.json", depth=3)
-        for date in run_dates or ():
-            if not self._has_files(date):
-                raise FileNotFoundError(f"{self.location.uri} has no file of the run of {date}")
+            return self._scan([self.location / CATEGORY_FOLDER], depth=3).drop("kind")
+        return of_kind(self.batch_files(run_dates), kind)
+
+    def batch_files(self, run_dates: Collection[str] | None = None) -> DataFrame:
+        """As for any source, but a requested run date without any file is an error."""
         dates = self.run_dates() if run_dates is None else run_dates
         folders = [self.location / BATCH_FOLDER / date for date in dates]
-        return self._scan(folders, f"{kind}*.json", depth=4)
+        for folder in folders:
+            if not folder.has_files():
+                raise FileNotFoundError(f"there is no file under {folder.uri}")
+        return self._scan(folders, depth=4).where(F.col("kind").isin(*BATCH_KINDS))
 
     def run_dates(self) -> list[str]:
-        return [date for date in (self.location / BATCH_FOLDER).names() if self._has_files(date)]
+        runs = self.location / BATCH_FOLDER
+        return [date for date in runs.names() if (runs / date).has_files()]
 
     def store(self, files: DataFrame) -> None:
-        """Have the executors write each row as a UTF-8 file, on a file system they all mount."""
-        root = self.location.mounted_path
-        if root is None:
-            raise ValueError(f"{self.location.uri} is not on a mounted file system")
-        bodies = files.select("path", F.col("body").cast("binary"))
-        written = bodies.mapInArrow(partial(_write_files, root), "path string")
+        """Have the executors write each row as a UTF-8 file, on any file system Arrow can open."""
+        bodies = spread_over_cores(files).select("path", F.col("body").cast("binary"))
+        written = bodies.mapInArrow(partial(_write_files, self.location.full_uri), "path string")
         written.write.format("noop").mode("append").save()
 
-    def _has_files(self, run_date: str) -> bool:
-        folder = self.location / BATCH_FOLDER / run_date
-        return any((folder / region).names() for region in folder.names())
+    def _scan(self, roots: list[Location], depth: int) -> DataFrame:
+        """Whole files under `roots`, with the last `depth` parts of each URI as its path.
 
-    def _scan(self, roots: list[Location], file_names: str, depth: int) -> DataFrame:
-        """Whole files under `roots`, with the last `depth` parts of each URI as its path."""
+        `kind` is the word that starts the file's name. Files that a filter on it rules out are
+        never opened.
+        """
         spark = self.location.spark
         present = [root.pattern for root in roots if root.exists()]
         if not present:
-            return no_rows(spark, RAW_FILES.schema)
+            return no_rows(spark, _FILES_WITH_KIND)
         # Folders with a name filter are listed in parallel; a glob would be expanded file by file.
-        files = spark.read.text(
-            present, wholetext=True, pathGlobFilter=file_names, recursiveFileLookup=True
+        files = spark.read.load(
+            present, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True
         )
-        escaped = F.substring_index("_metadata.file_path", "/", -depth)
         return files.select(
-            F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("body"),
+            F.substring_index("path", "/", -depth).alias("path"),
+            F.col("modificationTime").alias("landed_at"),
+            F.col("content").cast("string").alias("body"),
+            F.regexp_extract("_metadata.file_name", "^[a-z]*", 0).alias("kind"),
         )
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def of_kind(batch_files: DataFrame, kind: str) -> DataFrame:
+    """The video files or the comment files among those that `batch_files` gave."""
+    return batch_files.where(F.col("kind") == check_kind(kind)).select(*RAW_FILES.columns)
+
+
+def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name first, so that a lost task leaves none half written."""
+    file_system, root = FileSystem.from_uri(root_uri)
     for batch in batches:
         for path, body in zip(batch["path"].to_pylist(), batch["body"]):
             if posixpath.isabs(path) or ".." in path.split("/"):
                 raise ValueError(f"the path {path!r} leads out of the raw folder")
-            target = os.path.join(root, path)
-            draft = os.path.join(os.path.dirname(target), f".{uuid.uuid4().hex}")
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            with open(draft, "wb") as stream:
+            folder, name = posixpath.split(f"{root}/{path}")
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            file_system.create_dir(folder)
+            with file_system.open_output_stream(draft) as stream:
                 stream.write(body.as_buffer())
-            os.replace(draft, target)
+            file_system.move(draft, f"{folder}/{name}")
         yield batch.select(["path"])

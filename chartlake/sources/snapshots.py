@@ -43,10 +43,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table at `location`. The first of `partition_by`, if any, holds a date or month as text."""
+    """A table at `location`.
+
+    The first of `partition_by`, if any, holds a date or month as text. Within a file, rows are in
+    the order of `sort_by`, so that a filter on those columns skips most of it.
+    """
 
     location: Location
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given or else the latest version. Version 0 is the table before it exists."""
@@ -106,18 +111,21 @@ class Snapshot:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def partitions(self) -> list[str]:
+        """The dates or months that have rows, oldest first."""
+        return sorted({_partition_of(folder) for folder in self.folders})
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others are not even listed."""
         return self._read(self.folders if partitions is None else self._folders_of(partitions))
 
-    def read_since(self, earlier: Snapshot) -> DataFrame:
-        """The rows written after an earlier version: for appends, exactly the new ones."""
-        return self._read(sorted(set(self.folders) - set(earlier.folders)))
-
     def append(self, rows: DataFrame) -> int:
+        """Add rows. If there are none, an existing table gets no file and no new version."""
         return self._commit(rows, kept=self.folders)
 
     def overwrite(self, rows: DataFrame) -> int:
+        """Put `rows`, which may be read from this very version, in the place of all rows."""
         return self._commit(rows, kept=())
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> int:
@@ -126,8 +134,7 @@ class Snapshot:
         return self._commit(rows, kept=[name for name in self.folders if name not in replaced])
 
     def _folders_of(self, partitions: Collection[str]) -> list[str]:
-        wanted = {f"{self.table.partition_by[0]}={value}" for value in partitions}
-        return [name for name in self.folders if name.rpartition("/")[2] in wanted]
+        return [name for name in self.folders if _partition_of(name) in partitions]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         location = self.table.location
@@ -159,12 +166,15 @@ class Snapshot:
         return row_count
 
     def _write_files(self, rows: DataFrame, folder: Location) -> int:
-        # Rebalancing gives files of even size: it merges small partitions and splits hot ones.
-        partition_by = self.table.partition_by
+        partition_by, sort_by = self.table.partition_by, self.table.sort_by
+        if partition_by:
+            # This gives files of even size: it merges small partitions and splits hot ones.
+            rows = rows.hint("rebalance", *partition_by)
         written = Observation()
-        balanced = rows.hint("rebalance", *partition_by)
-        counted = balanced.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(folder.uri)
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+        rows.write.partitionBy(*partition_by).parquet(folder.uri)
         return written.get["rows"]
 
     def _publish(self, schema: StructType, folders: Sequence[str], staging: Location) -> None:
@@ -174,3 +184,7 @@ class Snapshot:
             draft.move_to(self.table.version_file(self.version + 1))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.table.location.uri} changed meanwhile") from error
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -40,11 +41,16 @@ class Location:
         """The URI as a glob that matches only itself, which is what Spark's readers expect."""
         return re.sub(r"([\[\]{}*?\\])", r"\\\1", self.uri)
 
+    @cached_property
+    def full_uri(self) -> str:
+        """The URI with its scheme and escapes, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def mounted_path(self) -> str | None:
         """The operating system's path, if this is on a mounted file system."""
-        uri = self._file_system.makeQualified(self._path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
+        uri = urlsplit(self.full_uri)
+        return unquote(uri.path) if uri.scheme == "file" else None
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -56,6 +62,10 @@ class Location:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has_files(self) -> bool:
+        """Whether there is any file in this folder or below it. Stops at the first."""
+        return self.exists() and self._file_system.listFiles(self._path, True).hasNext()
+
     def unique_child(self, label: str) -> Location:
         return self / f"{label}-{uuid.uuid4().hex}"
 

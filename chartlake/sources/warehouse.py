@@ -2,15 +2,16 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.arguments import check_choice
+from chartlake.arguments import check_choice, check_write_mode
 from chartlake.concurrency import for_each
 from chartlake.functions.nested import record
-from chartlake.sources.snapshots import MissingTableError, SnapshotTable
+from chartlake.operators.calendar import on_dates
+from chartlake.sources.snapshots import MissingTableError, SnapshotTable, TableExistsError
 from chartlake.sources.storage import Location
 from chartlake.tables import WAREHOUSE_TABLES, no_rows
 
@@ -39,9 +40,11 @@ class Warehouse(ABC):
         """Write all rows or none in mode append, overwrite, ignore or error; return how many."""
 
     def row_count(self, name: str) -> int:
+        """The number of stored rows."""
         return self.read(name).count()
 
     def has_rows(self, name: str) -> bool:
+        """Whether the table has a row, which is cheaper to learn than how many."""
         return not self.read(name).isEmpty()
 
     def check_name(self, name: str) -> str:
@@ -105,5 +108,42 @@ class FolderWarehouse(Warehouse):
         spec = WAREHOUSE_TABLES[self.check_name(name)]
         return self.table(name).write(spec.conform(rows), mode)
 
-    def has_rows(self, name: str) -> bool:
-        return bool(self.table(name).snapshot().folders)
+
+class BranchWarehouse(Warehouse):
+    """A warehouse that starts as existing tables, without copying them and without changing them.
+
+    A table is the rows that it inherited plus those written since, which are stored at `location`.
+    A load can thus be tried against tables of any size at the cost of the load alone.
+    """
+
+    def __init__(self, location: Location, inherited: Mapping[str, DataFrame]):
+        super().__init__(location.spark, DEFAULT_DATABASE)
+        self._own = FolderWarehouse(location)
+        self._inherited = {self.check_name(name): rows for name, rows in inherited.items()}
+
+    def exists(self, name: str) -> bool:
+        return self.check_name(name) in self._inherited or self._own.exists(name)
+
+    def read(self, name: str, dates: Collection[str] | None = None) -> DataFrame:
+        name = self.check_name(name)
+        if name not in self._inherited:
+            return self._own.read(name, dates)
+        rows = on_dates(self._inherited[name], dates)
+        return rows.unionByName(self._own.read(name, dates)) if self._own.exists(name) else rows
+
+    def write(self, name: str, rows: DataFrame, mode: str) -> int:
+        name, mode = self.check_name(name), check_write_mode(mode)
+        if name in self._inherited and mode == "error":
+            raise TableExistsError(f"the table {name} exists")
+        if name in self._inherited and mode == "ignore":
+            return 0
+        row_count = self._own.write(name, rows, mode)
+        if mode == "overwrite":
+            self._inherited.pop(name, None)
+        return row_count
+
+    def gained(self, name: str) -> DataFrame:
+        """The rows that have been written to the table on this branch."""
+        if self._own.exists(name):
+            return self._own.read(name)
+        return no_rows(self.spark, WAREHOUSE_TABLES[self.check_name(name)].schema)

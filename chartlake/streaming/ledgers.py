@@ -7,12 +7,14 @@ then worked out again for the partitions that it touched.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.numbers import floor_to
 from chartlake.functions.times import HOUR, month_of, parse_instant, utc_date, utc_hour_start
-from chartlake.scratch import materialize_measuring, scratch_root
+from chartlake.operators.joins import lookup
+from chartlake.operators.sets import difference
+from chartlake.scratch import materialize_measuring, temporary_folder
 from chartlake.sources.documents import BATCH, read_batch_items, read_items
 from chartlake.sources.snapshots import SnapshotTable
 from chartlake.sources.storage import Location
@@ -36,14 +38,25 @@ class LedgerView(ABC):
 
     def absorb(self, entries: DataFrame) -> None:
         """Take in a batch. A repeat adds no entry, but still brings the results up to date."""
-        with scratch_root(self._spark).temporary_child("batch") as scratch:
-            entries, touched = materialize_measuring(
-                entries.distinct(), F.collect_set(self._partition), scratch
-            )
-            ledger = self._ledger.snapshot()
-            ledger.append(entries.subtract(ledger.read(touched)) if ledger.exists else entries)
+        touched = self._record(entries.distinct())
         self.table.snapshot().replace_partitions(touched, self.derive(self._ledger.read(touched)))
 
+    def read(self) -> DataFrame:
+        """The result as of the last batch."""
+        return self.table.read().drop(self._partition)
+
+    def _record(self, entries: DataFrame) -> list[str]:
+        """Add the entries that the ledger lacks, and return the partitions of all of them."""
+        ledger = self._ledger.snapshot()
+        if not ledger.exists:
+            ledger.append(entries)
+            return self._ledger.snapshot().partitions
+        with temporary_folder(self._spark, "batch") as scratch:
+            partitions = F.collect_set(self._partition)
+            entries, touched = materialize_measuring(entries, partitions, scratch)
+            ledger.append(difference(entries, ledger.read(touched)))
+        return touched
+
 
 class HourlyComments(LedgerView):
     """The exact number of distinct comments per video and UTC hour in which they were written."""
@@ -52,6 +65,7 @@ class HourlyComments(LedgerView):
         super().__init__(location, "month")
 
     def follow(self, comment_files: DataFrame) -> StreamJob:
+        """The job that keeps the counts current from a stream of comment files."""
         items = read_items(comment_files, "comments", ["id", "video_id", "published_at"])
         hour_start = utc_hour_start(parse_instant(F.col("published_at")))
         entries = (
@@ -66,9 +80,6 @@ class HourlyComments(LedgerView):
             F.count("*").alias("comment_count")
         )
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("month")
-
 
 class ChartCommentMatches(LedgerView):
     """Each charted video with the comment files that landed for it within `limit_seconds`.
@@ -84,6 +95,8 @@ class ChartCommentMatches(LedgerView):
         self._limit = limit_seconds * _MICROSECONDS
 
     def follow(self, video_files: DataFrame, comment_files: DataFrame) -> StreamJob:
+        """The job that keeps the matches current from the two streams of files."""
+
         def mentions(files: DataFrame, kind: str, video_id: str) -> DataFrame:
             return read_batch_items(files, kind, [video_id]).select(
                 F.lit(kind).alias("kind"),
@@ -99,28 +112,23 @@ class ChartCommentMatches(LedgerView):
         return StreamJob(entries.dropna(subset=["video_id"]), self.absorb)
 
     def derive(self, entries: DataFrame) -> DataFrame:
+        def side(kind: str, path: str, landed: str, period: Column) -> DataFrame:
+            files = entries.where(F.col("kind") == kind).withColumn("period", period)
+            return files.select(
+                *self._MATCH_KEYS, F.col("path").alias(path), F.col("landed").alias(landed)
+            )
+
         # An answer lands in the same period as its request or in the next, so only those meet.
         period = floor_to(F.col("landed"), self._limit)
-        requests = entries.where(F.col("kind") == "videos").withColumn("period", period)
-        answers = entries.where(F.col("kind") == "comments").withColumn(
-            "period", F.explode(F.array(period, period - self._limit))
-        )
-        delay = F.col("answer.landed") - F.col("request.landed")
-        condition = [
-            *(F.col(f"request.{key}") == F.col(f"answer.{key}") for key in self._MATCH_KEYS),
-            delay.between(0, self._limit),
-        ]
-        return (
-            requests.alias("request")
-            .join(answers.alias("answer"), condition, "left")
-            .select(
-                F.col("request.path").alias("video_path"),
-                "request.video_id",
-                F.col("answer.path").alias("comment_path"),
-                F.floor(delay / _MICROSECONDS).alias("delay_seconds"),
-                "request.run_date",
-            )
+        this_and_previous = F.explode(F.array(period, period - self._limit))
+        requests = side("videos", "video_path", "asked", period)
+        answers = side("comments", "comment_path", "answered", this_and_previous)
+        delay = F.col("answered") - F.col("asked")
+        matches = lookup(requests, answers, self._MATCH_KEYS, where=delay.between(0, self._limit))
+        return matches.select(
+            "video_path",
+            "video_id",
+            "comment_path",
+            F.floor(delay / _MICROSECONDS).alias("delay_seconds"),
+            "run_date",
         )
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("run_date")

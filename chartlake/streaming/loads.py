@@ -1,5 +1,7 @@
 """Keep lake and warehouse tables current. The tables themselves are the only state."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ from chartlake.jobs.flatten import comment_rows, video_rows
 from chartlake.jobs.silver import most_liked_first
 from chartlake.operators.calendar import dates_of
 from chartlake.operators.joins import missing_rows
+from chartlake.operators.merge import keep_best
 from chartlake.operators.ranking import best_row, greatest_first
-from chartlake.sources.merging import keep_best, merge_into
+from chartlake.operators.sets import difference
+from chartlake.sources.merging import merge_into
 from chartlake.sources.snapshots import SnapshotTable
 from chartlake.sources.storage import Location
 from chartlake.sources.warehouse import Warehouse
@@ -23,16 +27,18 @@ class LiveVideos:
         self.table = SnapshotTable(location, [DATE])
 
     def follow(self, video_files: DataFrame, clock: str | None = None) -> StreamJob:
+        """The job that merges a stream of chart pages into the table."""
         order = greatest_first("landed_at", "path", "position")
 
         def merge(files: DataFrame) -> None:
             rows = video_rows(files, clock).dropna(subset=["video_id"])
             latest = best_row(rows, CHART_ENTRY, order)
-            merge_into(self.table, latest, CHART_ENTRY, keep_best(order))
+            merge_into(self.table, latest, CHART_ENTRY, partial(keep_best, order=order))
 
         return StreamJob(video_files, merge)
 
     def read(self) -> DataFrame:
+        """The rows as of the last batch, each with the file that it came from."""
         rows = self.table.read()
         return rows.selectExpr(*LAKE_VIDEOS.columns, "path AS source_path", "landed_at")
 
@@ -52,16 +58,18 @@ class LiveComments:
         self.table.write(comments.dropna(subset=["comment_id"]).withColumns(no_origin), "ignore")
 
     def follow(self, comment_files: DataFrame, clock: str | None = None) -> StreamJob:
+        """The job that merges a stream of comment files into the table."""
         order = [F.desc(DATE), F.col("path").isNull(), *most_liked_first()]
 
         def merge(files: DataFrame) -> None:
             rows = comment_rows(files, clock).dropna(subset=["comment_id"]).drop("landed_at")
             latest = best_row(rows, ["comment_id"], order)
-            merge_into(self.table, latest, ["comment_id"], keep_best(order))
+            merge_into(self.table, latest, ["comment_id"], partial(keep_best, order=order))
 
         return StreamJob(comment_files, merge)
 
     def read(self) -> DataFrame:
+        """The comments as of the last batch."""
         return COMMENTS.conform(self.table.read())
 
 
@@ -78,6 +86,7 @@ class StatsFeed:
         self._warehouse = warehouse
 
     def follow(self, lake_videos: DataFrame) -> StreamJob:
+        """The job that feeds the fact table from a stream of lake rows."""
         settled_keys = self._warehouse.read("video_stats").select(*CHART_ENTRY)
         self._settled.write(settled_keys, "ignore")
         return StreamJob(VIDEO_STATS.conform(lake_videos).dropna(subset=["video_id"]), self._append)
@@ -85,6 +94,5 @@ class StatsFeed:
     def _append(self, measurements: DataFrame) -> None:
         dates = dates_of(measurements)
         unsettled = missing_rows(measurements, self._settled.read(dates), CHART_ENTRY)
-        stored = self._warehouse.read("video_stats", dates)
-        new = unsettled.distinct().subtract(stored.distinct())
+        new = difference(unsettled, self._warehouse.read("video_stats", dates))
         self._warehouse.write("video_stats", new, "append")

@@ -1,5 +1,7 @@
-"""Running totals, kept in Spark's state store with one small record per key and published as
-tables."""
+"""Running totals, kept in Spark's state store and published as tables.
+
+The state is one small record per key. Each batch merges only the records that it changed.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ class LandingMonitor:
         self.table = SnapshotTable(location, ["landing_date"])
 
     def follow(self, video_files: DataFrame, comment_files: DataFrame) -> StreamJob:
+        """The job that keeps the totals current from the two streams of files."""
         files = FileTables({"videos": video_files, "comments": comment_files}).batch_files()
         landed_at, items = F.col("landed_at"), F.col("items")
         totals = (
@@ -42,6 +45,7 @@ class LandingMonitor:
         return StreamJob(totals, lambda batch: merge_into(self.table, batch, self._KEYS), "update")
 
     def read(self) -> DataFrame:
+        """The totals as of the last batch."""
         return self.table.read().drop("landing_date")
 
 
@@ -52,6 +56,7 @@ class VideoTracker:
         self.table = SnapshotTable(location, ["first_date"])
 
     def follow(self, lake_videos: DataFrame) -> StreamJob:
+        """The job that keeps the careers current from a stream of lake rows."""
         date, views = F.col(DATE), F.col("view_count")
         earliest_first = -F.unix_date(date.cast("date"))
         peak = F.when(views.isNotNull(), F.struct(views, earliest_first))
@@ -73,4 +78,5 @@ class VideoTracker:
         )
 
     def read(self) -> DataFrame:
+        """The careers as of the last batch."""
         return self.table.read()

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -27,6 +26,7 @@ WORLDWIDE_NAME = "Global"
 
 CHART = (DATE, "region_code")
 CHART_ENTRY = ("video_id", "region_code", DATE)
+CATEGORY = ("category_id", "region_code")
 COUNTS = ("view_count", "like_count", "comment_count")
 
 
@@ -36,9 +36,8 @@ def _schema(**columns: DataType) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the planner knows to be empty."""
-    return spark.range(1).limit(0).select(
-        *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(1).where("false").selectExpr(*columns)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,9 @@ from chartlake.sources.storage import Location
 from tests.odd_tables import odd_tables
 from tests.support import write_data_folder
 
+# Tests run thousands of tiny jobs, which never repay the optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.stream.error.file={derby_log}",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")
