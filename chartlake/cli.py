@@ -7,43 +7,55 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from chartlake.arguments import check_clock, check_run_dates
+from chartlake.arguments import check_clock, check_run_date
 from chartlake.jobs import bronze, export, gold, maintenance, silver, weekly
 from chartlake.plans.catalog import all_plans
+from chartlake.scratch import scratch_scope
 from chartlake.session import build_session
 from chartlake.sources.csv_file import QUOTE
-from chartlake.sources.datasets import Layer, raw_files
+from chartlake.sources.datasets import raw_files, restore_stores
 from chartlake.sources.jdbc import JdbcSettings, JdbcWarehouse
 from chartlake.sources.raw import RawFiles, RawFolder
 from chartlake.sources.storage import Location
 from chartlake.sources.stores import Stores
 from chartlake.sources.warehouse import DEFAULT_DATABASE
 from chartlake.streaming.live import LIVE_STREAMS, start_live_stream
-from chartlake.tables import WAREHOUSE_TABLES
+from chartlake.tables import LAKE_TABLES, WAREHOUSE_TABLES
 
 PASSWORD_VARIABLE = "CHARTLAKE_JDBC_PASSWORD"
+RUN_DATE_VARIABLE = "RUN_DATE"
 
 Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Arguments are checked before Spark starts."""
+    """Run one command. Its intermediate data is removed when it ends."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chartlake").setLevel(logging.INFO)
-    arguments.command(arguments)
+    if arguments.command is plans:
+        plans(arguments)
+        return
+    arguments.spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    with scratch_scope(arguments.spark):
+        arguments.command(arguments)
 
 
 def init(arguments: Arguments) -> None:
     """Create the warehouse tables, or start lake and warehouse as copies of a data folder's."""
     stores = _stores(arguments)
     if arguments.data_dir:
-        Layer(_spark(arguments), arguments.data_dir, "lake").restore(stores.lake)
-        Layer(_spark(arguments), arguments.data_dir, "dw").restore(stores.warehouse)
+        restore_stores(arguments.spark, arguments.data_dir, stores)
     for name in WAREHOUSE_TABLES:
         stores.warehouse.create(name)
 
 
+def import_table(arguments: Arguments) -> None:
+    """Create a lake table from an existing table in any format that Spark can read."""
+    rows = arguments.spark.read.load(arguments.path, arguments.format)
+    _stores(arguments).lake.write(arguments.table, rows, "error")
+
+
 def land(arguments: Arguments) -> None:
     """Land fetched responses in the raw store."""
     store = _stores(arguments).raw
@@ -88,11 +100,18 @@ def repair(arguments: Arguments) -> None:
 
 def stream(arguments: Arguments) -> None:
     """Follow the raw store or the lake with a stream, and keep its table under <root>/streams."""
-    folder = Location(_spark(arguments), arguments.root) / "streams" / arguments.name
+    folder = Location(arguments.spark, arguments.root) / "streams" / arguments.name
     query = start_live_stream(arguments.name, _stores(arguments), folder, arguments.every)
     query.awaitTermination()
 
 
+def superseded(arguments: Arguments) -> None:
+    """List the lake's data folders that no current table uses, for a retention policy to expire."""
+    for name in LAKE_TABLES:
+        for folder in _stores(arguments).lake.table(name).superseded_folders():
+            print(folder)
+
+
 def plans(arguments: Arguments) -> None:
     """List the reports, audits, models and trial runs that `plan` offers."""
     for name, found in all_plans().items():
@@ -101,19 +120,15 @@ def plans(arguments: Arguments) -> None:
 
 def plan(arguments: Arguments) -> None:
     """Run a plan on a data folder, and show or save its result."""
-    result = all_plans()[arguments.name].run(_spark(arguments), arguments.data_dir)
+    result = all_plans()[arguments.name].run(arguments.spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show()
 
 
-def _spark(arguments: Arguments) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(arguments.master)
-
-
 def _stores(arguments: Arguments) -> Stores:
-    spark, database = _spark(arguments), None
+    spark, database = arguments.spark, None
     if arguments.jdbc_url:
         options = dict(option.split("=", 1) for option in arguments.jdbc_option)
         if PASSWORD_VARIABLE in os.environ:
@@ -127,8 +142,8 @@ def _stores(arguments: Arguments) -> Stores:
 
 def _responses(arguments: Arguments) -> RawFiles | None:
     if arguments.json_folder:
-        return RawFolder(Location(_spark(arguments), arguments.json_folder))
-    return arguments.file_tables and raw_files(_spark(arguments), arguments.file_tables)
+        return RawFolder(Location(arguments.spark, arguments.json_folder))
+    return arguments.file_tables and raw_files(arguments.spark, arguments.file_tables)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,6 +160,12 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(init, _store_options).add_argument("--data-dir", help="the data folder to copy")
+
+    options = add(import_table, _store_options)
+    options.add_argument("table", choices=LAKE_TABLES)
+    options.add_argument("path", help="where the existing table lies")
+    options.add_argument("--format", default="parquet", help="such as parquet, orc or delta")
+
     add(land, _store_options, _date_option, _response_options).add_argument(
         "--late-files", action="store_true", help="add new files to batches that have landed"
     )
@@ -161,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--pause", type=float, default=defaults.pause_seconds, help="in seconds")
 
     add(repair, _store_options)
+    add(superseded, _store_options)
 
     options = add(stream, _store_options)
     options.add_argument("name", choices=LIVE_STREAMS)
@@ -193,10 +215,16 @@ def _response_options(parser: argparse.ArgumentParser, required: bool = True) ->
 
 
 def _date_option(parser: argparse.ArgumentParser) -> None:
-    def run_date(text: str) -> str:
-        return check_run_dates(text)[0]
-
-    parser.add_argument("--run-date", required=True, nargs="+", type=run_date, metavar="yyyy-MM-dd")
+    scheduled = os.environ.get(RUN_DATE_VARIABLE)
+    parser.add_argument(
+        "--run-date",
+        required=not scheduled,
+        default=[scheduled],
+        nargs="+",
+        type=check_run_date,
+        metavar="yyyy-MM-dd",
+        help=f"one or several; by default the one in {RUN_DATE_VARIABLE}",
+    )
 
 
 def _clock_option(parser: argparse.ArgumentParser) -> None:

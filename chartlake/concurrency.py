@@ -1,7 +1,11 @@
-"""Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+"""Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle.
+
+Their jobs inherit the caller's job group and scheduler pool, and so are cancelled with it.
+"""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import ContextVar
 from functools import partial
 from typing import TypeVar
 
@@ -11,12 +15,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_load_before: ContextVar[Future | None] = ContextVar("load_before", default=None)
 
-def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions at once; wait for all and raise the first failure.
 
-    Their jobs inherit the caller's job group and scheduler pool, so they are cancelled with it.
-    """
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions at once; wait for all and raise the first failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in running]
@@ -27,3 +30,30 @@ def for_each(
 ) -> list[Result]:
     """Apply `action` to all items at once."""
     return together(spark, *(partial(action, item) for item in items))
+
+
+def committing_in_order(spark: SparkSession, *loads: Callable[[], Result]) -> list[Result]:
+    """Run loads of different tables, which a reader then sees happen one after the other.
+
+    All compute and stage their rows at once, but each commits only after the one before it has
+    finished. After a failure, no later load commits.
+    """
+
+    def run(load: Callable[[], Result], before: Future | None) -> Result:
+        _load_before.set(before)
+        result = load()
+        await_turn_to_commit()
+        return result
+
+    running: list[Future] = []
+    with ThreadPoolExecutor() as pool:
+        for load in loads:
+            before = running[-1] if running else None
+            running.append(pool.submit(inheritable_thread_target(spark)(run), load, before))
+    return [job.result() for job in running]
+
+
+def await_turn_to_commit() -> None:
+    """What a table calls before it changes. Outside `committing_in_order` it returns at once."""
+    if before := _load_before.get():
+        before.result()

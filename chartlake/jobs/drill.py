@@ -17,7 +17,7 @@ class PlannedStop(RuntimeError):
 
 
 class StopBeforeComments(RawFiles):
-    """Fails the first request for comment files, which follows the merge of the videos."""
+    """Fails the first request for comment files, so that a load ends after merging the videos."""
 
     def __init__(self, raw: RawFiles):
         self._raw = raw

@@ -16,16 +16,24 @@ def segment_videos(videos: DataFrame, segments: int = 6, seed: int = 7) -> DataF
     """Each video's k-means `segment`, and its `distance` from that segment's mean.
 
     The measures span orders of magnitude, so their logarithms are standardised. A video with a
-    measure that is not positive has no logarithm and is left out.
+    measure that is not positive has no logarithm and is left out. So is a measure in which no two
+    videos differ.
     """
-    points = _standardise(materialize(_log_measures(videos)))
-    if points.isEmpty():
-        return points.select("video_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    points = points.withColumn("features", array_to_vector(F.array(*_MEASURES)))
+    moments = F.array(*(F.struct(F.avg(m), F.stddev_pop(m)) for m in _MEASURES))
+    logarithms, moments = materialize_measuring(_log_measures(videos), moments)
+    scores = {
+        name: (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(_MEASURES, moments)
+        if deviation and deviation > _NEGLIGIBLE_DEVIATION
+    }
+    if not scores:
+        return logarithms.selectExpr("video_id", "0 AS segment", "0D AS distance")
+    features = array_to_vector(F.array(*scores))
+    points = logarithms.withColumns(scores).withColumn("features", features)
     learner = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=30, tol=0.01)
     assigned = learner.fit(points).transform(points)
-    means = assigned.groupBy("segment").agg(*(F.avg(m).alias(f"mean_{m}") for m in _MEASURES))
-    distance = F.sqrt(sum((F.col(m) - F.col(f"mean_{m}")) ** 2 for m in _MEASURES))
+    means = assigned.groupBy("segment").agg(*(F.avg(m).alias(f"mean_{m}") for m in scores))
+    distance = F.sqrt(sum((F.col(m) - F.col(f"mean_{m}")) ** 2 for m in scores))
     # The broadcast holds one row per segment.
     return assigned.join(F.broadcast(means), "segment").select(
         "video_id", "segment", distance.alias("distance")
@@ -42,12 +50,3 @@ def _log_measures(videos: DataFrame) -> DataFrame:
     )
     logarithms = (F.log(measure).alias(name) for name, measure in zip(_MEASURES, measures))
     return videos.groupBy("video_id").agg(*logarithms).dropna()
-
-
-def _standardise(points: DataFrame) -> DataFrame:
-    moments = points.select(*(F.struct(F.avg(m), F.stddev_pop(m)) for m in _MEASURES)).first()
-    scores = dict.fromkeys(_MEASURES, F.lit(0.0))
-    for name, (mean, deviation) in zip(_MEASURES, moments):
-        if deviation and deviation > _NEGLIGIBLE_DEVIATION:
-            scores[name] = (F.col(name) - mean) / deviation
-    return points.withColumns(scores)

@@ -33,12 +33,14 @@ def video_topics(
     A video's shares add up to 1. They are equal if it has no word of the vocabulary. There are
     fewer topics than asked for if too few videos differ.
     """
-    documents, worded_count = materialize_measuring(
-        _documents(comments, vocabulary_size), F.count_if(F.size("words") > 0)
+    has_words = F.size("words") > 0
+    wording = F.when(has_words, F.col("words"))
+    documents, some_differ = materialize_measuring(
+        _documents(comments, vocabulary_size), F.min(wording) != F.max(wording)
     )
-    if not worded_count:
+    if not some_differ:
         return documents.selectExpr("video_id", "0 AS topic", "1D AS share", "'' AS topic_words")
-    vocabulary, centres = _fit(documents.where(F.size("words") > 0), topics, seed)
+    vocabulary, centres = _fit(documents.where(has_words), topics, seed)
     affinity = (centres + _SMOOTHING) / (centres + _SMOOTHING).sum(axis=0)
     distinctive = np.argsort(-centres * affinity, axis=1, kind="stable")[:, :_WORDS_SHOWN]
     names = [" ".join(vocabulary[index] for index in indices) for indices in distinctive]
@@ -68,7 +70,7 @@ def _documents(comments: DataFrame, vocabulary_size: int) -> DataFrame:
     return (
         usage.join(F.broadcast(vocabulary), F.col("word") == F.col("known"), "left")
         .groupBy("video_id")
-        .agg(F.collect_list("known").alias("words"))
+        .agg(F.sort_array(F.collect_list("known")).alias("words"))
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed text of this size is work enough to be worth a task.
 _TEXT_BYTES_PER_TASK = 512 << 10
+# A smaller gain in tasks does not repay the shuffle.
+_MIN_SPEED_UP = 3
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -29,7 +31,7 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
         return rows
     size = planned_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
-    few_splits = size // _SMALLEST_SPLIT_BYTES < tasks // 2
-    if few_splits and len(rows.inputFiles()) <= tasks // 2:
+    too_few = tasks // _MIN_SPEED_UP
+    if size // _SMALLEST_SPLIT_BYTES < too_few and len(rows.inputFiles()) <= too_few:
         return rows.repartition(tasks)
     return rows

@@ -45,12 +45,16 @@ class CsvFile:
         return self.location.spark.read.text(self.location.pattern).first()[0]
 
     def read(self) -> DataFrame:
-        """The records. As they may span lines, only known boundaries allow a parallel read."""
+        """The records. As they may span lines, only known boundaries allow a parallel read.
+
+        That read is Arrow's, which agrees with Spark on doubled quotes but on no other escape.
+        """
         spark = self.location.spark
-        if ranges := list(pairwise(self.boundaries)):
+        ranges = list(pairwise(self.boundaries))
+        if ranges and self.escape == QUOTE:
             schema = self.schema.toNullable()
-            path, arrow_schema = self.location.mounted_path, to_arrow_schema(schema)
-            parse = partial(_parse_ranges, path, ranges, arrow_schema, self.escape)
+            path = self.location.mounted_path
+            parse = partial(_parse_ranges, path, ranges, to_arrow_schema(schema))
             return _one_task_each(spark, ranges).mapInArrow(parse, schema)
         # With a null token that no text equals, only an empty field without quotes reads as null.
         return spark.read.options(**_format_options(self.escape)).csv(
@@ -91,6 +95,7 @@ def _format_options(escape: str) -> dict[str, str]:
         "encoding": "UTF-8",
         "lineSep": "\n",
         "escape": escape,
+        "charToEscapeQuoteEscaping": escape,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
@@ -135,12 +140,11 @@ def _parse_ranges(
     path: str,
     ranges: Sequence[tuple[int, int]],
     schema: pa.Schema,
-    escape: str,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     options = (
         csv.ReadOptions(column_names=schema.names, block_size=_BLOCK_BYTES, use_threads=False),
-        csv.ParseOptions(newlines_in_values=True, escape_char=escape != QUOTE and escape),
+        csv.ParseOptions(newlines_in_values=True),
         csv.ConvertOptions(
             column_types=schema,
             null_values=[""],
@@ -151,5 +155,6 @@ def _parse_ranges(
     for batch in batches:
         for index in batch["id"].to_pylist():
             start, end = ranges[index]
+            # From the line feed before, so that no value is taken for a byte order mark.
             with pa.OSFile(path) as file:
-                yield from csv.open_csv(file.get_stream(start, end - start), *options)
+                yield from csv.open_csv(file.get_stream(start - 1, end - start + 1), *options)

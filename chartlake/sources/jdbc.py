@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.arguments import check_run_date, check_write_mode
+from chartlake.concurrency import await_turn_to_commit
 from chartlake.scratch import materialize_measuring, temporary_folder
 from chartlake.session import is_single_process
 from chartlake.sources.snapshots import TableExistsError
@@ -111,6 +112,7 @@ class JdbcWarehouse(Warehouse):
         with temporary_folder(self.spark, "jdbc") as scratch:
             # Stored first, so that the whole cluster computes what a few connections then write.
             rows, row_count = materialize_measuring(rows, F.count("*"), scratch)
+            await_turn_to_commit()
             if not present:
                 self._insert(table, no_rows(self.spark, rows.schema))
             statements = [f"DELETE FROM {table}"] if present and mode == "overwrite" else []

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.arguments import check_write_mode
+from chartlake.concurrency import await_turn_to_commit
 from chartlake.sources.storage import Location
 from chartlake.tables import no_rows
 
@@ -155,6 +156,7 @@ class Snapshot:
         with location.temporary_child("staging") as staging:
             staged = staging / "rows"
             row_count = self._write_files(rows, staged)
+            await_turn_to_commit()
             folders = list(kept)
             if row_count:
                 write = f"write=w{uuid.uuid4().hex}"

@@ -64,7 +64,12 @@ class Location:
 
     def has_files(self) -> bool:
         """Whether there is any file in this folder or below it. Stops at the first."""
-        return self.exists() and self._file_system.listFiles(self._path, True).hasNext()
+        if not self.exists():
+            return False
+        return any(
+            entry.isFile() or (self / entry.getPath().getName()).has_files()
+            for entry in self._file_system.listStatus(self._path)
+        )
 
     def unique_child(self, label: str) -> Location:
         return self / f"{label}-{uuid.uuid4().hex}"

@@ -2,14 +2,23 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from chartlake.session import build_session
 from chartlake.sources.storage import Location
 from tests.odd_tables import odd_tables
 from tests.support import write_data_folder
 
-# Tests run thousands of tiny jobs, which never repay the optimising compiler.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# An example costs a Spark job, so each is a whole table of cases and there are few of them.
+settings.register_profile(
+    "spark",
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -21,10 +30,13 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.stream.error.file={derby_log}",
-            "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": (
+                f"-XX:+UseParallelGC -Dderby.stream.error.file={derby_log}"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -41,7 +53,8 @@ def shuffling_spark(spark):
 
 @pytest.fixture
 def place(spark, tmp_path):
-    return Location(spark, str(tmp_path))
+    """An empty folder whose name has characters that are special in URIs and globs."""
+    return Location(spark, str(tmp_path)) / "a b+c [é]"
 
 
 @pytest.fixture(scope="session")

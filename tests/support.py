@@ -1,8 +1,10 @@
 """Builders of small inputs, and comparisons of results. All content is made up for the tests."""
 
+import io
 import json
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -88,6 +90,24 @@ def run_sql(data_dir, sql):
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(data_dir, sql):
+    """The result of DuckDB SQL over a data folder, as tuples."""
+    return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
+
+
+def table(spark, **columns):
+    """A DataFrame from equally long lists of values."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+def executed_plan(rows):
+    """The physical plan as it was finally run."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def values(rows, *columns):
     """The rows of a DataFrame, or of some of its columns, as a multiset of tuples."""
     return Counter(tuple(row) for row in rows.select(*columns or rows.columns).collect())
