@@ -16,6 +16,7 @@ from chartlake.sources.csv_file import QUOTE
 from chartlake.sources.datasets import raw_files, restore_stores
 from chartlake.sources.jdbc import JdbcSettings, JdbcWarehouse
 from chartlake.sources.raw import RawFiles, RawFolder
+from chartlake.sources.snapshots import tables_under
 from chartlake.sources.storage import Location
 from chartlake.sources.stores import Stores
 from chartlake.sources.warehouse import DEFAULT_DATABASE
@@ -106,9 +107,9 @@ def stream(arguments: Arguments) -> None:
 
 
 def superseded(arguments: Arguments) -> None:
-    """List the lake's data folders that no current table uses, for a retention policy to expire."""
-    for name in LAKE_TABLES:
-        for folder in _stores(arguments).lake.table(name).superseded_folders():
+    """List the data folders that no current table uses, for a retention policy to expire."""
+    for table in tables_under(Location(arguments.spark, arguments.root)):
+        for folder in table.superseded_folders():
             print(folder)
 
 

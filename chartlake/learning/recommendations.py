@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlake.analytics.audience import attributed_comments
 from chartlake.functions.hashes import hash_bucket
+from chartlake.functions.numbers import floor_to
 from chartlake.operators.calendar import dates_of, on_dates
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordered import with_previous, with_total_before
@@ -19,6 +20,7 @@ from chartlake.scratch import materialize
 from chartlake.tables import AUTHOR
 
 _BUCKET_BITS = 8
+_PLACES_PER_PAGE = 32
 
 
 def recommend(
@@ -36,9 +38,7 @@ def recommend(
 
     sources = regular_visits.withColumnRenamed("channel", "source")
     by_rule = lookup(sources, rules, ["source"], "inner").drop("source")
-    # However many of the most popular channels an author has visited, this many leave enough.
-    places = F.explode(F.sequence(F.lit(0), F.col("count") + count - 1)).alias("place")
-    by_popularity = lookup(regulars.select("author", places), popularity, ["place"], "inner")
+    by_popularity = _most_popular(regulars, popularity, count)
     scored = (
         union_all([by_rule, by_popularity, regular_visits.withColumn("visited", F.lit(True))])
         .groupBy("author", "channel")
@@ -85,3 +85,20 @@ def _popularity_places(visits: DataFrame) -> DataFrame:
     audiences = visits.groupBy("channel").count()
     bucket = F.struct(-F.col("count"), hash_bucket(_BUCKET_BITS, "channel"))
     return with_total_before(audiences, "place", F.lit(1), [], ["channel"], bucket).drop("count")
+
+
+def _most_popular(authors: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """So many of the first places that `count` are left whichever channels an author has visited.
+
+    Authors ask for places by the page, so that most of them cross the shuffle as a single row.
+    """
+    last_place = F.col("count") + count - 1
+    pages = F.explode(F.sequence(F.lit(0), last_place, F.lit(_PLACES_PER_PAGE)))
+    offers = lookup(
+        authors.withColumn("page", pages),
+        popularity.withColumn("page", floor_to(F.col("place"), _PLACES_PER_PAGE)),
+        ["page"],
+        "inner",
+        where=F.col("place") <= last_place,
+    )
+    return offers.select("author", "channel", "place")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlake.functions.numbers import magnitude
+from chartlake.operators.skew import HotKeys
 
 
 def total_before(weight: str | Column, window: WindowSpec) -> Column:
@@ -50,20 +51,27 @@ def with_previous(
     order: Sequence[str | Column],
     bucket: Column,
 ) -> DataFrame:
-    """Add the `value` of the group's previous row, as `lag` would. `order` must have no ties."""
+    """Add the `value` of the group's previous row, as `lag` would. `order` must have no ties.
+
+    Only hot groups are cut into buckets; the others take a plain window and a single shuffle.
+    """
+    hot = HotKeys.find(rows, keys)
+    plain_lag = F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
+    if not hot:
+        return rows.withColumn(output, plain_lag)
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    marked = rows.withColumn("_bucket", bucket).withColumns(
-        {
-            output: F.lag(value).over(within),
-            "_opens": F.lag("_bucket").over(within).isNull(),
-            "_closes": F.lead("_bucket").over(within).isNull(),
-        }
-    )
+    marks = {
+        output: F.lag(value).over(within),
+        "_opens": F.lag("_bucket").over(within).isNull(),
+        "_closes": F.lead("_bucket").over(within).isNull(),
+    }
+    marked = rows.where(hot.is_hot).withColumn("_bucket", bucket).withColumns(marks)
     # Inner rows stay in their bucket; only the two ends of each bucket come together.
     inner_bucket = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_bucket"))
     across = Window.partitionBy(*keys, inner_bucket).orderBy(*order)
     previous = F.when(F.col("_opens"), F.lag(value).over(across)).otherwise(F.col(output))
-    return marked.select(*rows.columns, previous.alias(output))
+    ordinary = rows.where(~hot.is_hot).withColumn(output, plain_lag)
+    return ordinary.union(marked.select(*rows.columns, previous))
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -188,5 +188,14 @@ class Snapshot:
             raise ConcurrentWriteError(f"{self.table.location.uri} changed meanwhile") from error
 
 
+def tables_under(root: Location) -> Iterator[SnapshotTable]:
+    """All tables at any depth below a folder."""
+    if SnapshotTable(root).exists():
+        yield SnapshotTable(root)
+    else:
+        for name in root.names():
+            yield from tables_under(root / name)
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

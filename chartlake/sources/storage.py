@@ -101,16 +101,15 @@ class Location:
         file_system = self._file_system
         first, *others = pieces
         if others and file_system.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            paths = self.spark.sparkContext._gateway.new_array(self._class("fs.Path"), len(others))
-            for index, piece in enumerate(others):
-                paths[index] = piece._path
+            paths = self._hadoop_array("fs.Path", [piece._path for piece in others])
             file_system.concat(first._path, paths)
             first.move_to(self)
             return
+        copy_bytes = self._hadoop("io.IOUtils").copyBytes
         with closing(file_system.create(self._path, False)) as target:
             for piece in pieces:
                 with closing(file_system.open(piece._path)) as source:
-                    self._class("io.IOUtils").copyBytes(source, target, _COPY_BUFFER_BYTES, False)
+                    copy_bytes(source, target, _COPY_BUFFER_BYTES, False)
 
     def move_to(self, target: Location) -> None:
         """Rename to a name that must still be free."""
@@ -122,20 +121,25 @@ class Location:
 
     def publish_as(self, target: Location) -> None:
         """Rename this file so that it takes the place of `target` in one step."""
-        rename = self._class("fs.Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        files = self._class("fs.FileContext").getFileContext(
+        rename = "fs.Options$Rename"
+        options = self._hadoop_array(rename, [self._hadoop(rename).OVERWRITE])
+        files = self._hadoop("fs.FileContext").getFileContext(
             self._file_system.getUri(), self._file_system.getConf()
         )
         files.rename(self._path, target._path, options)
 
-    def _class(self, name: str):
+    def _hadoop(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
+    def _hadoop_array(self, class_name: str, items: Sequence):
+        array = self.spark.sparkContext._gateway.new_array(self._hadoop(class_name), len(items))
+        for index, item in enumerate(items):
+            array[index] = item
+        return array
+
     @cached_property
     def _path(self):
-        return self._class("fs.Path")(self.uri)
+        return self._hadoop("fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):

@@ -18,7 +18,7 @@ from tests.support import bag, executed_plan, table, values
 
 CHANCE = random.Random(3)
 GROUPS = {
-    "large": sorted(CHANCE.sample(range(-500, 5000), 400)),
+    "large": sorted(CHANCE.sample(range(-500, 5000), 1500)),
     "odd": [1, 2, 900],
     "even": [-7, 10**12],
     "single": [5],
@@ -40,9 +40,10 @@ def test_total_before_carries_over_from_bucket_to_bucket(spark):
 
 
 @pytest.mark.parametrize("bucket_width", [1, 50, 10**15])
-def test_previous_value_crosses_buckets_of_any_size(spark, bucket_width):
-    bucket = floor_to(F.col("n"), bucket_width)
-    lagged = with_previous(rows_of(spark, GROUPS), "previous", "n", ["key"], ["n"], bucket)
+def test_previous_value_crosses_buckets_of_any_size(shuffling_spark, bucket_width):
+    rows, bucket = rows_of(shuffling_spark, GROUPS), floor_to(F.col("n"), bucket_width)
+    lagged = with_previous(rows, "previous", "n", ["key"], ["n"], bucket)
+    assert "_bucket" in executed_plan(lagged)
     assert values(lagged) == bag(
         *((key, *pair) for key, ns in GROUPS.items() for pair in zip(ns, [None, *ns]))
     )
