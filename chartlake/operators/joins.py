@@ -78,8 +78,11 @@ def lookup(
 
 def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `stored` lacks, with their repeats and all rows with a null key."""
-    known = stored.select(*keys).dropna().distinct()
-    return lookup(rows, known, keys, "anti").select(*rows.columns)
+    known = stored.select(*keys).dropna()
+    if not fits_broadcast(known) and fits_broadcast(wanted := rows.select(*keys)):
+        # An anti join cannot broadcast its left side. This way a large table is only scanned.
+        known = join_on_keys(known, wanted, keys, "semi")
+    return lookup(rows, known.distinct(), keys, "anti").selectExpr(*rows.columns)
 
 
 def with_group_size(rows: DataFrame, key: str, output: str) -> DataFrame:

@@ -44,14 +44,15 @@ def comment_views_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMMENT_VIEWS_AS_OF_SQL = """
-SELECT comment_id, c.video_id, c.published_date_utc, v.ingestion_date_utc AS snapshot_date,
-    view_count, (c.published_date_utc - v.ingestion_date_utc::DATE)::INT AS snapshot_age_days
-FROM lake_comments c LEFT JOIN lake_videos v
-    ON v.video_id = c.video_id AND v.ingestion_date_utc::DATE <= c.published_date_utc
-        AND view_count IS NOT NULL
+WITH snapshots AS (
+    SELECT video_id, ingestion_date_utc::DATE AS day, max(view_count) AS view_count
+    FROM lake_videos WHERE view_count IS NOT NULL GROUP BY ALL
+)
+SELECT comment_id, c.video_id, published_date_utc, day::VARCHAR AS snapshot_date, view_count,
+    (published_date_utc - day)::INT AS snapshot_age_days
+FROM lake_comments c LEFT JOIN snapshots s ON s.video_id = c.video_id AND day <= published_date_utc
 WHERE comment_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY comment_id ORDER BY v.ingestion_date_utc DESC, view_count DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY day DESC) = 1
 """
 
 
@@ -126,15 +127,15 @@ def copy_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COPY_RINGS_SQL = f"""
 WITH RECURSIVE postings AS (
-    SELECT DISTINCT plain_text, author_display_name AS author FROM {_LONG_TEXTS_SQL}
-    WHERE author_display_name <> ''
+    SELECT author_display_name AS author, min(author) OVER (PARTITION BY plain_text) AS other
+    FROM {_LONG_TEXTS_SQL} WHERE author_display_name <> ''
 ), links AS (
-    SELECT DISTINCT a.author, b.author AS other
-    FROM postings a JOIN postings b ON a.plain_text = b.plain_text AND a.author <> b.author
+    FROM (FROM postings UNION SELECT other, author FROM postings) WHERE author <> other
 ), reached AS (
-    FROM links
-    UNION SELECT r.author, l.other FROM reached r JOIN links l ON l.author = r.other
+    SELECT author, author AS origin FROM links GROUP BY author HAVING author < min(other)
+    UNION SELECT other, origin FROM reached JOIN links USING (author) WHERE origin < other
 )
-SELECT author AS author_display_name, min(other) AS ring_id, count(*) AS ring_size
+SELECT author AS author_display_name, min(origin) AS ring_id,
+    count(*) OVER (PARTITION BY min(origin)) AS ring_size
 FROM reached GROUP BY author
 """

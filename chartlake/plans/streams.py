@@ -133,11 +133,17 @@ def stream_chart_comment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.read()
 
 
+def _mentions_sql(table: str, video_id: str) -> str:
+    return f"""(
+        SELECT DISTINCT path, landed_at, run_date, region_code, item->>'{video_id}' AS video_id
+        FROM {items_sql(table)})"""
+
+
 STREAM_CHART_COMMENT_MATCH_SQL = f"""
-SELECT DISTINCT r.path AS video_path, r.video_id, a.path AS comment_path,
+SELECT r.path AS video_path, r.video_id, a.path AS comment_path,
     (epoch_us(a.landed_at) - epoch_us(r.landed_at)) // 1000000 AS delay_seconds
-FROM (SELECT *, item->>'id' AS video_id FROM {items_sql("video_files")}) r
-LEFT JOIN (SELECT *, item->>'$.snippet.videoId' AS video_id FROM {items_sql("comment_files")}) a
+FROM {_mentions_sql("video_files", "$.id")} r
+LEFT JOIN {_mentions_sql("comment_files", "$.snippet.videoId")} a
     ON a.run_date = r.run_date AND a.region_code = r.region_code AND a.video_id = r.video_id
         AND a.landed_at BETWEEN r.landed_at AND r.landed_at + INTERVAL 60 MINUTE
 WHERE r.video_id IS NOT NULL
