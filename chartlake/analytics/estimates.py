@@ -7,18 +7,18 @@ from chartlake.analytics.audience import attributed_comments
 from chartlake.functions.text import words
 from chartlake.functions.times import month_of
 from chartlake.operators.bloom import build_filter, screen
+from chartlake.operators.calendar import dates_of
 from chartlake.operators.ranking import top_rows
 from chartlake.operators.sizes import spread_over_cores
 from chartlake.scratch import materialize_measuring
-from chartlake.sources.merging import merge_into
 from chartlake.sources.snapshots import SnapshotTable
 from chartlake.sources.storage import Location
 from chartlake.tables import DATE, TEXT
 
 # 2**13 registers give a standard error of 1.2 percent.
 _DISTINCT_SKETCH_BITS = 13
-# The rank of a quantile is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 1000
+# This size keeps the error in rank to about 0.1 percent.
+_QUANTILE_SKETCH_SIZE = 2048
 # With this many counters, a count is off by less than 0.025 percent of all words.
 _WORDS_TRACKED = 12000
 # Word sketches are merged in two steps, so that no task receives one from every partition.
@@ -41,7 +41,8 @@ class CommenterSketches:
                 F.hll_sketch_agg("author", _DISTINCT_SKETCH_BITS).alias("authors"),
             )
         )
-        merge_into(self.table, sketches, [DATE], lambda stored, incoming, keys: incoming)
+        current = self.table.snapshot()
+        current.replace_partitions(dates_of(comments) if current.exists else [], sketches)
 
     def estimates(self) -> DataFrame:
         """Comments and distinct commenters per channel and month; null stands for all."""
@@ -73,15 +74,20 @@ class KnownComments:
 
 
 def view_quantiles(videos: DataFrame, percentiles: tuple[int, ...] = (10, 50, 90, 99)) -> DataFrame:
-    """View counts at percentiles of each region's rows, from a Greenwald-Khanna summary."""
-    ranks = [percentile / 100 for percentile in percentiles]
-    estimates = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    """View counts at given percentiles of each region's rows, from a KLL sketch.
+
+    Unlike `percentile_approx`, the sketch keeps 64-bit numbers exactly.
+    """
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.map_from_arrays(
+        F.lit(list(percentiles)), F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    )
     return (
         videos.dropna(subset=["view_count"])
         .groupBy("region_code")
         .agg(
             F.count("*").alias("row_count"),
-            F.percentile_approx("view_count", ranks, _QUANTILE_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_bigint("view_count", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         .select("*", F.explode(estimates).alias("percentile", "view_estimate"))
         .select("region_code", "percentile", "row_count", "view_estimate")

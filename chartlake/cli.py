@@ -114,7 +114,10 @@ def superseded(arguments: Arguments) -> None:
 
 
 def plans(arguments: Arguments) -> None:
-    """List the reports, audits, models and trial runs that `plan` offers."""
+    """List the reports, audits, models and trial runs that `plan` offers, or explain one."""
+    if arguments.name:
+        print(all_plans()[arguments.name].description)
+        return
     for name, found in all_plans().items():
         print(f"{name:28}{found.summary}")
 
@@ -189,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=LIVE_STREAMS)
     options.add_argument("--every", help='keep polling, say every "5 minutes"; else end when idle')
 
-    add(plans)
+    add(plans).add_argument("name", nargs="?", choices=all_plans(), metavar="name")
     options = add(plan)
     options.add_argument("name", choices=all_plans(), metavar="name")
     options.add_argument("--data-dir", required=True, help="a dump, or an installation's root")

@@ -11,12 +11,12 @@ from chartlake.functions.hashes import hash_bucket
 from chartlake.operators.sizes import fits_broadcast
 
 SALT = "_salt"
+MIN_HOT_ROWS = 1000
 
 # Keys are dealt to 64 sketches, each of which names its 32 most frequent.
 _SKETCH_BITS = 6
 _NAMED_PER_SKETCH = 32
 _TRACKED_PER_SKETCH = 256
-_MIN_HOT_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class HotKeys:
             .collect()
         )
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        piece = max(sum(sketch.total for sketch in sketches) / (2 * partitions), _MIN_HOT_ROWS)
+        piece = max(sum(sketch.total for sketch in sketches) / (2 * partitions), MIN_HOT_ROWS)
         counts = (entry for sketch in sketches for entry in sketch.frequent)
         return cls(keys, {key: math.ceil(count / piece) for key, count in counts if count > piece})
 

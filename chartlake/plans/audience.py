@@ -17,7 +17,11 @@ _STEPS_SQL = f"""(
 
 
 def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of channels that share a sizeable part of their commenters."""
+    """The pairs of channels that share a sizeable part of their commenters.
+
+    A pair must have three commenters and a twentieth of their joint audience in common. Every
+    commenter counts, however many channels they visit.
+    """
     return audience.audience_overlap(read_table(spark, data_dir, "lake_comments"))
 
 
@@ -32,7 +36,11 @@ GROUP BY 1, 2, 3, 4 HAVING count(*) >= 3 AND 20 * count(*) >= a.authors + b.auth
 
 
 def audience_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense core of regular commenters and the channels that they frequent."""
+    """The dense core of regular commenters and the channels that they frequent.
+
+    Every author in it comments on three of its channels, and every channel has three of its
+    authors. `core_links` counts a member's links within the core, and `all_links` all of them.
+    """
     return audience.audience_core(read_table(spark, data_dir, "lake_comments"))
 
 
@@ -54,7 +62,11 @@ GROUP BY ALL HAVING core_links > 0
 
 
 def channel_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's PageRank over the moves of commenters."""
+    """Each channel's PageRank over the moves of commenters.
+
+    A move is an author's next comment being on another channel. A channel scores high if commenters
+    come to it from channels that score high; all scores add up to 1.
+    """
     return audience.channel_influence(read_table(spark, data_dir, "lake_comments"))
 
 
@@ -81,7 +93,11 @@ SELECT channel AS channel_id, score, arrivals FROM scores WHERE iteration = 20
 
 
 def channel_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The communities of channels between which commenters move."""
+    """The communities of channels between which commenters move.
+
+    They come from ten steps of label propagation over the moves of commenters, in either direction.
+    A channel that nobody moves to or from is a community of one.
+    """
     return audience.channel_communities(read_table(spark, data_dir, "lake_comments"))
 
 

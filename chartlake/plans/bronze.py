@@ -15,7 +15,11 @@ from chartlake.sources.raw import RawFolder, RawStore, of_kind
 
 
 def bronze_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all responses in an empty raw store, and list each stored file's size and digest."""
+    """Land all responses in an empty raw store, and list each stored file's size and digest.
+
+    The digests prove that landing changes no byte, not even of a broken response. Of the versions
+    of the region list only one is kept, so there is one row per path.
+    """
     responses, store = raw_files(spark, data_dir), RawStore(scratch_folder(spark, "raw"))
     bronze.land_all(responses, store)
     stored = union_all(
@@ -65,7 +69,12 @@ SELECT * EXCLUDE (body), strlen(body) AS byte_count, sha256(body) AS body_sha256
 
 
 def scan_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the video and comment files as a tree of real files, and count what a scan finds."""
+    """Store the video and comment files as a tree of real files, and count what a scan finds.
+
+    This is the path that responses take when a fetcher writes plain JSON files. There is a row per
+    kind, run date and region that has items; dates and regions come from the folder names, and
+    unreadable files are passed over.
+    """
     folder = RawFolder(scratch_folder(spark, "tree"))
     folder.store(raw_files(spark, data_dir, *BATCH_KINDS).batch_files())
     files = folder.batch_files(folder.run_dates())
@@ -82,7 +91,11 @@ GROUP BY ALL
 
 
 def region_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region codes that each version of the region list added or dropped."""
+    """The region codes that each version of the region list added or dropped.
+
+    A new code needs a category file and a chart of its own, and a dropped one explains why a chart
+    ends. All codes of the first version count as added; a renamed region is no change.
+    """
     return bronze.region_list_changes(read_table(spark, data_dir, "region_files"))
 
 
@@ -106,7 +119,11 @@ _LISTED_CODES_SQL = f"""
 
 
 def missing_category_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regions whose category file still has to be fetched."""
+    """The regions whose category file still has to be fetched.
+
+    Each row is a code of the newest region list and the path that its file should get. A file that
+    exists counts as fetched even if it is broken.
+    """
     tables = read_tables(spark, data_dir, "region_files", "category_files")
     return bronze.missing_category_files(*tables)
 
@@ -119,7 +136,11 @@ FROM ({_LISTED_CODES_SQL}
 
 
 def pending_chart_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run dates and regions whose chart has not landed, for a restarted fetch to take up."""
+    """The run dates and regions whose chart has not landed, for a restarted fetch to take up.
+
+    Every run that has begun is expected to bring the worldwide chart and one for each region of the
+    newest list. One page of any content is enough for a chart to count as landed.
+    """
     tables = read_tables(spark, data_dir, "region_files", "video_files")
     return bronze.pending_chart_batches(*tables)
 

@@ -13,12 +13,18 @@ import chartlake.plans
 
 @dataclass(frozen=True)
 class Plan:
+    """A function of (spark, data_dir), and the SQL that states its result if that is fixed."""
+
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
+    @property
+    def description(self) -> str:
+        return inspect.getdoc(self.run)
+
     @property
     def summary(self) -> str:
-        return self.run.__doc__.splitlines()[0]
+        return self.description.splitlines()[0]
 
 
 def all_plans() -> dict[str, Plan]:

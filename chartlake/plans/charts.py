@@ -8,7 +8,11 @@ from chartlake.sources.datasets import read_table, read_tables
 
 
 def top_videos_per_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most viewed videos of every region and run date."""
+    """The ten most viewed videos of every region and run date.
+
+    A video counts once per chart, with its highest count. Videos that hide their views are left
+    out, and ties go to the smaller id.
+    """
     return charts.top_videos(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -25,7 +29,11 @@ QUALIFY view_rank <= 10
 
 
 def chart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's rank in the raw chart pages, and its move since the previous chart."""
+    """Each video's rank in the raw chart pages, and its move since the previous chart.
+
+    The lake does not keep the order of a chart, so this reads the raw files. `places_gained` is
+    positive for a climber, and null for a video that the region's previous chart lacked.
+    """
     return charts.positions(read_table(spark, data_dir, "video_files"))
 
 
@@ -51,7 +59,11 @@ _ENTRIES_SQL = """(
 
 
 def chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's unbroken stays in a region's chart."""
+    """Each video's unbroken stays in a region's chart.
+
+    There is a row per video, region and stay; a `streak_number` above 1 is a comeback. A stay is
+    `ongoing` if it reaches the region's latest chart.
+    """
     return charts.streaks(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -72,7 +84,11 @@ GROUP BY ALL
 
 
 def chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many videos enter, stay in, return to and leave each chart."""
+    """How many videos enter, stay in, return to and leave each chart.
+
+    Each chart is compared with the one before it in its region. `stayed`, `debuted` and `returned`
+    add up to its size, and tell a settled chart from a lively one.
+    """
     return charts.turnover(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -93,7 +109,11 @@ FROM (
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of every chart."""
+    """Each category's share of every chart.
+
+    The shares of a chart add up to 1, as videos without a readable category form one of their own.
+    The worldwide chart has no category titles.
+    """
     return charts.category_share(*read_tables(spark, data_dir, "lake_videos", "dw_categories"))
 
 
@@ -119,7 +139,11 @@ FROM totals LEFT JOIN titles USING (category_id, region_code)
 
 
 def region_chart_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos that two regions share, and which of them tends to chart those first."""
+    """The videos that two regions share, and which of them tends to chart those first.
+
+    There is a row per two regions that have ever charted the same video. `jaccard` tells how alike
+    their tastes are, and `a_first` against `b_first` which one sets the trend.
+    """
     return regions.chart_similarity(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -138,7 +162,11 @@ GROUP BY ALL
 
 
 def blocked_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charted videos that each region cannot watch."""
+    """The charted videos that each region cannot watch.
+
+    Block lists are in the raw pages only. There is a row per run and region that some charted video
+    blocks; `charting_anyway` counts those in that very region's chart.
+    """
     return regions.blocked_videos(read_table(spark, data_dir, "video_files"))
 
 
@@ -160,7 +188,11 @@ GROUP BY ALL
 
 
 def channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All channels of each month, ranked by their chart entries."""
+    """All channels of each month, ranked by their chart entries.
+
+    An entry is one video in one region's chart on one date. Views are running totals, so each video
+    adds only its highest of the month.
+    """
     return channels.leaderboard(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -181,7 +213,11 @@ GROUP BY 1, 2
 
 
 def view_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly a few channels dominate the views of each chart."""
+    """How strongly a few channels dominate the views of each chart.
+
+    `top_share` is the largest channel's part of the views and `hhi` the sum of all squared parts.
+    `gini` is 0 if all channels have equal views and nears 1 if one has them all.
+    """
     return channels.view_concentration(read_table(spark, data_dir, "lake_videos"))
 
 

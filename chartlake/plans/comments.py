@@ -7,7 +7,10 @@ from chartlake.sources.datasets import read_table, read_tables
 
 
 def top_comments_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most liked comments of every video."""
+    """The three most liked comments of every video.
+
+    Replies break a tie in likes, and then the id does. A comment whose likes are hidden comes last.
+    """
     return comments.top_comments(read_table(spark, data_dir, "lake_comments"))
 
 
@@ -21,7 +24,11 @@ FROM lake_comments WHERE video_id IS NOT NULL AND comment_id IS NOT NULL QUALIFY
 
 
 def video_comment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collected comments of every charted video, and how much of its discussion they cover."""
+    """The collected comments of every charted video, and how much of its discussion they cover.
+
+    Only top comments are fetched, so `coverage` tells how far findings on them speak for the whole
+    discussion. Videos without any collected comment are listed too.
+    """
     return comments.video_summary(*read_tables(spark, data_dir, "lake_videos", "lake_comments"))
 
 
@@ -39,7 +46,11 @@ LEFT JOIN lake_comments c USING (video_id) GROUP BY 1, 2
 
 
 def comment_views_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment with the latest view count known for its video on the day it was written."""
+    """Each comment with the latest view count known for its video on the day it was written.
+
+    This tells early comments from those written once a video was big, without using anything
+    learned later. A comment from before its video's first run has no count.
+    """
     return comments.views_as_of(*read_tables(spark, data_dir, "lake_comments", "lake_videos"))
 
 
@@ -57,7 +68,11 @@ QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY day DESC) = 1
 
 
 def commenter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's bursts of comments."""
+    """Each author's bursts of comments.
+
+    A pause of more than half an hour ends a session. Many comments on many videos in one session
+    mark a bot.
+    """
     return comments.sessions(read_table(spark, data_dir, "lake_comments"))
 
 
@@ -81,7 +96,11 @@ GROUP BY author_display_name, burst
 
 
 def channel_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five words that most set each channel's comments apart."""
+    """The five words that most set each channel's comments apart.
+
+    A word's score is its count in the channel, times the channel's share of all its uses. Words
+    that a channel's commenters used only once are not considered.
+    """
     return comments.channel_keywords(read_table(spark, data_dir, "lake_comments"))
 
 
@@ -103,7 +122,11 @@ WHERE word_count >= 2 QUALIFY word_rank <= 5
 
 
 def copied_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comment texts that were pasted under several videos."""
+    """The comment texts that were pasted under several videos.
+
+    A text counts if it has twenty characters and stands under three videos, whatever its case and
+    spacing. Few authors suggest a single spammer, and many a campaign.
+    """
     return spam.copied_comments(read_table(spark, data_dir, "lake_comments"))
 
 
@@ -121,7 +144,11 @@ FROM {_LONG_TEXTS_SQL} GROUP BY plain_text HAVING video_count >= 3
 
 
 def copy_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rings of accounts that are connected by posting the same texts."""
+    """The rings of accounts that are connected by posting the same texts.
+
+    Two authors are linked by a text of twenty characters or more that both posted, and a ring is
+    all whom a chain of links reaches. It is named after its first member in text order.
+    """
     return spam.copy_rings(read_table(spark, data_dir, "lake_comments"))
 
 

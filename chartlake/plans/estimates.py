@@ -8,24 +8,40 @@ from chartlake.sources.datasets import read_table
 
 
 def approx_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct commenters per channel and month, with totals, from stored sketches."""
+    """Distinct commenters per channel and month, with totals, from stored sketches.
+
+    Distinct counts cannot be added up, but their sketches can, so a new run never needs the old
+    comments again. A null channel or month stands for all. The typical error is about one percent.
+    """
     sketches = estimates.CommenterSketches(scratch_folder(spark, "commenters"))
     sketches.update(read_table(spark, data_dir, "lake_comments"))
     return sketches.estimates()
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view counts that mark the bottom, middle and top of each region's charts."""
+    """The view counts that mark the bottom, middle and top of each region's charts.
+
+    There is a row per region and percentile: 10, 50, 90 and 99. Each estimate is a real view count
+    whose rank is well within half a percent of the one asked for.
+    """
     return estimates.view_quantiles(read_table(spark, data_dir, "lake_videos"))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most used words in each month's comments."""
+    """The twenty most used words in each month's comments.
+
+    The vocabulary is never shuffled. `total_words` is exact, and a word's count is off by less than
+    0.025 percent of it.
+    """
     return estimates.frequent_words(read_table(spark, data_dir, "lake_comments"))
 
 
 def approx_known_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's comments, screened against a stored filter of the warehouse's ids."""
+    """The lake's comments, screened against a stored filter of the warehouse's ids.
+
+    A comment that is not `maybe_stored` is certainly new and can be appended unchecked. About one
+    new comment in 250 is flagged although the warehouse lacks it.
+    """
     known = estimates.KnownComments(scratch_folder(spark, "known-comments"))
     known.rebuild(read_table(spark, data_dir, "dw_comments"))
     return known.screen(read_table(spark, data_dir, "lake_comments"))

@@ -14,7 +14,11 @@ from chartlake.tables import WAREHOUSE_TABLES, TableSpec
 
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the five warehouse tables as CSV files, and measure what is read back from each."""
+    """Export the five warehouse tables as CSV files, and measure what is read back from each.
+
+    Each file has a row with its header and its counts of records, null cells and characters. If
+    these equal the table's, no value was split, trimmed or confused with null.
+    """
     today = datetime.now(timezone.utc).date().isoformat()
     files = export_tables(Layer(spark, data_dir, "dw"), scratch_folder(spark, "export"), today)
 
@@ -54,7 +58,11 @@ EXPORT_SNAPSHOT_SQL = " UNION ALL ".join(
 
 
 def export_comments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the warehouse's comments as comments.csv, and read the file back."""
+    """Export the warehouse's comments as comments.csv, and read the file back.
+
+    Comments are the hardest case for CSV: they hold quotes, commas, line breaks and outer spaces,
+    and may be empty or null. The rows that come back equal the table's.
+    """
     warehouse = Layer(spark, data_dir, "dw")
     return export_table(warehouse, "comments", scratch_folder(spark, "export")).read()
 

@@ -7,30 +7,54 @@ from chartlake.sources.datasets import read_table
 
 
 def predict_chart_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a charting video is still in a chart at the next run, beside the outcome."""
+    """The chance that a charting video is still in a chart at the next run, beside the outcome.
+
+    The model learns from all but the last five runs. There is a row per video and each of the next
+    four, so `probability` can be judged against `stayed` on data that it has not seen.
+    """
     return next_run.predict_stay(read_table(spark, data_dir, "lake_videos"))
 
 
 def forecast_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast of a charting video's views at the next run, beside the outcome."""
+    """The forecast of a charting video's views at the next run, beside the outcome.
+
+    The model learns from all but the last five runs. There is a row per video and each of the next
+    four for which views are known both then and one run later.
+    """
     return next_run.forecast_views(read_table(spark, data_dir, "lake_videos"))
 
 
 def classify_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category that its title suggests for each new or uncategorised video."""
+    """The category that its title suggests for each new or uncategorised video.
+
+    Videos that are new in the last five runs are kept out of training, so their `category_id` shows
+    how often `predicted_category` is right.
+    """
     return categories.classify_titles(read_table(spark, data_dir, "lake_videos"))
 
 
 def cluster_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six segments of videos by views, likes, length, reach and time in the charts."""
+    """Six segments of videos by views, likes, length, reach and time in the charts.
+
+    Segment numbers have no meaning of their own. A large `distance` from the segment's mean marks a
+    video that is unlike any group.
+    """
     return segments.segment_videos(read_table(spark, data_dir, "lake_videos"))
 
 
 def recommend_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new channels for each regular commenter, learned without the last four runs."""
+    """Ten new channels for each regular commenter, learned without the last four runs.
+
+    A regular has commented on two channels or more. Picks are best first, and the runs left out can
+    show how many of them the author really went on to visit.
+    """
     return recommendations.recommend(read_table(spark, data_dir, "lake_comments"), held_out_runs=4)
 
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's mix of the themes found in comments, with the words that mark each theme."""
+    """Each video's mix of the themes found in comments, with the words that mark each theme.
+
+    There is a row per video and theme, and a video's shares add up to 1. No labels or word lists
+    are used, so the comments may be in any language that puts spaces between words.
+    """
     return topics.video_topics(read_table(spark, data_dir, "lake_comments"))

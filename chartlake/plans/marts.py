@@ -8,7 +8,11 @@ from chartlake.sources.datasets import Layer, read_table
 
 
 def video_stats_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the facts joined with their video, category and region."""
+    """Store and return the facts joined with their video, category and region.
+
+    Report tools can read this one table without joins. It has exactly one row per video, region and
+    run date, although the warehouse may hold repeats; a name that cannot be found is null.
+    """
     warehouse = Layer(spark, data_dir, "dw")
     return marts.write_video_stats_mart(warehouse, scratch_folder(spark, "mart")).read()
 
@@ -30,7 +34,11 @@ FROM facts f LEFT JOIN videos USING (video_id) LEFT JOIN dw_categories USING (ca
 
 
 def video_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the versions of each video's title, channel name and category."""
+    """Store and return the versions of each video's title, channel name and category.
+
+    The warehouse knows a video only as first seen. Here each change starts a version, valid from
+    its run date until the next one's; `valid_to` is null for the current version.
+    """
     videos = read_table(spark, data_dir, "lake_videos")
     return marts.write_video_history(videos, scratch_folder(spark, "history")).read()
 

@@ -12,7 +12,12 @@ from chartlake.sources.snapshots import SnapshotTable
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every video and comment file, and set the unusable ones aside."""
+    """Classify every video and comment file, and set the unusable ones aside.
+
+    Loads pass over a bad file without a word, so this is where it shows. A file's `status` is `ok`,
+    `empty`, `blank`, `malformed`, or `no_items` for valid JSON of another shape, such as an error
+    message. The last three are copied to a quarantine table.
+    """
     quarantine = SnapshotTable(scratch_folder(spark, "quarantine"))
     return raw.audit_files(raw_files(spark, data_dir, *BATCH_KINDS).batch_files(), quarantine)
 
@@ -30,7 +35,11 @@ FROM {BATCH_FILES_SQL}
 
 
 def raw_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The video and comment items that lack a required field."""
+    """The video and comment items that lack a required field.
+
+    A read fills such fields with null and enforces nothing. Each row locates an item by file and
+    position, and names what is absent or null in it.
+    """
     files = raw_files(spark, data_dir, *BATCH_KINDS)
     return union_all(raw.missing_required_fields(files.files(kind), kind) for kind in BATCH_KINDS)
 
@@ -52,7 +61,11 @@ RAW_REQUIRED_FIELDS_SQL = " UNION ALL ".join(_required_fields_sql(kind) for kind
 
 
 def raw_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts, categories and publication times that are present but convert to null."""
+    """The counts, categories and publication times that are present but convert to null.
+
+    There is a row per kind of file, field and offending text. A text that appears in bulk from some
+    run on means that the source has changed a format.
+    """
     files = raw_files(spark, data_dir, *BATCH_KINDS)
     return union_all(raw.unreadable_values(files.files(kind), kind) for kind in BATCH_KINDS)
 
@@ -82,7 +95,11 @@ GROUP BY ALL
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that video items really carry, declared or not, and since when."""
+    """The fields that video items really carry, declared or not, and since when.
+
+    Reads skip whatever the schema does not declare. A row with `declared` false is data that the
+    lake could have, and a declared field whose `last_date` is old has been withdrawn.
+    """
     return drift.schema_drift(read_table(spark, data_dir, "video_files"))
 
 
@@ -108,7 +125,11 @@ GROUP BY field_path
 
 
 def comment_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charted videos whose comments never landed."""
+    """The charted videos whose comments never landed.
+
+    There is a row per run, region and video that reports comments but has none in its batch. If
+    `landed_elsewhere`, another region's fetch covered the video and nothing is lost.
+    """
     return raw.comment_fetch_gaps(*read_tables(spark, data_dir, "video_files", "comment_files"))
 
 
@@ -129,7 +150,11 @@ WHERE video_id IS NOT NULL AND comment_count > 0
 
 
 def repeated_comment_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each run's comment requests that fetched a video's comments again."""
+    """The share of each run's comment requests that fetched a video's comments again.
+
+    A request is a file that has comments of a video. `most_per_video` shows how often the most
+    widely charted video was asked for.
+    """
     return raw.repeated_comment_fetches(read_table(spark, data_dir, "comment_files"))
 
 

@@ -27,7 +27,11 @@ from chartlake.tables import DATE, LAKE_VIDEOS
 
 
 def parse_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct duration text of the raw videos, in seconds."""
+    """Each distinct duration text of the raw videos, in seconds.
+
+    With the number of items that have each text, this shows how many videos get a length of 0
+    because their duration is absent or written in weeks, months or fractions.
+    """
     return duration_readings(read_table(spark, data_dir, "video_files"))
 
 
@@ -46,7 +50,11 @@ GROUP BY duration
 
 
 def flatten_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typed row for every item of the raw chart pages."""
+    """A typed row for every item of the raw chart pages.
+
+    These are the rows before any merge, so repeats and items without id are all there. Region and
+    run date come from the file's folders, and times are converted to UTC.
+    """
     return LAKE_VIDEOS.conform(video_rows(read_table(spark, data_dir, "video_files"), RUN_CLOCK))
 
 
@@ -79,7 +87,11 @@ FLATTEN_VIDEOS_SQL = f"SELECT * EXCLUDE (path, landed_at, pos) FROM {VIDEO_ITEMS
 
 
 def flatten_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most liked copy of every raw comment per run date, as a typed row."""
+    """The most liked copy of every raw comment per run date, as a typed row.
+
+    A comment is fetched once for every region that charts its video, at slightly different times,
+    so the copy with the most likes is taken to be the freshest.
+    """
     return silver.comments_per_run(read_table(spark, data_dir, "comment_files"), RUN_CLOCK)
 
 
@@ -102,7 +114,11 @@ QUALIFY row_number() OVER (
 
 
 def silver_regions_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's region table after a load that created it, and after one that appended to it."""
+    """The lake's region table after a load that created it, and after one that appended to it.
+
+    The two outcomes are told apart by `scenario`. Only a new table gets the row for the worldwide
+    chart. An existing one keeps its rows and names, as old charts still refer to them.
+    """
     raw = raw_files(spark, data_dir, "regions")
 
     def load(scenario: str) -> DataFrame:
@@ -129,7 +145,11 @@ UNION ALL SELECT 'appended', * FROM {_LISTED_REGIONS_SQL} ANTI JOIN lake_regions
 
 
 def silver_categories_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's category table, created from all category files."""
+    """The lake's category table, created from all category files.
+
+    Categories differ by region, so there is a row per item of each region's file. An id that is not
+    a number becomes null, and its row stays.
+    """
     lake = Lake(scratch_folder(spark, "lake"))
     silver.load_categories(raw_files(spark, data_dir, "categories"), lake)
     return lake.read("categories")
@@ -145,7 +165,11 @@ SILVER_CATEGORIES_LOAD_SQL = f"SELECT * EXCLUDE (path, pos) FROM {CATEGORY_ITEMS
 
 
 def silver_videos_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's video table after all raw chart pages are merged into it."""
+    """The lake's video table after all raw chart pages are merged into it.
+
+    A run that is fetched again thus corrects its own rows and no others. Rows match on video,
+    region and run date, and a match takes all the new values, nulls included.
+    """
     lake = lake_copy(spark, data_dir, "videos")
     silver.load_videos(raw_files(spark, data_dir, "videos"), lake, clock=RUN_CLOCK)
     return lake.read("videos")
@@ -165,7 +189,11 @@ SELECT i.* FROM incoming i LEFT JOIN lake_videos USING (video_id, region_code, i
 
 
 def silver_comments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's comment table after all raw comments are merged into it, oldest run first."""
+    """The lake's comment table after all raw comments are merged into it, oldest run first.
+
+    The lake keeps one row per comment, with the likes and text that were merged last and under the
+    date of that run.
+    """
     lake = lake_copy(spark, data_dir, "comments")
     silver.load_comments(raw_files(spark, data_dir, "comments"), lake, clock=RUN_CLOCK)
     return lake.read("comments")
@@ -182,7 +210,11 @@ QUALIFY comment_id IS NULL
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole lake job for every raw run date, and summarise the four stored tables."""
+    """Run the whole lake job for every raw run date, and summarise the four stored tables.
+
+    There is a row per table, and for videos and comments per ingestion date. Only rows with an id
+    are counted, so running the job twice gives the same figures.
+    """
     raw, lake = raw_files(spark, data_dir), lake_copy(spark, data_dir)
     if dates := raw.run_dates():
         silver.load_lake(raw, lake, dates, RUN_CLOCK)
@@ -210,7 +242,12 @@ GROUP BY ALL
 
 
 def lake_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each write mode leaves when the lake's comments are written over the warehouse's."""
+    """What each write mode leaves when the lake's comments are written over the warehouse's.
+
+    Each mode starts from its own table. `append` keeps both sets, `overwrite` only the new, and
+    `ignore` and `errorifexists` only the old, the latter being `refused`. Rows and likes are
+    counted per stored date.
+    """
     old, new = read_tables(spark, data_dir, "dw_comments", "lake_comments")
 
     def outcome(mode: str) -> DataFrame:

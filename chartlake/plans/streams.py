@@ -28,7 +28,11 @@ def _file_streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def stream_videos_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A video table kept current as chart pages land, the latest landed page winning."""
+    """A video table kept current as chart pages land, the latest landed page winning.
+
+    There is a row per video, region and run date, with the file that it came from. The stream
+    starts from an empty table, and items without id are left out.
+    """
     videos = LiveVideos(scratch_folder(spark, "videos"))
     _catch_up(videos.follow(stream_table(spark, data_dir, "video_files"), RUN_CLOCK))
     return videos.read()
@@ -43,7 +47,11 @@ QUALIFY row_number() OVER (PARTITION BY video_id, region_code, ingestion_date_ut
 
 
 def stream_comments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's comments kept current as files land, without a late file undoing newer data."""
+    """The lake's comments kept current as files land, without a late file undoing newer data.
+
+    Unlike in the batch load, where the last merge wins, here the latest run date does. The order in
+    which files arrive therefore makes no difference.
+    """
     comments = LiveComments(scratch_folder(spark, "comments"))
     comments.start_from(read_table(spark, data_dir, "lake_comments"))
     _catch_up(comments.follow(stream_table(spark, data_dir, "comment_files"), RUN_CLOCK))
@@ -61,7 +69,11 @@ QUALIFY row_number() OVER (
 
 
 def stream_gold_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measurements that the fact table gains when it is fed from the lake continuously."""
+    """The measurements that the fact table gains when it is fed from the lake continuously.
+
+    Keys that the table held at the start are left alone. Of the others, each distinct row is
+    appended once, however often it is delivered.
+    """
     warehouse = warehouse_branch(spark, data_dir, "video_stats")
     feed = StatsFeed(scratch_folder(spark, "settled-keys"), warehouse)
     _catch_up(feed.follow(stream_table(spark, data_dir, "lake_videos")))
@@ -74,7 +86,11 @@ SELECT DISTINCT * FROM ({GOLD_VIDEO_STATS_LOAD_SQL}) WHERE video_id IS NOT NULL
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, items, unusable files and late files per hour and region, counted as they land."""
+    """Files, items, unusable files and late files per hour and region, counted as they land.
+
+    This shows a fetch going wrong while it is still running. Hours are those of landing, in UTC,
+    and a file is late if it lands after the day of its run.
+    """
     monitor = LandingMonitor(scratch_folder(spark, "landings"))
     _catch_up(monitor.follow(*_file_streams(spark, data_dir)))
     return monitor.read()
@@ -91,7 +107,11 @@ FROM {BATCH_FILES_SQL} GROUP BY ALL
 
 
 def stream_comments_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's comments by the hour they were written, however late and often they arrive."""
+    """Each video's comments by the hour they were written, however late and often they arrive.
+
+    A comment counts once, although every region and run may bring it again, and it is added to its
+    hour even months afterwards.
+    """
     hourly = HourlyComments(scratch_folder(spark, "hourly"))
     _catch_up(hourly.follow(stream_table(spark, data_dir, "comment_files")))
     return hourly.read()
@@ -109,7 +129,11 @@ WHERE video_id IS NOT NULL AND id IS NOT NULL AND published IS NOT NULL GROUP BY
 
 
 def stream_video_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A running record of every video's chart career."""
+    """A running record of every video's chart career.
+
+    A video's row has its first and last date, its numbers of runs and regions, its peak in views,
+    and the date on which it went worldwide.
+    """
     tracker = VideoTracker(scratch_folder(spark, "careers"))
     _catch_up(tracker.follow(stream_table(spark, data_dir, "lake_videos")))
     return tracker.read()
@@ -127,7 +151,11 @@ FROM lake_videos WHERE video_id IS NOT NULL GROUP BY video_id
 
 
 def stream_chart_comment_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charted videos matched with the comment files that landed for them within an hour."""
+    """Charted videos matched with the comment files that landed for them within an hour.
+
+    There is a row per chart page, video and comment file of the same run and region. A null
+    `comment_path` marks a video whose comments did not come in time.
+    """
     matches = ChartCommentMatches(scratch_folder(spark, "matches"))
     _catch_up(matches.follow(*_file_streams(spark, data_dir)))
     return matches.read()

@@ -8,7 +8,11 @@ from chartlake.sources.datasets import Layer, read_table, read_tables
 
 
 def repeated_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merge keys that the lake's video table holds more than once."""
+    """The merge keys that the lake's video table holds more than once.
+
+    Such rows are counted twice by any report that does not guard against them. A `version_count` of
+    1 means harmless copies; more means that they disagree.
+    """
     return lake.repeated_merge_keys(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -20,7 +24,11 @@ FROM lake_videos v WHERE video_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 
 
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each column of the video table per run, which shows fields going empty."""
+    """A profile of each column of the video table per run, which shows fields going empty.
+
+    Counts of null, blank and distinct values, and of the commonest one, are exact. A column whose
+    `top_count` nears `row_count` has become constant.
+    """
     return lake.column_profile(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -37,7 +45,11 @@ GROUP BY ALL
 
 
 def chart_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missed weekly runs, and charts that are much shorter than usual."""
+    """Missed weekly runs, and charts that are much shorter than usual.
+
+    A region's chart is due every Wednesday from its first on. It is `missing` without any video,
+    and `short` with less than half the median of the four charts before it.
+    """
     return lake.chart_volume_alerts(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -64,7 +76,11 @@ WHERE video_count = 0 OR video_count < usual_count / 2
 
 
 def comment_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each run's comment merge inserts, updates and moves between dates."""
+    """What each run's comment merge inserts, updates and moves between dates.
+
+    This is a preview; nothing is written. There is a row per run and incoming comment, and for an
+    update the date that the comment leaves, its change in likes and whether it was edited.
+    """
     tables = read_tables(spark, data_dir, "comment_files", "lake_comments")
     return lake.comment_merge_changes(*tables)
 
@@ -87,7 +103,11 @@ QUALIFY incoming
 
 
 def falling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running totals of views, likes or comments that are lower than when last seen."""
+    """The running totals of views, likes or comments that are lower than when last seen.
+
+    There is a row per video, run date and count that fell, beside the total and date that it fell
+    from. A run in which the count was hidden is passed over.
+    """
     return lake.falling_counts(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -103,7 +123,11 @@ QUALIFY total < previous_total
 
 
 def raw_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed run date, the chart entries that the lake lacks, has alone, or holds outdated."""
+    """Per landed run date, the chart entries that the lake lacks, has alone, or holds outdated.
+
+    Entries are compared by their three counts, as a merge would store them. Right after a load,
+    nothing is `only_raw` or different.
+    """
     return lake.reconcile_with_raw(*read_tables(spark, data_dir, "video_files", "lake_videos"))
 
 
@@ -131,7 +155,11 @@ WHERE video_id IS NOT NULL GROUP BY ALL
 
 
 def lake_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run date, what is unloaded, only in the warehouse, equal or different."""
+    """Per run date, what is unloaded, only in the warehouse, equal or different.
+
+    The `subject` is `video_stats` or `comments`, and each key counts once. Keys only in the lake
+    await a load; different ones have changed in the lake since the warehouse took them.
+    """
     return warehouse.reconcile(Layer(spark, data_dir, "lake"), Layer(spark, data_dir, "dw"))
 
 
@@ -171,7 +199,11 @@ LAKE_WAREHOUSE_RECONCILE_SQL = " UNION ALL ".join(
 
 
 def warehouse_stale_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the append-only video dimension has fallen behind the lake."""
+    """Where the append-only video dimension has fallen behind the lake.
+
+    There is a row per video and field (title, channel name, live status, audio language) whose
+    value in the video's latest run is not the stored one.
+    """
     return warehouse.stale_videos(*read_tables(spark, data_dir, "dw_videos", "lake_videos"))
 
 
@@ -195,7 +227,11 @@ WHERE warehouse_value IS DISTINCT FROM lake_value
 
 
 def warehouse_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse values that refer to a missing video, region or category."""
+    """The warehouse values that refer to a missing video, region or category.
+
+    The warehouse has no foreign keys, so an inner join would drop these rows unnoticed. There is a
+    row per link and missing value, null being one, with the number of rows that have it.
+    """
     return warehouse.orphans(Layer(spark, data_dir, "dw"))
 
 
@@ -216,7 +252,11 @@ GROUP BY ALL
 
 
 def keyed_join_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and views per chart when lake and fact table are joined in each join mode."""
+    """Rows and views per chart when lake and fact table are joined in each join mode.
+
+    Comparing the modes shows how much repeated keys inflate a join and how many rows lack a
+    partner. `semi` and `anti` only filter the lake, and so have no `warehouse_views`.
+    """
     tables = read_tables(spark, data_dir, "lake_videos", "dw_video_stats")
     return join_modes.join_mode_totals(*tables)
 

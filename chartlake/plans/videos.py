@@ -7,7 +7,11 @@ from chartlake.sources.datasets import read_table
 
 
 def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views that each video gained between the runs that saw it."""
+    """The views that each video gained between the runs that saw it.
+
+    There is a row per video and run that shows its views. `views_per_day` allows for missed runs
+    and weeks off the charts; a video's first row has no gain.
+    """
     return videos.view_growth(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -23,7 +27,11 @@ WINDOW w AS (PARTITION BY video_id ORDER BY ingestion_date_utc)
 
 
 def chart_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each run's new videos that still charts in later runs."""
+    """The share of each run's new videos that still charts in later runs.
+
+    A cohort is the videos that first charted on one date. It has a row for that run and for each
+    later one, even when none of them is left.
+    """
     return videos.cohort_retention(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -43,7 +51,11 @@ GROUP BY ALL
 
 
 def video_region_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each video first charted, how far it spread and when it went worldwide."""
+    """Where each video first charted, how far it spread and when it went worldwide.
+
+    The worldwide chart does not count as a region here. `days_to_global` is negative for a video
+    that was there first, and null for one that never got there.
+    """
     return videos.region_spread(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -68,7 +80,11 @@ FROM countries LEFT JOIN worldwide USING (video_id) GROUP BY ALL
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like rates by length, made-for-kids status and paid placement, with all subtotals."""
+    """Like rates by length, made-for-kids status and paid placement, with all subtotals.
+
+    Each video counts once, as last seen with views and likes. It is `short` up to a minute and
+    `medium` up to twenty. A dimension that is summed over reads `all`.
+    """
     return videos.engagement_cube(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -94,7 +110,11 @@ GROUP BY CUBE (band, kids, placement) HAVING count(*) > 0
 
 
 def time_to_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that videos take from publication to each region's chart."""
+    """The days that videos take from publication to each region's chart.
+
+    There is a row per region, over the first appearance of each video there. The median and the
+    90th percentile are exact, and are waits that really occurred.
+    """
     return videos.time_to_chart(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -110,7 +130,11 @@ WHERE wait IS NOT NULL GROUP BY region_code
 
 
 def publish_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the popular videos of each audio language are published, and how they fare."""
+    """When the popular videos of each audio language are published, and how they fare.
+
+    Each video counts once, with its highest views, and regional variants of a language are taken
+    together. Weekdays run from 1 for Monday; they and the hours are in UTC.
+    """
     return videos.publish_slots(read_table(spark, data_dir, "lake_videos"))
 
 
@@ -134,7 +158,11 @@ GROUP BY 1, 2, 3
 
 
 def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty title hashtags that gained the most charting videos in each run."""
+    """The twenty title hashtags that gained the most charting videos in each run.
+
+    A hashtag's count is the distinct videos that carry it in any chart, whatever its case. Only
+    gains on the run before are ranked, so the first run has no rows.
+    """
     return videos.rising_hashtags(read_table(spark, data_dir, "lake_videos"))
 
 

@@ -21,7 +21,12 @@ from chartlake.sources.stores import Stores
 
 
 def weekly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comments that the warehouse gains although the newest run stops twice."""
+    """The comments that the warehouse gains although the newest run stops twice.
+
+    The first stop falls between the lake's video and comment tables, and the second after half of
+    the warehouse's new comments are stored. The retries know nothing but the stored tables, and
+    must end with what an unbroken run gives.
+    """
     raw = raw_files(spark, data_dir)
     lake, warehouse = lake_copy(spark, data_dir), warehouse_branch(spark, data_dir)
     if dates := raw.run_dates():
@@ -40,7 +45,11 @@ QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY ingestion_date_utc,
 
 
 def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land, load and export every raw run date, and summarise the exported files."""
+    """Land, load and export every raw run date, and summarise the exported files.
+
+    The summary is read from the CSV files, so it vouches for the whole chain. There is a row per
+    table, and for measurements and comments per ingestion date, counting the rows that have an id.
+    """
     responses, stores = raw_files(spark, data_dir), Stores.under(scratch_folder(spark, "weekly"))
     restore_stores(spark, data_dir, stores)
     if dates := responses.run_dates():

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A raw body may have half a megabyte, so the default of 4,096 rows could exhaust a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream state on disk, where it may outgrow the executors' memory.

@@ -2,18 +2,18 @@
 
 Without a limit on lateness that memory never shrinks, so it is kept in a partitioned table, the
 ledger, and not on the executors. A batch adds its new entries to the ledger, and the results are
-then worked out again for the partitions that it touched.
+then worked out again for just the groups that it touched.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.numbers import floor_to
 from chartlake.functions.times import HOUR, month_of, parse_instant, utc_date, utc_hour_start
-from chartlake.operators.joins import lookup
-from chartlake.operators.sets import difference
+from chartlake.operators.joins import lookup, missing_rows
 from chartlake.scratch import materialize_measuring, temporary_folder
 from chartlake.sources.documents import BATCH, read_batch_items, read_items
 from chartlake.sources.snapshots import SnapshotTable
@@ -24,7 +24,10 @@ _MICROSECONDS = 1_000_000
 
 
 class LedgerView(ABC):
-    """A result that follows, partition by partition, from the distinct entries of a stream."""
+    """A result that follows, group by group, from the distinct entries of a stream.
+
+    A group is a video within a `partition`, which is a date or month. Entries have no nulls.
+    """
 
     def __init__(self, location: Location, partition: str):
         self._spark = location.spark
@@ -34,28 +37,30 @@ class LedgerView(ABC):
 
     @abstractmethod
     def derive(self, entries: DataFrame) -> DataFrame:
-        """The result rows of whole partitions of the ledger."""
+        """The result rows of whole groups of the ledger."""
 
     def absorb(self, entries: DataFrame) -> None:
         """Take in a batch. A repeat adds no entry, but still brings the results up to date."""
-        touched = self._record(entries.distinct())
-        self.table.snapshot().replace_partitions(touched, self.derive(self._ledger.read(touched)))
+        if not self.table.exists():
+            self._ledger.write(entries.distinct(), "overwrite")
+            self.table.write(self.derive(self._ledger.read()), "error")
+            return
+        with temporary_folder(self._spark, "batch") as scratch:
+            partitions = F.collect_set(self._partition)
+            entries, touched = materialize_measuring(entries.distinct(), partitions, scratch)
+            new = missing_rows(entries, self._ledger.read(touched), entries.columns)
+            self._ledger.write(new, "append")
+            self._refresh(entries.select(self._partition, "video_id").distinct(), touched)
 
     def read(self) -> DataFrame:
         """The result as of the last batch."""
         return self.table.read().drop(self._partition)
 
-    def _record(self, entries: DataFrame) -> list[str]:
-        """Add the entries that the ledger lacks, and return the partitions of all of them."""
-        ledger = self._ledger.snapshot()
-        if not ledger.exists:
-            ledger.append(entries)
-            return self._ledger.snapshot().partitions
-        with temporary_folder(self._spark, "batch") as scratch:
-            partitions = F.collect_set(self._partition)
-            entries, touched = materialize_measuring(entries, partitions, scratch)
-            ledger.append(difference(entries, ledger.read(touched)))
-        return touched
+    def _refresh(self, groups: DataFrame, partitions: Sequence[str]) -> None:
+        results = self.table.snapshot()
+        kept = lookup(results.read(partitions), groups, groups.columns, "anti")
+        fresh = self.derive(lookup(self._ledger.read(partitions), groups, groups.columns, "semi"))
+        results.replace_partitions(partitions, fresh.unionByName(kept))
 
 
 class HourlyComments(LedgerView):

@@ -99,10 +99,11 @@ def test_every_stream_finds_its_input_in_an_installation(spark, root, tmp_path):
     assert all(for_each(spark, rows_read, LIVE_STREAMS))
 
 
-def test_the_folder_that_a_comment_left_is_listed_as_superseded(root, capsys):
+def test_the_folders_that_a_merge_and_a_repair_replaced_are_listed(root, capsys):
     command("superseded", "--root", root)
-    (folder,) = capsys.readouterr().out.splitlines()
-    assert "/lake/comments/" in folder and folder.endswith(WEEK_1)
+    merged, repaired = capsys.readouterr().out.splitlines()
+    assert "/lake/comments/" in merged and merged.endswith(WEEK_1)
+    assert "/warehouse/charts/videos/" in repaired
 
 
 def test_an_existing_table_is_imported_whatever_the_case_of_its_columns(spark, tmp_path):
@@ -116,6 +117,8 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     command("plans")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_plans())
+    command("plans", "chart_streaks")
+    assert capsys.readouterr().out.startswith(listed["chart_streaks"] + "\n\n")
 
 
 @pytest.mark.parametrize("date_option", [[], ["--run-date", "04-03-2026"]])

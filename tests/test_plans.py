@@ -4,8 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from chartlake.operators import skew
 from chartlake.plans.catalog import all_plans
-from tests.support import assert_same_table, run_sql
+from chartlake.plans.gold import MISSING_CATEGORIES_SQL
+from chartlake.plans.silver import SILVER_CATEGORIES_LOAD_SQL
+from tests.support import assert_same_table, run_sql, sql_rows
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if plan.sql]
@@ -19,16 +22,21 @@ def folders(sample_dir, odd_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, shuffling_spark, folders):
-    """The selected cases, run a few at a time: each is too small to keep the machine busy."""
+    """The selected cases, run a few at a time: each is too small to keep the machine busy.
+
+    Few rows make a key hot here, so that the odd data takes the paths meant for skew.
+    """
 
     def run(name, data):
         return PLANS[name].run(shuffling_spark if data == "odd" else spark, folders[data]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    cases = [(case["name"], case["data"]) for case in selected]
+    cases = dict.fromkeys((case["name"], case["data"]) for case in selected)
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_HOT_ROWS", 10)
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
@@ -43,3 +51,15 @@ def test_plan_equals_its_sql(results, folders, name, data):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_plan_without_sql_copes_with_any_data(results, name, data):
     assert results[name, data].result().num_rows or data == "empty"
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", ["gold_categories_load", "categories_top_up"])
+def test_categories_equal_their_sql_and_get_the_next_free_keys(results, folders, name, data):
+    result, highest_key, sql = results[name, data].result(), 0, SILVER_CATEGORIES_LOAD_SQL
+    if name == "categories_top_up":
+        highest = "SELECT coalesce(max(category_key), 0) FROM dw_categories"
+        highest_key, sql = sql_rows(folders[data], highest)[0][0], MISSING_CATEGORIES_SQL
+    assert_same_table(result.drop_columns("category_key"), run_sql(folders[data], sql))
+    keys = sorted(key - highest_key for key in result["category_key"].to_pylist())
+    assert keys == list(range(1, result.num_rows + 1))
