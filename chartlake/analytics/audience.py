@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.analytics.comments import timed_comments
-from chartlake.functions.numbers import floor_to
-from chartlake.functions.times import MINUTE
 from chartlake.operators.graph import bipartite_core, label_propagation, page_rank
 from chartlake.operators.joins import with_group_size
 from chartlake.operators.ordered import with_previous
@@ -87,8 +85,7 @@ def _channel_graph(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
         .dropna(subset=["comment_id", "content_channel_id"])
         .select(AUTHOR, "instant", "comment_id", F.col("content_channel_id").alias("target"))
     )
-    minute = floor_to(F.col("instant"), MINUTE)
-    steps = with_previous(visits, "source", "target", [AUTHOR], ["instant", "comment_id"], minute)
+    steps = with_previous(visits, "source", "target", [AUTHOR], ["instant", "comment_id"])
     counted = materialize(steps.groupBy("source", "target").agg(F.count("*").alias("weight")))
     channels = counted.select(F.col("target").alias("node")).distinct()
     return channels, counted.where(F.col("source") != F.col("target"))

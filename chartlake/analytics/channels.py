@@ -60,19 +60,18 @@ def view_concentration(videos: DataFrame) -> DataFrame:
         .groupBy(*CHART, "channel_id", "video_id")
         .agg(F.max("view_count").alias("views"))
         .groupBy(*CHART, "channel_id")
-        .agg(F.sum(F.col("views").cast("decimal(19,0)")).alias("views"))
+        .agg(F.sum(F.col("views").cast("double")).alias("views"))
     )
     views, copies = F.col("views"), F.col("copies")
     channel_count, total = F.sum(copies), F.sum(views * copies)
     differences = F.sum(views * copies * (2 * F.col("smaller") + copies)) - channel_count * total
-    all_views = total.cast("double")
     return (
         value_ranks(channels, CHART, "views")
         .groupBy(*CHART)
         .agg(
             channel_count.alias("channel_count"),
-            (F.max(views) / all_views).alias("top_share"),
-            (F.sum(views.cast("double") ** 2 * copies) / all_views**2).alias("hhi"),
-            (differences / (channel_count * all_views)).alias("gini"),
+            (F.max(views) / total).alias("top_share"),
+            (F.sum(views**2 * copies) / total**2).alias("hhi"),
+            (differences / (channel_count * total)).alias("gini"),
         )
     )

@@ -7,7 +7,7 @@ FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 
 
 def hash_bucket(bits: int, *columns: str | Column) -> Column:
-    """One of 2**bits buckets. It never falls as the `xxhash64` of the same columns rises."""
+    """One of 2**bits buckets, chosen by the values of the columns."""
     return F.shiftright(F.xxhash64(*columns), 64 - bits)
 
 

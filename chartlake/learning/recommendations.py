@@ -62,9 +62,8 @@ def _rules(visits: DataFrame, min_confidence: float) -> DataFrame:
     anyone else.
     """
     order = [F.xxhash64("author", "channel"), "channel"]
-    bucket = hash_bucket(_BUCKET_BITS, "author", "channel")
     evidence = materialize(
-        with_previous(visits, "source", "channel", ["author"], order, bucket)
+        with_previous(visits, "source", "channel", ["author"], order)
         .dropna(subset=["source"])
         .selectExpr("stack(2, source, channel, channel, source) AS (source, channel)")
         .groupBy("source", "channel")

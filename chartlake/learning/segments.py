@@ -30,7 +30,10 @@ def segment_videos(videos: DataFrame, segments: int = 6, seed: int = 7) -> DataF
         return logarithms.selectExpr("video_id", "0 AS segment", "0D AS distance")
     features = array_to_vector(F.array(*scores))
     points = logarithms.withColumns(scores).withColumn("features", features)
-    learner = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=30, tol=0.01)
+    # The block solver fails if there are fewer distinct points than segments.
+    learner = KMeans(
+        k=segments, predictionCol="segment", solver="row", seed=seed, maxIter=30, tol=0.01
+    )
     assigned = learner.fit(points).transform(points)
     means = assigned.groupBy("segment").agg(*(F.avg(m).alias(f"mean_{m}") for m in scores))
     distance = F.sqrt(sum((F.col(m) - F.col(f"mean_{m}")) ** 2 for m in scores))

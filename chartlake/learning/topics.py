@@ -34,11 +34,10 @@ def video_topics(
     fewer topics than asked for if too few videos differ.
     """
     has_words = F.size("words") > 0
-    wording = F.when(has_words, F.col("words"))
-    documents, some_differ = materialize_measuring(
-        _documents(comments, vocabulary_size), F.min(wording) != F.max(wording)
+    documents, any_has_words = materialize_measuring(
+        _documents(comments, vocabulary_size), F.bool_or(has_words)
     )
-    if not some_differ:
+    if not any_has_words:
         return documents.selectExpr("video_id", "0 AS topic", "1D AS share", "'' AS topic_words")
     vocabulary, centres = _fit(documents.where(has_words), topics, seed)
     affinity = (centres + _SMOOTHING) / (centres + _SMOOTHING).sum(axis=0)
@@ -77,7 +76,9 @@ def _documents(comments: DataFrame, vocabulary_size: int) -> DataFrame:
 def _fit(documents: DataFrame, topics: int, seed: int) -> tuple[list[str], np.ndarray]:
     """The vocabulary, and the weight of each of its words in the centre of each topic."""
     vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(documents)
-    learner = KMeans(k=topics, distanceMeasure="cosine", maxIter=_MAX_ITERATIONS, seed=seed)
+    learner = KMeans(
+        k=topics, distanceMeasure="cosine", solver="row", maxIter=_MAX_ITERATIONS, seed=seed
+    )
     model = learner.fit(vectorizer.transform(documents))
     return vectorizer.vocabulary, np.array(model.clusterCenters())
 

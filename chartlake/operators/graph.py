@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins and aggregations. Nodes are named by text.
 
-Nodes and links stay distributed throughout. Hubs are salted by `Lookup`, messages are combined
-before each shuffle, and state is written to the shared folder every few steps, so a lost executor
-costs those steps only.
+Nodes and links stay distributed throughout. Hubs are salted, messages are combined before each
+shuffle, and state is written to the shared folder every few steps, so a lost executor costs those
+steps only.
 """
 
 from collections.abc import Callable
@@ -11,8 +11,10 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import Lookup, lookup
+from chartlake.operators.joins import lookup
+from chartlake.operators.skew import HotKeys
 from chartlake.scratch import materialize, materialize_measuring, temporary_folder
+from chartlake.session import configured
 from chartlake.sources.storage import Location
 
 _STEPS_PER_WRITE = 7
@@ -35,11 +37,10 @@ def page_rank(
     new_score = (F.sum(F.col("score") * F.col("share")) + jumps).alias("score")
 
     with temporary_folder(spark, "page-rank") as scratch:
-        flows = Lookup(materialize(_flows(nodes, links, damping), scratch), ["source"])
+        send = _sender(materialize(_flows(nodes, links, damping), scratch))
 
         def spread(scores: DataFrame) -> DataFrame:
-            received = flows.join(scores, "inner").groupBy("target").agg(new_score)
-            return received.toDF("source", "score")
+            return send(scores).groupBy("target").agg(new_score).toDF("source", "score")
 
         # All score starts in the pool, so that one more step gives every node its equal start.
         start = spark.range(1).select(F.lit(_POOL).alias("source"), F.lit(1.0).alias("score"))
@@ -89,10 +90,10 @@ def label_propagation(links: DataFrame, iterations: int = 10) -> DataFrame:
 
     with temporary_folder(links.sparkSession, "labels") as scratch:
         ballots = materialize(neighbours.union(own), scratch)
-        voters = Lookup(ballots, ["source"])
+        send = _sender(ballots)
 
         def vote(labels: DataFrame) -> DataFrame:
-            tally = voters.join(labels, "inner").groupBy("target", "label").agg(votes)
+            tally = send(labels).groupBy("target", "label").agg(votes)
             return tally.groupBy("target").agg(winner).toDF("source", "label")
 
         start = ballots.where("source = target").selectExpr("source", "source AS label")
@@ -116,12 +117,24 @@ def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
         return materialize(links)
 
 
+def _sender(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to each link the state of its `source`.
+
+    Hubs are looked for once. The links are shuffled once for all steps between two writes, and a
+    hash join spares sorting them again in each.
+    """
+    hubs = HotKeys.find(links, ["source"])
+    return lambda state: lookup(links, state.hint("shuffle_hash"), ["source"], "inner", hot=hubs)
+
+
 def _repeat(
     step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int, scratch: Location
 ) -> DataFrame:
     """Apply `step` so many times. Only the final state is written outside `scratch`."""
-    for done in range(times):
-        if done and done % _STEPS_PER_WRITE == 0:
-            state = materialize(state, scratch)
-        state = step(state)
-    return materialize(state)
+    # Without their stage's number in it, all steps generate the same code, which is compiled once.
+    with configured(state.sparkSession, "spark.sql.codegen.useIdInClassName", "false"):
+        for done in range(times):
+            if done and done % _STEPS_PER_WRITE == 0:
+                state = materialize(state, scratch)
+            state = step(state)
+        return materialize(state)

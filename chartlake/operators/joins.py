@@ -1,7 +1,6 @@
 """Joins on lists of equally named keys. Keys appear once, and a null key never matches."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,48 +31,35 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right, list(keys), mode)
 
 
-class Lookup:
-    """Joins `rows`, in which a key may be hot, to tables that hold few rows per key.
-
-    If a side is within the broadcast limit, there is nothing to spread. Otherwise the hot keys
-    of `rows` are found, once for all joins, and salted. Adaptive execution cannot stand in for
-    this: it splits no join whose other side comes straight from an aggregation on the key.
-
-    Finding the keys reads `rows` an extra time, so it should be a stored table or close to one.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
-        self._keys = keys
-
-    def join(self, other: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
-        """Join in one of `LOOKUP_MODES`. Rows match if their keys are equal and `where` holds."""
-        how = check_choice("lookup mode", how, LOOKUP_MODES)
-        rows, keys = self._rows, self._keys
-        if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
-            raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
-        if not fits_broadcast(other) and self._hot:
-            rows, other, keys = self._hot.salt(rows), self._hot.repeat(other), [*keys, SALT]
-        if where is None:
-            return join_on_keys(rows, other, keys, how).drop(SALT)
-        twins = {key: f"_other_{key}" for key in keys}
-        matches = [*(F.col(key) == F.col(twin) for key, twin in twins.items()), where]
-        return rows.join(other.withColumnsRenamed(twins), matches, how).drop(SALT, *twins.values())
-
-    @cached_property
-    def _hot(self) -> HotKeys:
-        return HotKeys.find(self._rows, self._keys)
-
-
 def lookup(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """One join of a `Lookup`."""
-    return Lookup(rows, keys).join(other, how, where)
+    """Join `rows`, in which a key may be hot, to a table that holds few rows per key.
+
+    `how` is one of `LOOKUP_MODES`. Rows match if their keys are equal and `where` holds.
+
+    If a side is within the broadcast limit, there is nothing to spread. Otherwise the hot keys
+    of `rows` are salted. Adaptive execution cannot stand in for this: it splits no join whose other
+    side comes straight from an aggregation on the key. Unless the caller has found the `hot` keys
+    already, `rows` is read an extra time for them, so it should be a stored table or close to one.
+    """
+    how = check_choice("lookup mode", how, LOOKUP_MODES)
+    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
+    if hot is None and not fits_broadcast(other):
+        hot = HotKeys.find(rows, keys)
+    if hot:
+        rows, other, keys = hot.salt(rows), hot.repeat(other), [*keys, SALT]
+    if where is None:
+        return join_on_keys(rows, other, keys, how).drop(SALT)
+    twins = {key: f"_other_{key}" for key in keys}
+    matches = [*(F.col(key) == F.col(twin) for key, twin in twins.items()), where]
+    return rows.join(other.withColumnsRenamed(twins), matches, how).drop(SALT, *twins.values())
 
 
 def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

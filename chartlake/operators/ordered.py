@@ -1,8 +1,8 @@
 """Window calculations over groups too large for one task.
 
-Each takes a `bucket`: an expression that never falls along the group's order, such as the hour
-of an instant. Rows are sorted within buckets, and only a summary of each bucket meets the others.
-Keys and buckets must not be null.
+A group is cut into buckets: by an expression that never falls along the group's order, such as the
+magnitude of a number. Rows are sorted within buckets, and only a summary of each bucket meets the
+others. Keys and buckets must not be null.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from chartlake.functions.numbers import magnitude
 from chartlake.operators.skew import HotKeys
 
+_ROWS_PER_BUCKET_BITS = 17
+
 
 def total_before(weight: str | Column, window: WindowSpec) -> Column:
     """The sum of `weight` over the earlier rows of an ordered window; 0 in its first row."""
@@ -38,18 +40,16 @@ def with_total_before(
         .select(*pieces, offset.alias("_offset"))
     )
     within = total_before(weight, Window.partitionBy(*pieces).orderBy(*order))
-    return bucketed.join(offsets, pieces).select(
-        *rows.columns, (F.col("_offset") + within).alias(output)
+    # The window leaves the rows partitioned and sorted just as a merge join needs them.
+    return (
+        bucketed.withColumn("_within", within)
+        .join(offsets.hint("merge"), pieces)
+        .select(*rows.columns, (F.col("_offset") + F.col("_within")).alias(output))
     )
 
 
 def with_previous(
-    rows: DataFrame,
-    output: str,
-    value: str,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    bucket: Column,
+    rows: DataFrame, output: str, value: str, keys: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
     """Add the `value` of the group's previous row, as `lag` would. `order` must have no ties.
 
@@ -59,13 +59,17 @@ def with_previous(
     plain_lag = F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
     if not hot:
         return rows.withColumn(output, plain_lag)
+    # After a distributed sort, ids rise along the order and give even buckets for any data.
+    bucket = F.shiftright(F.monotonically_increasing_id(), _ROWS_PER_BUCKET_BITS)
+    bucketed = rows.where(hot.is_hot).orderBy(*keys, *order).withColumn("_bucket", bucket)
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    marks = {
-        output: F.lag(value).over(within),
-        "_opens": F.lag("_bucket").over(within).isNull(),
-        "_closes": F.lead("_bucket").over(within).isNull(),
-    }
-    marked = rows.where(hot.is_hot).withColumn("_bucket", bucket).withColumns(marks)
+    marked = bucketed.withColumns(
+        {
+            output: F.lag(value).over(within),
+            "_opens": F.lag("_bucket").over(within).isNull(),
+            "_closes": F.lead("_bucket").over(within).isNull(),
+        }
+    )
     # Inner rows stay in their bucket; only the two ends of each bucket come together.
     inner_bucket = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_bucket"))
     across = Window.partitionBy(*keys, inner_bucket).orderBy(*order)

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from chartlake.session import is_single_process
+from chartlake.session import configured, is_single_process
 from chartlake.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +23,7 @@ _SCOPE_SETTING = "spark.chartlake.scratchScope"
 
 def scratch_root(spark: SparkSession) -> Location:
     """The shared folder for intermediate data. Only a single-process session may go without."""
-    if scope := spark.conf.get(_SCOPE_SETTING, ""):
+    if scope := spark.conf.get(_SCOPE_SETTING, None):
         return Location(spark, scope)
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -54,13 +54,8 @@ def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove on exit the intermediate data made within; results must be saved or used by then."""
-    outer_scope = spark.conf.get(_SCOPE_SETTING, "")
-    with temporary_folder(spark, "scope") as folder:
-        spark.conf.set(_SCOPE_SETTING, folder.uri)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SCOPE_SETTING, outer_scope)
+    with temporary_folder(spark, "scope") as folder, configured(spark, _SCOPE_SETTING, folder.uri):
+        yield
 
 
 def materialize(rows: DataFrame, parent: Location | None = None) -> DataFrame:

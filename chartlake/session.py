@@ -1,6 +1,7 @@
 """The Spark session that the command line runs on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a `with` block."""
+    earlier = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, earlier)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether tasks run in the session's own process, and so see its local files and memory."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -1,9 +1,11 @@
 """A warehouse in a relational database."""
 
+import math
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,17 +87,17 @@ class JdbcWarehouse(Warehouse):
         spec = WAREHOUSE_TABLES[self.check_name(name)]
         table = self._qualified(name)
         if DATE in spec.columns:
-            split = {"predicates": self._date_predicates(table, dates)}
+            parts = self._date_predicates(table, dates)
         elif "category_key" in spec.columns:
-            split = self._key_range(table)
+            parts = self._key_predicates(table)
         else:
-            split = {}
-        rows = self.spark.read.jdbc(self.settings.url, table, properties=self._options, **split)
+            parts = None
+        rows = self._scan(table, parts)
         return spec.conform(rows).coalesce(self.settings.connections)
 
     def query(self, sql: str) -> DataFrame:
         """The result of a SELECT that the database runs itself."""
-        return self.spark.read.jdbc(self.settings.url, f"({sql}) answer", properties=self._options)
+        return self._scan(f"({sql}) answer")
 
     def row_count(self, name: str) -> int:
         return self._count(self._qualified(name))
@@ -134,7 +136,8 @@ class JdbcWarehouse(Warehouse):
         staging = f"{self.database}.staging_{uuid.uuid4().hex[:20]}"
         self._insert(staging, no_rows(self.spark, rows.schema))
         try:
-            self._insert(staging, rows)
+            batches = math.ceil(row_count / self.settings.batch_size)
+            self._insert(staging, rows.repartition(min(batches, self.settings.connections)))
             arrived = self._count(staging)
             if arrived != row_count:
                 raise RuntimeError(f"{arrived} rows were staged instead of {row_count}")
@@ -149,6 +152,11 @@ class JdbcWarehouse(Warehouse):
             writer = writer.option("createTableColumnTypes", f"{DATE} VARCHAR(10)")
         writer.jdbc(self.settings.url, table, "append", self._options)
 
+    def _scan(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(
+            self.settings.url, table, predicates=predicates, properties=self._options
+        )
+
     def _count(self, table: str) -> int:
         return int(self.query(f"SELECT COUNT(*) AS row_total FROM {table}").first()[0])
 
@@ -163,26 +171,28 @@ class JdbcWarehouse(Warehouse):
         dated = [f"{column} = '{check_run_date(date)}'" for date in sorted(set(dates))]
         return dated + undated or ["1 = 0"]
 
-    def _key_range(self, table: str) -> dict:
-        (column,) = self._quoted_columns(table, ["category_key"])
-        bounds = f"SELECT MIN({column}) AS low_key, MAX({column}) AS high_key FROM {table}"
-        low, high = self.query(bounds).first()
-        if low is None:
-            return {}
-        return {
-            "column": "category_key",
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": self.settings.connections,
-        }
+    def _key_predicates(self, table: str) -> list[str] | None:
+        """Ranges of category keys with about equally many rows, and one for the rows without.
+
+        Ranges of equal width would not do: one stray key leaves all others in the same range.
+        """
+        (key,) = self._quoted_columns(table, ["category_key"])
+        histogram = self.query(f"SELECT {key}, COUNT(*) AS row_total FROM {table} GROUP BY {key}")
+        shares = [part / self.settings.connections for part in range(self.settings.connections)]
+        quantiles = F.percentile("category_key", shares, F.col("row_total").cast("bigint"))
+        (starts,) = histogram.toDF("category_key", "row_total").select(quantiles).first()
+        cuts = sorted({math.ceil(start) for start in (starts or [])[1:]})
+        if not cuts:
+            return None
+        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return [f"{key} IS NULL", f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
 
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{self.check_name(name)}"
 
     def _quoted_columns(self, table: str, columns: Collection[str]) -> list[str]:
         """The columns as SQL, in the letter case that the table was created with."""
-        stored = self.spark.read.jdbc(self.settings.url, table, properties=self._options).columns
-        spelling = {name.lower(): name for name in stored}
+        spelling = {name.lower(): name for name in self._scan(table).columns}
         return [self._dialect.quoteIdentifier(spelling[name]) for name in columns]
 
     def _execute(self, *statements: str) -> None:

@@ -129,6 +129,13 @@ def test_videos_that_do_not_differ_form_one_segment(spark):
     assert values(found) == bag(*((video, 0, 0.0) for video in "abc"))
 
 
+def test_two_kinds_of_video_form_only_two_segments(spark):
+    alike = {"like_count": 3, "content_duration_seconds": 10}
+    rows = (alike | {"video_id": f"v{n}", "view_count": 1 + n % 2} for n in range(4))
+    found = segments.segment_videos(frame(spark, LAKE_VIDEOS, *rows))
+    assert values(found, "segment", "distance") == bag((0, 0.0), (0, 0.0), (1, 0.0), (1, 0.0))
+
+
 def test_recommendations_are_new_to_the_author_and_beat_the_most_popular(spark, sample_dir):
     visited, held_out = defaultdict(set), defaultdict(set)
     for author, channel, is_recent in sql_rows(

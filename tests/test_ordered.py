@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartlake.analytics.comments import sessions
 from chartlake.functions.numbers import floor_to
+from chartlake.operators import ordered
 from chartlake.operators.keys import with_surrogate_keys
 from chartlake.operators.ordered import exact_median, with_previous, with_total_before
 from chartlake.operators.ranking import best_row, greatest_first, smallest_first, top_rows
@@ -39,10 +40,10 @@ def test_total_before_carries_over_from_bucket_to_bucket(spark):
     )
 
 
-@pytest.mark.parametrize("bucket_width", [1, 50, 10**15])
-def test_previous_value_crosses_buckets_of_any_size(shuffling_spark, bucket_width):
-    rows, bucket = rows_of(shuffling_spark, GROUPS), floor_to(F.col("n"), bucket_width)
-    lagged = with_previous(rows, "previous", "n", ["key"], ["n"], bucket)
+@pytest.mark.parametrize("bucket_bits", [0, 3, 17])
+def test_previous_value_crosses_buckets_of_any_size(shuffling_spark, monkeypatch, bucket_bits):
+    monkeypatch.setattr(ordered, "_ROWS_PER_BUCKET_BITS", bucket_bits)
+    lagged = with_previous(rows_of(shuffling_spark, GROUPS), "previous", "n", ["key"], ["n"])
     assert "_bucket" in executed_plan(lagged)
     assert values(lagged) == bag(
         *((key, *pair) for key, ns in GROUPS.items() for pair in zip(ns, [None, *ns]))

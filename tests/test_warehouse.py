@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake.jobs import gold, maintenance
 from chartlake.sources import jdbc
@@ -146,6 +147,15 @@ def test_a_database_returns_text_unchanged_by_date_and_by_query(spark, database)
     assert values(database.query(most_likes)) == bag(len(TEXTS) - 1)
 
 
+def test_a_read_is_split_evenly_despite_stray_and_null_keys(spark, database):
+    keys = [*range(400), 10**15, *[None] * 20]
+    videos = frame(spark, VIDEO_DIMENSION, *({"category_key": key} for key in keys))
+    database.write("videos", videos, "append")
+    assert values(database.read("videos"), "category_key") == bag(*keys)
+    per_connection = values(database.read("videos"), F.spark_partition_id())
+    assert len(per_connection) == 4 and max(per_connection.values()) < len(keys) / 2
+
+
 def test_a_row_that_another_writer_left_undated_is_still_read(spark, database):
     database.write("comments", frame(spark, COMMENTS, {"comment_id": "c1"}), "append")
     database._execute(f"""INSERT INTO {database.database}.comments ("comment_id") VALUES ('c2')""")
