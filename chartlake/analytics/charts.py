@@ -4,7 +4,7 @@ The lake may hold a video twice in a chart, so each report first reduces it to t
 What is then gathered per video or region is bounded by the numbers of run dates and regions.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlake.functions.numbers import whole_number
@@ -45,11 +45,9 @@ def positions(video_files: DataFrame) -> DataFrame:
     bucket = F.shiftright("place", _POSITION_BITS + _PAGES_PER_BUCKET_BITS)
     numbered = _with_chart_numbers(entries, "run_date")
     ranked = with_total_before(numbered, "ahead", F.lit(1), BATCH, ["place"], bucket)
-    career = Window.partitionBy("region_code", "video_id").orderBy("chart")
-    was_in_previous = F.lag("chart").over(career) == F.col("chart") - 1
     return (
         ranked.withColumn("chart_rank", F.col("ahead") + 1)
-        .withColumn("previous_rank", F.when(was_in_previous, F.lag("chart_rank").over(career)))
+        .withColumn("previous_rank", F.when(_gap() == 1, F.lag("chart_rank").over(_career())))
         .withColumn("places_gained", F.col("previous_rank") - F.col("chart_rank"))
         .select(*BATCH, "video_id", "chart_rank", "previous_rank", "places_gained")
     )
@@ -57,33 +55,23 @@ def positions(video_files: DataFrame) -> DataFrame:
 
 def streaks(videos: DataFrame) -> DataFrame:
     """Each unbroken stay of a video in a region's chart. A week without a chart breaks none."""
-    # Within a streak, the number of the region's charts that the video has missed stays the same.
-    missed = (F.col("chart") - F.col("earlier")).alias("missed")
-    in_order = Window.partitionBy("video_id", "region_code").orderBy("missed")
+    streak_number = F.count_if(~F.col("gap").eqNullSafe(1)).over(_career())
     return (
         _appearances(videos)
-        .groupBy("video_id", "region_code", missed)
+        .withColumn("streak_number", streak_number.cast("int"))
+        .groupBy("video_id", "region_code", "streak_number")
         .agg(
             F.min("day").cast("string").alias("first_date"),
             F.max("day").cast("string").alias("last_date"),
             F.count("*").cast("int").alias("chart_count"),
             F.bool_or("is_latest").alias("ongoing"),
         )
-        .select(
-            "video_id",
-            "region_code",
-            F.row_number().over(in_order).alias("streak_number"),
-            "first_date",
-            "last_date",
-            "chart_count",
-            "ongoing",
-        )
     )
 
 
 def turnover(videos: DataFrame) -> DataFrame:
     """How many videos stayed in, debuted in, returned to and dropped out of each chart."""
-    gap = F.col("chart") - F.col("previous_chart")
+    gap = F.col("gap")
     in_order = Window.partitionBy("region_code").orderBy(DATE)
     return (
         _appearances(videos)
@@ -137,13 +125,17 @@ def _with_chart_numbers(entries: DataFrame, date: str) -> DataFrame:
     return lookup(entries, materialize(charts), ["region_code", date], "inner")
 
 
+def _career() -> WindowSpec:
+    """A video's appearances in one region, in order."""
+    return Window.partitionBy("video_id", "region_code").orderBy("chart")
+
+
+def _gap() -> Column:
+    """How many charts ago the video was last in the region's chart; null on its debut."""
+    return F.col("chart") - F.lag("chart").over(_career())
+
+
 def _appearances(videos: DataFrame) -> DataFrame:
-    """A row per video and chart, with its `earlier` appearances there and the `previous_chart`."""
-    entries = _with_chart_numbers(videos.select(*CHART_ENTRY).dropna(subset=["video_id"]), DATE)
-    previous_chart = F.get("charts", F.col("earlier") - 1)["chart"].alias("previous_chart")
-    return (
-        entries.groupBy("video_id", "region_code")
-        .agg(F.sort_array(F.collect_set(F.struct("chart", "day", "is_latest"))).alias("charts"))
-        .select("*", F.posexplode("charts").alias("earlier", "this"))
-        .select("video_id", "region_code", "this.*", "earlier", previous_chart)
-    )
+    """A row per video and chart, with the `gap` to its previous appearance there."""
+    entries = videos.select(*CHART_ENTRY).dropna(subset=["video_id"])
+    return _with_chart_numbers(entries, DATE).drop(DATE).distinct().withColumn("gap", _gap())

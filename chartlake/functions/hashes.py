@@ -6,11 +6,6 @@ from pyspark.sql import functions as F
 FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 
 
-def hash_bucket(bits: int, *columns: str | Column) -> Column:
-    """One of 2**bits buckets, chosen by the values of the columns."""
-    return F.shiftright(F.xxhash64(*columns), 64 - bits)
-
-
 def fingerprint(*columns: str) -> list[Column]:
     """The two `FINGERPRINT` columns: 128 bits that cross a shuffle in the place of wide values.
 

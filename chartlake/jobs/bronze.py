@@ -12,6 +12,7 @@ from chartlake.functions.paths import BATCH_FOLDER, CATEGORY_FOLDER, file_stem
 from chartlake.operators.calendar import date_array, dates_of
 from chartlake.operators.joins import missing_rows
 from chartlake.operators.sets import difference
+from chartlake.scratch import materialize, temporary_folder
 from chartlake.sources.documents import (
     BATCH,
     declared_fields,
@@ -87,9 +88,14 @@ def land_batches(
     """
     stored = store.batches.snapshot()
     files = with_batch(responses.batch_files(run_dates))
-    if stored.exists:
-        files = missing_rows(files, stored.read(run_dates), ["path"] if late_files else BATCH)
-    stored.append(files)
+    if not stored.exists:
+        stored.append(files)
+        return
+    keys = ["path"] if late_files else BATCH
+    with temporary_folder(store.spark, "landing") as scratch:
+        # Stored, the landed keys are known to be few, so bodies are not shuffled to meet them.
+        landed = materialize(stored.read(run_dates).select(*keys).distinct(), scratch)
+        stored.append(missing_rows(files, landed, keys))
 
 
 def newest_list(region_files: DataFrame) -> DataFrame:

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.analytics.audience import attributed_comments
-from chartlake.functions.hashes import hash_bucket
 from chartlake.functions.numbers import floor_to
 from chartlake.operators.calendar import dates_of, on_dates
 from chartlake.operators.joins import lookup
-from chartlake.operators.ordered import with_previous, with_total_before
+from chartlake.operators.keys import with_row_numbers
+from chartlake.operators.ordered import with_previous
 from chartlake.operators.ranking import top_rows
 from chartlake.operators.sets import union_all
 from chartlake.scratch import materialize
 from chartlake.tables import AUTHOR
 
-_BUCKET_BITS = 8
 _PLACES_PER_PAGE = 32
 
 
@@ -31,7 +30,7 @@ def recommend(
     if held_out_runs:
         attributed = on_dates(attributed, dates_of(attributed)[:-held_out_runs])
     visits = materialize(attributed.select("author", "channel").distinct())
-    popularity = materialize(_popularity_places(visits))
+    popularity = _popularity_places(visits)
     regulars = visits.groupBy("author").count().where(F.col("count") > 1)
     regular_visits = materialize(lookup(visits, regulars, ["author"], "semi"))
     rules = materialize(_rules(regular_visits, min_confidence).join(popularity, "channel"))
@@ -82,8 +81,7 @@ def _rules(visits: DataFrame, min_confidence: float) -> DataFrame:
 def _popularity_places(visits: DataFrame) -> DataFrame:
     """Each channel's `place`, from 0, by its number of authors."""
     audiences = visits.groupBy("channel").count()
-    bucket = F.struct(-F.col("count"), hash_bucket(_BUCKET_BITS, "channel"))
-    return with_total_before(audiences, "place", F.lit(1), [], ["channel"], bucket).drop("count")
+    return with_row_numbers(audiences, "place", [F.desc("count"), "channel"]).drop("count")
 
 
 def _most_popular(authors: DataFrame, popularity: DataFrame, count: int) -> DataFrame:

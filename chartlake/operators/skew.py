@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.hashes import hash_bucket
 from chartlake.operators.sizes import fits_broadcast
 
 SALT = "_salt"
 MIN_HOT_ROWS = 1000
 
-# Keys are dealt to 64 sketches, each of which names its 32 most frequent.
-_SKETCH_BITS = 6
+# Keys are dealt to several sketches, so that no task has to merge those of all partitions alone.
+_SKETCHES = 64
 _NAMED_PER_SKETCH = 32
 _TRACKED_PER_SKETCH = 256
 
@@ -38,7 +37,7 @@ class HotKeys:
         frequent = F.expr(f"approx_top_k(key, {_NAMED_PER_SKETCH}, {_TRACKED_PER_SKETCH})")
         sketches = (
             rows.select(F.xxhash64(*keys).alias("key"))
-            .groupBy(hash_bucket(_SKETCH_BITS, "key"))
+            .groupBy(F.pmod("key", F.lit(_SKETCHES)))
             .agg(F.count("*").alias("total"), frequent.alias("frequent"))
             .collect()
         )

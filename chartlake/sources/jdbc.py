@@ -20,6 +20,8 @@ from chartlake.tables import DATE, WAREHOUSE_TABLES, no_rows
 
 TRIAL_DATABASE_SETTING = "spark.chartlake.trialDatabaseUrl"
 
+_STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class JdbcSettings:
@@ -46,8 +48,8 @@ class JdbcWarehouse(Warehouse):
     """The five tables in one database or schema of a server that Spark has a JDBC dialect for.
 
     Spark commits each partition of a JDBC write by itself, and repeats it if the executor is lost
-    just afterwards. Rows therefore go to a staging table first, are counted there, and reach the
-    real table in one transaction.
+    just afterwards. Rows therefore go to a staging table first, which is filled anew if their count
+    is off, and reach the real table in one transaction.
     """
 
     def __init__(
@@ -136,15 +138,21 @@ class JdbcWarehouse(Warehouse):
         staging = f"{self.database}.staging_{uuid.uuid4().hex[:20]}"
         self._insert(staging, no_rows(self.spark, rows.schema))
         try:
-            batches = math.ceil(row_count / self.settings.batch_size)
-            self._insert(staging, rows.repartition(min(batches, self.settings.connections)))
-            arrived = self._count(staging)
-            if arrived != row_count:
-                raise RuntimeError(f"{arrived} rows were staged instead of {row_count}")
+            self._fill(staging, rows, row_count)
             yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _fill(self, staging: str, rows: DataFrame, row_count: int) -> None:
+        batches = math.ceil(row_count / self.settings.batch_size)
+        for _ in range(_STAGING_ATTEMPTS):
+            self._insert(staging, rows.repartition(min(batches, self.settings.connections)))
+            arrived = self._count(staging)
+            if arrived == row_count:
+                return
+            self._execute(f"DELETE FROM {staging}")
+        raise RuntimeError(f"{arrived} rows were staged instead of {row_count}")
+
     def _insert(self, table: str, rows: DataFrame) -> None:
         writer = rows.write
         if DATE in rows.columns:

@@ -127,8 +127,9 @@ class RawFolder(RawFiles):
 
     def store(self, files: DataFrame) -> None:
         """Have the executors write each row as a UTF-8 file, on any file system Arrow can open."""
+        self.location.make_folder()
         bodies = spread_over_cores(files).select("path", F.col("body").cast("binary"))
-        written = bodies.mapInArrow(partial(_write_files, self.location.full_uri), "path string")
+        written = bodies.mapInArrow(partial(_write_files, self.location.real_uri()), "path string")
         written.write.format("noop").mode("append").save()
 
     def _scan(self, roots: list[Location], depth: int) -> DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -42,15 +41,14 @@ class Location:
         return re.sub(r"([\[\]{}*?\\])", r"\\\1", self.uri)
 
     @cached_property
-    def full_uri(self) -> str:
-        """The URI with its scheme and escapes, which means the same on every machine."""
-        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
-
-    @property
     def mounted_path(self) -> str | None:
         """The operating system's path, if this is on a mounted file system."""
-        uri = urlsplit(self.full_uri)
-        return unquote(uri.path) if uri.scheme == "file" else None
+        uri = self._file_system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def real_uri(self) -> str:
+        """The full URI of this existing path behind any mount table, for tools other than Spark."""
+        return self._file_system.resolvePath(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -71,14 +69,19 @@ class Location:
             for entry in self._file_system.listStatus(self._path)
         )
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, as far as they are missing."""
+        self._file_system.mkdirs(self._path)
+
     def unique_child(self, label: str) -> Location:
+        """A name in this folder that nothing else has or will get."""
         return self / f"{label}-{uuid.uuid4().hex}"
 
     @contextmanager
     def temporary_child(self, label: str) -> Iterator[Location]:
         """Make a hidden, uniquely named folder in this one, and remove it on exit."""
         child = self.unique_child(f"_{label}")
-        child._file_system.mkdirs(child._path)
+        child.make_folder()
         try:
             yield child
         finally:
@@ -94,16 +97,19 @@ class Location:
             stream.write(text.encode())
 
     def write_joined(self, pieces: Sequence[Location]) -> None:
-        """Write a new file from staged pieces, which may be used up.
+        """Write a new file from staged pieces in one folder, which may be used up.
 
         File systems that can relink blocks move no data; others get a streamed copy.
         """
         file_system = self._file_system
-        first, *others = pieces
-        if others and file_system.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            paths = self._hadoop_array("fs.Path", [piece._path for piece in others])
-            file_system.concat(first._path, paths)
-            first.move_to(self)
+        if file_system.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            # Some append to the target and some replace it; HDFS also refuses an empty piece.
+            joined = Location(self.spark, f"{pieces[0].uri}.joined")
+            joined.write_text("")
+            paths = (piece._path for piece in pieces)
+            filled = [path for path in paths if file_system.getFileStatus(path).getLen()]
+            file_system.concat(joined._path, self._hadoop_array("fs.Path", filled))
+            joined.move_to(self)
             return
         copy_bytes = self._hadoop("io.IOUtils").copyBytes
         with closing(file_system.create(self._path, False)) as target:

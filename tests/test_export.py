@@ -64,7 +64,13 @@ def test_a_standard_csv_reader_gets_the_texts_back(spark, place):
     assert max(record["published_date_utc"] for record in records) == "2026-03-04"
 
 
-def test_a_file_system_that_is_not_mounted_gets_the_same_file(spark, place, monkeypatch):
+@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"])
+def test_an_unmounted_file_system_gets_the_same_file(spark, place, monkeypatch, file_system):
+    """Of these two, only the raw one offers to concatenate files, as HDFS does."""
+    spark = spark.newSession()
+    spark.conf.set("fs.file.impl", f"org.apache.hadoop.fs.{file_system}")
+    spark.conf.set("fs.file.impl.disable.cache", "true")
+    place = Location(spark, place.uri)
     monkeypatch.setattr(Location, "mounted_path", None)
     write_csv_file(comments(spark, ["earlier"]), place, "comments.csv")
     rows = comments(spark, AWKWARD)

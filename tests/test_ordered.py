@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartlake.analytics.comments import sessions
 from chartlake.functions.numbers import floor_to
 from chartlake.operators import ordered
-from chartlake.operators.keys import with_surrogate_keys
+from chartlake.operators.keys import with_row_numbers, with_surrogate_keys
 from chartlake.operators.ordered import exact_median, with_previous, with_total_before
 from chartlake.operators.ranking import best_row, greatest_first, smallest_first, top_rows
 from tests.support import bag, executed_plan, table, values
@@ -65,6 +65,14 @@ def test_best_rows_put_nulls_last_and_treat_null_keys_as_a_group(spark):
     )
 
 
+def test_row_numbers_run_on_from_partition_to_partition(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = with_row_numbers(session.range(500), "number", [F.desc("id")])
+    assert len(numbered.inputFiles()) > 1
+    assert values(numbered) == bag(*enumerate(reversed(range(500))))
+
+
 def test_surrogate_keys_have_no_gaps_and_ignore_the_layout(spark):
     rows = table(spark, n=[None, None, *range(40), *range(5)])
     keyed = values(with_surrogate_keys(rows, "key", above=100))

@@ -163,9 +163,15 @@ def test_a_row_that_another_writer_left_undated_is_still_read(spark, database):
 
 
 def test_rows_that_a_repeated_task_wrote_twice_never_reach_the_table(spark, database, monkeypatch):
+    insert, is_repeated = database._insert, iter([True, False, True, True, True])
+
+    def insert_with_repeats(name, rows):
+        insert(name, rows)
+        if not rows.isEmpty() and next(is_repeated):
+            insert(name, rows)
+
+    monkeypatch.setattr(database, "_insert", insert_with_repeats)
     database.write("regions", regions(spark, "A"), "append")
-    insert = database._insert
-    monkeypatch.setattr(database, "_insert", lambda name, rows: insert(name, rows.union(rows)))
     with pytest.raises(RuntimeError, match="2 rows were staged instead of 1"):
         database.write("regions", regions(spark, "B"), "overwrite")
     assert values(database.read("regions"), "region_code") == bag("A")
