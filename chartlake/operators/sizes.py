@@ -32,6 +32,6 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     size = planned_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
     too_few = tasks // _MIN_SPEED_UP
-    if size // _SMALLEST_SPLIT_BYTES < too_few and len(rows.inputFiles()) <= too_few:
+    if size // _SMALLEST_SPLIT_BYTES < too_few and len(rows._jdf.inputFiles()) <= too_few:
         return rows.repartition(tasks)
     return rows

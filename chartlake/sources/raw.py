@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from chartlake.functions.paths import BATCH_FOLDER, CATEGORY_FOLDER, REGION_LIST, run_date_folder
 from chartlake.operators.calendar import dates_of
 from chartlake.operators.sets import union_all
-from chartlake.operators.sizes import spread_over_cores
+from chartlake.operators.sizes import planned_bytes, spread_over_cores
 from chartlake.sources.documents import BATCH, BATCH_KINDS, check_kind
 from chartlake.sources.snapshots import SnapshotTable
 from chartlake.sources.storage import Location
@@ -24,6 +24,9 @@ from chartlake.tables import RAW_FILES, no_rows
 
 _FILES_WITH_KIND = StructType([*RAW_FILES.schema, StructField("kind", StringType())])
 
+# Left alone, Spark starts a task for every 32 files, however small they are.
+_BYTES_PER_TASK = 16 << 20
+
 
 class RawFiles(ABC):
     """A source of the four kinds of raw file: regions, categories, videos and comments."""
@@ -146,12 +149,13 @@ class RawFolder(RawFiles):
         files = spark.read.load(
             present, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True
         )
+        tasks = max(spark.sparkContext.defaultParallelism, planned_bytes(files) // _BYTES_PER_TASK)
         return files.select(
             F.substring_index("path", "/", -depth).alias("path"),
             F.col("modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("body"),
             F.regexp_extract("_metadata.file_name", "^[a-z]*", 0).alias("kind"),
-        )
+        ).coalesce(tasks)
 
 
 def of_kind(batch_files: DataFrame, kind: str) -> DataFrame:

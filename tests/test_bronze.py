@@ -123,6 +123,14 @@ def test_a_tree_of_real_files_is_read_by_kind_and_run_date(spark, place):
         folder.files("videos", [WEEK_1, WEEK_3])
 
 
+def test_reading_one_kind_opens_no_file_of_the_other(spark, place):
+    folder, comments = RawFolder(place), comment_file([])
+    folder.store(frame(spark, RAW_FILES, video_file("page"), comments))
+    videos = folder.files("videos")
+    Path(place.uri, comments["path"]).unlink()
+    assert values(videos, "body") == bag("page")
+
+
 def test_a_path_that_leads_out_of_the_tree_is_refused(spark, place):
     with pytest.raises(PythonException, match="leads out"):
         RawFolder(place).store(frame(spark, RAW_FILES, raw_file("../outside.json", "")))
