@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.paths import file_stem
 from chartlake.jobs import bronze
 from chartlake.operators.sets import union_all
-from chartlake.plans.common import BATCH_FILES_SQL, NEWEST_LIST_SQL, items_sql
+from chartlake.plans.sql_parts import BATCH_FILES_SQL, NEWEST_LIST_SQL, items_sql
 from chartlake.quality.raw import batch_inventory
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import raw_files, read_table, read_tables

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.analytics import channels, charts, regions
-from chartlake.plans.common import items_sql, whole_number_sql
+from chartlake.plans.sql_parts import items_sql, whole_number_sql
 from chartlake.sources.datasets import read_table, read_tables
 
 

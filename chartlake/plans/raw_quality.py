@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators.sets import union_all
-from chartlake.plans.common import BATCH_FILES_SQL, instant_sql, items_sql, whole_number_sql
+from chartlake.plans.sql_parts import BATCH_FILES_SQL, instant_sql, items_sql, whole_number_sql
 from chartlake.quality import drift, raw
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import FILE_TABLES, raw_files, read_table, read_tables

@@ -7,17 +7,14 @@ from chartlake.concurrency import for_each
 from chartlake.jobs import silver
 from chartlake.jobs.flatten import video_rows
 from chartlake.operators.sets import union_all
-from chartlake.plans.common import (
-    LAKE_IDS,
+from chartlake.plans.sql_parts import (
     NEWEST_LIST_SQL,
-    RUN_CLOCK,
     RUN_DATES_SQL,
     instant_sql,
     items_sql,
-    lake_copy,
-    summarise_tables,
     whole_number_sql,
 )
+from chartlake.plans.trials import LAKE_IDS, RUN_CLOCK, lake_copy, summarise_tables
 from chartlake.quality.raw import duration_readings
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import raw_files, read_table, read_tables

@@ -2,15 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.plans.common import (
-    BATCH_FILES_SQL,
-    RUN_CLOCK,
-    instant_sql,
-    items_sql,
-    warehouse_branch,
-)
 from chartlake.plans.gold import GOLD_VIDEO_STATS_LOAD_SQL
 from chartlake.plans.silver import FLATTEN_COMMENTS_SQL, VIDEO_ITEMS_SQL
+from chartlake.plans.sql_parts import BATCH_FILES_SQL, instant_sql, items_sql
+from chartlake.plans.trials import RUN_CLOCK, warehouse_branch
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import read_table, stream_table
 from chartlake.streaming.ledgers import ChartCommentMatches, HourlyComments

@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.jobs.drill import run_restart_drill
 from chartlake.jobs.weekly import RetryPolicy, run_weekly
 from chartlake.plans.bronze import KEPT_REGION_LIST_SQL
-from chartlake.plans.common import (
+from chartlake.plans.silver import FLATTEN_COMMENTS_SQL, SILVER_VIDEOS_UPSERT_SQL
+from chartlake.plans.sql_parts import RUN_DATES_SQL, items_sql
+from chartlake.plans.trials import (
     RUN_CLOCK,
-    RUN_DATES_SQL,
     WAREHOUSE_IDS,
-    items_sql,
     lake_copy,
     summarise_tables,
     warehouse_branch,
 )
-from chartlake.plans.silver import FLATTEN_COMMENTS_SQL, SILVER_VIDEOS_UPSERT_SQL
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import raw_files, restore_stores
 from chartlake.sources.stores import Stores

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from chartlake.concurrency import for_each
 from chartlake.plans.catalog import all_plans
-from chartlake.plans.common import RUN_CLOCK
+from chartlake.plans.trials import RUN_CLOCK
 from chartlake.sources.datasets import TABLES, read_table, stream_table
 from chartlake.sources.storage import Location
 from chartlake.sources.warehouse import BranchWarehouse

@@ -7,7 +7,7 @@ from chartlake.jobs.bronze import land
 from chartlake.jobs.drill import PlannedStop, StopInsideCommentAppend, run_restart_drill
 from chartlake.jobs.gold import load_comments
 from chartlake.jobs.weekly import RetryPolicy, run_weekly
-from chartlake.plans.common import LAKE_IDS, RUN_CLOCK, WAREHOUSE_IDS, warehouse_branch
+from chartlake.plans.trials import LAKE_IDS, RUN_CLOCK, WAREHOUSE_IDS, warehouse_branch
 from chartlake.sources.datasets import Layer, raw_files, restore_stores
 from chartlake.sources.snapshots import MissingTableError
 from chartlake.sources.storage import Location
