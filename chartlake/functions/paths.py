@@ -32,8 +32,10 @@ def file_number(path: Column) -> Column:
 
 
 def region_folder(path: Column) -> Column:
+    """The region of a video or comment file."""
     return path_part(path, -2)
 
 
 def run_date_folder(path: Column) -> Column:
+    """The run date of a video or comment file."""
     return path_part(path, -3)

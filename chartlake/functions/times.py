@@ -26,6 +26,7 @@ def parse_instant(text: Column) -> Column:
 
 
 def utc_date(instant: Column) -> Column:
+    """The calendar date of a timestamp."""
     return _utc_wall_time(instant).cast("date")
 
 
@@ -40,6 +41,7 @@ def _utc_wall_time(instant: Column) -> Column:
 
 
 def utc_hour_start(instant: Column) -> Column:
+    """The beginning of the clock hour that a timestamp lies in."""
     return F.timestamp_seconds(floor_to(F.unix_seconds(instant), HOUR))
 
 

@@ -30,6 +30,7 @@ ORIGIN = ("path", "landed_at", "position")
 
 
 def region_rows(files: DataFrame) -> DataFrame:
+    """The code and name of each item of a region list."""
     return read_items(files, "regions", REGIONS.columns).select(*REGIONS.columns)
 
 

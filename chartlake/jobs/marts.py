@@ -46,6 +46,7 @@ def video_stats_mart(warehouse: TableReader) -> DataFrame:
 
 
 def write_video_stats_mart(warehouse: TableReader, location: Location) -> SnapshotTable:
+    """Store the mart by ingestion date, in the place of an earlier one."""
     table = SnapshotTable(location, [DATE])
     table.write(video_stats_mart(warehouse), "overwrite")
     return table
@@ -73,6 +74,7 @@ def video_history(videos: DataFrame) -> DataFrame:
 
 
 def write_video_history(videos: DataFrame, location: Location) -> SnapshotTable:
+    """Store the history in the place of an earlier one."""
     table = SnapshotTable(location)
     table.write(video_history(videos), "overwrite")
     return table

@@ -103,6 +103,7 @@ def _features(career: WindowSpec) -> Column:
     age = F.greatest(age, F.lit(1))
     ageing = F.log((age + _DAYS_TO_NEXT_RUN) / age)
     recent_growth = _growth(F.lag(views).over(career), views) / (run - F.lag(run).over(career))
+    log_like_rate = F.log(F.col("likes") / views)
     features = [
         ageing,
         ageing**2,
@@ -115,7 +116,8 @@ def _features(career: WindowSpec) -> Column:
         F.col("worldwide"),
         F.log(views),
         views.isNull(),
-        _clamp(F.col("likes") / views, 0.0, 1.0),
+        log_like_rate,
+        log_like_rate.isNull(),
     ]
     return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
 

@@ -19,6 +19,7 @@ def on_dates(rows: DataFrame, dates: Collection[str] | None) -> DataFrame:
 
 
 def date_array(dates: Sequence[str]) -> Column:
+    """The dates as an array of text, even if there are none."""
     return F.lit(list(dates)).cast("array<string>")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chartlake.operators.joins import lookup, with_group_size
 from chartlake.scratch import materialize
 
+_PAIR = ("set_a", "set_b", "size_a", "size_b")
 _SETS_PER_BLOCK = 256
 
 
@@ -33,27 +34,29 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction)
 
     members = materialize(_heads_and_tails(memberships, min_shared, min_jaccard))
     # A shared member that is not in both heads lies in the tail of the set with the lower cut.
-    a_is_cut_first = F.col("a_is_cut_first")
-    pair = ("set_a", "set_b", "size_a", "size_b")
+    tail = F.when(F.col("a_is_cut_first"), F.col("tail_a")).otherwise(F.col("tail_b"))
     candidates = (
         _meetings(members.where("in_head"))
         .where(enough(F.least("size_a", "size_b")))
         .withColumn("a_is_cut_first", F.col("cut_a") <= F.col("cut_b"))
-        .withColumn("tail", F.when(a_is_cut_first, F.col("tail_a")).otherwise(F.col("tail_b")))
-        .groupBy(*pair, "a_is_cut_first", "tail")
+        .groupBy(*_PAIR, "a_is_cut_first", tail.alias("tail"))
         .agg(F.count("*").alias("in_heads"))
         .where(enough(F.col("in_heads") + F.col("tail")))
     )
-    first = F.when(a_is_cut_first, F.col("set_a")).otherwise(F.col("set_b"))
-    second = F.when(a_is_cut_first, F.col("set_b")).otherwise(F.col("set_a"))
+    return _counted_with_tails(candidates, members).where(enough(F.col("shared")))
+
+
+def _counted_with_tails(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair's `shared` members: those in both heads, and those of one tail in the other set."""
+    first = F.when(F.col("a_is_cut_first"), F.col("set_a")).otherwise(F.col("set_b"))
+    second = F.when(F.col("a_is_cut_first"), F.col("set_b")).otherwise(F.col("set_a"))
     return (
         candidates.withColumn("set_id", first)
         .join(members.where("NOT in_head").select("set_id", "member"), "set_id", "left")
         .withColumn("set_id", second)
         .join(members.select("set_id", "member", "in_head"), ["set_id", "member"], "left")
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg((F.max("in_heads") + F.count("in_head")).alias("shared"))
-        .where(enough(F.col("shared")))
     )
 
 

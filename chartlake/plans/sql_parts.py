@@ -25,6 +25,7 @@ def items_sql(table: str) -> str:
 
 
 def whole_number_sql(text: str, sql_type: str = "BIGINT") -> str:
+    """The whole number in a text, or null."""
     return f"TRY_CAST(regexp_extract({text}, '^ *([+-]?[0-9]+) *$', 1) AS {sql_type})"
 
 

@@ -15,6 +15,19 @@ def join_mode_totals(lake_videos: DataFrame, video_stats: DataFrame) -> DataFram
     copies and views per key, and the products are added up. Every other mode keeps a part of the
     full join, so the tables are joined once.
     """
+    filters_left = F.col("join_mode").isin("semi", "anti")
+    totals = F.when(filters_left, F.col("left_only")).otherwise(F.col("paired"))
+    measures = ("row_count", "lake_views", "warehouse_views")
+    return (
+        _totals_by_presence(lake_videos, video_stats)
+        .withColumn("join_mode", F.explode(_modes_keeping("in_left", "in_right")))
+        .groupBy("join_mode", *CHART)
+        .agg(*(F.sum(totals[name]).alias(name) for name in measures))
+    )
+
+
+def _totals_by_presence(lake_videos: DataFrame, video_stats: DataFrame) -> DataFrame:
+    """Per chart and sides that have a key: the totals if rows are `paired`, or `left_only`."""
 
     def per_key(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(*CHART_ENTRY).agg(
@@ -25,7 +38,7 @@ def join_mode_totals(lake_videos: DataFrame, video_stats: DataFrame) -> DataFram
         per_key(lake_videos, "left"), per_key(video_stats, "right"), CHART_ENTRY, "full"
     )
     left_copies, right_copies = (F.coalesce(side, F.lit(1)) for side in ("left_rows", "right_rows"))
-    by_presence = joined.groupBy(
+    return joined.groupBy(
         *CHART,
         F.col("left_rows").isNotNull().alias("in_left"),
         F.col("right_rows").isNotNull().alias("in_right"),
@@ -41,14 +54,6 @@ def join_mode_totals(lake_videos: DataFrame, video_stats: DataFrame) -> DataFram
             warehouse_views=F.lit(None).cast("bigint"),
         ).alias("left_only"),
     )
-    filters_left = F.col("join_mode").isin("semi", "anti")
-    totals = F.when(filters_left, F.col("left_only")).otherwise(F.col("paired"))
-    measures = ("row_count", "lake_views", "warehouse_views")
-    return (
-        by_presence.withColumn("join_mode", F.explode(_modes_keeping("in_left", "in_right")))
-        .groupBy("join_mode", *CHART)
-        .agg(*(F.sum(totals[name]).alias(name) for name in measures))
-    )
 
 
 def _modes_keeping(in_left: str, in_right: str) -> Column:

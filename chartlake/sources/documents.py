@@ -100,6 +100,7 @@ _STRICT_JSON = {
 
 
 def check_kind(kind: str) -> str:
+    """Return the name of a declared schema, or refuse an unknown one."""
     return check_choice("document kind", kind, DECLARED_FIELDS)
 
 

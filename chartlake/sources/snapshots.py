@@ -67,10 +67,14 @@ class SnapshotTable:
         return self._latest_version() > 0
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The latest version's rows, or those of some partitions."""
         return self.snapshot().read(partitions)
 
     def stream(self) -> DataFrame:
-        """All rows ever written, as a stream. A rewritten partition is delivered again."""
+        """All rows ever written, as a stream. A rewritten partition is delivered again.
+
+        Spark learns the layout from the folders, so the table must have rows when a stream starts.
+        """
         reader = self.location.spark.readStream.schema(self.read([]).schema)
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         return reader.parquet((self.location / "data").pattern).drop("write")
