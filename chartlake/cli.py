@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command is plans:
         plans(arguments)
         return
-    arguments.spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    settings = dict(arguments.conf)
+    arguments.spark = SparkSession.getActiveSession() or build_session(arguments.master, settings)
     with scratch_scope(arguments.spark):
         arguments.command(arguments)
 
@@ -134,7 +135,7 @@ def plan(arguments: Arguments) -> None:
 def _stores(arguments: Arguments) -> Stores:
     spark, database = arguments.spark, None
     if arguments.jdbc_url:
-        options = dict(option.split("=", 1) for option in arguments.jdbc_option)
+        options = dict(arguments.jdbc_option)
         if PASSWORD_VARIABLE in os.environ:
             options["password"] = os.environ[PASSWORD_VARIABLE]
         settings = JdbcSettings(
@@ -153,6 +154,7 @@ def _responses(arguments: Arguments) -> RawFiles | None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default the configured one")
+    _pairs_option(parser, "--conf", "a Spark setting, such as spark.checkpoint.dir=<folder>")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Arguments], None], *groups: Callable) -> argparse.ArgumentParser:
@@ -206,7 +208,7 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
         "a relational warehouse", f"The password is taken from {PASSWORD_VARIABLE}."
     )
     group.add_argument("--jdbc-url")
-    group.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")
+    _pairs_option(group, "--jdbc-option", "one of Spark's JDBC options, such as user=<name>")
     group.add_argument("--database", default=DEFAULT_DATABASE)
     group.add_argument("--batch-size", type=int, default=JdbcSettings.batch_size)
     group.add_argument("--connections", type=int, default=JdbcSettings.connections)
@@ -233,3 +235,13 @@ def _date_option(parser: argparse.ArgumentParser) -> None:
 
 def _clock_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--clock", type=check_clock, metavar="HH:mm:ss", help="by default UTC now")
+
+
+def _pairs_option(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    parser.add_argument(
+        flag, action="append", default=[], type=pair, metavar="NAME=VALUE", help=meaning
+    )

@@ -64,11 +64,23 @@ def lookup(
 
 def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `stored` lacks, with their repeats and all rows with a null key."""
-    known = stored.select(*keys).dropna()
-    if not fits_broadcast(known) and fits_broadcast(wanted := rows.select(*keys)):
-        # An anti join cannot broadcast its left side. This way a large table is only scanned.
-        known = join_on_keys(known, wanted, keys, "semi")
-    return lookup(rows, known.distinct(), keys, "anti").selectExpr(*rows.columns)
+    known = narrowed_to(stored.select(*keys).dropna(), rows, keys).distinct()
+    return lookup(rows, known, keys, "anti").selectExpr(*rows.columns)
+
+
+def is_small_batch(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the batch's keys can be broadcast to a table that is too large for that itself."""
+    return not fits_broadcast(stored) and fits_broadcast(batch.select(*keys))
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the stored rows that have a key of the batch.
+
+    For a small batch the others are dropped during the scan, and so stay out of later shuffles.
+    """
+    if is_small_batch(batch, stored, keys):
+        return join_on_keys(stored, batch.select(*keys), keys, "semi")
+    return stored
 
 
 def with_group_size(rows: DataFrame, key: str, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.jobs.flatten import comment_rows, video_rows
 from chartlake.jobs.silver import most_liked_first
 from chartlake.operators.calendar import dates_of
-from chartlake.operators.joins import missing_rows
+from chartlake.operators.joins import missing_rows, narrowed_to
 from chartlake.operators.merge import keep_best
 from chartlake.operators.ranking import best_row, greatest_first
 from chartlake.operators.sets import difference
@@ -94,5 +94,5 @@ class StatsFeed:
     def _append(self, measurements: DataFrame) -> None:
         dates = dates_of(measurements)
         unsettled = missing_rows(measurements, self._settled.read(dates), CHART_ENTRY)
-        new = difference(unsettled, self._warehouse.read("video_stats", dates))
-        self._warehouse.write("video_stats", new, "append")
+        stored = narrowed_to(self._warehouse.read("video_stats", dates), measurements, CHART_ENTRY)
+        self._warehouse.write("video_stats", difference(unsettled, stored), "append")

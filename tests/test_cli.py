@@ -72,7 +72,7 @@ def test_two_weeks_reach_the_export(root):
 
 def test_the_warehouse_can_be_a_database(root):
     database = ["--root", root, "--jdbc-url", "jdbc:derby:memory:cli;create=true"]
-    command("init", *database)
+    command("init", *database, "--jdbc-option", "queryTimeout=60")
     command("warehouse", *database, "--run-date", WEEK_1, WEEK_2, "--batch-size", 1)
     command("export-csv", *database, "--run-date", WEEK_2, "--tables", "video_stats")
     assert exported(root, "video_stats", "view_count") == bag("5", "12")

@@ -131,3 +131,12 @@ def test_replace_rows_leaves_one_row_per_incoming_key(stored, incoming):
 def test_keep_best_lets_either_side_win(stored, incoming):
     merged = keep_best(stored, incoming, ["key"], [F.desc("n")])
     assert values(merged) == bag((1, 11), (2, 21), *UNCONTESTED)
+
+
+def test_a_small_batch_is_merged_with_only_the_rows_that_it_contests(spark, stored, incoming):
+    bystanders = spark.range(100, 1_000_000).selectExpr("id AS key", "0L AS n")
+    merged = keep_best(stored.union(bystanders), incoming, ["key"], [F.desc("n")])
+    changed = merged.where("n IS DISTINCT FROM 0")
+    assert "LeftAnti" in executed_plan(changed)
+    assert values(changed) == bag((1, 11), (2, 21), *UNCONTESTED)
+    assert merged.where("n = 0").count() == bystanders.count()
