@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are named by text.
+"""Connected components of a graph whose nodes are named by text or by number.
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), until every component is a star around its smallest node. Links
@@ -67,7 +67,7 @@ def _are_stars(pairs: DataFrame) -> bool:
 
 def _shortened(pairs: DataFrame) -> DataFrame:
     """Have each task turn the links that it happens to hold into stars, which saves passes."""
-    return pairs.distinct().mapInArrow(_local_stars, "high string, low string")
+    return pairs.distinct().mapInArrow(_local_stars, pairs.schema.toNullable())
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,11 +75,17 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.chunked_array([batch[side] for side in ("high", "low") for batch in group])
         nodes = ends.unique().sort()
         links = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        own = np.arange(len(nodes))
-        centre = own.copy()
-        while (links[0] != links[1]).any():
-            np.minimum.at(centre, links.max(axis=0), links.min(axis=0))
-            while (centre != centre[centre]).any():
-                centre = centre[centre]
-            links = centre[links]
-        yield pa.record_batch({"high": nodes, "low": nodes.take(centre)}).filter(centre != own)
+        centre = smallest_reachable(len(nodes), links)
+        stars = pa.record_batch({"high": nodes, "low": nodes.take(centre)})
+        yield stars.filter(centre != np.arange(len(nodes)))
+
+
+def smallest_reachable(nodes: int, links: np.ndarray) -> np.ndarray:
+    """The components of a graph in memory. Nodes count from 0, and `links` has a row per end."""
+    centre = np.arange(nodes)
+    while (links[0] != links[1]).any():
+        np.minimum.at(centre, links.max(axis=0), links.min(axis=0))
+        while (centre != centre[centre]).any():
+            centre = centre[centre]
+        links = centre[links]
+    return centre
