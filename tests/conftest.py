@@ -4,10 +4,12 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
+from chartlake.plans.catalog import all_plans
 from chartlake.session import build_session
+from chartlake.sources.datasets import TABLES
 from chartlake.sources.storage import Location
 from tests.odd_tables import odd_tables
-from tests.support import write_data_folder
+from tests.support import bag, write_data_folder
 
 # An example costs a Spark job, so each is a whole table of cases and there are few of them.
 settings.register_profile(
@@ -59,6 +61,8 @@ def place(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -75,3 +79,15 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"), odd_tables(seed=1, size=0))
+
+
+@pytest.fixture
+def run_plan(spark, tmp_path):
+    """Gives the rows of a plan on the named tables; all other tables are empty."""
+
+    def run(name, **tables):
+        folder = write_data_folder(tmp_path, dict.fromkeys(TABLES, []) | tables)
+        result = all_plans()[name].run(spark, folder).toArrow()
+        return bag(*(tuple(row.values()) for row in result.to_pylist()))
+
+    return run

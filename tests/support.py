@@ -56,6 +56,11 @@ def category_file(region, *ids):
     return raw_file(f"util/categories/{region}.json", items)
 
 
+def rows_of(columns, *rows):
+    """Tuples as dicts, with the names of their columns given in one text."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def arrow_table(spec, rows):
     """Rows given as dicts; a column that a row leaves out gets a default, or else null."""
     return pa.Table.from_pylist([_DEFAULTS | row for row in rows], to_arrow_schema(spec.schema))

@@ -1,5 +1,6 @@
 """Every plan against its SQL: on sample data, on odd data without broadcasts, and on no data."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,14 +11,15 @@ from chartlake.plans.gold import MISSING_CATEGORIES_SQL
 from chartlake.plans.silver import SILVER_CATEGORIES_LOAD_SQL
 from tests.support import assert_same_table, run_sql, sql_rows
 
+DATA = ["sample", "odd", "empty"] if "TEST_DATA_DIR" in os.environ else ["odd", "empty"]
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if plan.sql]
 WITHOUT_SQL = [name for name, plan in PLANS.items() if not plan.sql]
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, odd_dir, empty_dir):
-    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+def folders(request):
+    return {data: request.getfixturevalue(f"{data}_dir") for data in DATA}
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,7 @@ def results(request, spark, shuffling_spark, folders):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_plan_equals_its_sql(results, folders, name, data):
     result = results[name, data].result()
@@ -53,7 +55,7 @@ def test_plan_without_sql_copes_with_any_data(results, name, data):
     assert results[name, data].result().num_rows or data == "empty"
 
 
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("name", ["gold_categories_load", "categories_top_up"])
 def test_categories_equal_their_sql_and_get_the_next_free_keys(results, folders, name, data):
     result, highest_key, sql = results[name, data].result(), 0, SILVER_CATEGORIES_LOAD_SQL
