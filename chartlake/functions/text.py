@@ -19,9 +19,9 @@ def plain_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
 
 
-def words(text: Column, min_length: int = 1) -> Column:
-    """The runs of `min_length` or more Unicode letters and numbers, lower-cased and in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{N}}]{{{min_length},}}"), 0)
+def words(text: Column) -> Column:
+    """The runs of Unicode letters and numbers, lower-cased and in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def hashtags(text: Column) -> Column:

@@ -1,45 +1,71 @@
 """Guess a video's category from its title."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.numbers import whole_number
 from chartlake.functions.text import words
 from chartlake.operators.calendar import dates_of
-from chartlake.scratch import materialize_measuring
+from chartlake.operators.joins import lookup
+from chartlake.scratch import materialize, materialize_measuring
 from chartlake.tables import DATE
 
 _SMOOTHING = 0.2
-# Every title gets this token, so that the vocabulary is not empty even if all titles are.
+# Every title gets this token. It brings all categories into play, with their prior odds.
 _ANY_TITLE = "<title>"
 
 
 def classify_titles(videos: DataFrame, test_runs: int = 5) -> DataFrame:
     """A `predicted_category` for each video that has none or is new in the last `test_runs` runs.
 
-    All other videos train a naive Bayes model on the words of their titles.
+    All other videos train a naive Bayes model on the words of their titles. The model is a
+    distributed table of counts, so it holds every word however many there are.
     """
     titled = videos.dropna(subset=["video_id", "video_title"])
     category = F.min(whole_number(F.col("category_id"), "int"))
     trains = category.isNotNull() & ~F.min(DATE).isin(dates_of(titled)[-test_runs:])
     tokens = F.array_append(F.array_distinct(words(F.min("video_title"))), _ANY_TITLE)
-    examples, categories = materialize_measuring(
+    examples = materialize(
         titled.groupBy("video_id").agg(
             category.alias("category_id"), tokens.alias("words"), trains.alias("trains")
-        ),
-        F.sort_array(F.collect_set(F.when(F.col("trains"), F.col("category_id")))),
+        )
     )
-    known = F.lit(list(categories)).cast("array<int>")
-    others, predicted = examples.where("NOT trains"), F.lit(None).cast("int")
-    if categories:
-        label = F.array_position(known, F.col("category_id")) - 1
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features"),
-            NaiveBayes(smoothing=_SMOOTHING),
-        ]
-        model = Pipeline(stages=stages).fit(examples.where("trains").withColumn("label", label))
-        others, predicted = model.transform(others), F.get(known, F.col("prediction").cast("int"))
-    return others.select("video_id", "category_id", predicted.alias("predicted_category"))
+    usage = examples.select("video_id", "category_id", "trains", F.explode("words").alias("word"))
+    counts = usage.where("trains").groupBy("word", F.col("category_id").alias("guess")).count()
+    return _most_likely(usage.where("NOT trains"), materialize(counts))
+
+
+def _most_likely(usage: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each video's best `guess`; a tie goes to the smallest.
+
+    Every known word first costs a category as much as one that it has never seen. Only the words
+    that it has seen then need a row, which says how much likelier they are than that.
+    """
+    is_word, count = F.col("word") != _ANY_TITLE, F.col("count")
+    gain = _exact(F.when(is_word, F.log1p(count / _SMOOTHING)).otherwise(F.log(count)))
+    evidence = F.collect_list(F.struct("guess", gain.alias("gain"))).alias("evidence")
+    vocabulary, size = materialize_measuring(counts.groupBy("word").agg(evidence), F.count("*"))
+    all_words = F.sum(F.when(is_word, count).otherwise(0)) + _SMOOTHING * size
+    categories = counts.groupBy("guess").agg(F.log(_SMOOTHING / all_words).alias("unseen"))
+    gains = (
+        lookup(usage, vocabulary, ["word"])
+        .groupBy("video_id", "category_id")
+        .agg(
+            F.count(F.when(is_word, F.col("evidence"))).alias("known"),
+            F.flatten(F.collect_list("evidence")).alias("evidence"),
+        )
+        .select("video_id", "category_id", "known", F.inline_outer("evidence"))
+        .groupBy("video_id", "category_id", "known", "guess")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    likelihood = F.col("known") * F.col("unseen") + F.col("gain")
+    return (
+        lookup(gains, materialize(categories), ["guess"])
+        .groupBy("video_id", "category_id")
+        .agg(F.min(F.struct(-likelihood, "guess"))["guess"].alias("predicted_category"))
+    )
+
+
+def _exact(value: Column) -> Column:
+    """Decimals add up to the same in any order, so that equal titles get equal predictions."""
+    return value.cast("decimal(12,9)")

@@ -4,6 +4,8 @@ Both models are back-tested: they learn from the earlier runs and predict the `t
 before the last, whose outcome is known. Features look only backwards from an example's date.
 """
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -16,8 +18,9 @@ from chartlake.scratch import materialize_measuring
 from chartlake.tables import DATE, WORLDWIDE
 
 _DAYS_TO_NEXT_RUN = 7
-_MAX_LOG_GROWTH = 3.0
-_MAX_LOG_DECLINE = 0.1
+# An error in logarithmic growth counts squared up to this size, and only linearly beyond.
+_HUBER_THRESHOLD = 0.05
+_REWEIGHTINGS = 3
 _REGULARISATION = 0.01
 _TOLERANCE = 0.01
 
@@ -35,11 +38,15 @@ def predict_stay(videos: DataFrame, test_runs: int = 4) -> DataFrame:
 
 
 def forecast_views(videos: DataFrame, test_runs: int = 4) -> DataFrame:
-    """The `predicted_views` at the next run, by linear regression on the logarithm of growth."""
+    """The `predicted_views` at the next run, by robust regression on the logarithm of growth.
+
+    A forecast may fall as well as rise. One that no double can hold becomes that of no change.
+    """
     measured = _examples(videos, test_runs).dropna(subset=["view_count", "next_views"])
     examples, labels = _labelled(measured, _growth(F.col("view_count"), F.col("next_views")))
-    growth = _fitted_score("gaussian", examples) if labels.vary else F.lit(labels.mean or 0.0)
-    predicted = F.col("view_count") * F.exp(_clamp(growth, 0.0, _MAX_LOG_GROWTH))
+    growth = _robust_score(examples) if labels.vary else F.lit(labels.mean or 0.0)
+    grown = F.col("view_count") * F.exp(growth)
+    predicted = F.when((grown > 0) & (grown < math.inf), grown).otherwise(F.col("view_count"))
     return examples.where("is_test").select(
         "video_id", DATE, "view_count", "next_views", predicted.alias("predicted_views")
     )
@@ -52,16 +59,27 @@ def _labelled(examples: DataFrame, label: Column) -> tuple[DataFrame, Row]:
     return materialize_measuring(examples.withColumn("label", label), summary)
 
 
-def _fitted_score(family: str, examples: DataFrame) -> Column:
+def _robust_score(examples: DataFrame) -> Column:
+    """Fit by the Huber loss, so that a corrected counter or a sudden hit does not dominate."""
+    score = _fitted_score("gaussian", examples)
+    for _ in range(_REWEIGHTINGS):
+        error = F.greatest(F.abs(F.col("label") - score), F.lit(_HUBER_THRESHOLD))
+        score = _fitted_score("gaussian", examples, _HUBER_THRESHOLD / error)
+    return score
+
+
+def _fitted_score(family: str, examples: DataFrame, weight: Column | float = 1.0) -> Column:
     """Fit the training examples, and return the model's linear score as a plain expression.
 
     With so few features, least squares take one pass and reweighted least squares a handful.
     """
     features = F.col("features")
-    training = examples.where("NOT is_test").withColumn("features", array_to_vector(features))
+    training = examples.where("NOT is_test").select(
+        "label", F.lit(weight).alias("weight"), array_to_vector(features).alias("features")
+    )
     learner = GeneralizedLinearRegression(family=family, regParam=_REGULARISATION, tol=_TOLERANCE)
-    model = learner.fit(training)
-    terms = (features[index] * float(weight) for index, weight in enumerate(model.coefficients))
+    model = learner.setWeightCol("weight").fit(training)
+    terms = (features[index] * float(slope) for index, slope in enumerate(model.coefficients))
     return sum(terms, F.lit(model.intercept))
 
 
@@ -123,9 +141,4 @@ def _features(career: WindowSpec) -> Column:
 
 
 def _growth(before: Column, after: Column) -> Column:
-    """Logarithmic growth, limited so that a corrected counter does not dominate the fit."""
-    return _clamp(F.log(after / before), -_MAX_LOG_DECLINE, _MAX_LOG_GROWTH)
-
-
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.log(after / before)

@@ -1,10 +1,17 @@
 """Recommend channels to commenters from where others comment.
 
-The model is a set of association rules: who comments here also comments there. A channel's score
-for an author adds up the confidence of the rules that lead to it from the author's channels.
-Popularity breaks ties, and so orders all the channels that no rule reaches.
+All links between authors and channels are factorized by alternating least squares for implicit
+feedback (Hu, Koren and Volinsky, 2008). Authors whose factors point the same way share a taste.
+Every channel is ranked once for each taste, and an author gets the first that are new to them. No
+author is compared with all channels, so the work grows in proportion to the links.
 """
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,88 +20,95 @@ from chartlake.functions.numbers import floor_to
 from chartlake.operators.calendar import dates_of, on_dates
 from chartlake.operators.joins import lookup
 from chartlake.operators.keys import with_row_numbers
-from chartlake.operators.ordered import with_previous
 from chartlake.operators.ranking import top_rows
-from chartlake.operators.sets import union_all
 from chartlake.scratch import materialize
 from chartlake.tables import AUTHOR
 
-_PLACES_PER_PAGE = 32
+_FACTORS = 48
+# A link counts as this much more certain than its absence.
+_CONFIDENCE = 100.0
+# Most authors have very few links, which alone would fix their factors far too exactly.
+_REGULARISATION = 30.0
+_ITERATIONS = 8
+_PLACES_PER_PAGE = 16
 
 
 def recommend(
-    comments: DataFrame, count: int = 10, held_out_runs: int = 0, min_confidence: float = 0.02
+    comments: DataFrame, count: int = 10, held_out_runs: int = 0, tastes: int = 256, seed: int = 7
 ) -> DataFrame:
     """`count` new channels for each author of two or more, learned without the last runs."""
     attributed = attributed_comments(comments)
     if held_out_runs:
         attributed = on_dates(attributed, dates_of(attributed)[:-held_out_runs])
     visits = materialize(attributed.select("author", "channel").distinct())
-    popularity = _popularity_places(visits)
-    regulars = visits.groupBy("author").count().where(F.col("count") > 1)
-    regular_visits = materialize(lookup(visits, regulars, ["author"], "semi"))
-    rules = materialize(_rules(regular_visits, min_confidence).join(popularity, "channel"))
-
-    sources = regular_visits.withColumnRenamed("channel", "source")
-    by_rule = lookup(sources, rules, ["source"], "inner").drop("source")
-    by_popularity = _most_popular(regulars, popularity, count)
-    scored = (
-        union_all([by_rule, by_popularity, regular_visits.withColumn("visited", F.lit(True))])
-        .groupBy("author", "channel")
-        .agg(
-            F.sum("confidence").alias("score"),
-            F.min("place").alias("place"),
-            F.bool_or("visited").alias("visited"),
-        )
-        .where(F.col("visited").isNull())
-    )
-    return top_rows(scored, ["author"], [F.desc("score"), "place"], count, "pick_rank").select(
-        F.col("author").alias(AUTHOR), "pick_rank", F.col("channel").alias("channel_id")
+    authors, channels = (
+        with_row_numbers(visits.groupBy(side).agg(F.count("*").alias("links")), "id", [side])
+        for side in ("author", "channel")
     )
+    regulars = authors.where("links > 1")
+    picks = visits.limit(0).withColumn("pick_rank", F.lit(1))
+    if not regulars.isEmpty():
+        author_factors, channel_factors = _factorize(visits, authors, channels, seed)
+        regulars, centres = _tastes(regulars.join(author_factors, "id"), tastes, seed)
+        offers = _offers(regulars, _rankings(channels.join(channel_factors, "id"), centres), count)
+        new = offers.join(visits, ["author", "channel"], "anti")
+        picks = top_rows(new, ["author"], ["place"], count, "pick_rank")
+    return picks.selectExpr(f"author AS {AUTHOR}", "pick_rank", "channel AS channel_id")
 
 
-def _rules(visits: DataFrame, min_confidence: float) -> DataFrame:
-    """Rules from `source` to `channel`. Those of a source add up to 1 at most, so they are few.
+def _factorize(
+    visits: DataFrame, authors: DataFrame, channels: DataFrame, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The factors of authors and of channels, as `features` by `id`."""
+    by_author = materialize(lookup(visits, authors.selectExpr("author", "id AS user"), ["author"]))
+    links = lookup(by_author, channels.selectExpr("channel", "id AS item"), ["channel"])
+    learner = ALS(
+        rank=_FACTORS,
+        maxIter=_ITERATIONS,
+        regParam=_REGULARISATION,
+        implicitPrefs=True,
+        alpha=_CONFIDENCE,
+        seed=seed,
+    ).setNumBlocks(visits.sparkSession.sparkContext.defaultParallelism)
+    model = learner.fit(links.withColumn("rating", F.lit(1.0)))
+    return model.userFactors, model.itemFactors
 
-    An author's channels are chained in an arbitrary order and only neighbours count as evidence.
-    Any two are as likely to meet, the work stays linear, and a bot weighs no more per channel than
-    anyone else.
-    """
-    order = [F.xxhash64("author", "channel"), "channel"]
-    evidence = materialize(
-        with_previous(visits, "source", "channel", ["author"], order)
-        .dropna(subset=["source"])
-        .selectExpr("stack(2, source, channel, channel, source) AS (source, channel)")
-        .groupBy("source", "channel")
-        .count()
-    )
-    totals = evidence.groupBy("source").agg(F.sum("count").alias("total"))
-    # Decimals add up to the same score in any order, so that ties always fall the same way.
-    confidence = (F.col("count") / F.col("total")).cast("decimal(7,6)")
-    return (
-        lookup(evidence, totals, ["source"])
-        .select("source", "channel", confidence.alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
-    )
 
+def _tastes(authors: DataFrame, tastes: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """Each author's `taste`, and the mean direction of the factors for each taste."""
+    vectors = authors.withColumn("features", array_to_vector("features"))
+    directions = materialize(Normalizer(inputCol="features", outputCol="unit").transform(vectors))
+    learner = KMeans(k=tastes, featuresCol="unit", predictionCol="taste", maxIter=_ITERATIONS)
+    model = learner.setSolver("row").setSeed(seed).fit(directions)
+    sorted_in = model.transform(directions).select("author", "links", "taste")
+    return materialize(sorted_in), np.array(model.clusterCenters())
+
+
+def _rankings(channels: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each channel's `place` for each `taste`, from 0. The larger audience wins a tie."""
+
+    @F.arrow_udf("array<double>")
+    def appeals(factors: pa.Array) -> pa.Array:
+        return pa.array(list(factors.flatten().to_numpy().reshape(-1, _FACTORS) @ centres.T))
 
-def _popularity_places(visits: DataFrame) -> DataFrame:
-    """Each channel's `place`, from 0, by its number of authors."""
-    audiences = visits.groupBy("channel").count()
-    return with_row_numbers(audiences, "place", [F.desc("count"), "channel"]).drop("count")
+    by_taste = F.posexplode(appeals("features")).alias("taste", "appeal")
+    scored = materialize(channels.select("channel", "links", by_taste))
+    order = ["taste", F.desc("appeal"), F.desc("links"), "channel"]
+    place = (F.col("number") % (scored.count() // len(centres))).alias("place")
+    return with_row_numbers(scored, "number", order).select("taste", "channel", place)
 
 
-def _most_popular(authors: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """So many of the first places that `count` are left whichever channels an author has visited.
+def _offers(authors: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """So many first places of an author's taste that `count` are left, whichever they know.
 
     Authors ask for places by the page, so that most of them cross the shuffle as a single row.
     """
-    last_place = F.col("count") + count - 1
+    last_place = F.col("links") + count - 1
     pages = F.explode(F.sequence(F.lit(0), last_place, F.lit(_PLACES_PER_PAGE)))
     offers = lookup(
         authors.withColumn("page", pages),
-        popularity.withColumn("page", floor_to(F.col("place"), _PLACES_PER_PAGE)),
-        ["page"],
+        rankings.withColumn("page", floor_to(F.col("place"), _PLACES_PER_PAGE)),
+        ["taste", "page"],
         "inner",
         where=F.col("place") <= last_place,
     )

@@ -2,95 +2,121 @@
 
 Single comments are too short to show a theme, so a document is all comments of one video. A word
 counts once per video, which keeps pasted texts from forming themes of their own. Videos with like
-words form a theme; a word belongs to each theme as far as it weighs in that theme's centre; and a
-video's mix is the average over its words.
+words form a theme; a word belongs to each theme as far as that theme's videos use it; and a video's
+mix is the weighted average over its words.
+
+Every word takes part, however many there are: videos are clustered on hashed words, and what is
+known about each word stays in a distributed table.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chartlake.functions.nested import record
 from chartlake.functions.text import words
+from chartlake.operators.joins import lookup, with_group_size
+from chartlake.operators.ranking import top_rows
 from chartlake.operators.sizes import spread_over_cores
 from chartlake.scratch import materialize, materialize_measuring
 from chartlake.tables import TEXT
 
-# In most languages shorter words carry grammar and would sort videos by language, not by theme.
-_MIN_WORD_LENGTH = 5
+_HASH_BUCKETS = 1 << 16
+_FULL_LENGTH = 8
 _WORDS_SHOWN = 8
 _MAX_ITERATIONS = 12
-_SMOOTHING = 1e-9
+_VECTORS = StructType().add("video_id", "string").add("features", VectorUDT())
 
 
 def video_topics(
-    comments: DataFrame, topics: int = 12, vocabulary_size: int = 8192, seed: int = 7
+    comments: DataFrame, topics: int = 12, length_power: float = 1.5, seed: int = 7
 ) -> DataFrame:
     """A row per commented video and `topic`, with its `share` and the `topic_words` that mark it.
 
-    A video's shares add up to 1. They are equal if it has no word of the vocabulary. There are
+    A word weighs less the more videos use it. Among many languages that is not enough, as even
+    their grammar words are rare overall and would sort the videos by language. Those words are
+    short, so weight also grows with length to the `length_power`; for one language, 0 will do.
+
+    A video's shares add up to 1, and are equal only if its comments have no word at all. There are
     fewer topics than asked for if too few videos differ.
     """
-    has_words = F.size("words") > 0
-    documents, any_has_words = materialize_measuring(
-        _documents(comments, vocabulary_size), F.bool_or(has_words)
-    )
-    if not any_has_words:
-        return documents.selectExpr("video_id", "0 AS topic", "1D AS share", "'' AS topic_words")
-    vocabulary, centres = _fit(documents.where(has_words), topics, seed)
-    affinity = (centres + _SMOOTHING) / (centres + _SMOOTHING).sum(axis=0)
-    distinctive = np.argsort(-centres * affinity, axis=1, kind="stable")[:, :_WORDS_SHOWN]
-    names = [" ".join(vocabulary[index] for index in indices) for indices in distinctive]
-    return _mixes(documents, vocabulary, affinity).withColumn(
-        "topic_words", F.get(F.lit(names), "topic")
-    )
-
-
-def _documents(comments: DataFrame, vocabulary_size: int) -> DataFrame:
-    """Each video with its distinct `words`, of those that the most videos and at least two use."""
-    long_words = words(F.col(TEXT), _MIN_WORD_LENGTH)
     usage = materialize(
         spread_over_cores(comments)
         .dropna(subset=["video_id"])
-        .select("video_id", F.explode_outer(long_words).alias("word"))
+        .select("video_id", F.explode(words(F.col(TEXT))).alias("word"))
         .distinct()
     )
-    vocabulary = (
-        usage.dropna()
-        .groupBy(F.col("word").alias("known"))
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), "known")
-        .limit(vocabulary_size)
+    videos, video_count = materialize_measuring(
+        comments.select("video_id").dropna().distinct(), F.count("*")
     )
-    # Both the broadcast and a video's list of words are bounded by the vocabulary's size.
-    return (
-        usage.join(F.broadcast(vocabulary), F.col("word") == F.col("known"), "left")
-        .groupBy("video_id")
-        .agg(F.sort_array(F.collect_list("known")).alias("words"))
+    if usage.isEmpty():
+        return videos.selectExpr("video_id", "0 AS topic", "1D AS share", "'' AS topic_words")
+    rarity = 1 - F.col("users") / (video_count + 1)
+    weight = rarity * F.least(F.length("word"), F.lit(_FULL_LENGTH)) ** length_power
+    weighted = materialize(with_group_size(usage, "word", "users").withColumn("weight", weight))
+    rates, found = _usage_rates(weighted, _clusters(weighted, topics, seed))
+    mixes = videos.join(_mixes(weighted, rates, found), "video_id", "left")
+    shares = F.coalesce("shares", F.lit([1 / found] * found))
+    return mixes.select("video_id", F.posexplode(shares).alias("topic", "share")).withColumn(
+        "topic_words", F.get(F.lit(_names(rates, found)), "topic")
     )
 
 
-def _fit(documents: DataFrame, topics: int, seed: int) -> tuple[list[str], np.ndarray]:
-    """The vocabulary, and the weight of each of its words in the centre of each topic."""
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(documents)
+def _clusters(weighted: DataFrame, topics: int, seed: int) -> DataFrame:
+    """The `cluster` of each video that has words."""
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "weight")))
+    sparse = record(
+        type=F.lit(0).cast("tinyint"),
+        size=F.lit(_HASH_BUCKETS),
+        indices=entries["bucket"],
+        values=entries["weight"],
+    )
+    vectors = materialize(
+        weighted.groupBy("video_id", F.pmod(F.hash("word"), _HASH_BUCKETS).alias("bucket"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("video_id")
+        .agg(sparse.alias("features"))
+        # No expression makes a sparse vector, but Arrow can hand its stored form back as one.
+        .mapInArrow(lambda batches: batches, _VECTORS)
+    )
     learner = KMeans(
         k=topics, distanceMeasure="cosine", solver="row", maxIter=_MAX_ITERATIONS, seed=seed
     )
-    model = learner.fit(vectorizer.transform(documents))
-    return vectorizer.vocabulary, np.array(model.clusterCenters())
+    model = learner.setPredictionCol("cluster").fit(vectors)
+    return materialize(model.transform(vectors).select("video_id", "cluster"))
+
+
+def _usage_rates(weighted: DataFrame, clusters: DataFrame) -> tuple[DataFrame, int]:
+    """For each word the share of each topic's videos that use it, and the number of topics."""
+    sizes = sorted(clusters.groupBy("cluster").count().collect())
+    rates = [F.count_if(F.col("cluster") == cluster) / size for cluster, size in sizes]
+    by_word = (
+        lookup(weighted, clusters, ["video_id"], "inner")
+        .groupBy("word", "weight")
+        .agg(F.array(*rates).alias("rates"), sum(rates).alias("total_rate"))
+    )
+    return materialize(by_word), len(sizes)
+
+
+def _names(rates: DataFrame, topics: int) -> list[str]:
+    """For each topic, the words that its videos use most and other videos least."""
+    used = rates.select("*", F.posexplode("rates").alias("topic", "rate")).where("rate > 0")
+    distinction = F.col("weight") * F.col("rate") ** 2 / F.col("total_rate")
+    best = top_rows(used, ["topic"], [distinction.desc(), "word"], _WORDS_SHOWN, "place")
+    listed = sorted(best.select("place", "topic", "word").collect())
+    return [" ".join(row.word for row in listed if row.topic == topic) for topic in range(topics)]
 
 
-def _mixes(documents: DataFrame, vocabulary: list[str], affinity: np.ndarray) -> DataFrame:
-    by_topic = {f"topic_{topic}": shares for topic, shares in enumerate(affinity)}
-    affinities = documents.sparkSession.createDataFrame(pa.table({"word": vocabulary, **by_topic}))
-    shares = [F.coalesce(F.avg(topic), F.lit(1 / len(by_topic))) for topic in by_topic]
+def _mixes(weighted: DataFrame, rates: DataFrame, topics: int) -> DataFrame:
+    weight = F.col("weight")
+    shares = [
+        F.sum(weight * F.col("rates")[topic] / F.col("total_rate")) / F.sum(weight)
+        for topic in range(topics)
+    ]
     return (
-        documents.select("video_id", F.explode_outer("words").alias("word"))
-        .join(F.broadcast(affinities), "word", "left")
+        lookup(weighted.select("video_id", "word"), rates, ["word"], "inner")
         .groupBy("video_id")
         .agg(F.array(*shares).alias("shares"))
-        .select("video_id", F.posexplode("shares").alias("topic", "share"))
     )

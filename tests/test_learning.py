@@ -13,7 +13,7 @@ from chartlake.operators.calendar import dates_of
 from chartlake.plans import learning
 from chartlake.sources.datasets import read_table
 from chartlake.tables import AUTHOR, COMMENTS, DATE, LAKE_VIDEOS, TEXT
-from tests.support import bag, frame, sql_rows, values
+from tests.support import WEEK_2, bag, frame, rows_of, sql_rows, values
 
 EXAMPLES_SQL = f"""
 WITH sightings AS (
@@ -77,6 +77,19 @@ def test_models_of_the_next_run_cope_with_a_few_bare_rows(spark):
     assert len(forecasts) == 4 and all(0 < views < np.inf for views in forecasts)
 
 
+@pytest.mark.parametrize("factor", [0.5, 40])
+def test_a_forecast_follows_any_steady_change_despite_corrected_counters(spark, factor):
+    chance = random.Random(2)
+    charted = [
+        (f"v{video}", week, int(start * factor**age * (0.01 if chance.random() < 0.02 else 1)))
+        for video, start in enumerate(chance.choices([10**4, 10**5, 10**6], k=600))
+        for age, week in enumerate(WEEKS[video % 6 :][:3])
+    ]
+    videos = frame(spark, LAKE_VIDEOS, *rows_of(f"video_id {DATE} view_count", *charted))
+    ratios = [row[-1] / row.next_views for row in next_run.forecast_views(videos).collect()]
+    assert np.median(ratios) == pytest.approx(1, 0.02)
+
+
 def test_titles_tell_the_category_far_better_than_the_commonest(spark, sample_dir):
     found = learning.classify_category(spark, sample_dir).dropna().collect()
     commonest = max(Counter(row.category_id for row in found).values())
@@ -98,6 +111,16 @@ def test_only_older_videos_with_a_category_teach_the_classifier(spark):
     )
 
 
+def test_the_rarest_of_very_many_words_still_tells_the_category(spark):
+    many = " ".join(f"w{number}" for number in range(270_000))
+    charted = [("a", many, "10"), ("b", many, "10"), ("c", "offside", "17"), ("d", "chorus", "20")]
+    charted += [("x", "Offside!", None), ("y", "Chorus?", None), ("z", "unheard", None)]
+    rows = rows_of("video_id video_title category_id", *charted)
+    videos = frame(spark, LAKE_VIDEOS, *rows, {"video_id": "z", "video_title": "z", DATE: WEEK_2})
+    found = categories.classify_titles(videos, test_runs=1)
+    assert values(found, "video_id", "predicted_category") == bag(("x", 17), ("y", 20), ("z", 10))
+
+
 def test_segments_are_tight_and_distances_are_to_their_own_mean(spark, sample_dir):
     measures = sql_rows(
         sample_dir,
@@ -167,6 +190,36 @@ def test_an_author_gets_only_the_channels_that_are_left(spark):
     assert values(found, AUTHOR, "channel_id") == bag(("ann", "c"), ("ann", "d"))
 
 
+def test_an_audience_spread_evenly_over_many_channels_still_guides(spark):
+    chance = random.Random(3)
+    circles = {"niche": (120, 500), "popular": (15, 1500)}
+    visits = [
+        (f"{circle} fan {fan}", f"{circle} {channel}")
+        for circle, (channels, fans) in circles.items()
+        for fan in range(fans)
+        for channel in chance.sample(range(channels), 12)
+    ]
+    comments = frame(spark, COMMENTS, *rows_of(f"{AUTHOR} content_channel_id", *visits))
+    picks = recommendations.recommend(comments).where(F.col(AUTHOR).startswith("niche")).collect()
+    assert np.mean([pick.channel_id.startswith("niche") for pick in picks]) > 0.99
+
+
+def test_themes_of_short_words_are_found_among_very_many_words(spark):
+    # The comments are made up for this test: short words of a theme, among others at random.
+    themes, chance = [["ski", "ice", "cup"], ["rap", "dj", "pop"]], random.Random(4)
+    texts = [
+        " ".join([*themes[number % 2], *(f"{chance.randrange(16_000):x}" for _ in range(8))])
+        for number in range(2400)
+    ]
+    assert len({word for text in texts for word in text.split()}) > 10_000
+    rows = ({"video_id": str(number), TEXT: text} for number, text in enumerate(texts))
+    mixes = topics.video_topics(frame(spark, COMMENTS, *rows), topics=2)
+    found = mixes.where("share > 0.5").collect()
+    assert len(found) == len(texts)
+    for row in found:
+        assert set(row.topic_words.split()[:3]) == set(themes[int(row.video_id) % 2])
+
+
 def test_topics_recover_planted_themes_and_a_video_can_mix_them(spark):
     # The comments are made up for this test, from two lists of words.
     themes = {
