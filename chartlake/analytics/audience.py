@@ -41,15 +41,8 @@ def audience_overlap(
 
 def audience_core(comments: DataFrame, min_links: int = 3) -> DataFrame:
     """The authors and channels that each have `min_links` among one another."""
-
-    def link_counts(links: DataFrame, output: str) -> DataFrame:
-        members = links.unpivot([], ["author", "channel"], "member_kind", "member_id")
-        return members.groupBy("member_kind", "member_id").agg(F.count("*").alias(output))
-
-    links = _audiences(comments)
-    return link_counts(bipartite_core(links, min_links), "core_links").join(
-        link_counts(links, "all_links"), ["member_kind", "member_id"]
-    )
+    core = bipartite_core(_audiences(comments), min_links)
+    return core.withColumnsRenamed({"side": "member_kind", "member": "member_id"})
 
 
 def channel_influence(comments: DataFrame, iterations: int = 20) -> DataFrame:

@@ -6,7 +6,6 @@ steps only.
 """
 
 from collections.abc import Callable
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,20 +100,36 @@ def label_propagation(links: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
-    """The largest subset of distinct two-column links in which every value has `min_links`.
+    """The largest set of members in which each has `min_links` with the others.
 
-    The two sides are thinned out in turn until one loses nothing.
+    `links` is a stored table of distinct rows with a column per side. The result has each member's
+    `side` and name, `member`, with its `core_links` and `all_links`.
+
+    Members with too few links are peeled off until none is left. The links are never rewritten: a
+    pass looks up those of the members that just left, and lowers the counts of their partners.
     """
+    left, right = links.columns
+    ends = f"stack(2, '{left}', {left}, '{right}', {right}, '{right}', {right}, '{left}', {left})"
+    both_ways = links.selectExpr(f"{ends} AS (side, member, partner_side, partner)")
+    key, is_weak = ["side", "member"], F.col("core_links") < min_links
+    members = both_ways.groupBy(*key).agg(
+        F.count("*").alias("core_links"), F.count("*").alias("all_links")
+    )
+    hubs = HotKeys.find(both_ways, key)
     with temporary_folder(links.sparkSession, "core") as scratch:
-        previous_count = None
-        for side in cycle(links.columns):
-            strong = links.groupBy(side).count().where(F.col("count") >= min_links).select(side)
-            kept = lookup(links, strong, [side], "semi").select(*links.columns)
-            links, link_count = materialize_measuring(kept, F.count("*"), scratch)
-            if link_count in (0, previous_count):
-                break
-            previous_count = link_count
-        return materialize(links)
+        while True:
+            members, any_weak = materialize_measuring(members, F.bool_or(is_weak), scratch)
+            if not any_weak:
+                return materialize(members)
+            leaving = materialize(members.where(is_weak).select(*key), scratch)
+            losses = (
+                lookup(both_ways, leaving, key, "semi", hot=hubs)
+                .groupBy(F.col("partner_side").alias("side"), F.col("partner").alias("member"))
+                .count()
+            )
+            remaining = F.col("core_links") - F.coalesce("count", F.lit(0))
+            staying = members.where(~is_weak).join(losses, key, "left")
+            members = staying.withColumn("core_links", remaining).drop("count")
 
 
 def _sender(links: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.nested import record
 from chartlake.operators.joins import lookup, with_group_size
 from chartlake.scratch import materialize
 
@@ -25,6 +26,9 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction)
     outside any t - 1 of them. So up to t - 1 of its most popular members, its tail, propose no
     pairs; only the others, its head, do. Tails are then looked up for just those pairs that can
     still qualify, which makes the count exact.
+
+    For a similarity J, the larger set of a pair must share J of its members but the smaller one
+    2J / (1 + J), which gives it a longer tail (Xiao et al., 2008).
     """
 
     def enough(shared: Column) -> Column:
@@ -35,76 +39,99 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction)
     members = materialize(_heads_and_tails(memberships, min_shared, min_jaccard))
     # A shared member that is not in both heads lies in the tail of the set with the lower cut.
     tail = F.when(F.col("a_is_cut_first"), F.col("tail_a")).otherwise(F.col("tail_b"))
-    candidates = (
-        _meetings(members.where("in_head"))
-        .where(enough(F.least("size_a", "size_b")))
+    candidates = materialize(
+        _meetings(members)
+        .where(enough(F.col("size_a")))
         .withColumn("a_is_cut_first", F.col("cut_a") <= F.col("cut_b"))
         .groupBy(*_PAIR, "a_is_cut_first", tail.alias("tail"))
         .agg(F.count("*").alias("in_heads"))
         .where(enough(F.col("in_heads") + F.col("tail")))
     )
-    return _counted_with_tails(candidates, members).where(enough(F.col("shared")))
+    sets = [record(name=F.col(f"set_{side}"), size=F.col(f"size_{side}")) for side in "ab"]
+    first, second = F.least(*sets), F.greatest(*sets)
+    return (
+        _counted_with_tails(candidates, members)
+        .where(enough(F.col("shared")))
+        .select(first["name"], second["name"], first["size"], second["size"], "shared")
+        .toDF(*_PAIR, "shared")
+    )
 
 
 def _counted_with_tails(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Each pair's `shared` members: those in both heads, and those of one tail in the other set."""
-    first = F.when(F.col("a_is_cut_first"), F.col("set_a")).otherwise(F.col("set_b"))
-    second = F.when(F.col("a_is_cut_first"), F.col("set_b")).otherwise(F.col("set_a"))
+
+    def of_first(a: str, b: str) -> Column:
+        return F.when(F.col("a_is_cut_first"), F.col(a)).otherwise(F.col(b))
+
+    tails = members.where("popularity > cut_a").select(
+        "set_id", "member", "popularity", "cut_a", "cut_b"
+    )
+    in_tail = F.col("popularity") > of_first("cut_a", "cut_b")
+    by_first = candidates.withColumn("set_id", of_first("set_a", "set_b"))
     return (
-        candidates.withColumn("set_id", first)
-        .join(members.where("NOT in_head").select("set_id", "member"), "set_id", "left")
-        .withColumn("set_id", second)
-        .join(members.select("set_id", "member", "in_head"), ["set_id", "member"], "left")
+        lookup(by_first, tails, ["set_id"], where=in_tail)
+        .withColumn("set_id", of_first("set_b", "set_a"))
+        .join(members.select("set_id", "member", "size"), ["set_id", "member"], "left")
         .groupBy(*_PAIR)
-        .agg((F.max("in_heads") + F.count("in_head")).alias("shared"))
+        .agg((F.max("in_heads") + F.count("size")).alias("shared"))
     )
 
 
 def _heads_and_tails(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """The members that are in several sets, and whether each is `in_head` of its set.
+    """The members that are in several sets, with their `popularity` and their set's measures.
 
-    A set's `cut` is the greatest popularity in its head, and `tail` counts the members above it.
-    Both come from a histogram of popularity, so the members of a large set are never sorted.
+    A set's `cut` is the greatest popularity in its head, and `tail` counts the members above it:
+    with the suffix `a` as the smaller set of a pair, and with `b` as the larger. Both come from a
+    histogram of popularity, so the members of a large set are never sorted.
     """
     rated = materialize(with_group_size(memberships, "member", "popularity"))
-    popularity, count = F.col("popularity"), F.col("count")
+    popularity, count, from_top = F.col("popularity"), F.col("count"), F.col("from_top")
     in_set = Window.partitionBy("set_id")
-    at_least_as_popular = F.sum(count).over(in_set.orderBy(popularity.desc()))
-    size = F.sum(count).over(in_set)
-    in_head = (at_least_as_popular >= min_shared) & (
-        at_least_as_popular * min_jaccard.denominator >= size * min_jaccard.numerator
-    )
+    measures = []
+    for side, share in (("a", 2 * min_jaccard / (1 + min_jaccard)), ("b", min_jaccard)):
+        in_head = (from_top >= min_shared) & (
+            from_top * share.denominator >= F.col("size") * share.numerator
+        )
+        measures.append(F.max(F.when(in_head, popularity)).alias(f"cut_{side}"))
+        measures.append(F.sum(F.when(in_head, 0).otherwise(count)).alias(f"tail_{side}"))
     sets = (
         rated.groupBy("set_id", popularity)
         .count()
-        .withColumn("in_head", in_head)
-        .groupBy("set_id")
-        .agg(
-            F.sum(count).alias("size"),
-            F.max(F.when(F.col("in_head"), popularity)).alias("cut"),
-            F.sum(F.when(F.col("in_head"), 0).otherwise(count)).alias("tail"),
-        )
-        .where("cut > 1")
+        .withColumn("from_top", F.sum(count).over(in_set.orderBy(popularity.desc())))
+        .withColumn("size", F.sum(count).over(in_set))
+        .groupBy("set_id", "size")
+        .agg(*measures)
+        .where("cut_b > 1")
     )
-    shareable = lookup(rated.where(popularity > 1), sets, ["set_id"], "inner")
-    return shareable.withColumn("in_head", popularity <= F.col("cut"))
+    return lookup(rated.where(popularity > 1), sets, ["set_id"], "inner")
+
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """A row per member, smaller set `a` and larger set `b` that both have it in their heads.
 
-def _meetings(heads: DataFrame) -> DataFrame:
-    """A row per member and two heads that hold it. A popular member is split over many tasks."""
-    blocks = F.ceil(F.col("popularity") / _SETS_PER_BLOCK)
+    A member in the heads of many smaller sets is split over many tasks.
+    """
+    in_smaller_heads = members.where("popularity <= cut_a").groupBy("member").count()
+    blocks = materialize(
+        in_smaller_heads.select("member", F.ceil(F.col("count") / _SETS_PER_BLOCK).alias("blocks"))
+    )
 
-    def side(suffix: str, block: Column) -> DataFrame:
-        return heads.select(
+    def heads(side: str, block: Column) -> DataFrame:
+        own = lookup(members.where(f"popularity <= cut_{side}"), blocks, ["member"], "inner")
+        return own.select(
             "member",
             block.alias("block"),
-            F.col("set_id").alias(f"set_{suffix}"),
-            *(F.col(name).alias(f"{name}_{suffix}") for name in ("size", "cut", "tail")),
+            F.col("set_id").alias(f"set_{side}"),
+            F.col("size").alias(f"size_{side}"),
+            f"cut_{side}",
+            f"tail_{side}",
         )
 
-    own_block = side("a", F.pmod(F.xxhash64("set_id"), blocks))
-    every_block = side("b", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return own_block.join(every_block, ["member", "block"]).where("set_a < set_b")
+    own_block = heads("a", F.pmod(F.xxhash64("set_id"), "blocks"))
+    every_block = heads("b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return own_block.join(every_block, ["member", "block"]).where(
+        "size_a < size_b OR size_a = size_b AND set_a < set_b"
+    )
 
 
 def overlaps_of_few_sets(memberships: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from chartlake.operators import overlap
+from chartlake import scratch
+from chartlake.operators import graph, overlap
 from chartlake.operators.components import connected_components
 from chartlake.operators.graph import bipartite_core, label_propagation, page_rank
 from tests.support import bag, table, values
@@ -61,7 +62,26 @@ def test_core_drops_what_only_dropped_members_supported(spark):
     core = [(author, channel) for author in "ab" for channel in "XY"]
     tail = [("a", "Z"), ("c", "Z"), ("c", "W"), ("d", "W")]
     links = links_of(spark, core + tail, ("author", "channel"))
-    assert values(bipartite_core(links, min_links=2)) == bag(*core)
+    assert values(bipartite_core(links, min_links=2)) == bag(
+        ("author", "a", 2, 3), ("author", "b", 2, 2), ("channel", "X", 2, 2), ("channel", "Y", 2, 2)
+    )
+
+
+def test_peeling_a_chain_never_rewrites_the_links(spark, monkeypatch):
+    core = [(f"a{n}", f"C{m}") for n in range(30) for m in range(30)]
+    chain = [(f"a{29 + n}", f"C{29 + n + step}") for n in range(1, 5) for step in (-1, 0)]
+    written, store = [], scratch.materialize
+
+    def counting(*arguments):
+        stored = store(*arguments)
+        written.append(stored.count())
+        return stored
+
+    for module in (scratch, graph):
+        monkeypatch.setattr(module, "materialize", counting)
+    found = bipartite_core(links_of(spark, core + chain, ("author", "channel")), min_links=2)
+    assert values(found, "core_links") == bag(*[30] * 60)
+    assert max(written) == 68
 
 
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(3, Fraction(1, 20)), (1, Fraction(1, 3))])
@@ -83,11 +103,15 @@ def test_similar_sets_equal_all_pairs_compared(spark, monkeypatch, min_shared, m
     assert expected and values(found) == bag(*expected)
 
 
-def test_members_that_are_in_every_set_propose_no_pairs(spark):
-    sets = {f"s{n}": {"bot 1", "bot 2", f"m{n}", f"m{n + 1}"} for n in range(20)}
-    members = overlap._heads_and_tails(memberships_of(spark, sets), 3, Fraction(1, 20))
-    assert set(values(members.where("NOT in_head"), "member")) == {("bot 1",), ("bot 2",)}
-    assert members.where("in_head AND member LIKE 'bot%'").isEmpty()
+@pytest.mark.parametrize(("size", "bots"), [(4, 2), (40, 3)])
+def test_members_that_are_in_every_set_propose_no_pairs(spark, size, bots):
+    """Besides the bots, each of 4,000 sets shares one member with the next."""
+    member = f"""CASE WHEN place < {bots} THEN 'bot ' || place
+        WHEN place < {bots + 2} THEN 'shared ' || (id + place) ELSE id || ' own ' || place END"""
+    places = spark.range(4000).selectExpr("id", f"explode(sequence(0, {size - 1})) AS place")
+    memberships = places.selectExpr("string(id) AS set_id", f"{member} AS member")
+    meetings = overlap._meetings(overlap._heads_and_tails(memberships, 3, Fraction(1, 20)))
+    assert meetings.count() == 3999
 
 
 def test_overlaps_of_few_sets_count_who_was_first(spark):
