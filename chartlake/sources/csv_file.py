@@ -1,33 +1,30 @@
 """One named CSV file per table, from which every value comes back unchanged.
 
 Files are UTF-8 with a header and a line feed after each record. Null is an empty field and empty
-text is `""`. Inside quotes, `escape` precedes a quote; the default doubles it, as in RFC 4180.
+text is `""`. Inside quotes, `escape` precedes a quote or another escape; the default doubles the
+quote, as in RFC 4180.
 
-A single file does not take a single task. Spark writes the records as parts in parallel, and the
-parts are then joined: by the executors on a mounted file system, else by `Location.write_joined`.
+Spark writes the records as parts in parallel, and `join_parts` makes one file of them. The offsets
+of the parts are known to lie between records, so the file is also read back in parallel.
 """
 
-import os
-import shutil
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import pyarrow as pa
 from pyarrow import csv
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from chartlake.sources.parts import in_tasks, join_parts
 from chartlake.sources.storage import Location
 
 QUOTE = '"'
 
-# Joining or reading a smaller file takes less time than starting tasks for it.
-PARALLEL_FROM_BYTES = 16 << 20
-
 _BLOCK_BYTES = 16 << 20
 
 
@@ -37,124 +34,72 @@ class CsvFile:
 
     location: Location
     schema: StructType
-    escape: str = QUOTE
-    boundaries: Sequence[int] = ()
+    escape: str
+    boundaries: Sequence[int]
 
     def header(self) -> str:
         """The file's first line."""
-        return self.location.spark.read.text(self.location.pattern).first()[0]
+        return self.location.read_text(self.boundaries[0] - 1)
 
     def read(self) -> DataFrame:
-        """The records. As they may span lines, only known boundaries allow a parallel read.
-
-        That read is Arrow's, which agrees with Spark on doubled quotes but on no other escape.
-        """
-        spark = self.location.spark
-        ranges = list(pairwise(self.boundaries))
-        if ranges and self.escape == QUOTE:
-            schema = self.schema.toNullable()
-            path = self.location.mounted_path
-            parse = partial(_parse_ranges, path, ranges, to_arrow_schema(schema))
-            return _one_task_each(spark, ranges).mapInArrow(parse, schema)
-        # With a null token that no text equals, only an empty field without quotes reads as null.
-        return spark.read.options(**_format_options(self.escape)).csv(
-            self.location.pattern,
-            self.schema,
-            header=True,
-            multiLine=True,
-            nullValue=uuid.uuid4().hex,
-            mode="FAILFAST",
-        )
+        """The records, by a task per range. Arrow splits them, and Spark converts the values."""
+        texts = StructType([StructField(name, StringType()) for name in self.schema.names])
+        split = partial(_split_records, self.location.real_uri(), texts.names, self.escape)
+        cells = in_tasks(self.location.spark, list(pairwise(self.boundaries)), split, texts)
+        return cells.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
 
 def write_csv_file(
     rows: DataFrame, folder: Location, file_name: str, escape: str = QUOTE
 ) -> CsvFile:
     """Write `rows` as one file. An earlier file of that name stays until the new one is whole."""
-    if len(escape) != 1 or not escape.isascii() or escape.isalnum() or escape in ",-.: \r\n":
+    if len(escape) != 1 or not escape.isascii() or escape.isalnum() or escape in ",+-.: \r\n":
         raise ValueError(f"{escape!r} cannot serve as the escape character")
     target = folder / file_name
     with folder.temporary_child("staging") as staging:
-        parts = staging / "parts"
-        rows.write.options(**_format_options(escape)).csv(parts.uri)
+        parts, draft = staging / "parts", staging / file_name
+        records = F.concat_ws(",", *(_cell(field, escape) for field in rows.schema))
+        rows.select(records).write.text(parts.uri, compression="none", lineSep="\n")
         names = ["header", *parts.names()]
         (parts / "header").write_text(",".join(rows.columns) + "\n")
-        draft = staging / file_name
-        if target.mounted_path is None:
-            draft.write_joined([parts / name for name in names])
-            draft.publish_as(target)
-            return CsvFile(target, rows.schema, escape)
-        paths = [os.path.join(parts.mounted_path, name) for name in names]
-        boundaries = _join_mounted(folder.spark, paths, draft.mounted_path)
-        os.replace(draft.mounted_path, target.mounted_path)
-        return CsvFile(target, rows.schema, escape, boundaries)
-
-
-def _format_options(escape: str) -> dict[str, str]:
-    return {
-        "encoding": "UTF-8",
-        "lineSep": "\n",
-        "escape": escape,
-        "charToEscapeQuoteEscaping": escape,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-
-
-def _one_task_each(spark: SparkSession, items: Sequence) -> DataFrame:
-    return spark.range(len(items), numPartitions=len(items))
-
-
-def _join_mounted(spark: SparkSession, paths: Sequence[str], target: str) -> list[int]:
-    """Copy each part to its offset in a new file. Returns the boundaries if the file is large."""
-    offsets = [0, *accumulate(os.path.getsize(path) for path in paths)]
-    with open(target, "xb") as stream:
-        stream.truncate(offsets[-1])
-    pieces = list(zip(paths, offsets))
-    if offsets[-1] < PARALLEL_FROM_BYTES:
-        for path, offset in pieces:
-            _copy_piece(target, path, offset)
-        return []
-    copy = partial(_copy_pieces, target, pieces)
-    _one_task_each(spark, pieces).mapInArrow(copy, "id bigint").count()
-    return sorted(set(offsets[1:]))
-
-
-def _copy_pieces(
-    target: str, pieces: Sequence[tuple[str, int]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A task that is repeated writes the same bytes to the same place."""
-    for batch in batches:
-        for index in batch["id"].to_pylist():
-            _copy_piece(target, *pieces[index])
-        yield batch
+        offsets = join_parts([parts / name for name in names], draft)
+        draft.publish_as(target)
+    return CsvFile(target, rows.schema, escape, sorted(set(offsets[1:])))
 
 
-def _copy_piece(target: str, path: str, offset: int) -> None:
-    with open(path, "rb") as source, open(target, "r+b") as stream:
-        stream.seek(offset)
-        shutil.copyfileobj(source, stream, _BLOCK_BYTES)
+def _cell(field: StructField, escape: str) -> Column:
+    text = F.col(field.name).cast("string")
+    if isinstance(field.dataType, StringType):
+        escaped = text
+        for sign in dict.fromkeys([escape, QUOTE]):
+            escaped = F.replace(escaped, F.lit(sign), F.lit(escape + sign))
+        # Some readers drop outer spaces, and lines that start like a comment, unless quoted.
+        needs_quotes = text.rlike(rf'[",\x00-\x1f\x{ord(escape):02x}]|\A(?:[ #]|\z)| \z')
+        text = F.when(needs_quotes, F.concat(F.lit(QUOTE), escaped, F.lit(QUOTE))).otherwise(text)
+    return F.coalesce(text, F.lit(""))
 
 
-def _parse_ranges(
-    path: str,
-    ranges: Sequence[tuple[int, int]],
-    schema: pa.Schema,
-    batches: Iterator[pa.RecordBatch],
+def _split_records(
+    uri: str, names: list[str], escape: str, start: int, end: int
 ) -> Iterator[pa.RecordBatch]:
     options = (
-        csv.ReadOptions(column_names=schema.names, block_size=_BLOCK_BYTES, use_threads=False),
-        csv.ParseOptions(newlines_in_values=True),
+        csv.ReadOptions(
+            column_names=names, skip_rows=1, block_size=_BLOCK_BYTES, use_threads=False
+        ),
+        csv.ParseOptions(
+            newlines_in_values=True,
+            ignore_empty_lines=False,
+            escape_char=escape != QUOTE and escape,
+        ),
         csv.ConvertOptions(
-            column_types=schema,
+            column_types=dict.fromkeys(names, pa.string()),
+            check_utf8=False,
             null_values=[""],
             strings_can_be_null=True,
             quoted_strings_can_be_null=False,
         ),
     )
-    for batch in batches:
-        for index in batch["id"].to_pylist():
-            start, end = ranges[index]
-            # From the line feed before, so that no value is taken for a byte order mark.
-            with pa.OSFile(path) as file:
-                yield from csv.open_csv(file.get_stream(start - 1, end - start + 1), *options)
+    file_system, path = FileSystem.from_uri(uri)
+    with file_system.open_input_file(path) as file:
+        # From the line feed before, so that no value is taken for a byte order mark.
+        yield from csv.open_csv(file.get_stream(start - 1, end - start + 1), *options)

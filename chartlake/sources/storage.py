@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 def join_uri(base: str, *parts: str) -> str:
     """Join a base URI and relative parts with single forward slashes."""
@@ -87,35 +86,33 @@ class Location:
         finally:
             child._file_system.delete(child._path, True)
 
-    def read_text(self) -> str:
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._file_system.getFileStatus(self._path).getLen()
+
+    def read_text(self, byte_count: int | None = None) -> str:
+        """A small file, or the start of any."""
         with closing(self._file_system.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            content = stream.readAllBytes() if byte_count is None else stream.readNBytes(byte_count)
+        return bytes(content).decode()
 
     def write_text(self, text: str) -> None:
         """Write a small new file; fail if it exists."""
         with closing(self._file_system.create(self._path, False)) as stream:
             stream.write(text.encode())
 
-    def write_joined(self, pieces: Sequence[Location]) -> None:
-        """Write a new file from staged pieces in one folder, which may be used up.
-
-        File systems that can relink blocks move no data; others get a streamed copy.
-        """
-        file_system = self._file_system
-        if file_system.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            # Some append to the target and some replace it; HDFS also refuses an empty piece.
-            joined = Location(self.spark, f"{pieces[0].uri}.joined")
-            joined.write_text("")
-            paths = (piece._path for piece in pieces)
-            filled = [path for path in paths if file_system.getFileStatus(path).getLen()]
-            file_system.concat(joined._path, self._hadoop_array("fs.Path", filled))
-            joined.move_to(self)
-            return
-        copy_bytes = self._hadoop("io.IOUtils").copyBytes
-        with closing(file_system.create(self._path, False)) as target:
-            for piece in pieces:
-                with closing(file_system.open(piece._path)) as source:
-                    copy_bytes(source, target, _COPY_BUFFER_BYTES, False)
+    def can_concatenate(self) -> bool:
+        """Whether the file system can join files by relinking their blocks."""
+        return self._file_system.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concatenate(self, pieces: Sequence[Location]) -> None:
+        """Have the file system make a new file of staged pieces in one folder, using them up."""
+        # Some append to the target and some replace it; HDFS also refuses an empty piece.
+        joined = Location(self.spark, f"{pieces[0].uri}.joined")
+        joined.write_text("")
+        filled = [piece._path for piece in pieces if piece.size()]
+        self._file_system.concat(joined._path, self._hadoop_array("fs.Path", filled))
+        joined.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename to a name that must still be free."""
@@ -127,6 +124,9 @@ class Location:
 
     def publish_as(self, target: Location) -> None:
         """Rename this file so that it takes the place of `target` in one step."""
+        if self.mounted_path:
+            os.replace(self.mounted_path, target.mounted_path)
+            return
         rename = "fs.Options$Rename"
         options = self._hadoop_array(rename, [self._hadoop(rename).OVERWRITE])
         files = self._hadoop("fs.FileContext").getFileContext(
@@ -150,3 +150,23 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+
+class OwnFolders:
+    """Uniquely named folders that this process has made, and may therefore remove again."""
+
+    def __init__(self):
+        self._uris: set[str] = set()
+
+    def add(self, folders: Iterable[Location]) -> None:
+        self._uris.update([folder.uri for folder in folders])
+
+    def remove_below(self, parent: Location, keeping: Iterable[Location]) -> None:
+        """Remove those of them that lie under `parent` and hold none of `keeping`."""
+        names = (folder.uri.split("/") for folder in keeping)
+        kept = {"/".join(path[: depth + 1]) for path in names for depth in range(len(path))}
+        for uri in self._uris - kept:
+            if uri.startswith(f"{parent.uri}/"):
+                folder = Location(parent.spark, uri)
+                folder._file_system.delete(folder._path, True)
+                self._uris.discard(uri)

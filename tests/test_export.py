@@ -7,15 +7,15 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chartlake.jobs.export import export_tables
-from chartlake.sources import csv_file
-from chartlake.sources.csv_file import CsvFile, write_csv_file
+from chartlake.sources.csv_file import write_csv_file
 from chartlake.sources.datasets import Layer
 from chartlake.sources.storage import Location
 from chartlake.tables import COMMENTS, TEXT, WAREHOUSE_TABLES
 from tests.odd_tables import TEXTS
-from tests.support import WEEK_1, frame, values
+from tests.support import WEEK_1, bag, frame, table, values
 
 AWKWARD = [*TEXTS, None, '"', "\\", '\\"', '"\\', ",", "#", "\r", "\n", "\t", "x" * 10_000]
 
@@ -27,18 +27,17 @@ def comments(spark, texts):
     return frame(spark, COMMENTS, *rows, {"published_date_utc": date(2026, 3, 4), "like_count": -1})
 
 
-@pytest.fixture
-def all_files_are_large(monkeypatch):
-    monkeypatch.setattr(csv_file, "PARALLEL_FROM_BYTES", 0)
-
-
 def assert_both_readers_return(file, rows):
-    assert len(file.boundaries) > 2
+    """The library's reader, in parallel, and Spark's own."""
+    assert file.read().select(F.spark_partition_id()).distinct().count() > 1
     assert values(file.read()) == values(rows)
-    assert values(CsvFile(file.location, file.schema, file.escape).read()) == values(rows)
+    options = {"escape": file.escape, "charToEscapeQuoteEscaping": file.escape, "lineSep": "\n"}
+    by_spark = rows.sparkSession.read.options(header=True, multiLine=True, **options).csv(
+        file.location.pattern, file.schema, nullValue="no text equals this"
+    )
+    assert values(by_spark) == values(rows)
 
 
-@pytest.mark.usefixtures("all_files_are_large")
 @pytest.mark.parametrize("escape", ['"', "\\"])
 def test_awkward_values_survive_with_either_escape(spark, place, escape):
     rows = comments(spark, AWKWARD)
@@ -46,7 +45,6 @@ def test_awkward_values_survive_with_either_escape(spark, place, escape):
     assert os.listdir(place.uri) == ["comments.csv"]
 
 
-@pytest.mark.usefixtures("all_files_are_large")
 @given(
     texts=st.lists(st.text('a,"\\\r\n\t #\x00\ufeff😀', max_size=6), min_size=150, max_size=150),
     escape=st.sampled_from('"\\'),
@@ -65,7 +63,8 @@ def test_a_standard_csv_reader_gets_the_texts_back(spark, place):
 
 
 @pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"])
-def test_an_unmounted_file_system_gets_the_same_file(spark, place, monkeypatch, file_system):
+@pytest.mark.parametrize("escape", ['"', "\\"])
+def test_an_unmounted_store_gets_the_same_file(spark, place, monkeypatch, file_system, escape):
     """Of these two, only the raw one offers to concatenate files, as HDFS does."""
     spark = spark.newSession()
     spark.conf.set("fs.file.impl", f"org.apache.hadoop.fs.{file_system}")
@@ -74,10 +73,17 @@ def test_an_unmounted_file_system_gets_the_same_file(spark, place, monkeypatch,
     monkeypatch.setattr(Location, "mounted_path", None)
     write_csv_file(comments(spark, ["earlier"]), place, "comments.csv")
     rows = comments(spark, AWKWARD)
-    assert values(write_csv_file(rows, place, "comments.csv").read()) == values(rows)
+    assert_both_readers_return(write_csv_file(rows, place, "comments.csv", escape), rows)
     assert place.names() == ["comments.csv"]
 
 
+def test_far_dates_and_a_lone_null_come_back(spark, place):
+    days = ["+10000-01-01", "0001-01-01", "-0044-03-15", None]
+    rows = table(spark, day=days).selectExpr("date(day) AS day")
+    read = write_csv_file(rows, place, "days.csv").read()
+    assert values(read.selectExpr("string(day)")) == bag(*days)
+
+
 def test_a_second_export_replaces_the_files_and_empty_tables_keep_their_header(
     spark, place, odd_dir, empty_dir
 ):
