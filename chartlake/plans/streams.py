@@ -7,7 +7,9 @@ from chartlake.plans.silver import FLATTEN_COMMENTS_SQL, VIDEO_ITEMS_SQL
 from chartlake.plans.sql_parts import BATCH_FILES_SQL, instant_sql, items_sql
 from chartlake.plans.trials import RUN_CLOCK, warehouse_branch
 from chartlake.scratch import scratch_folder
-from chartlake.sources.datasets import read_table, stream_table
+from chartlake.sources.datasets import is_live, read_table, stream_table
+from chartlake.sources.storage import Location
+from chartlake.sources.stores import Stores
 from chartlake.streaming.ledgers import ChartCommentMatches, HourlyComments
 from chartlake.streaming.loads import LiveComments, LiveVideos, StatsFeed
 from chartlake.streaming.monitors import LandingMonitor, VideoTracker
@@ -129,8 +131,11 @@ def stream_video_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     A video's row has its first and last date, its numbers of runs and regions, its peak in views,
     and the date on which it went worldwide.
     """
-    tracker = VideoTracker(scratch_folder(spark, "careers"))
-    _catch_up(tracker.follow(stream_table(spark, data_dir, "lake_videos")))
+    tracker, folder = VideoTracker(scratch_folder(spark, "careers")), Location(spark, data_dir)
+    if is_live(folder):
+        _catch_up(tracker.follow_table(Stores.under(folder).lake.table("videos")))
+    else:
+        _catch_up(tracker.follow(stream_table(spark, data_dir, "lake_videos")))
     return tracker.read()
 
 

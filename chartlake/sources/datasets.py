@@ -13,7 +13,7 @@ from chartlake.concurrency import for_each, together
 from chartlake.operators.calendar import on_dates
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw import FileTables
-from chartlake.sources.snapshots import BYTES_PER_BATCH, SnapshotTable
+from chartlake.sources.snapshots import SnapshotTable
 from chartlake.sources.storage import Location
 from chartlake.sources.stores import Stores
 from chartlake.sources.warehouse import Warehouse
@@ -27,6 +27,9 @@ FILE_TABLES = {
 }
 _KINDS = {table: kind for kind, table in FILE_TABLES.items()}
 
+# A stream works off a backlog in batches of this size, so that a failure repeats little.
+_BYTES_PER_BATCH = 256 << 30
+
 TABLES = {
     **dict.fromkeys(FILE_TABLES.values(), RAW_FILES),
     **{f"lake_{name}": spec for name, spec in LAKE_TABLES.items()},
@@ -38,7 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     name = check_choice("table", name, TABLES)
     folder = Location(spark, data_dir)
-    if _is_live(folder):
+    if is_live(folder):
         stores = Stores.under(folder)
         if name in _KINDS:
             return stores.raw.files(_KINDS[name])
@@ -55,7 +58,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the Parquet files that it has or gains."""
     name = check_choice("table", name, TABLES)
     folder = Location(spark, data_dir)
-    if _is_live(folder):
+    if is_live(folder):
         stores = Stores.under(folder)
         if name in _KINDS:
             return stores.raw.stream(_KINDS[name])
@@ -63,10 +66,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(TABLES[name].schema)
     # As a glob, the name may be that of a single file as well as of a folder.
     pattern = f"{folder.pattern}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(pattern)
 
 
-def _is_live(folder: Location) -> bool:
+def is_live(folder: Location) -> bool:
+    """Whether the folder is the root of an installation, and not a dump."""
     return (folder / "lake").exists()
 
 
@@ -92,7 +96,7 @@ class Layer:
 
     def exists(self, name: str) -> bool:
         folder, table = Location(self._spark, self._data_dir), f"{self._layer}_{name}"
-        if _is_live(folder):
+        if is_live(folder):
             return _live_table(Stores.under(folder), table).exists()
         return (folder / f"{table}.parquet").exists()
 

@@ -15,19 +15,24 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartlake.arguments import check_write_mode
 from chartlake.concurrency import await_turn_to_commit
-from chartlake.sources.storage import Location
+from chartlake.sources.commits import added_files, rows_of_files
+from chartlake.sources.storage import Location, OwnFolders
 from chartlake.tables import no_rows
 
 # A stream works off a backlog in batches of this size, so that a failure repeats little.
-BYTES_PER_BATCH = 256 << 30
+_COMMITS_PER_BATCH = 16
+
+_WRITTEN = OwnFolders()
 
 
 class MissingTableError(FileNotFoundError):
@@ -56,12 +61,19 @@ class SnapshotTable:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given or else the latest version. Version 0 is the table before it exists."""
-        if version is None:
-            version = self._latest_version()
+        latest = self._listed(self._latest_version())
+        if version is None or version == latest.version:
+            return latest
+        if 0 < version < latest.oldest_readable:
+            raise MissingTableError(f"version {version} of {self.location.uri} has been forgotten")
+        return self._listed(version)
+
+    def _listed(self, version: int) -> Snapshot:
         if version == 0:
             return Snapshot(self, 0, StructType(), ())
         listing = json.loads(self.version_file(version).read_text())
-        return Snapshot(self, version, StructType.fromJson(listing["schema"]), listing["folders"])
+        schema, oldest = StructType.fromJson(listing["schema"]), listing.get("oldest_readable", 0)
+        return Snapshot(self, version, schema, listing["folders"], oldest)
 
     def exists(self) -> bool:
         return self._latest_version() > 0
@@ -70,14 +82,23 @@ class SnapshotTable:
         """The latest version's rows, or those of some partitions."""
         return self.snapshot().read(partitions)
 
-    def stream(self) -> DataFrame:
-        """All rows ever written, as a stream. A rewritten partition is delivered again.
+    def stream(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows that the table holds now, and then those that each later commit adds.
 
-        Spark learns the layout from the folders, so the table must have rows when a stream starts.
+        The stream follows the version files, so it never sees a write that was not committed. A
+        rewritten partition is delivered again. Tasks read through Arrow, and only the `columns`.
         """
-        reader = self.location.spark.readStream.schema(self.read([]).schema)
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return reader.parquet((self.location / "data").pattern).drop("write")
+        spark, schema = self.location.spark, self.read([]).select(*columns or "*").schema
+        list_files = partial(added_files, self.location.real_uri())
+        read_files = partial(rows_of_files, self.location.real_uri(), to_arrow_schema(schema))
+        return (
+            spark.readStream.option("maxFilesPerTrigger", _COMMITS_PER_BATCH)
+            .text((self.location / "versions").pattern, wholetext=True)
+            .select(F.substring_index("_metadata.file_name", ".", 1).cast("int").alias("version"))
+            .mapInArrow(list_files, "file string")
+            .repartition(spark.sparkContext.defaultParallelism, "file")
+            .mapInArrow(read_files, schema)
+        )
 
     def write(self, rows: DataFrame, mode: str) -> int:
         """Write in one of Spark's save modes and return the number of rows written."""
@@ -90,10 +111,31 @@ class SnapshotTable:
         return current.append(rows) if mode == "append" else current.overwrite(rows)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that only older versions use, for a retention policy to expire."""
-        used = set(self.snapshot().folders)
-        older = (self.snapshot(version).folders for version in range(1, self._latest_version()))
-        return sorted((self.location / "data" / name).uri for name in set().union(*older) - used)
+        """Data folders that the latest version does not use, for a retention policy to expire.
+
+        They belong to older versions or to writes that failed. So does that of a write in progress.
+        """
+        used, data = set(self.snapshot().folders), self.location / "data"
+        stored = []
+        for write in data.names():
+            partitions = [f"{write}/{name}" for name in (data / write).names() if "=" in name]
+            stored += partitions or [write]
+        return sorted((data / name).uri for name in set(stored) - used)
+
+    def forget_history(self) -> list[str]:
+        """Make all earlier versions unreadable, and return the folders that still hold their rows.
+
+        Of the superseded folders, those that this very process wrote are removed. The library
+        deletes no others: whoever runs the installation has to expire them.
+        """
+        latest = self.snapshot()
+        if latest.oldest_readable < latest.version:
+            with self.location.temporary_child("staging") as staging:
+                alone = replace(latest, oldest_readable=latest.version + 1)
+                alone._publish(latest.schema, latest.folders, staging)
+        data = self.location / "data"
+        _WRITTEN.remove_below(data, keeping=[data / name for name in latest.folders])
+        return self.superseded_folders()
 
     def version_file(self, version: int) -> Location:
         return self.location / "versions" / f"{version:010d}.json"
@@ -111,6 +153,7 @@ class Snapshot:
     version: int
     schema: StructType
     folders: Sequence[str]
+    oldest_readable: int = 0
 
     @property
     def exists(self) -> bool:
@@ -167,7 +210,8 @@ class Snapshot:
                 parts = [f"{write}/{name}" for name in staged.names()]
                 folders += parts if self.table.partition_by else [write]
                 staged.move_to(location / "data" / write)
-            if not self.exists or folders != list(self.folders):
+                _WRITTEN.add(location / "data" / name for name in (write, *folders[len(kept) :]))
+            if folders != list(self.folders) or schema.simpleString() != self.schema.simpleString():
                 self._publish(schema, folders, staging)
         return row_count
 
@@ -185,7 +229,8 @@ class Snapshot:
 
     def _publish(self, schema: StructType, folders: Sequence[str], staging: Location) -> None:
         draft = staging / "version.json"
-        draft.write_text(json.dumps({"schema": schema.jsonValue(), "folders": folders}))
+        listing = {"schema": schema.jsonValue(), "folders": folders}
+        draft.write_text(json.dumps({**listing, "oldest_readable": self.oldest_readable}))
         try:
             draft.move_to(self.table.version_file(self.version + 1))
         except FileExistsError as error:

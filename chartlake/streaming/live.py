@@ -12,6 +12,7 @@ from chartlake.streaming.ledgers import ChartCommentMatches, HourlyComments
 from chartlake.streaming.loads import LiveComments, LiveVideos, StatsFeed
 from chartlake.streaming.monitors import LandingMonitor, VideoTracker
 from chartlake.streaming.runner import StreamJob
+from chartlake.tables import VIDEO_STATS
 
 
 def _videos(stores: Stores, table: Location) -> StreamJob:
@@ -26,7 +27,8 @@ def _comments(stores: Stores, table: Location) -> StreamJob:
 
 
 def _video_stats(stores: Stores, table: Location) -> StreamJob:
-    return StatsFeed(table, stores.warehouse).follow(stores.lake.table("videos").stream())
+    measurements = stores.lake.table("videos").stream(VIDEO_STATS.columns)
+    return StatsFeed(table, stores.warehouse).follow(measurements)
 
 
 def _landings(stores: Stores, table: Location) -> StreamJob:
@@ -38,7 +40,7 @@ def _hourly_comments(stores: Stores, table: Location) -> StreamJob:
 
 
 def _careers(stores: Stores, table: Location) -> StreamJob:
-    return VideoTracker(table).follow(stores.lake.table("videos").stream())
+    return VideoTracker(table).follow_table(stores.lake.table("videos"))
 
 
 def _matches(stores: Stores, table: Location) -> StreamJob:

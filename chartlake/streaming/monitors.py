@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import utc_date, utc_hour_start
+from chartlake.operators.joins import lookup
+from chartlake.scratch import materialize, temporary_folder
 from chartlake.sources.documents import count_items, with_batch
 from chartlake.sources.merging import merge_into
 from chartlake.sources.raw import FileTables
@@ -56,27 +58,45 @@ class VideoTracker:
         self.table = SnapshotTable(location, ["first_date"])
 
     def follow(self, lake_videos: DataFrame) -> StreamJob:
-        """The job that keeps the careers current from a stream of lake rows."""
-        date, views = F.col(DATE), F.col("view_count")
-        earliest_first = -F.unix_date(date.cast("date"))
-        peak = F.when(views.isNotNull(), F.struct(views, earliest_first))
-        careers = (
-            lake_videos.dropna(subset=["video_id"])
-            .groupBy("video_id")
-            .agg(
-                F.min(date).alias("first_date"),
-                F.max(date).alias("last_date"),
-                F.size(F.collect_set(date)).alias("run_count"),
-                F.size(F.collect_set("region_code")).alias("region_count"),
-                F.max(views).alias("peak_views"),
-                F.max_by(date, peak).alias("peak_date"),
-                F.min(F.when(F.col("region_code") == WORLDWIDE, date)).alias("global_date"),
-            )
-        )
-        return StreamJob(
-            careers, lambda batch: merge_into(self.table, batch, ["video_id"]), "update"
-        )
+        """The job that keeps the careers current from a stream whose rows are never taken back."""
+        return StreamJob(_careers(lake_videos), self._publish, "update")
+
+    def follow_table(self, lake_videos: SnapshotTable) -> StreamJob:
+        """The job that keeps them current from the lake itself, where a merge may correct a row.
+
+        No running maximum can forget a value, so the careers of a batch's videos are worked out
+        anew from what the lake holds.
+        """
+
+        def refresh(changed: DataFrame) -> None:
+            with temporary_folder(changed.sparkSession, "careers") as scratch:
+                videos = materialize(changed.distinct(), scratch)
+                self._publish(_careers(lookup(lake_videos.read(), videos, ["video_id"], "semi")))
+
+        return StreamJob(lake_videos.stream(["video_id"]), refresh)
+
+    def _publish(self, careers: DataFrame) -> None:
+        merge_into(self.table, careers, ["video_id"])
 
     def read(self) -> DataFrame:
         """The careers as of the last batch."""
         return self.table.read()
+
+
+def _careers(lake_videos: DataFrame) -> DataFrame:
+    date, views = F.col(DATE), F.col("view_count")
+    earliest_first = -F.unix_date(date.cast("date"))
+    peak = F.when(views.isNotNull(), F.struct(views, earliest_first))
+    return (
+        lake_videos.dropna(subset=["video_id"])
+        .groupBy("video_id")
+        .agg(
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
+            F.size(F.collect_set(date)).alias("run_count"),
+            F.size(F.collect_set("region_code")).alias("region_count"),
+            F.max(views).alias("peak_views"),
+            F.max_by(date, peak).alias("peak_date"),
+            F.min(F.when(F.col("region_code") == WORLDWIDE, date)).alias("global_date"),
+        )
+    )

@@ -83,6 +83,16 @@ def test_a_table_can_be_overwritten_from_itself_and_readers_keep_their_version(s
     assert len(stored.superseded_folders()) == 2
 
 
+def test_the_folder_of_a_refused_write_is_listed_for_expiry(stored):
+    outdated = stored.snapshot()
+    stored.write(stored.read(), "append")
+    assert stored.superseded_folders() == []
+    with pytest.raises(ConcurrentWriteError):
+        outdated.append(outdated.read())
+    [refused] = {Path(folder).parent.name for folder in stored.superseded_folders()}
+    assert not any(refused in file for file in stored.read().inputFiles())
+
+
 def test_appending_no_rows_leaves_no_trace(stored):
     files = sorted(Path(stored.location.uri).rglob("*"))
     assert stored.write(stored.read().where("key = 'none'"), "append") == 0

@@ -10,18 +10,32 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from chartlake.concurrency import for_each
+from chartlake.jobs.silver import load_videos
 from chartlake.plans.catalog import all_plans
 from chartlake.plans.trials import RUN_CLOCK
 from chartlake.sources.datasets import TABLES, read_table, stream_table
+from chartlake.sources.snapshots import ConcurrentWriteError
 from chartlake.sources.storage import Location
+from chartlake.sources.stores import Stores
 from chartlake.sources.warehouse import BranchWarehouse
 from chartlake.streaming.ledgers import ChartCommentMatches, HourlyComments
+from chartlake.streaming.live import start_live_stream
 from chartlake.streaming.loads import LiveComments, LiveVideos, StatsFeed
 from chartlake.streaming.monitors import LandingMonitor, VideoTracker
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_same_table, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    bag,
+    responses,
+    run_sql,
+    values,
+    video_file,
+    video_item,
+)
 
 BATCHES = 3
 STREAMED = ("video_files", "comment_files", "lake_videos")
@@ -123,3 +137,34 @@ def results(spark, odd_dir, tmp_path_factory):
 def test_order_batches_and_restarts_do_not_change_the_result(results, odd_dir, start):
     expected = run_sql(odd_dir, all_plans()[f"stream_{start.__name__}"].sql)
     assert_same_table(results[start], expected)
+
+
+def test_streams_of_a_live_lake_see_only_what_it_holds(spark, place):
+    stores = Stores.under(place)
+    stores.warehouse.create("video_stats")
+    tracker = VideoTracker(place / "careers" / "table")
+
+    def merge(video_id, views):
+        fetched = responses(spark, video_file([video_item(video_id, views)]))
+        load_videos(fetched, stores.lake, clock=RUN_CLOCK)
+
+    def catch_up(name):
+        start_live_stream(name, stores, place / name).awaitTermination()
+
+    merge("v1", "100")
+    outdated = stores.lake.table("videos").snapshot()
+    merge("v1", "7")
+    with pytest.raises(ConcurrentWriteError):
+        outdated.append(outdated.read().withColumn("video_id", F.lit("refused")))
+    for expected in (bag(("v1", 7)), bag(("v1", 7), ("v2", 50))):
+        for_each(spark, catch_up, ["video-stats", "careers"])
+        assert values(stores.warehouse.read("video_stats"), "video_id", "view_count") == expected
+        assert values(tracker.read(), "video_id", "peak_views") == expected
+        merge("v2", "50")
+
+    merge("v2", "3")
+    stopping = stopping_after_its_sink(tracker.follow_table(stores.lake.table("videos")))
+    with pytest.raises(StreamingQueryException, match="planned stop"):
+        stopping.catch_up(place / "careers" / "checkpoint")
+    catch_up("careers")
+    assert values(tracker.read(), "video_id", "peak_views") == bag(("v1", 7), ("v2", 3))
