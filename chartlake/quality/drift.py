@@ -1,75 +1,82 @@
 """Which fields raw items really carry, including those that the declared schemas drop."""
 
-import json
-from collections import Counter
-from collections.abc import Collection, Iterator
-from functools import partial
+from collections.abc import Collection
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import MapType, VariantType
 
+from chartlake.functions.nested import record
 from chartlake.functions.paths import run_date_folder
+from chartlake.operators.sets import union_all
 from chartlake.operators.sizes import spread_over_cores
+from chartlake.scratch import materialize_measuring
 from chartlake.sources.documents import declared_fields, parse_items
 
+_LEVELS_PER_PASS = 5
+
 
 def schema_drift(files: DataFrame, kind: str = "videos") -> DataFrame:
     """Each dotted path that ends in a value, how many items have it, and in which runs.
 
-    Arrays and declared maps count as values; nulls and other empty objects do not. No column
-    expression follows nesting of unknown depth, so tasks walk their items in Python and send on
-    only a count per path and run.
+    Arrays and declared maps count as values; nulls and other empty objects do not. Items are opened
+    level by level until no object is left, however deep they are. After each pass, those of one run
+    and shape are counted together, so little is shuffled or stored.
     """
     declared = declared_fields(kind).values()
-    maps = {field.path for field in declared if isinstance(field.type, MapType)}
+    maps = [f".{field.path}" for field in declared if isinstance(field.type, MapType)]
     items = spread_over_cores(files).select(
         run_date_folder(F.col("path")).alias("run_date"),
-        F.explode(parse_items(F.col("body"), StringType())).alias("item"),
+        F.explode(parse_items(F.col("body"), VariantType())).alias("item"),
     )
+    whole_item = F.array(record(path=F.lit(""), inside=_members(F.col("item"))))
+    unopened = items.select("run_date", F.lit(1).alias("items"), whole_item.alias("entries"))
+    finished, is_deeper = [], F.exists("entries", lambda entry: entry.inside.isNotNull())
+    while True:
+        shapes, any_deeper = materialize_measuring(_shapes(unopened, maps), F.bool_or(is_deeper))
+        finished.append(shapes.where(~is_deeper))
+        if not any_deeper:
+            break
+        unopened = shapes.where(is_deeper).withColumn("entries", F.transform("entries", _parsed))
     return (
-        items.where(F.col("item").startswith("{"))
-        .mapInArrow(partial(_count_paths, maps), "run_date string, field_path string, items bigint")
-        .groupBy("field_path")
+        union_all(finished)
+        .select("*", F.explode(F.array_remove(F.array_distinct("entries.path"), "")).alias("path"))
+        .groupBy(F.substr("path", F.lit(2)).alias("field_path"))
         .agg(
-            F.col("field_path").isin([field.path for field in declared]).alias("declared"),
             F.sum("items").alias("item_count"),
             F.min("run_date").alias("first_date"),
             F.max("run_date").alias("last_date"),
         )
+        .withColumn("declared", F.col("field_path").isin([field.path for field in declared]))
+        .select("field_path", "declared", "item_count", "first_date", "last_date")
     )
 
 
-def _count_paths(
-    maps: Collection[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = Counter(
-            (run_date, path)
-            for run_date, item in zip(batch["run_date"].to_pylist(), batch["item"].to_pylist())
-            for path in _value_paths(item, maps)
-        )
-        if counts:
-            run_dates, paths = zip(*counts)
-            yield pa.record_batch(
-                {"run_date": run_dates, "field_path": paths, "items": list(counts.values())}
-            )
-
-
-def _value_paths(item: str, maps: Collection[str]) -> set[str]:
-    try:
-        objects = [("", json.loads(item))]
-    except json.JSONDecodeError:
-        # The item is a text that merely starts like an object.
-        return set()
-    paths = set()
-    while objects:
-        prefix, members = objects.pop()
-        for name, value in members.items():
-            path = prefix + name
-            if isinstance(value, dict) and path not in maps:
-                objects.append((f"{path}.", value))
-            elif value is not None:
-                paths.add(path)
-    return paths
+def _shapes(items: DataFrame, maps: Collection[str]) -> DataFrame:
+    """Open some levels. An entry is a `path`, and for an object not yet opened what is `inside`."""
+
+    def opened(entry: Column) -> Column:
+        def child(member: Column) -> Column:
+            path = F.concat_ws(".", entry.path, member.key)
+            return record(path=path, inside=F.when(~path.isin(maps), _members(member.value)))
+
+        def has_value(member: Column) -> Column:
+            return member.value.isNotNull() & ~F.is_variant_null(member.value)
+
+        children = F.transform(F.filter(F.map_entries(entry.inside), has_value), child)
+        return F.coalesce(children, F.array(entry))
+
+    entries = F.col("entries")
+    for _ in range(_LEVELS_PER_PASS):
+        entries = F.flatten(F.transform(entries, opened))
+    as_text = F.transform(entries, lambda entry: entry.withField("inside", F.to_json(entry.inside)))
+    return items.groupBy("run_date", as_text.alias("entries")).agg(F.sum("items").alias("items"))
+
+
+def _members(value: Column) -> Column:
+    """The members of a variant by name; null unless it is an object."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def _parsed(entry: Column) -> Column:
+    return entry.withField("inside", _members(F.parse_json(entry.inside)))

@@ -4,7 +4,8 @@ A document is one JSON object whose `items` array holds the payload. Nothing is
 that are not declared are skipped, and a caller that names the fields it needs parses only those.
 """
 
-from collections.abc import Iterable, Sequence
+import secrets
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,7 +91,8 @@ BATCH = ("run_date", "region_code")
 
 # Spark stops at the end of the first JSON value and ignores what follows. A body is therefore
 # parsed inside an envelope that ends with a marker, which only one complete value leaves intact.
-_END_FIELD = "endOfBody"
+# The marker is random, so that no body can end the envelope early with one of its own.
+_END_FIELD = f"end_{secrets.token_hex(16)}"
 _END_MARKER = f'{{"{_END_FIELD}":true}}'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -167,7 +169,11 @@ def read_items(files: DataFrame, kind: str, names: Sequence[str] | None = None)
 
     Columns are the file's own but `body`, the item's `position` from 1, and its declared fields.
     """
-    fields = declared_fields(kind, names)
+    return read_fields(files, declared_fields(kind, names))
+
+
+def read_fields(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """`read_items` for any fields, by column name."""
     file_columns = [name for name in files.columns if name != "body"]
     items = parse_items(F.col("body"), item_schema(fields.values()))
     numbered = F.posexplode(items).alias("index", "item")

@@ -156,3 +156,9 @@ def test_the_most_liked_copy_wins_then_the_first_path_and_position(spark):
 def test_an_unknown_kind_of_document_is_refused(spark):
     with pytest.raises(ValueError, match="unknown document kind"):
         read_items(frame(spark, RAW_FILES), "playlists")
+
+
+@pytest.mark.parametrize("marker", ['{"endOfBody":true}', '{"end_":true}', "{}"])
+def test_a_body_cannot_pass_for_complete_by_closing_brackets_of_its_own(spark, marker):
+    body = F.lit('{"items":[{}]},' + marker + "]} junk")
+    assert tuple(spark.range(1).select(is_json(body), count_items(body)).first()) == (False, None)
