@@ -1,6 +1,7 @@
 """Checks that refuse a bad argument before a job has written anything."""
 
-from collections.abc import Collection, Iterable
+import re
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime, time, timezone
 
 RunDates = str | Iterable[str]
@@ -16,15 +17,37 @@ def check_choice(what: str, value: str, choices: Collection[str]) -> str:
     return name
 
 
+def check_identifier(what: str, name: str) -> str:
+    """Return a name that needs no quoting, in SQL or in a path."""
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+        raise ValueError(f"{name!r} is not a plain {what} name")
+    return name
+
+
+def check_stored_names(names: Mapping[str, str] | None, tables: Collection[str]) -> dict[str, str]:
+    """Return the name under which each table is stored: the given one, or else its own."""
+    stored = dict(zip(tables, tables))
+    for table, name in (names or {}).items():
+        stored[check_choice("table", table, tables)] = check_identifier("table", name)
+    if len({name.lower() for name in stored.values()}) < len(stored):
+        raise ValueError(f"two tables cannot be stored under one name: {stored}")
+    return stored
+
+
 def check_write_mode(mode: str) -> str:
     """Return the write mode, with `errorifexists` spelt `error`."""
     mode = check_choice("write mode", mode, WRITE_MODES)
     return "error" if mode == "errorifexists" else mode
 
 
+def is_run_date(text: str) -> bool:
+    """Whether the text is a valid yyyy-MM-dd."""
+    return _is_canonical(text, date)
+
+
 def check_run_date(text: str) -> str:
     """Return the run date, which must be a valid yyyy-MM-dd."""
-    if not _is_canonical(text, date):
+    if not is_run_date(text):
         raise ValueError(f"run date {text!r} is not a valid yyyy-MM-dd date")
     return text
 

@@ -27,8 +27,8 @@ def file_stem(path: Column) -> Column:
 
 
 def file_number(path: Column) -> Column:
-    """The number that ends the file's stem."""
-    return F.substring_index(file_stem(path), "_", -1).try_cast("bigint")
+    """The number that ends the file's stem; 0 if it has none."""
+    return F.coalesce(F.substring_index(file_stem(path), "_", -1).try_cast("bigint"), F.lit(0))
 
 
 def region_folder(path: Column) -> Column:

@@ -83,19 +83,22 @@ def land_batches(
 ) -> None:
     """Land each batch, the files of one run date and region, unless it has landed before.
 
-    A landing becomes visible as a whole, so a stopped one leaves no half batch that the next would
-    skip. With `late_files`, a landed batch still takes the files that it lacks.
+    A batch has landed once it has a video file. Until then, and always with `late_files`, it takes
+    the files that it lacks. A landing becomes visible as a whole, so a stopped one leaves no half
+    batch that the next would skip.
     """
     stored = store.batches.snapshot()
     files = with_batch(responses.batch_files(run_dates))
     if not stored.exists:
         stored.append(files)
         return
-    keys = ["path"] if late_files else BATCH
     with temporary_folder(store.spark, "landing") as scratch:
-        # Stored, the landed keys are known to be few, so bodies are not shuffled to meet them.
-        landed = materialize(stored.read(run_dates).select(*keys).distinct(), scratch)
-        stored.append(missing_rows(files, landed, keys))
+        # Stored, these keys are known to be few, so bodies are not shuffled to meet them.
+        known = stored.read(run_dates).select("path", "kind", *BATCH)
+        charts = known.where((F.col("kind") == "videos") & F.lit(not late_files))
+        closed = materialize(charts.select(*BATCH).distinct(), scratch)
+        paths = materialize(missing_rows(known, closed, BATCH).select("path"), scratch)
+        stored.append(missing_rows(missing_rows(files, closed, BATCH), paths, ["path"]))
 
 
 def newest_list(region_files: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from chartlake.quality.raw import batch_inventory
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import raw_files, read_table, read_tables
 from chartlake.sources.documents import BATCH, BATCH_KINDS, with_batch
-from chartlake.sources.raw import RawFolder, RawStore, of_kind
+from chartlake.sources.raw import RawStore, of_kind
+from chartlake.sources.raw_folder import RawFolder
 
 
 def bronze_land_files(spark: SparkSession, data_dir: str) -> DataFrame:

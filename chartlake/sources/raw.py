@@ -1,31 +1,23 @@
 """Raw (bronze) files, wherever they are kept, as rows of `path`, `landed_at` and `body`."""
 
 import operator
-import posixpath
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Mapping
-from functools import partial, reduce
+from collections.abc import Collection, Mapping
+from functools import reduce
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from chartlake.functions.paths import BATCH_FOLDER, CATEGORY_FOLDER, REGION_LIST, run_date_folder
+from chartlake.functions.paths import BATCH_FOLDER, run_date_folder
 from chartlake.operators.calendar import dates_of
 from chartlake.operators.sets import union_all
-from chartlake.operators.sizes import planned_bytes, spread_over_cores
 from chartlake.sources.documents import BATCH, BATCH_KINDS, check_kind
 from chartlake.sources.snapshots import SnapshotTable
 from chartlake.sources.storage import Location
 from chartlake.tables import RAW_FILES, no_rows
 
-_FILES_WITH_KIND = StructType([*RAW_FILES.schema, StructField("kind", StringType())])
-
-# Left alone, Spark starts a task for every 32 files, however small they are.
-_BYTES_PER_TASK = 16 << 20
+FILES_WITH_KIND = StructType([*RAW_FILES.schema, StructField("kind", StringType())])
 
 
 class RawFiles(ABC):
@@ -90,8 +82,8 @@ class RawStore(RawFiles):
 
     def batch_files(self, run_dates: Collection[str] | None = None) -> DataFrame:
         if not self.batches.exists():
-            return no_rows(self.spark, _FILES_WITH_KIND)
-        return self.batches.read(run_dates).select(*_FILES_WITH_KIND.names)
+            return no_rows(self.spark, FILES_WITH_KIND)
+        return self.batches.read(run_dates).select(*FILES_WITH_KIND.names)
 
     def run_dates(self) -> list[str]:
         return self.batches.snapshot().partitions
@@ -101,79 +93,6 @@ class RawStore(RawFiles):
         return of_kind(self.batches.stream(), kind)
 
 
-class RawFolder(RawFiles):
-    """A tree of real JSON files. Spark reads no file of length 0, so those are not seen."""
-
-    def __init__(self, location: Location):
-        self.location = location
-
-    def files(self, kind: str, run_dates: Collection[str] | None = None) -> DataFrame:
-        kind = check_kind(kind)
-        if kind == "regions":
-            return self._scan([self.location / REGION_LIST], depth=2).drop("kind")
-        if kind == "categories":
-            return self._scan([self.location / CATEGORY_FOLDER], depth=3).drop("kind")
-        return of_kind(self.batch_files(run_dates), kind)
-
-    def batch_files(self, run_dates: Collection[str] | None = None) -> DataFrame:
-        """As for any source, but a requested run date without any file is an error."""
-        dates = self.run_dates() if run_dates is None else run_dates
-        folders = [self.location / BATCH_FOLDER / date for date in dates]
-        for folder in folders:
-            if not folder.has_files():
-                raise FileNotFoundError(f"there is no file under {folder.uri}")
-        return self._scan(folders, depth=4).where(F.col("kind").isin(*BATCH_KINDS))
-
-    def run_dates(self) -> list[str]:
-        runs = self.location / BATCH_FOLDER
-        return [date for date in runs.names() if (runs / date).has_files()]
-
-    def store(self, files: DataFrame) -> None:
-        """Have the executors write each row as a UTF-8 file, on any file system Arrow can open."""
-        self.location.make_folder()
-        bodies = spread_over_cores(files).select("path", F.col("body").cast("binary"))
-        written = bodies.mapInArrow(partial(_write_files, self.location.real_uri()), "path string")
-        written.write.format("noop").mode("append").save()
-
-    def _scan(self, roots: list[Location], depth: int) -> DataFrame:
-        """Whole files under `roots`, with the last `depth` parts of each URI as its path.
-
-        `kind` is the word that starts the file's name. Files that a filter on it rules out are
-        never opened.
-        """
-        spark = self.location.spark
-        present = [root.pattern for root in roots if root.exists()]
-        if not present:
-            return no_rows(spark, _FILES_WITH_KIND)
-        # Folders with a name filter are listed in parallel; a glob would be expanded file by file.
-        files = spark.read.load(
-            present, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True
-        )
-        tasks = max(spark.sparkContext.defaultParallelism, planned_bytes(files) // _BYTES_PER_TASK)
-        return files.select(
-            F.substring_index("path", "/", -depth).alias("path"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("content").cast("string").alias("body"),
-            F.regexp_extract("_metadata.file_name", "^[a-z]*", 0).alias("kind"),
-        ).coalesce(tasks)
-
-
 def of_kind(batch_files: DataFrame, kind: str) -> DataFrame:
     """The video files or the comment files among those that `batch_files` gave."""
     return batch_files.where(F.col("kind") == check_kind(kind)).select(*RAW_FILES.columns)
-
-
-def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each file under a hidden name first, so that a lost task leaves none half written."""
-    file_system, root = FileSystem.from_uri(root_uri)
-    for batch in batches:
-        for path, body in zip(batch["path"].to_pylist(), batch["body"]):
-            if posixpath.isabs(path) or ".." in path.split("/"):
-                raise ValueError(f"the path {path!r} leads out of the raw folder")
-            folder, name = posixpath.split(f"{root}/{path}")
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(body.as_buffer())
-            file_system.move(draft, f"{folder}/{name}")
-        yield batch.select(["path"])

@@ -8,7 +8,8 @@ from pyspark.errors import PythonException
 from chartlake.jobs import bronze
 from chartlake.jobs.flatten import video_rows
 from chartlake.quality.raw import audit_files
-from chartlake.sources.raw import RawFolder, RawStore
+from chartlake.sources.raw import RawStore
+from chartlake.sources.raw_folder import RawFolder, RawNames
 from chartlake.sources.snapshots import SnapshotTable
 from chartlake.tables import RAW_FILES
 from tests.support import (
@@ -74,6 +75,41 @@ def test_a_landed_batch_is_skipped_unless_late_files_are_wanted(spark, store):
     assert values(store.batch_files(), "body") == bag("first", "new", "late")
 
 
+def test_a_pending_chart_lands_although_its_comments_came_first(spark, store):
+    early = [region_list("DE"), video_file("chart", region="GL"), comment_file("kept", region="DE")]
+    bronze.land(responses(spark, *early), store, WEEK_1)
+
+    def pending():
+        return bronze.pending_chart_batches(store.files("regions"), store.files("videos"))
+
+    assert values(pending(), "region_code") == bag("DE")
+    refetched = [video_file("late chart", region="DE"), comment_file("changed", region="DE")]
+    bronze.land(responses(spark, *refetched), store, WEEK_1)
+    assert pending().isEmpty()
+    assert values(store.batch_files(), "body") == bag("chart", "kept", "late chart")
+
+
+def test_a_file_of_no_bytes_lands_and_is_audited_as_blank(spark, place):
+    folder, store = RawFolder(place / "fetched"), RawStore(place / "raw")
+    stray = raw_file(f"raw/{WEEK_1}/US/popular_videos.json", "[]")
+    files = [video_file([{}]), video_file("", number=2), raw_file("util/categories/US.json", "")]
+    folder.store(frame(spark, RAW_FILES, *files, stray))
+    bronze.land(folder, store, WEEK_1)
+    audit = audit_files(store.batch_files(), SnapshotTable(place / "quarantine"))
+    assert dict(audit.select("path", "status").collect()) == {
+        files[0]["path"]: "ok",
+        files[1]["path"]: "blank",
+    }
+    assert values(store.files("categories"), "body") == bag("")
+    assert values(folder.unmatched_files([WEEK_1])) == bag((stray["path"], 2))
+
+
+@pytest.mark.parametrize("name", ["", "_hidden", "a/b", "a b", "*"])
+def test_names_that_would_not_be_found_are_refused(name):
+    with pytest.raises(ValueError):
+        RawNames(videos=name)
+
+
 def test_a_stopped_landing_is_finished_without_repeats(spark, store, monkeypatch):
     fetched = responses(spark, region_list("US"), category_file("US", "1"), video_file("page"))
     with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
