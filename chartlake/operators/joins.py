@@ -62,10 +62,16 @@ def lookup(
     return rows.join(other.withColumnsRenamed(twins), matches, how).drop(SALT, *twins.values())
 
 
-def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key `stored` lacks, with their repeats and all rows with a null key."""
+def missing_rows(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], unique: bool = False
+) -> DataFrame:
+    """The rows whose key `stored` lacks, with their repeats and all rows with a null key.
+
+    If the rows' keys are `unique`, only null can be hot, and no pass looks for others.
+    """
     known = narrowed_to(stored.select(*keys).dropna(), rows, keys).distinct()
-    return lookup(rows, known, keys, "anti").selectExpr(*rows.columns)
+    hot = HotKeys.only_null(rows, keys) if unique else None
+    return lookup(rows, known, keys, "anti", hot=hot).selectExpr(*rows.columns)
 
 
 def is_small_batch(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> bool:

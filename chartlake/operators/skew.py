@@ -16,6 +16,8 @@ MIN_HOT_ROWS = 1000
 _SKETCHES = 64
 _NAMED_PER_SKETCH = 32
 _TRACKED_PER_SKETCH = 256
+# `xxhash64` skips nulls, and so returns its seed.
+_HASH_OF_NULL = 42
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,12 @@ class HotKeys:
         counts = (entry for sketch in sketches for entry in sketch.frequent)
         return cls(keys, {key: math.ceil(count / piece) for key, count in counts if count > piece})
 
+    @classmethod
+    def only_null(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Without looking, take the key that is null throughout for the one that is hot."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(keys, {_HASH_OF_NULL: partitions})
+
     def __bool__(self) -> bool:
         return bool(self.pieces)
 

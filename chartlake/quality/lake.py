@@ -8,7 +8,9 @@ from chartlake.functions.nested import record
 from chartlake.functions.paths import run_date_folder
 from chartlake.jobs.silver import comments_per_run, videos_per_chart
 from chartlake.operators.calendar import dates_of, on_dates
+from chartlake.operators.joins import narrowed_to
 from chartlake.quality.compare import compare_tables
+from chartlake.scratch import materialize
 from chartlake.tables import CHART_ENTRY, COUNTS, DATE, TEXT
 
 RUN_WEEKDAY = "Wednesday"
@@ -93,12 +95,13 @@ def comment_merge_changes(comment_files: DataFrame, comments: DataFrame) -> Data
     """What merging the files into `comments`, run by run, does to each comment. Writes nothing."""
     state = F.struct(DATE, "like_count", TEXT)
     in_order = Window.partitionBy("comment_id").orderBy(DATE)
-    incoming = (
+    incoming = materialize(
         comments_per_run(comment_files)
         .dropna(subset=["comment_id"])
         .select("comment_id", state.alias("new"), F.lag(state).over(in_order).alias("merged"))
     )
-    stored = comments.select("comment_id", state.alias("stored"))
+    known = narrowed_to(comments, incoming, ["comment_id"])
+    stored = known.select("comment_id", state.alias("stored"))
     new, old = F.col("new"), F.coalesce("merged", "stored")
     return incoming.join(stored, "comment_id", "left").select(
         new[DATE].alias("run_date"),

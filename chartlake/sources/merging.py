@@ -1,15 +1,14 @@
 """Merge rows into a stored table, rewriting only the partitions that change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.calendar import dates_of
-from chartlake.operators.joins import lookup
 from chartlake.operators.merge import replace_rows
 from chartlake.scratch import materialize_measuring, temporary_folder
-from chartlake.sources.snapshots import SnapshotTable
+from chartlake.sources.snapshots import Snapshot, SnapshotTable
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -27,14 +26,24 @@ def merge_into(
     if not current.exists:
         current.overwrite(incoming)
         return
-    partition = table.partition_by[0]
     with temporary_folder(table.location.spark, "merge") as scratch:
-        incoming, entered = materialize_measuring(incoming, F.collect_set(partition), scratch)
-        affected = set(entered)
-        if affected and partition not in keys:
-            elsewhere = current.read(set(current.partitions) - affected).select(*keys, partition)
-            leaving = lookup(elsewhere, incoming.select(*keys), keys, "semi")
-            affected.update(dates_of(leaving, partition))
-        if affected:
-            merged = combine(current.read(affected), incoming, keys)
-            current.replace_partitions(affected, merged.selectExpr(*current.schema.names))
+        dates = F.collect_set(table.partition_by[0])
+        merge_staged(current, *materialize_measuring(incoming, dates, scratch), keys, combine)
+
+
+def merge_staged(
+    current: Snapshot,
+    incoming: DataFrame,
+    partitions: Collection[str],
+    keys: Sequence[str],
+    combine: Combine = replace_rows,
+) -> None:
+    """`merge_into` an existing table, for rows that are stored and known to be in `partitions`."""
+    partition, affected = current.table.partition_by[0], set(partitions)
+    if affected and partition not in keys:
+        elsewhere = current.read(set(current.partitions) - affected)
+        leaving = elsewhere.join(incoming.select(*keys), list(keys), "semi")
+        affected.update(dates_of(leaving, partition))
+    if affected:
+        merged = combine(current.read(affected), incoming, keys)
+        current.replace_partitions(affected, merged.selectExpr(*current.schema.names))

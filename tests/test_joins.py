@@ -140,3 +140,20 @@ def test_a_small_batch_is_merged_with_only_the_rows_that_it_contests(spark, stor
     assert "LeftAnti" in executed_plan(changed)
     assert values(changed) == bag((1, 11), (2, 21), *UNCONTESTED)
     assert merged.where("n = 0").count() == bystanders.count()
+
+
+@pytest.mark.parametrize("merge", [replace_rows, upsert])
+def test_a_merge_takes_one_join_and_no_search_for_hot_keys(shuffling_spark, monkeypatch, merge):
+    monkeypatch.delattr(HotKeys, "find")
+    stored = table(shuffling_spark, key=["a", "b", None, None], value=[1, 2, 3, 3])
+    incoming = table(shuffling_spark, key=["b", "c", None], value=[4, 5, 3])
+    merged = merge(stored, incoming, ["key"])
+    assert values(merged) == bag(("a", 1), ("b", 4), ("c", 5), *[(None, 3)] * 3)
+    assert executed_plan(merged).count("Join") == 1
+
+
+def test_null_keys_are_spread_without_a_search(spark):
+    rows = spark.range(1000).selectExpr("if(id % 2 = 0, string(id), NULL) AS key", "id")
+    salted = HotKeys.only_null(rows, ["key"]).salt(rows)
+    assert len(values(salted.where("key IS NULL"), SALT)) == 8
+    assert set(values(salted.where("key IS NOT NULL"), SALT)) == {(0,)}
