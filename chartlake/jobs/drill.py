@@ -34,7 +34,7 @@ class StopInsideCommentAppend(Warehouse):
     """Commits about half of the first comments that it is given, and then fails."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.spark, warehouse.database)
+        super().__init__(warehouse.spark, warehouse.database, warehouse.assigns_keys)
         self._warehouse = warehouse
         self.stopped = False
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.jobs.flatten import category_rows
-from chartlake.jobs.gold import with_category_key
+from chartlake.jobs.gold import append_categories, with_category_key
 from chartlake.operators.joins import lookup, missing_rows
-from chartlake.operators.keys import with_surrogate_keys
 from chartlake.operators.ranking import best_row
 from chartlake.scratch import materialize
 from chartlake.sources.warehouse import Warehouse
-from chartlake.tables import CATEGORY, DATE, LAKE_CATEGORIES
+from chartlake.tables import CATEGORY, DATE
 
 
 def top_up_categories(category_files: DataFrame, warehouse: Warehouse) -> int:
@@ -19,8 +18,7 @@ def top_up_categories(category_files: DataFrame, warehouse: Warehouse) -> int:
     listed = category_rows(category_files).dropna(subset=["category_id"])
     new = missing_rows(best_row(listed, CATEGORY, ["path", "position"]), stored, CATEGORY)
     (highest_key,) = stored.select(F.greatest(F.max("category_key"), F.lit(0))).first()
-    keyed = with_surrogate_keys(LAKE_CATEGORIES.conform(new), "category_key", highest_key)
-    return warehouse.write("categories", keyed, "append")
+    return append_categories(new, warehouse, highest_key)
 
 
 def find_category_keys(

@@ -6,16 +6,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
+from pyspark.sql import functions as F
+
 from chartlake.arguments import RunDates, check_clock, check_run_dates
 from chartlake.jobs.bronze import land
 from chartlake.jobs.export import export_tables
 from chartlake.jobs.gold import load_warehouse
-from chartlake.jobs.silver import load_lake, update_comments
+from chartlake.jobs.silver import load_lake
+from chartlake.operators.calendar import on_dates
 from chartlake.sources.csv_file import CsvFile
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw import RawFiles
 from chartlake.sources.stores import Stores
 from chartlake.sources.warehouse import Warehouse
+from chartlake.tables import DATE
 
 log = logging.getLogger(__name__)
 
@@ -51,13 +55,14 @@ def run_weekly(
     run_dates: RunDates,
     clock: str | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
+    late_files: bool = False,
 ) -> dict[str, CsvFile]:
     """Run one date or several. A stage that keeps failing stops all later ones.
 
     Each stage reads only what the one before it stored. Returns the exported files by table.
     """
     dates, clock = check_run_dates(run_dates), check_clock(clock)
-    retry.run(land, responses, stores.raw, dates)
+    retry.run(land, responses, stores.raw, dates, late_files)
     load_runs(stores.raw, stores.lake, stores.warehouse, dates, clock, retry)
     return retry.run(export_tables, stores.warehouse, stores.export_folder, dates[-1])
 
@@ -73,12 +78,18 @@ def load_runs(
     """Take run dates through lake and warehouse, with the result of doing so one by one.
 
     Only comments make the order matter: the warehouse keeps one as the first run saw it, and the
-    lake as the last run did. So for a backlog the lake holds the first sightings while the
-    warehouse loads, and is updated afterwards. However many weeks were missed, the largest table
-    is merged twice and every other once.
+    lake as the last run did. The lake's tables go straight to their final state, and the first
+    sightings wait beside them until the warehouse has them, however often it fails. Each table is
+    merged once, however many weeks were missed.
     """
-    is_backlog = len(run_dates) > 1
-    retry.run(load_lake, raw, lake, run_dates, clock, first_sightings=is_backlog)
-    retry.run(load_warehouse, lake, warehouse, run_dates)
-    if is_backlog:
-        retry.run(update_comments, raw, lake, run_dates, clock)
+    retry.run(load_lake, raw, lake, run_dates, clock, first_sightings=True)
+    retry.run(hand_over, lake, warehouse, run_dates)
+
+
+def hand_over(lake: Lake, warehouse: Warehouse, run_dates: RunDates) -> None:
+    """Load the warehouse with comments as first seen, and then release those that were waiting."""
+    dates, waiting = check_run_dates(run_dates), lake.first_sightings.snapshot()
+    first_sightings = on_dates(waiting.read(), dates) if waiting.folders else None
+    load_warehouse(lake, warehouse, dates, first_sightings)
+    if waiting.folders:
+        waiting.overwrite(waiting.read().where(~F.col(DATE).isin(*dates)))

@@ -10,13 +10,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.arguments import check_run_date, check_write_mode
+from chartlake.arguments import check_run_date, check_stored_names, check_write_mode
 from chartlake.concurrency import await_turn_to_commit
 from chartlake.scratch import materialize_measuring, temporary_folder
 from chartlake.session import is_single_process
 from chartlake.sources.snapshots import TableExistsError
 from chartlake.sources.warehouse import DEFAULT_DATABASE, Warehouse
-from chartlake.tables import DATE, WAREHOUSE_TABLES, no_rows
+from chartlake.tables import DATE, LAKE_CATEGORIES, WAREHOUSE_KEYS, WAREHOUSE_TABLES, no_rows
 
 TRIAL_DATABASE_SETTING = "spark.chartlake.trialDatabaseUrl"
 
@@ -25,12 +25,20 @@ _STAGING_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class JdbcSettings:
-    """How to reach the database. `options` are Spark's JDBC options, such as user and password."""
+    """How to reach the database, and what it allows.
+
+    `options` are Spark's JDBC options, such as user and password. `stored_names` names the tables
+    that the database calls otherwise. With `insert_only`, appends need no rights but to read and
+    insert. With `assigns_keys`, the database gives each category its key.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 5000
     connections: int = 4
+    stored_names: Mapping[str, str] = field(default_factory=dict)
+    insert_only: bool = False
+    assigns_keys: bool = False
 
     @classmethod
     def for_trials(cls, spark: SparkSession) -> "JdbcSettings":
@@ -50,13 +58,18 @@ class JdbcWarehouse(Warehouse):
     Spark commits each partition of a JDBC write by itself, and repeats it if the executor is lost
     just afterwards. Rows therefore go to a staging table first, which is filled anew if their count
     is off, and reach the real table in one transaction.
+
+    Without the right to create that table, rows are inserted directly. Those of one key share a
+    transaction, so a rerun finishes a stopped append; but an executor that is lost right after its
+    commit leaves repeats, which `jobs.deduplication` clears.
     """
 
     def __init__(
         self, spark: SparkSession, settings: JdbcSettings, database: str = DEFAULT_DATABASE
     ):
-        super().__init__(spark, database)
+        super().__init__(spark, database, settings.assigns_keys)
         self.settings = settings
+        self._stored_names = check_stored_names(settings.stored_names, WAREHOUSE_TABLES)
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(settings.url)
         self._options = {
             "batchsize": str(settings.batch_size),
@@ -70,7 +83,7 @@ class JdbcWarehouse(Warehouse):
         self._execute(f"CREATE SCHEMA {self.database}")
 
     def exists(self, name: str) -> bool:
-        table = self.check_name(name)
+        table = self._stored_names[self.check_name(name)]
         with self._connect() as connection:
             catalog = connection.getMetaData()
             database = self.database
@@ -104,10 +117,17 @@ class JdbcWarehouse(Warehouse):
     def row_count(self, name: str) -> int:
         return self._count(self._qualified(name))
 
+    def has_rows(self, name: str) -> bool:
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            statement.setMaxRows(1)
+            return statement.executeQuery(f"SELECT 1 FROM {self._qualified(name)}").next()
+
     def write(self, name: str, rows: DataFrame, mode: str) -> int:
-        mode = check_write_mode(mode)
-        table = self._qualified(name)
-        rows = WAREHOUSE_TABLES[self.check_name(name)].conform(rows)
+        name, mode = self.check_name(name), check_write_mode(mode)
+        table, gets_keys = self._qualified(name), name == "categories" and self.assigns_keys
+        if gets_keys and "category_key" in rows.columns and not rows.isEmpty():
+            raise ValueError("the database assigns category keys, so these would not be kept")
+        rows = (LAKE_CATEGORIES if gets_keys else WAREHOUSE_TABLES[name]).conform(rows)
         present = self.exists(name)
         if present and mode == "error":
             raise TableExistsError(f"the table {table} exists")
@@ -118,21 +138,40 @@ class JdbcWarehouse(Warehouse):
             rows, row_count = materialize_measuring(rows, F.count("*"), scratch)
             await_turn_to_commit()
             if not present:
-                self._insert(table, no_rows(self.spark, rows.schema))
-            statements = [f"DELETE FROM {table}"] if present and mode == "overwrite" else []
+                self._create(table, rows, gets_keys)
+            clearing = [f"DELETE FROM {table}"] if present and mode == "overwrite" else []
             if not row_count:
-                self._execute(*statements)
-                return 0
-            with self._staged(rows, row_count) as staging:
-                target_columns = ", ".join(self._quoted_columns(table, rows.columns))
-                staged_columns = ", ".join(self._quoted_columns(staging, rows.columns))
-                self._execute(
-                    *statements,
-                    f"INSERT INTO {table} ({target_columns}) "
-                    f"SELECT {staged_columns} FROM {staging}",
-                )
+                self._execute(*clearing)
+            elif self.settings.insert_only and not clearing:
+                # Categories go only to an empty table, so they must arrive all at once.
+                transactions = 1 if name == "categories" else self._connections_for(row_count)
+                self._insert(table, rows.repartition(transactions, *WAREHOUSE_KEYS[name]))
+            else:
+                self._insert_at_once(table, rows, row_count, clearing)
         return row_count
 
+    def _create(self, table: str, rows: DataFrame, with_assigned_key: bool) -> None:
+        self._insert(table, no_rows(self.spark, rows.schema))
+        if with_assigned_key:
+            is_mysql = self.settings.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+            assigned = "AUTO_INCREMENT PRIMARY KEY" if is_mysql else "GENERATED ALWAYS AS IDENTITY"
+            self._execute(f"ALTER TABLE {table} ADD COLUMN category_key BIGINT {assigned}")
+
+    def _insert_at_once(
+        self, table: str, rows: DataFrame, row_count: int, first: list[str]
+    ) -> None:
+        """Run the `first` statements and add the rows in one transaction."""
+        with self._staged(rows, row_count) as staging:
+            target_columns = ", ".join(self._quoted_columns(table, rows.columns))
+            staged_columns = ", ".join(self._quoted_columns(staging, rows.columns))
+            self._execute(
+                *first,
+                f"INSERT INTO {table} ({target_columns}) SELECT {staged_columns} FROM {staging}",
+            )
+
+    def _connections_for(self, row_count: int) -> int:
+        return min(math.ceil(row_count / self.settings.batch_size), self.settings.connections)
+
     @contextmanager
     def _staged(self, rows: DataFrame, row_count: int) -> Iterator[str]:
         staging = f"{self.database}.staging_{uuid.uuid4().hex[:20]}"
@@ -144,9 +183,8 @@ class JdbcWarehouse(Warehouse):
             self._execute(f"DROP TABLE {staging}")
 
     def _fill(self, staging: str, rows: DataFrame, row_count: int) -> None:
-        batches = math.ceil(row_count / self.settings.batch_size)
         for _ in range(_STAGING_ATTEMPTS):
-            self._insert(staging, rows.repartition(min(batches, self.settings.connections)))
+            self._insert(staging, rows.repartition(self._connections_for(row_count)))
             arrived = self._count(staging)
             if arrived == row_count:
                 return
@@ -196,7 +234,7 @@ class JdbcWarehouse(Warehouse):
         return [f"{key} IS NULL", f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
 
     def _qualified(self, name: str) -> str:
-        return f"{self.database}.{self.check_name(name)}"
+        return f"{self.database}.{self._stored_names[self.check_name(name)]}"
 
     def _quoted_columns(self, table: str, columns: Collection[str]) -> list[str]:
         """The columns as SQL, in the letter case that the table was created with."""

@@ -1,11 +1,11 @@
 """The lake (silver): flat tables of regions, categories, videos and comments."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from chartlake.arguments import check_choice
+from chartlake.arguments import check_choice, check_stored_names
 from chartlake.sources.snapshots import SnapshotTable
 from chartlake.sources.storage import Location
 from chartlake.tables import LAKE_TABLES
@@ -20,14 +20,24 @@ class TableReader(Protocol):
 
 
 class Lake:
-    """The four lake tables under one folder. Videos and comments are stored by ingestion date."""
+    """The four lake tables under one folder. Videos and comments are stored by ingestion date.
 
-    def __init__(self, location: Location):
+    `stored_names` gives the folders of those tables that are not named after them.
+    """
+
+    def __init__(self, location: Location, stored_names: Mapping[str, str] | None = None):
         self.location = location
+        self._stored_names = check_stored_names(stored_names, LAKE_TABLES)
 
     def table(self, name: str) -> SnapshotTable:
         name = check_choice("lake table", name, LAKE_TABLES)
-        return SnapshotTable(self.location / name, LAKE_TABLES[name].partition_by)
+        folder = self.location / self._stored_names[name]
+        return SnapshotTable(folder, LAKE_TABLES[name].partition_by)
+
+    @property
+    def first_sightings(self) -> SnapshotTable:
+        """Comments as the earlier runs of a backlog saw them, until the warehouse has them."""
+        return SnapshotTable(self.location / "first-sightings")
 
     def exists(self, name: str) -> bool:
         return self.table(name).exists()

@@ -1,5 +1,6 @@
 """The standard layout of an installation."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from chartlake.sources.lake import Lake
@@ -18,11 +19,16 @@ class Stores:
     export_folder: Location
 
     @classmethod
-    def under(cls, root: Location, warehouse: Warehouse | None = None) -> "Stores":
+    def under(
+        cls,
+        root: Location,
+        warehouse: Warehouse | None = None,
+        lake_names: Mapping[str, str] | None = None,
+    ) -> "Stores":
         """All four under one folder, unless the warehouse is given, say as a database."""
         return cls(
             RawStore(root / "raw"),
-            Lake(root / "lake"),
+            Lake(root / "lake", lake_names),
             warehouse or FolderWarehouse(root / "warehouse"),
             root / "export",
         )

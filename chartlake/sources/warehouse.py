@@ -1,13 +1,12 @@
 """The warehouse (gold): a star of five tables that loads only ever append to."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.arguments import check_choice, check_write_mode
+from chartlake.arguments import check_choice, check_identifier, check_write_mode
 from chartlake.concurrency import for_each
 from chartlake.functions.nested import record
 from chartlake.operators.calendar import on_dates
@@ -19,13 +18,15 @@ DEFAULT_DATABASE = "charts"
 
 
 class Warehouse(ABC):
-    """What the jobs need of a warehouse. Names are `table` or `database.table`."""
+    """What the jobs need of a warehouse. Names are `table` or `database.table`.
 
-    def __init__(self, spark: SparkSession, database: str):
-        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", database):
-            raise ValueError(f"{database!r} is not a plain database name")
+    One that `assigns_keys` gets categories without their `category_key`.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, assigns_keys: bool = False):
         self.spark = spark
-        self.database = database
+        self.database = check_identifier("database", database)
+        self.assigns_keys = assigns_keys
 
     @abstractmethod
     def exists(self, name: str) -> bool:

@@ -139,3 +139,12 @@ WAREHOUSE_TABLES = {
     "video_stats": VIDEO_STATS,
     "comments": COMMENTS,
 }
+
+# What identifies a row of each warehouse table. Loads look these up, but no table enforces them.
+WAREHOUSE_KEYS = {
+    "regions": ("region_code",),
+    "categories": CATEGORY,
+    "videos": ("video_id",),
+    "video_stats": CHART_ENTRY,
+    "comments": ("comment_id",),
+}

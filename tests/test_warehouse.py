@@ -1,11 +1,13 @@
 """The warehouse and its jobs, on Parquet and on a relational database embedded in this process."""
 
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartlake.jobs import gold, maintenance
+from chartlake.jobs.silver import load_lake
 from chartlake.sources import jdbc
 from chartlake.sources.datasets import Layer
 from chartlake.sources.jdbc import JdbcSettings, JdbcWarehouse
@@ -24,7 +26,21 @@ from chartlake.tables import (
     WAREHOUSE_TABLES,
 )
 from tests.odd_tables import TEXTS
-from tests.support import WEEK_1, WEEK_2, bag, category_file, frame, values, write_data_folder
+from tests.support import (
+    WEEK_1,
+    WEEK_2,
+    bag,
+    category_file,
+    comment_file,
+    comment_item,
+    frame,
+    region_list,
+    responses,
+    values,
+    video_file,
+    video_item,
+    write_data_folder,
+)
 
 
 @pytest.fixture
@@ -191,7 +207,10 @@ def test_the_embedded_database_is_refused_on_a_cluster(spark, monkeypatch):
 def test_connection_settings_keep_secrets_out_of_logs():
     # The password is made up for this test.
     settings = JdbcSettings("jdbc:x://host?password=swordfish", {"password": "swordfish"})
-    assert repr(settings) == "JdbcSettings(batch_size=5000, connections=4)"
+    assert repr(settings) == (
+        "JdbcSettings(batch_size=5000, connections=4, stored_names={}, insert_only=False, "
+        "assigns_keys=False)"
+    )
 
 
 def test_new_categories_get_keys_above_the_stored_ones_once(spark, folder):
@@ -220,3 +239,42 @@ def test_repair_changes_only_null_and_unknown_keys(spark, folder):
     assert values(folder.read("videos"), "video_id", "category_key", "video_title") == bag(
         *((*row, "kept") for row in after)
     )
+
+
+def test_a_database_with_its_own_names_and_keys_needs_no_right_but_to_insert(
+    spark, place, database, monkeypatch
+):
+    names = {name: f"DW_{name}" for name in WAREHOUSE_TABLES}
+    settings = replace(database.settings, stored_names=names, insert_only=True, assigns_keys=True)
+    warehouse, lake = JdbcWarehouse(spark, settings, database.database), Lake(place)
+    with pytest.raises(MissingTableError, match="categories, comments, regions"):
+        gold.load_warehouse(lake, warehouse, WEEK_1)
+    for name in WAREHOUSE_TABLES:
+        warehouse.create(name)
+    assert database.missing_tables() == sorted(WAREHOUSE_TABLES)
+    restart = "ALTER COLUMN category_key RESTART WITH 500"
+    warehouse._execute(f"ALTER TABLE {warehouse.database}.DW_categories {restart}")
+
+    chart = video_file([video_item("v1", "5", categoryId="10")])
+    comments = comment_file([comment_item("c1")])
+    fetched = [region_list("US"), category_file("US", "10"), chart, comments]
+    load_lake(responses(spark, *fetched), lake, WEEK_1)
+    statements = []
+    monkeypatch.setattr(warehouse, "_execute", lambda *sql: statements.extend(sql))
+    assert sum(gold.load_warehouse(lake, warehouse, WEEK_1).values()) == 6
+    assert sum(gold.load_warehouse(lake, warehouse, WEEK_1).values()) == 0
+    assert statements == []
+    assert values(warehouse.read("videos"), "video_id", "category_key") == bag(("v1", 500))
+
+
+def test_whether_a_database_table_has_rows_takes_no_scan(spark, database, monkeypatch):
+    database.create("comments")
+    database.write("regions", frame(spark, REGIONS, {}), "append")
+    monkeypatch.delattr(JdbcWarehouse, "_scan")
+    assert database.has_rows("regions") and not database.has_rows("comments")
+
+
+@pytest.mark.parametrize("names", [{"videos": "a; DROP"}, {"videos": "COMMENTS"}, {"users": "u"}])
+def test_unsafe_or_clashing_table_names_are_refused(spark, names):
+    with pytest.raises(ValueError):
+        JdbcWarehouse(spark, replace(JdbcSettings.for_trials(spark), stored_names=names))

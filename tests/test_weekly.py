@@ -3,8 +3,10 @@
 import pytest
 
 from chartlake.concurrency import for_each
+from chartlake.jobs import silver
 from chartlake.jobs.bronze import land
 from chartlake.jobs.drill import PlannedStop, StopInsideCommentAppend, run_restart_drill
+from chartlake.jobs.flatten import comment_rows
 from chartlake.jobs.gold import load_comments
 from chartlake.jobs.weekly import RetryPolicy, run_weekly
 from chartlake.plans.trials import LAKE_IDS, RUN_CLOCK, WAREHOUSE_IDS, warehouse_branch
@@ -12,9 +14,20 @@ from chartlake.sources.datasets import Layer, raw_files, restore_stores
 from chartlake.sources.snapshots import MissingTableError
 from chartlake.sources.storage import Location
 from chartlake.sources.stores import Stores
-from chartlake.tables import WAREHOUSE_TABLES
+from chartlake.tables import COMMENTS, DATE, WAREHOUSE_TABLES
 from tests.odd_tables import RUN_DATES
-from tests.support import values
+from tests.support import (
+    WEEK_1,
+    WEEK_2,
+    bag,
+    category_file,
+    comment_file,
+    comment_item,
+    frame,
+    region_list,
+    responses,
+    values,
+)
 
 NO_PAUSE = RetryPolicy(pause_seconds=0)
 TABLES = [
@@ -82,6 +95,34 @@ def test_the_drill_stops_with_some_comments_committed_and_readable(spark, odd_di
     assert max(values(branch.gained("comments").select("comment_id").dropna()).values()) == 1
 
 
+def test_a_failing_warehouse_leaves_the_lake_at_the_last_date(spark, place, monkeypatch):
+    """The lake holds the comment `stored` from the first week, which only the second fetched."""
+    fetched = responses(
+        spark,
+        region_list("US"),
+        category_file("US", "1"),
+        comment_file([comment_item("fetched", 1)], WEEK_1),
+        comment_file([comment_item("fetched", 9), comment_item("stored", 8)], WEEK_2),
+    )
+    stores, parsed = Stores.under(place), []
+    held = frame(spark, COMMENTS, {"comment_id": "stored", "like_count": 2})
+    stores.lake.write("comments", held, "error")
+    monkeypatch.setattr(silver, "comment_rows", lambda *a: parsed.append(a) or comment_rows(*a))
+    for attempts in (1, 2):
+        with pytest.raises(MissingTableError):
+            run_weekly(fetched, stores, [WEEK_1, WEEK_2], RUN_CLOCK, NO_PAUSE)
+        latest = values(stores.lake.read("comments"), "like_count", DATE)
+        assert latest == bag((9, WEEK_2), (8, WEEK_2))
+        assert len(parsed) == attempts
+
+    for name in WAREHOUSE_TABLES:
+        stores.warehouse.create(name)
+    run_weekly(fetched, stores, [WEEK_1, WEEK_2], RUN_CLOCK, NO_PAUSE)
+    first_seen = values(stores.warehouse.read("comments"), "like_count", DATE)
+    assert first_seen == bag((1, WEEK_1), (2, WEEK_1))
+    assert stores.lake.first_sightings.read().isEmpty()
+
+
 def test_one_bad_date_stops_the_run_before_any_write(spark, odd_dir, place):
     with pytest.raises(ValueError):
         run_weekly(raw_files(spark, odd_dir), Stores.under(place), [RUN_DATES[0], "2026-13-01"])
