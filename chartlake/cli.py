@@ -4,18 +4,30 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from chartlake.arguments import check_clock, check_run_date
-from chartlake.jobs import bronze, export, gold, maintenance, silver, weekly
+from chartlake.arguments import check_choice, check_clock, check_run_date
+from chartlake.jobs import (
+    backfilling,
+    bronze,
+    deduplication,
+    export,
+    maintenance,
+    rebuilding,
+    retention,
+    silver,
+    weekly,
+)
 from chartlake.plans.catalog import all_plans
 from chartlake.scratch import scratch_scope
 from chartlake.session import build_session
 from chartlake.sources.csv_file import QUOTE
 from chartlake.sources.datasets import raw_files, restore_stores
 from chartlake.sources.jdbc import JdbcSettings, JdbcWarehouse
-from chartlake.sources.raw import RawFiles, RawFolder
+from chartlake.sources.raw import RawFiles
+from chartlake.sources.raw_folder import RawFolder, RawNames
 from chartlake.sources.snapshots import tables_under
 from chartlake.sources.storage import Location
 from chartlake.sources.stores import Stores
@@ -26,8 +38,12 @@ from chartlake.tables import LAKE_TABLES, WAREHOUSE_TABLES
 PASSWORD_VARIABLE = "CHARTLAKE_JDBC_PASSWORD"
 RUN_DATE_VARIABLE = "RUN_DATE"
 
+_RAW_NAMES = [field.name for field in fields(RawNames)]
+
 Arguments = argparse.Namespace
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its intermediate data is removed when it ends."""
@@ -61,6 +77,7 @@ def import_table(arguments: Arguments) -> None:
 def land(arguments: Arguments) -> None:
     """Land fetched responses in the raw store."""
     store = _stores(arguments).raw
+    _warn_of_unmatched_files(arguments)
     bronze.land(_responses(arguments), store, arguments.run_date, arguments.late_files)
 
 
@@ -68,13 +85,13 @@ def lake(arguments: Arguments) -> None:
     """Load the lake from the raw store, or straight from responses."""
     stores = _stores(arguments)
     raw = _responses(arguments) or stores.raw
-    silver.load_lake(raw, stores.lake, arguments.run_date, arguments.clock)
+    silver.load_lake(raw, stores.lake, arguments.run_date, arguments.clock, first_sightings=True)
 
 
 def warehouse(arguments: Arguments) -> None:
     """Load the warehouse from the lake."""
     stores = _stores(arguments)
-    gold.load_warehouse(stores.lake, stores.warehouse, arguments.run_date)
+    weekly.hand_over(stores.lake, stores.warehouse, arguments.run_date)
 
 
 def export_csv(arguments: Arguments) -> None:
@@ -88,11 +105,38 @@ def export_csv(arguments: Arguments) -> None:
 def run(arguments: Arguments) -> None:
     """Do the whole weekly run: land, lake, warehouse and export."""
     retry = weekly.RetryPolicy(arguments.retries, arguments.pause)
+    responses, stores = _responses(arguments), _stores(arguments)
+    _warn_of_unmatched_files(arguments)
     weekly.run_weekly(
-        _responses(arguments), _stores(arguments), arguments.run_date, arguments.clock, retry
+        responses, stores, arguments.run_date, arguments.clock, retry, arguments.late_files
     )
 
 
+def rebuild(arguments: Arguments) -> None:
+    """Load lake and warehouse from every run in a tree of JSON files, and show those unusable."""
+    stores, archive = _stores(arguments), _responses(arguments)
+    rebuilding.rebuild(archive, stores.lake, stores.warehouse, arguments.clock).show(truncate=False)
+
+
+def backfill(arguments: Arguments) -> None:
+    """Add columns to the lake's videos, and fill them from the raw store."""
+    stores = _stores(arguments)
+    added = {name: backfilling.parse_field(text) for name, text in arguments.field}
+    backfilling.backfill_videos(stores.raw, stores.lake, added)
+
+
+def deduplicate(arguments: Arguments) -> None:
+    """Move repeated and keyless rows from the warehouse to <root>/quarantine."""
+    quarantine = Location(arguments.spark, arguments.root) / "quarantine"
+    deduplication.deduplicate(_stores(arguments).warehouse, quarantine).show()
+
+
+def expire_comments(arguments: Arguments) -> None:
+    """Delete the comments that no run has seen since a date, and list the folders to expire."""
+    for folder in retention.expire_comments(_stores(arguments), arguments.cut_off):
+        print(folder)
+
+
 def repair(arguments: Arguments) -> None:
     """Add new categories to the warehouse, then give videos the category keys that they lack."""
     stores = _stores(arguments)
@@ -139,18 +183,33 @@ def _stores(arguments: Arguments) -> Stores:
         if PASSWORD_VARIABLE in os.environ:
             options["password"] = os.environ[PASSWORD_VARIABLE]
         settings = JdbcSettings(
-            arguments.jdbc_url, options, arguments.batch_size, arguments.connections
+            arguments.jdbc_url,
+            options,
+            arguments.batch_size,
+            arguments.connections,
+            dict(arguments.warehouse_table),
+            arguments.insert_only,
+            arguments.assigned_keys,
         )
         database = JdbcWarehouse(spark, settings, arguments.database)
-    return Stores.under(Location(spark, arguments.root), database)
+    return Stores.under(Location(spark, arguments.root), database, dict(arguments.lake_table))
 
 
 def _responses(arguments: Arguments) -> RawFiles | None:
     if arguments.json_folder:
-        return RawFolder(Location(arguments.spark, arguments.json_folder))
+        names = {check_choice("name", key, _RAW_NAMES): name for key, name in arguments.raw_name}
+        return RawFolder(Location(arguments.spark, arguments.json_folder), RawNames(**names))
     return arguments.file_tables and raw_files(arguments.spark, arguments.file_tables)
 
 
+def _warn_of_unmatched_files(arguments: Arguments) -> None:
+    if arguments.json_folder:
+        unmatched = _responses(arguments).unmatched_files(arguments.run_date)
+        count, example = unmatched.selectExpr("count(*)", "min(name)").first()
+        if count:
+            log.warning("%d files match no name and are not landed, such as %s", count, example)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default the configured one")
@@ -172,9 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("path", help="where the existing table lies")
     options.add_argument("--format", default="parquet", help="such as parquet, orc or delta")
 
-    add(land, _store_options, _date_option, _response_options).add_argument(
-        "--late-files", action="store_true", help="add new files to batches that have landed"
-    )
+    add(land, _store_options, _date_option, _response_options, _late_files_option)
     _response_options(add(lake, _store_options, _date_option, _clock_option), required=False)
     add(warehouse, _store_options, _date_option)
 
@@ -183,10 +240,20 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--escape", default=QUOTE, help="what precedes a quote inside a value")
 
     options = add(run, _store_options, _date_option, _clock_option, _response_options)
+    _late_files_option(options)
     defaults = weekly.RetryPolicy()
     options.add_argument("--retries", type=int, default=defaults.retries, help="per stage")
     options.add_argument("--pause", type=float, default=defaults.pause_seconds, help="in seconds")
 
+    options = add(rebuild, _store_options, _clock_option, _raw_name_option)
+    options.add_argument("--json-folder", required=True, help="the tree of JSON files")
+
+    example = "a new column, such as tags=snippet.tags:array<string>"
+    _pairs_option(add(backfill, _store_options), "--field", example)
+    add(expire_comments, _store_options).add_argument(
+        "--cut-off", required=True, type=check_run_date, metavar="yyyy-MM-dd"
+    )
+    add(deduplicate, _store_options)
     add(repair, _store_options)
     add(superseded, _store_options)
 
@@ -204,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _store_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="the folder or URI of the installation")
+    _pairs_option(parser, "--lake-table", "a lake table's folder, such as videos=popular_videos")
     group = parser.add_argument_group(
         "a relational warehouse", f"The password is taken from {PASSWORD_VARIABLE}."
     )
@@ -212,12 +280,26 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--database", default=DEFAULT_DATABASE)
     group.add_argument("--batch-size", type=int, default=JdbcSettings.batch_size)
     group.add_argument("--connections", type=int, default=JdbcSettings.connections)
+    _pairs_option(group, "--warehouse-table", "a table's name there, such as videos=dim_video")
+    group.add_argument("--insert-only", action="store_true", help="append without a staging table")
+    group.add_argument("--assigned-keys", action="store_true", help="it assigns category keys")
 
 
 def _response_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
     group = parser.add_mutually_exclusive_group(required=required)
     group.add_argument("--json-folder", help="responses as a tree of JSON files")
     group.add_argument("--file-tables", help="responses as the *_files tables of a data folder")
+    _raw_name_option(parser)
+
+
+def _raw_name_option(parser: argparse.ArgumentParser) -> None:
+    _pairs_option(parser, "--raw-name", f"the tree's name for one of: {', '.join(_RAW_NAMES)}")
+
+
+def _late_files_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--late-files", action="store_true", help="add new files to batches that have landed"
+    )
 
 
 def _date_option(parser: argparse.ArgumentParser) -> None:

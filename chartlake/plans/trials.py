@@ -6,14 +6,14 @@ folder, and the plan returns what the job stored there.
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.sets import union_all
 from chartlake.scratch import scratch_folder
 from chartlake.sources.datasets import Layer
 from chartlake.sources.lake import Lake
-from chartlake.sources.warehouse import BranchWarehouse
+from chartlake.sources.warehouse import BranchWarehouse, Warehouse
 from chartlake.tables import DATE, WAREHOUSE_TABLES
 
 # The scheduled start of the weekly run. Stamping loads with it makes the plans repeatable.
@@ -45,13 +45,14 @@ def warehouse_branch(spark: SparkSession, data_dir: str, *names: str) -> BranchW
 def identified_rows(
     tables: Mapping[str, DataFrame], ids: Mapping[str, str], by_date: Collection[str] = ()
 ) -> DataFrame:
-    """The `id` and `likes` of all rows that have an id, by table and for some by ingestion date."""
+    """The `id`, `likes` and category `key` of all rows with an id, by table and some by date."""
     rows = union_all(
         table.selectExpr(
             f"'{name}' AS table_name",
             DATE if name in by_date else f"'all' AS {DATE}",
             f"string({ids[name]}) AS id",
             f"bigint({'like_count' if 'like_count' in table.columns else 'NULL'}) AS likes",
+            f"bigint({'category_key' if 'category_key' in table.columns else 'NULL'}) AS key",
         )
         for name, table in tables.items()
     )
@@ -62,12 +63,24 @@ def summarise_tables(
     tables: Mapping[str, DataFrame], ids: Mapping[str, str], by_date: Collection[str]
 ) -> DataFrame:
     """The count, the distinct ids and the likes of the `identified_rows`."""
-    return (
-        identified_rows(tables, ids, by_date)
-        .groupBy("table_name", DATE)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("id_count"),
-            F.sum("likes").alias("like_sum"),
-        )
-    )
+    return identified_rows(tables, ids, by_date).groupBy("table_name", DATE).agg(*_totals())
+
+
+def summarise_layers(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """`summarise_tables` for both layers, with the count of rows that have a category key."""
+    layers = {"lake": (lake, LAKE_IDS), "warehouse": (warehouse, WAREHOUSE_IDS)}
+    rows = []
+    for layer, (reader, ids) in layers.items():
+        if tables := {name: reader.read(name) for name in ids if reader.exists(name)}:
+            dated = [name for name, table in tables.items() if DATE in table.columns]
+            rows.append(identified_rows(tables, ids, dated).withColumn("layer", F.lit(layer)))
+    by_table = union_all(rows).groupBy("layer", "table_name", DATE)
+    return by_table.agg(*_totals(), F.count("key").alias("keyed_count"))
+
+
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("id_count"),
+        F.sum("likes").alias("like_sum"),
+    ]

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.nested import record
@@ -38,22 +38,26 @@ _CONVERSIONS = {
 }
 
 
-def classify_files(files: DataFrame) -> DataFrame:
-    """Add to each video or comment file its batch, `status`, `item_count` and `days_late`."""
-    body, items = F.col("body"), F.col("item_count")
-    status = (
-        F.when(items > 0, "ok")
-        .when(items == 0, "empty")
+def file_status(body: Column, item_count: Column) -> Column:
+    """`ok`, `empty`, or one of `UNUSABLE`, from a body and what `count_items` makes of it."""
+    return (
+        F.when(item_count > 0, "ok")
+        .when(item_count == 0, "empty")
         .when(body.rlike(r"\A[ \t\r\n]*\z"), "blank")
         .when(is_json(body), "no_items")
         .otherwise("malformed")
     )
+
+
+def classify_files(files: DataFrame) -> DataFrame:
+    """Add to each video or comment file its batch, `status`, `item_count` and `days_late`."""
+    body, items = F.col("body"), F.col("item_count")
     return (
         with_batch(spread_over_cores(files))
         .withColumn("item_count", count_items(body))
         .withColumns(
             {
-                "status": status,
+                "status": file_status(body, items),
                 "item_count": F.coalesce(items, F.lit(0)),
                 "days_late": days_between(F.col("run_date"), utc_date(F.col("landed_at"))),
             }

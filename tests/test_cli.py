@@ -70,6 +70,30 @@ def test_two_weeks_reach_the_export(root):
     assert exported(root, "comments", "like_count", "ingestion_date_utc") == bag(("1", WEEK_1))
 
 
+def test_a_run_with_other_names_takes_late_files_and_is_kept_up(spark, tmp_path, caplog):
+    fetched, root = tmp_path / "fetched", tmp_path / "root"
+    installation = ["--root", root, "--lake-table", "videos=popular"]
+    source = ["--json-folder", fetched, "--raw-name", "videos=popular_videos"]
+    late = video_file([video_item("late", description="told later")], number=2)
+    command("init", *installation)
+    for files in (FETCHED, [late, {"path": f"raw/{WEEK_1}/US/notes.txt", "body": ""}]):
+        for file in files:
+            path = fetched / file["path"].replace("videos_", "popular_videos_")
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(file["body"])
+        command("run", *installation, *source, "--run-date", WEEK_1, "--late-files", "--pause", 0)
+    assert exported(root, "videos", "video_id") == bag("v1", "late")
+    assert "notes.txt" in caplog.text
+
+    command("backfill", *installation, "--field", "about=snippet.description")
+    command("rebuild", *installation, *source)
+    command("deduplicate", *installation)
+    command("expire-comments", *installation, "--cut-off", "2027-01-01")
+    stores = Stores.under(Location(spark, str(root)), lake_names={"videos": "popular"})
+    assert values(stores.lake.read("videos"), "about") == bag("told later", None, None)
+    assert not stores.warehouse.has_rows("comments")
+
+
 def test_the_warehouse_can_be_a_database(root):
     database = ["--root", root, "--jdbc-url", "jdbc:derby:memory:cli;create=true"]
     command("init", *database, "--jdbc-option", "queryTimeout=60")
