@@ -77,7 +77,8 @@ def _combined(documents: DataFrame, salts: int, digest: Callable[[bytes], str])
         ids_and_texts(documents)
         .withColumns({"chars": F.length("text"), "row_key": row_key()})
         .mapInArrow(partial(_combine_batches, digest), from_arrow_schema(_LOCAL_WINNERS))
-        .withColumn("salt", F.pmod(F.xxhash64("row_key"), F.lit(salts)))
+        # A repeated task may batch its rows otherwise, but still sends each to the same place.
+        .withColumn("salt", F.spark_partition_id() % salts)
     )
 
     in_salt = Window.partitionBy("digest", "salt", "content").orderBy(*best_first)
