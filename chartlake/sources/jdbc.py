@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +15,19 @@ from chartlake.scratch import materialize_measuring, temporary_folder
 from chartlake.session import is_single_process
 from chartlake.sources.snapshots import TableExistsError
 from chartlake.sources.warehouse import DEFAULT_DATABASE, Warehouse
-from chartlake.tables import DATE, LAKE_CATEGORIES, WAREHOUSE_KEYS, WAREHOUSE_TABLES, no_rows
+from chartlake.tables import DATE, LAKE_CATEGORIES, TEXT, WAREHOUSE_KEYS, WAREHOUSE_TABLES, no_rows
 
 TRIAL_DATABASE_SETTING = "spark.chartlake.trialDatabaseUrl"
 
 _STAGING_ATTEMPTS = 3
 
+# For the large tables: a column, and SQL that makes of it a number which varies from row to row.
+_SCATTERED = {
+    "videos": ("video_title", "LENGTH({})"),
+    "video_stats": ("view_count", "{}"),
+    "comments": (TEXT, "LENGTH({})"),
+}
+
 
 @dataclass(frozen=True)
 class JdbcSettings:
@@ -98,16 +104,19 @@ class JdbcWarehouse(Warehouse):
             return catalog.getTables(database, None, table, None).next()
 
     def read(self, name: str, dates: Collection[str] | None = None) -> DataFrame:
-        """Read over several connections: by ingestion date, or else by range of category key."""
-        spec = WAREHOUSE_TABLES[self.check_name(name)]
-        table = self._qualified(name)
+        """Read over several connections: by ingestion date, or else by range of category key.
+
+        A date or key with more than one connection's share of the rows is split further.
+        """
+        name = self.check_name(name)
+        spec, table = WAREHOUSE_TABLES[name], self._qualified(name)
         if DATE in spec.columns:
-            parts = self._date_predicates(table, dates)
+            parts = self._date_parts(table, dates)
         elif "category_key" in spec.columns:
-            parts = self._key_predicates(table)
+            parts = self._key_parts(table)
         else:
-            parts = None
-        rows = self._scan(table, parts)
+            parts = {"1 = 1": 1}
+        rows = self._scan(table, self._evened_out(name, parts) or ["1 = 0"])
         return spec.conform(rows).coalesce(self.settings.connections)
 
     def query(self, sql: str) -> DataFrame:
@@ -206,32 +215,52 @@ class JdbcWarehouse(Warehouse):
     def _count(self, table: str) -> int:
         return int(self.query(f"SELECT COUNT(*) AS row_total FROM {table}").first()[0])
 
-    def _date_predicates(self, table: str, dates: Collection[str] | None) -> list[str]:
-        """One condition per date. Without `dates`, they cover every row of the table."""
+    def _date_parts(self, table: str, dates: Collection[str] | None) -> dict[str, int]:
+        """A condition per date, with its weight. Without `dates`, they cover the whole table."""
         (column,) = self._quoted_columns(table, [DATE])
-        undated = []
         if dates is None:
-            stored = self.query(f"SELECT DISTINCT {column} FROM {table}").collect()
-            dates = [str(date) for (date,) in stored if date is not None]
-            undated = [f"{column} IS NULL"] if len(dates) < len(stored) else []
-        dated = [f"{column} = '{check_run_date(date)}'" for date in sorted(set(dates))]
-        return dated + undated or ["1 = 0"]
+            weights = self._histogram(table, column).selectExpr("string(value)", "rows").collect()
+        else:
+            weights = [(date, 1) for date in sorted(dates)]
+        return {
+            f"{column} IS NULL" if date is None else f"{column} = '{check_run_date(date)}'": rows
+            for date, rows in weights
+        }
 
-    def _key_predicates(self, table: str) -> list[str] | None:
-        """Ranges of category keys with about equally many rows, and one for the rows without.
+    def _key_parts(self, table: str) -> dict[str, int]:
+        """Conditions for ranges of category keys and for the rows without, each with its rows.
 
         Ranges of equal width would not do: one stray key leaves all others in the same range.
         """
         (key,) = self._quoted_columns(table, ["category_key"])
-        histogram = self.query(f"SELECT {key}, COUNT(*) AS row_total FROM {table} GROUP BY {key}")
-        shares = [part / self.settings.connections for part in range(self.settings.connections)]
-        quantiles = F.percentile("category_key", shares, F.col("row_total").cast("bigint"))
-        (starts,) = histogram.toDF("category_key", "row_total").select(quantiles).first()
-        cuts = sorted({math.ceil(start) for start in (starts or [])[1:]})
-        if not cuts:
-            return None
-        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        return [f"{key} IS NULL", f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
+        # There is a key per region and category, so these are a few thousand rows at any scale.
+        counts = dict(self._histogram(table, key).collect())
+        parts = {f"{key} IS NULL": counts.pop(None, 0)}
+        share, lower, rows = sum(counts.values()) / self.settings.connections, "IS NOT NULL", 0
+        for value, count in sorted(counts.items()):
+            if rows >= share:
+                parts[f"{key} {lower} AND {key} < {value}"] = rows
+                lower, rows = f">= {value}", 0
+            rows += count
+        return {**parts, f"{key} {lower}": rows}
+
+    def _histogram(self, table: str, column: str) -> DataFrame:
+        counts = self.query(f"SELECT {column}, COUNT(*) AS total FROM {table} GROUP BY {column}")
+        return counts.toDF("value", "rows").withColumn("rows", F.col("rows").cast("bigint"))
+
+    def _evened_out(self, name: str, parts: Mapping[str, int]) -> list[str]:
+        """The conditions, with each that is too heavy for one connection split by a remainder."""
+        if name not in _SCATTERED:
+            return list(parts)
+        column, form = _SCATTERED[name]
+        number = form.format(*self._quoted_columns(self._qualified(name), [column]))
+        conditions, total = [], max(sum(parts.values()), 1)
+        for condition, weight in parts.items():
+            ways = round(self.settings.connections * weight / total)
+            remainder = f"ABS(MOD(COALESCE({number}, 0), {ways}))"
+            split = [f"{condition} AND {remainder} = {way}" for way in range(ways)]
+            conditions += split if ways > 1 else [condition]
+        return conditions
 
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{self._stored_names[self.check_name(name)]}"

@@ -278,3 +278,15 @@ def test_whether_a_database_table_has_rows_takes_no_scan(spark, database, monkey
 def test_unsafe_or_clashing_table_names_are_refused(spark, names):
     with pytest.raises(ValueError):
         JdbcWarehouse(spark, replace(JdbcSettings.for_trials(spark), stored_names=names))
+
+
+@pytest.mark.parametrize(
+    ("name", "dates"), [("videos", None), ("comments", None), ("video_stats", [WEEK_1])]
+)
+def test_one_date_or_key_is_still_read_over_all_connections(spark, database, name, dates):
+    rows = [{"video_title": "x" * n, TEXT: "x" * n, "view_count": n - 20} for n in range(40)]
+    stored = frame(spark, WAREHOUSE_TABLES[name], *rows, {})
+    database.write(name, stored, "append")
+    read = database.read(name, dates)
+    assert values(read) == values(stored)
+    assert max(values(read.select(F.spark_partition_id().alias("task"))).values()) <= 21
