@@ -10,7 +10,7 @@ from chartlake.llm.batches import slices
 from chartlake.llm.pieces.lattice import shortest_path
 from chartlake.llm.pieces.machines import Arcs, Lexicon, MergeGrammar, Normalizer
 from chartlake.llm.pieces.vocabulary import Vocabulary
-from chartlake.llm.word_cache import WordCache
+from chartlake.llm.word_cache import WordCache, byte_pairs, pairs_within
 
 # SentencePiece scores an unknown character this much below its least likely piece.
 _UNKNOWN_PENALTY = 10
@@ -29,8 +29,9 @@ class PieceTransducer:
         self._weights = -scores
         self._weights[unknown_id] = _UNKNOWN_PENALTY - scores[list(ids.values())].min()
         self._grammar = MergeGrammar(ids, scores, unknown_id) if vocabulary.is_byte_pair else None
-        joins_words = any(" " in piece.lstrip(" ") for piece in ids)
-        self._transduce = self._best_pieces if joins_words else WordCache(self._best_pieces)
+        # No arc jumps over the place between two characters that no piece has in a row.
+        separable = ~pairs_within(ids) & ((np.arange(2**16) & 0xC0) != 0x80)
+        self._transduce = WordCache(self._best_pieces, lambda data: separable[byte_pairs(data)])
         self._surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
         self._starts_word = vocabulary.starts_word
 

@@ -6,8 +6,10 @@ vocabulary needs. That is half the size of an array of integers, and can be cut
 
 import json
 import os
+import re
+import string
 import zlib
-from itertools import chain
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from chartlake.llm import ragged
 from chartlake.llm.batches import annotate, per_worker, slices
 from chartlake.llm.documents import text_of
-from chartlake.llm.word_cache import SLICE_BYTES, WordCache
+from chartlake.llm.word_cache import SLICE_BYTES, WordCache, byte_pairs, pairs_within
 
-# The library returns about a kilobyte for each word, so it gets little text at a time.
-_BYTES_PER_CALL = 1 << 15
+_BYTES_PER_CALL = 1 << 12
+
+# The first bytes in UTF-8 of all white space characters.
+_SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 class DocumentEncoder:
@@ -39,41 +44,78 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special_as_text = special_as_text
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        largest = max(end_id, *vocabulary.values())
         self.dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
-        by_words = _starts_anew_at_spaces(json.loads(definition))
-        self._encode = WordCache(self._ask_library) if by_words else self._ask_library
+        self._encode = self._encode_texts
+        if _is_plain_byte_level(json.loads(definition)):
+            added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+            # An ordinary token is spelled with one character for each of its bytes.
+            self._token_bytes = np.zeros(largest + 1, np.int32)
+            for token, number in vocabulary.items():
+                self._token_bytes[number] = len(token.encode() if token in added else token)
+            self._encode = WordCache(self._encode_words, _PatternRestarts(added))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         end, nothing = (pa.scalar(value, pa.large_binary()) for value in (self._end, b""))
         return pc.binary_join_element_wise(self._encode(texts), end, nothing)
 
-    def _ask_library(self, texts: pa.Array) -> pa.Array:
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids([text.as_py()]).tobytes() for text in texts], pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Many words go into one call. The bytes that the ids stand for tell where each ends."""
+        words = words.cast(pa.large_string())
+        calls = (words[part].to_numpy(False).tolist() for part in slices(words, _BYTES_PER_CALL))
+        ids = np.concatenate([np.zeros(0, self.dtype), *map(self._ids, calls)])
+        starts = ragged.offsets_of(self._token_bytes[ids])
+        return ragged.to_binary(ids, np.searchsorted(starts, ragged.from_binary(words)[1]))
+
+    def _ids(self, parts: list[str]) -> np.ndarray:
+        """The library's ids for a sequence, each of whose parts is tokenized by itself."""
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer.encode_special_tokens = self._special_as_text
-        texts, encoded = texts.cast(pa.large_string()), [pa.array([], pa.large_binary())]
-        for part in slices(texts, _BYTES_PER_CALL):
-            strings = texts[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), self.dtype)
-            encoded.append(ragged.to_binary(flat, ragged.offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(encoded)
-
-
-def _starts_anew_at_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose pattern starts a word at a lone space."""
-    splitter = definition.get("pre_tokenizer") or {}
+        [encoding] = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoding.ids, self.dtype)
+
+
+class _PatternRestarts:
+    """Says before which bytes the pattern of a byte-level tokenizer surely starts a new match.
+
+    Those are the last blank before something visible, what follows such a line feed, and
+    punctuation after a letter. Special tokens are cut out first, and so act like the end of a text.
+    """
+
+    def __init__(self, special_tokens: list[str]):
+        unsure = [*_SPACE_STARTS, *(token.encode()[0] for token in special_tokens)]
+        self._is_visible = ~np.isin(np.arange(256), unsure)
+        word_ends = map("".join, product(string.ascii_letters, string.punctuation))
+        self._word_ends = pairs_within(word_ends) & ~pairs_within(special_tokens)
+
+    def __call__(self, data: np.ndarray) -> np.ndarray:
+        before_visible = np.append(self._is_visible[data[1:]], False)[: len(data)]
+        last_newline = before_visible & (data == 0x0A)
+        last_blank = last_newline | (before_visible & (data == 0x20))
+        return last_blank[1:] | last_newline[:-1] | self._word_ends[byte_pairs(data)]
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether nothing but the usual byte-level pattern and special tokens divides a text."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            re.search(r"\s", token["content"])
+            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in definition["added_tokens"]
         )
     )

@@ -1,6 +1,7 @@
 """Tokenize each distinct word once. Most words of a corpus are repeats, so this saves most work."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,30 +14,34 @@ SLICE_BYTES = 4 << 20
 _MAX_WORDS = 600_000
 _MAX_BYTES = 32 << 20
 
-# The first bytes in UTF-8 of all white space characters.
-_MAY_START_SPACE = np.zeros(256, bool)
-_MAY_START_SPACE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
-
 
 class WordCache:
-    """Encodes texts for a tokenizer that never joins a lone space to what precedes it.
+    """Cuts texts into words, and asks `encode` only about those that are new.
 
-    Texts are cut before such spaces, and `encode` is asked only about the pieces that are new.
-    It takes and returns Arrow binaries: UTF-8 in, and the bytes of the ids out. When the cache is
-    full, the more often used half of it stays.
+    `encode` takes and returns Arrow binaries: UTF-8 in, and the bytes of the ids out. `separable`
+    takes UTF-8 and says for each byte but the first whether a cut before it leaves all ids as they
+    are; it may look one byte further, as no text is cut before its last. When the cache is full,
+    the more often used half of it stays.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
-        self._encode = encode
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.Array], separable: Callable[[np.ndarray], np.ndarray]
+    ):
+        self._encode, self._separable = encode, separable
         self._words = self._ids = pa.array([], pa.large_binary())
         self._uses = np.zeros(0, np.int64)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = ragged.from_binary(texts)
-        cuts = _cuts(data, offsets)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._separable(data)
+        is_cut[offsets - 1] = False
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         codes = self._learn(ragged.to_binary(data, cuts))
         ids, word_offsets = ragged.from_binary(self._ids.take(codes))
         self._forget_rare_words()
+        pa.default_memory_pool().release_unused()
         return ragged.to_binary(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
     def _learn(self, words: pa.Array) -> np.ndarray:
@@ -57,9 +62,14 @@ class WordCache:
             self._uses = self._uses[kept]
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space that follows no space and precedes no white space."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (data[:-2] != 0x20) & ~_MAY_START_SPACE[data[2:]]
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each two bytes in a row as one number below 2**16."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def pairs_within(texts: Iterable[str]) -> np.ndarray:
+    """Marks the `byte_pairs` that occur inside any of the texts."""
+    found = np.zeros((256, 256), bool)
+    for first, second in {pair for text in texts for pair in pairwise(text.encode())}:
+        found[first, second] = True
+    return found.ravel()
