@@ -1,8 +1,7 @@
-"""The three machines that a SentencePiece model compiles to, with weights in the tropical semiring.
+"""The machines that turn normalized text into pieces, with weights in the tropical semiring.
 
-`Normalizer` rewrites characters, `Lexicon` turns them into pieces, and `MergeGrammar` accepts just
-the runs of pieces that byte-pair encoding can give. In all three, a space stands for the model's
-word mark.
+`Lexicon` spells the text in pieces, and `MergeGrammar` accepts just the runs of pieces that
+byte-pair encoding can give. In both, a space stands for the model's word mark.
 """
 
 from collections.abc import Mapping
@@ -11,36 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from chartlake.llm.ngrams import mixed
-from chartlake.llm.pieces.vocabulary import WORD_MARK
 
 _CODE_POINTS = 0x110000
 _REMEMBERED_PAIRS = 1 << 22
 
 
-class Normalizer(NamedTuple):
-    """A deterministic transducer from text to normalized text, so composing with it is rewriting.
-
-    Its arcs copy each character. With `squeezes_spaces`, the start state and the state after a
-    space read further spaces without output, and final ones are dropped. With `adds_prefix`, the
-    first output is preceded by a space.
-    """
-
-    adds_prefix: bool
-    squeezes_spaces: bool
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if self.squeezes_spaces:
-            texts = pc.utf8_trim(pc.replace_substring_regex(texts, "  +", " "), " ")
-        texts = pc.replace_substring(texts, WORD_MARK, " ")
-        if self.adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
-        return pc.utf8_rtrim(texts, " ") if self.squeezes_spaces else texts
-
-
 class Arcs(NamedTuple):
     """Arcs of a lattice, whose states are the positions between the characters of the input."""
 

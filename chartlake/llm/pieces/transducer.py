@@ -8,7 +8,8 @@ import pyarrow as pa
 from chartlake.llm import ragged
 from chartlake.llm.batches import slices
 from chartlake.llm.pieces.lattice import shortest_path
-from chartlake.llm.pieces.machines import Arcs, Lexicon, MergeGrammar, Normalizer
+from chartlake.llm.pieces.machines import Arcs, Lexicon, MergeGrammar
+from chartlake.llm.pieces.normalizer import CharacterMap, Normalizer
 from chartlake.llm.pieces.vocabulary import Vocabulary
 from chartlake.llm.word_cache import WordCache, byte_pairs, pairs_within
 
@@ -24,7 +25,8 @@ class PieceTransducer:
     def __init__(self, vocabulary: Vocabulary):
         ids, scores, unknown_id = vocabulary.ids, vocabulary.scores, vocabulary.unknown_id
         self._unknown_id, self._byte_ids = unknown_id, vocabulary.byte_ids
-        self._normalizer = Normalizer(vocabulary.adds_prefix, vocabulary.squeezes_spaces)
+        rules = CharacterMap(vocabulary.character_map) if vocabulary.character_map else None
+        self._normalizer = Normalizer(rules, vocabulary.adds_prefix, vocabulary.squeezes_spaces)
         self._lexicon = Lexicon(ids, unknown_id)
         self._weights = -scores
         self._weights[unknown_id] = _UNKNOWN_PENALTY - scores[list(ids.values())].min()
@@ -59,12 +61,11 @@ class PieceTransducer:
 
     def _prefix_length(self, ids: np.ndarray) -> int:
         """How many spaces at the start of a decoded text the normalizer has put there."""
-        adds_prefix, squeezes_spaces = self._normalizer
-        spaces = 0
-        for number in ids if adds_prefix or squeezes_spaces else ():
+        spaces, squeezes = 0, self._normalizer.squeezes_spaces
+        for number in ids if self._normalizer.adds_prefix or squeezes else ():
             surface = self._surfaces[number].as_py()
             spaces += int(self._starts_word[number])
-            if surface and not (squeezes_spaces and self._starts_word[number] and surface == b" "):
+            if surface and not (squeezes and self._starts_word[number] and surface == b" "):
                 break
         return spaces
 

@@ -25,15 +25,13 @@ class Vocabulary:
     unknown_id: int
     byte_ids: np.ndarray
     is_byte_pair: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
-    """Read a unigram or byte-pair model.
-
-    Models with a character map such as NFKC, or with user-defined or unused pieces, are refused.
-    """
+    """Read a unigram or byte-pair model, or refuse one whose ids could not be reproduced."""
     model = ModelProto.FromString(Path(model_file).read_bytes())
     if unsupported := _unsupported_features(model):
         raise ValueError(f"{model_file} cannot be compiled: it has {' and '.join(unsupported)}")
@@ -49,6 +47,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
         unknown_id=[piece.type for piece in pieces].index(_Piece.UNKNOWN),
         byte_ids=np.array([numbers[f"<0x{byte:02X}>"] for byte in fallback_bytes], np.int32),
         is_byte_pair=trainer.model_type == TrainerSpec.BPE,
+        character_map=rules.precompiled_charsmap,
         adds_prefix=rules.add_dummy_prefix,
         squeezes_spaces=rules.remove_extra_whitespaces,
     )
@@ -59,7 +58,6 @@ def _unsupported_features(model: ModelProto) -> list[str]:
     types = {piece.type for piece in model.pieces}
     features = {
         "words or characters as pieces": trainer.model_type in (TrainerSpec.WORD, TrainerSpec.CHAR),
-        "a character map": rules.precompiled_charsmap,
         "a character map for decoding": model.denormalizer_spec.precompiled_charsmap,
         "word marks after words": trainer.treat_whitespace_as_suffix,
         "no word marks": not rules.escape_whitespaces,

@@ -1,9 +1,10 @@
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from chartlake.llm import plans, ragged
@@ -88,6 +89,24 @@ def test_other_kinds_of_model(tmp_path, model_type, squeezes, adds_prefix):
     assert decode(transducer, expected) == [library.decode(ids) for ids in expected]
 
 
+@pytest.mark.parametrize("squeezes", [False, True])
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_a_character_map_is_applied_first(tmp_path, model_file, rules, squeezes):
+    model = ModelProto.FromString(Path(model_file).read_bytes())
+    normalizer = SentencePieceNormalizer(rule_name=rules)
+    built_in = ModelProto.FromString(normalizer.serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = built_in.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = squeezes
+    file = tmp_path / "normalizing.model"
+    file.write_bytes(model.SerializeToString())
+    signs = [*"aeA  \t\n\1ﬁ½Ａｶﾞ¨ß㈱🙂"]
+    signs += map(chr, (0xA0, 0x301, 0x323, 0x1100, 0x1161, 0x200B, 0xFDFA))
+    random = Random(8)
+    texts = ["".join(random.choices(signs, k=random.randrange(9))) for _ in range(3000)]
+    expected = SentencePieceProcessor(model_file=str(file)).encode(texts)
+    assert encode(PieceTransducer(read_vocabulary(file)), texts) == expected
+
+
 def test_a_model_that_cannot_be_reproduced_is_refused(tmp_path):
     model = made_up_model(TrainerSpec.UNIGRAM, True, True)
     model.pieces.add(piece="<sep>", type=ModelProto.SentencePiece.USER_DEFINED)
