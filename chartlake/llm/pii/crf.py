@@ -9,6 +9,7 @@ Dynamic programs take the nth token of all stretches in one step.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ Example = tuple[str, Sequence[Span]]
 
 # Low enough to rule a choice out, and unlike minus infinity safe to subtract.
 _IMPOSSIBLE = -1e9
+_STRETCHES_AT_ONCE = 2048
 _TOKENS_PER_BLOCK = 4096
 _MIN_SIGHTINGS = 10
 _EXAMPLES_PER_STEP = 100
@@ -75,10 +77,16 @@ class SpanModel:
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of each text's best labelling, which chooses bounds and kinds jointly."""
-        owners, tokens = _tokenized(texts)
-        lengths, previous, best = self._viterbi(tokens)
         found = [[] for _ in texts]
-        for owner, first, stop in zip(owners, tokens.offsets.tolist(), tokens.offsets[1:].tolist()):
+        for some in batched(_stretches_of(texts), _STRETCHES_AT_ONCE):
+            owners, pieces = zip(*some)
+            for owner, spans in zip(owners, self._best_spans(Tokens.of(pieces))):
+                found[owner] += spans
+        return found
+
+    def _best_spans(self, tokens: Tokens) -> Iterator[list[Span]]:
+        lengths, previous, best = self._viterbi(tokens)
+        for first, stop in pairwise(tokens.offsets.tolist()):
             label, spans = best[stop - 1].argmax(), []
             while stop > first:
                 start = stop - int(lengths[stop - 1, label])
@@ -86,12 +94,14 @@ class SpanModel:
                     bounds = int(tokens.starts[start]), int(tokens.ends[stop - 1])
                     spans.append(Span(KINDS[label - 1], *bounds))
                 stop, label = start, previous[start, label]
-            found[owner] += reversed(spans)
-        return found
+            yield spans[::-1]
 
     def _viterbi(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By token and label: the best segment's length if it ends there, the label before it if it
-        starts there, and the best score of a labelling that ends there."""
+        """Three tables by token and label.
+
+        They hold the length of the best segment that ends there, the label before the best one that
+        starts there, and the best score of a labelling that ends there.
+        """
         best, entering = np.zeros((2, len(tokens), LABELS))
         lengths, previous = np.zeros((2, len(tokens), LABELS), np.uint8)
         for block in _blocks(tokens, _TOKENS_PER_BLOCK):
@@ -122,8 +132,11 @@ class SpanModel:
     def _expectations(
         self, tokens: Tokens, block: Block, scores: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """Forward and backward: the log of the sum over all labellings, the chance of each labelled
-        segment, and the expected count of each transition."""
+        """The forward and the backward pass.
+
+        They give the log of the sum over all labellings, the chance of each labelled segment, and
+        the expected count of each transition.
+        """
         total, entering, ends, starts = np.zeros((4, len(tokens), LABELS))
         shares = []
         for step in block.steps():
@@ -176,16 +189,17 @@ class Batch(NamedTuple):
     @classmethod
     def of(cls, examples: Sequence[Example]) -> "Batch | None":
         """None if no example has a cue."""
-        owners, tokens = _tokenized([text for text, _ in examples])
-        if not len(tokens):
+        if not (found := list(_stretches_of([text for text, _ in examples]))):
             return None
+        owners, pieces = zip(*found)
+        tokens = Tokens.of(pieces)
         [block] = _blocks(tokens, len(tokens))
         row_of = np.argsort(block.last)
         is_candidate = np.zeros((len(tokens), MAX_TOKENS), bool)
         is_candidate[block.which, block.before] = True
         segments = np.zeros((len(tokens), MAX_TOKENS, LABELS), bool)
         transitions = np.zeros((LABELS, LABELS))
-        for owner, first, stop in zip(owners, tokens.offsets.tolist(), tokens.offsets[1:].tolist()):
+        for owner, (first, stop) in zip(owners, pairwise(tokens.offsets.tolist())):
             spans = {span.start: span for span in examples[owner][1]}
             ending_at = dict(zip(tokens.ends[first:stop].tolist(), range(first, stop)))
             previous = 0
@@ -212,10 +226,9 @@ def _informative_features(batches: Sequence[Batch]) -> pd.Index:
     return pd.Index(np.concatenate([features[counts >= _MIN_SIGHTINGS], *of_entities])).unique()
 
 
-def _tokenized(texts: Sequence[str]) -> tuple[list[int], Tokens]:
-    """The tokens of all stretches, and for each stretch the number of its text."""
-    found = [(number, bounds) for number, text in enumerate(texts) for bounds in stretches(text)]
-    return [number for number, _ in found], Tokens.of([(texts[n], *bounds) for n, bounds in found])
+def _stretches_of(texts: Sequence[str]) -> Iterator[tuple[int, tuple[str, int, int]]]:
+    """For each stretch the number of its text, and that text with the stretch's bounds."""
+    return ((n, (text, *bounds)) for n, text in enumerate(texts) for bounds in stretches(text))
 
 
 def _blocks(tokens: Tokens, size: int) -> Iterator[Block]:

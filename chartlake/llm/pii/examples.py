@@ -33,7 +33,7 @@ FORMATS = {
         "AA99 9999 9999 9999 9999 9999", "AA99 AAAA 9999 9999 9999 99",
     ],
     "ssn": ["999-99-9999"],
-    "secret": ["9F{31,63}", "*{12,24}9*{12,24}"],
+    "secret": ["9F{31,63}", "*{10,24}9*{10,24}", "A{4,12}9A{6,12}9A{6,12}"],
 }
 LOOKALIKES = [
     "9", "99", "9{3,4}", "9{5,12}", "9.9", "9{1,3}.99", "9.9.9", "9.99.999", "v9.9", "9,999",
@@ -81,10 +81,11 @@ def planted_examples(texts: Sequence[str], count: int) -> list[Example]:
         text, spans = filler(0), []
         for _ in range(random.choice((1, 1, 2))):
             kind = None if random.random() < _LOOKALIKE_SHARE else random.choice(list(FORMATS))
-            # Only what stands before it tells a secret from a checksum.
-            if kind == "secret" or random.random() < 0.3:
-                text += random.choice(LEADS[kind])
             value = _value(kind, random)
+            # Only what stands before it tells a hexadecimal secret from a checksum.
+            needs_lead = kind == "secret" and set(value) <= set(_ALPHABETS["F"])
+            if needs_lead or random.random() < 0.3:
+                text += random.choice(LEADS[kind])
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             text += f"{value}{random.choice(_TRAILS)} {filler(random.random() < 0.9)}"

@@ -26,6 +26,8 @@ CUE = r"[0-9@]|[\[(](?:at|AT)[\])]"
 _CONTEXT_CHARS = 24
 _TOKEN = re.compile(r"[\[(](?:at|AT|dot|DOT)[\])]|[^\W_]+|\S")
 _CUES = re.compile(f"(?:{CUE})+")
+# Hexadecimal, and starting like an IBAN.
+_CODE_FORMS = (re.compile("[0-9a-f]+$"), re.compile("[A-Z]{2}[0-9]{2}"))
 _AT_SIGNS = ("@", "[at]", "(at)")
 _DOTS = (".", "[dot]", "(dot)")
 
@@ -76,7 +78,7 @@ def _traits(token: str) -> Traits:
         rough, fine = "a", ""
     elif token.isalnum():
         rough = "a9"
-        fine = f"{len(token).bit_length()} {bool(re.match('[A-Z]{2}[0-9]{2}', token))}"
+        fine = f"{len(token).bit_length()} {[bool(form.match(token)) for form in _CODE_FORMS]}"
     else:
         rough, fine = "@" if lower in _AT_SIGNS else "." if lower in _DOTS else token, ""
     doubled = [2 * digit - 9 * (digit > 4) for digit in digits]
