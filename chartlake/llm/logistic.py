@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from chartlake.llm.optimize import minimize
+from chartlake.llm.optimize import dot, minimize
 
 HASH_BITS = 18
 
@@ -64,7 +64,7 @@ class LogisticModel:
             gradient[-1] += errors.sum()
             for batch, batch_errors in zip(batches, np.split(errors, cuts)):
                 gradient[:-1] += batch.transposed_times(batch_errors)
-            return loss + penalty * (point @ point) / 2, gradient
+            return loss + penalty * dot(point, point) / 2, gradient
 
         best = minimize(objective, np.zeros(2**HASH_BITS + 1), tolerance=1e-4)
         return cls(best[:-1].astype(np.float32), float(best[-1]))

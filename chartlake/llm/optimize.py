@@ -20,7 +20,7 @@ def minimize(
     value, gradient = objective(point)
     for _ in range(max_steps):
         direction = -_inverse_hessian_times(gradient, history)
-        slope, step = gradient @ direction, 1.0
+        slope, step = dot(gradient, direction), 1.0
         while True:
             new_value, new_gradient = objective(point + step * direction)
             if new_value <= value + _SUFFICIENT_DECREASE * step * slope:
@@ -29,24 +29,29 @@ def minimize(
                 return point
         moved, turned = step * direction, new_gradient - gradient
         point = point + moved
-        if value - new_value <= tolerance * abs(value) or moved @ turned <= 0:
+        if value - new_value <= tolerance * abs(value) or dot(moved, turned) <= 0:
             break
-        history.append((moved, turned))
+        history.append((moved, turned, dot(moved, turned)))
         value, gradient = new_value, new_gradient
     return point
 
 
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """The inner product in one thread. Waking others costs more, far more on a busy machine."""
+    return np.einsum("i,i", one, other)
+
+
 def _inverse_hessian_times(vector: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return vector / max(1.0, np.linalg.norm(vector))
+        return vector / max(1.0, dot(vector, vector) ** 0.5)
     shares = []
-    for moved, turned in reversed(history):
-        shares.append(moved @ vector / (moved @ turned))
+    for moved, turned, curvature in reversed(history):
+        shares.append(dot(moved, vector) / curvature)
         vector = vector - shares[-1] * turned
-    moved, turned = history[-1]
-    vector = vector * (moved @ turned / (turned @ turned))
-    for moved, turned in history:
-        vector = vector + (shares.pop() - turned @ vector / (moved @ turned)) * moved
+    _, turned, curvature = history[-1]
+    vector = vector * (curvature / dot(turned, turned))
+    for moved, turned, curvature in history:
+        vector = vector + (shares.pop() - dot(turned, vector) / curvature) * moved
     return vector
 
 
