@@ -2,7 +2,7 @@
 
 import pickle
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -34,18 +34,19 @@ def annotate(
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
-    def compute_slice(part: pa.Array) -> pa.StructArray:
-        found = compute(part)
-        arrays = [_as_arrow(found[field.name], field.type) for field in fields]
-        return pa.StructArray.from_arrays(arrays, fields=fields)
-
     @F.arrow_udf(added)
-    def compute_batch(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute_slice(batch[part]) for part in slices(batch, slice_size)])
+    def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch, slice_size):
+                found = compute(batch[part])
+                arrays = [_as_arrow(found[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # Workers outlive their tasks, and Arrow would keep what this one needed.
+        pa.default_memory_pool().release_unused()
 
     # Unpacked by a generator, the result is not computed again for a filter on it.
     result = f"result_{uuid.uuid4().hex}"
-    computed = rows.withColumn(result, compute_batch(values)).drop(*added.names)
+    computed = rows.withColumn(result, compute_batches(values)).drop(*added.names)
     return computed.select("*", F.inline(F.array(result))).drop(result)
 
 
