@@ -19,6 +19,9 @@ from chartlake.llm import ragged
 # Working arrays are some tens of times as large as the text that they describe.
 SLICE_SIZE = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 Compute = Callable[[pa.Array], Mapping[str, Any]]
 
 
@@ -31,6 +34,7 @@ def annotate(
     elements; a longer value comes alone. It returns a sequence for each new column. No other
     column leaves the JVM, and nothing is shuffled.
     """
+    limit_batch_bytes(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -50,6 +54,16 @@ def annotate(
     return computed.select("*", F.inline(F.array(result))).drop(result)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Make the session's Arrow batches smaller, unless it has a setting of its own for them.
+
+    Documents fill Spark's default of 64 MB, and a task holds several copies of a batch outside the
+    heap, where no memory manager accounts for them.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> list[slice]:
     """Runs of texts or lists with at most `size` bytes or elements, or else of one value."""
     is_list = pa.types.is_nested(values.type)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm import ragged
-from chartlake.llm.batches import per_worker, slices
+from chartlake.llm.batches import limit_batch_bytes, per_worker, slices
 from chartlake.llm.documents import ids_and_texts
 from chartlake.llm.tokens import DocumentEncoder
 from chartlake.llm.word_cache import SLICE_BYTES
@@ -56,6 +56,7 @@ def write_token_files(
     if (folder / MANIFEST).exists():
         raise FileExistsError(f"{folder.uri} holds a corpus already")
     folder.make_folder()
+    limit_batch_bytes(documents.sparkSession)
     order = [F.asc_nulls_last("doc_id"), F.col("tie_break")]
     write = partial(_write_shard, folder.real_uri(), per_worker(folder.spark, encoder))
     written = sorted(
