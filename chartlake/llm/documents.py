@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.operators.ranking import best_row
+
 
 def text_of(column: str = "text") -> Column:
     """The column as valid UTF-8, with null as the empty text."""
@@ -47,22 +49,20 @@ def labelled_sample(
 
     `labels` has `doc_id` and `label`; rows with a null are ignored, and repeats count once. They
     are taken in the order of a hash until there are `max_rows` or the texts reach `max_bytes`.
-    Only the chosen labels are broadcast, so the documents are scanned and not shuffled.
+    Of several documents with one id, the smallest text counts. Only the chosen labels are
+    broadcast, so the documents are scanned and not shuffled.
     """
     order = [F.xxhash64("doc_id"), "label"]
     known = labels.select(F.col("doc_id").cast("long"), "label").dropna().distinct()
     chosen = F.broadcast(known.orderBy(*order).limit(max_rows))
-    texts = ids_and_texts(documents).join(chosen, "doc_id").distinct()
-    so_far = Window.partitionBy(F.lit(0)).orderBy(*order, "text")
+    labelled = ids_and_texts(documents).join(chosen, "doc_id")
+    texts = best_row(labelled, ["doc_id", "label"], ["text"])
+    so_far = Window.partitionBy(F.lit(0)).orderBy(*order)
     return (
         texts.where(F.octet_length("text") <= max_bytes)
-        .withColumns(
-            {
-                "place": F.row_number().over(so_far),
-                "bytes": F.sum(F.octet_length("text")).over(so_far),
-            }
-        )
-        .where((F.col("place") <= max_rows) & (F.col("bytes") <= max_bytes))
+        .withColumn("place", F.row_number().over(so_far))
+        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
+        .where(F.col("bytes") <= max_bytes)
         .select("place", "text", "label")
         .toArrow()
         .sort_by("place")

@@ -97,6 +97,12 @@ def test_the_training_sample_is_bounded_and_repeatable(spark):
     assert labelled_sample(documents(spark, rows * 2, 5), labels, 30, max_bytes=105) == sample[:10]
 
 
+def test_an_id_that_many_texts_share_gives_one_example(spark):
+    table = documents(spark, [(1, f"text {n}") for n in range(500)])
+    sample = labelled_sample(table, table.selectExpr("doc_id", "1 AS label"), 30, 1000)
+    assert sample["text"].to_pylist() == ["text 0"]
+
+
 def test_no_rows(spark):
     table = documents(spark, [])
     assert judge_quality(table, train_quality_model(table, labels_table(spark, []))).isEmpty()
