@@ -55,6 +55,9 @@ def seed_regions(sets: DataFrame, similarity: Similarity, scratch: Location) ->
     `sets` has `set_id`, `size` and `shingles`; the result adds `region`, the id of a pivot. Of the
     sets that have a shingle among their rarest, the most central one is the pivot for them all.
     Near copies thus gather around few pivots, while a common line or passage gathers nobody.
+
+    If a shingle is the rarest that two sets have in common, its rank bounds their intersection. A
+    set stays out where that is too little even for the smallest holder (Xiao et al., 2008).
     """
     anchors = materialize(_anchors(sets, similarity, scratch), scratch)
     pivots = (
@@ -62,17 +65,25 @@ def seed_regions(sets: DataFrame, similarity: Similarity, scratch: Location) ->
         .agg(
             F.max(F.struct("centrality", "set_id"))["set_id"].alias("region"),
             F.count("*").alias("holders"),
+            F.min("size").alias("smallest"),
         )
         .where("holders > 1")
     )
-    regions = lookup(anchors, pivots, ["shingle"], "inner").select("region", "set_id").distinct()
-    return regions.join(sets.select("set_id", "size", "shingles"), "set_id")
+    least_union = F.col("size") + F.col("smallest") - F.col("rank")
+    return (
+        lookup(anchors, pivots, ["shingle"], "inner")
+        .where(similarity.reached(F.col("rank"), least_union))
+        .select("region", "set_id")
+        .distinct()
+        .join(sets.select("set_id", "size", "shingles"), "set_id")
+    )
 
 
 def _anchors(sets: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
-    """The shared shingles of each set from which on the commoner ones alone make no link.
+    """Each set's rarest shared shingles: those without which the commoner ones make no link.
 
-    `centrality` is the share of a set's shingles that other sets have too.
+    `rank` counts from a set's commonest shingle. `centrality` is the share of its shingles that
+    other sets have too.
     """
 
     def unpack(binaries: pa.Array) -> dict:
@@ -94,5 +105,5 @@ def _anchors(sets: DataFrame, similarity: Similarity, scratch: Location) -> Data
             }
         )
         .where(similarity.reached(F.col("rank"), F.col("size")))
-        .select("set_id", "shingle", "centrality")
+        .select("set_id", "size", "shingle", "rank", "centrality")
     )
