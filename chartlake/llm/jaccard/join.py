@@ -10,6 +10,7 @@ rows are one class; a null id counts as greater than all others; columns other t
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -92,34 +93,44 @@ class _Joined(NamedTuple):
 
 @contextmanager
 def _joined(documents: DataFrame, join: RegionJoin, limits: TaskLimits) -> Iterator[_Joined]:
-    similarity = join.similarity
-
-    def describe(batch: pa.Array) -> dict:
-        sets = [shingles.tobytes() for shingles in shingle_sets(batch, similarity.words)]
-        sizes = [len(shingles) // 8 for shingles in sets]
-        digests = list(map(xxhash.xxh3_128_hexdigest, sets))
-        return {"shingles": sets, "size": sizes, "n_shingles": sizes, "digest": digests}
-
     with temporary_folder(documents.sparkSession, "jaccard") as scratch:
         texts = ids_and_texts(documents).withColumn("text_hash", F.xxhash64("text"))
-        keyed = texts.withColumn("row_key", row_key())
-        # Empty sets are not even linked with each other, so each is a class by itself.
-        digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.col("row_key"))
-        rows = annotate(keyed, F.col("text"), describe, "n_shingles long, digest string")
-        rows = materialize(rows.withColumn("digest", digest).drop("text"), scratch)
-
-        wanted = _linkable(rows, private_shingles(texts, similarity), similarity)
+        rows = materialize(_fingerprints(texts, join.similarity), scratch)
+        wanted = _linkable(rows, private_shingles(texts, join.similarity), join.similarity)
         chosen = keep_rows(texts, materialize(wanted, scratch))
-        described = "digest string, size long, shingles binary"
-        sets = annotate(chosen, F.col("text"), describe, described)
-        set_id = F.monotonically_increasing_id().alias("set_id")
-        sets = materialize(sets.select(set_id, "digest", "size", "shingles"), scratch)
-
-        members = materialize(seed_regions(sets, similarity, scratch), scratch)
+        sets = materialize(_numbered_sets(chosen, join.similarity), scratch)
+        members = materialize(seed_regions(sets, join.similarity, scratch), scratch)
         links = join_regions(members, join, limits, scratch)
         yield _Joined(rows, sets.select("set_id", "digest"), links, scratch)
 
 
+def _describe_sets(similarity: Similarity, texts: pa.Array) -> dict:
+    sets = shingle_sets(texts, similarity.words)
+    packed = [shingles.tobytes() for shingles in sets]
+    digests = list(map(xxhash.xxh3_128_hexdigest, packed))
+    return {"size": list(map(len, sets)), "shingles": packed, "digest": digests}
+
+
+def _fingerprints(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Empty sets are not even linked with each other, so each gets a `digest` of its own."""
+    describe = partial(_describe_sets, similarity)
+    digest = F.when(F.col("size") > 0, F.col("digest")).otherwise(row_key())
+    return annotate(texts, F.col("text"), describe, "size long, digest string").select(
+        "doc_id",
+        "text_hash",
+        row_key().alias("row_key"),
+        F.col("size").alias("n_shingles"),
+        digest.alias("digest"),
+    )
+
+
+def _numbered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    describe = partial(_describe_sets, similarity)
+    sets = annotate(texts, F.col("text"), describe, "size long, digest string, shingles binary")
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    return sets.select(set_id, "digest", "size", "shingles")
+
+
 def _linkable(rows: DataFrame, private: DataFrame, similarity: Similarity) -> DataFrame:
     """The `row_key` of one document for each set whose private shingles leave room for a link.
 

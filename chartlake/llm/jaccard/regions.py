@@ -1,6 +1,7 @@
 """Join regions of any size. Those too large for a task are divided on the cluster, level by level.
 
-A member of a region is a row of `region`, `set_id`, `size` and the binary `shingles`.
+A member of a region is a row of `region`, `set_id`, `size`, the binary `shingles`, and whether it
+is a `host`. Every link that the region has to find has a host at one end.
 """
 
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.nested import record
 from chartlake.llm import ragged
 from chartlake.llm.jaccard.shingles import Sets
 from chartlake.llm.jaccard.voronoi import RegionJoin, dividing_pays
@@ -20,7 +22,11 @@ from chartlake.scratch import materialize, materialize_measuring
 from chartlake.sources.storage import Location
 
 _LINKS = "source long, target long"
-_PLACED = "region long, set_id long, size long, shingles binary, cells array<int>, open boolean"
+_MEMBER = ("region", "set_id", "size", "shingles", "host")
+_PLACED = (
+    "region long, set_id long, size long, shingles binary, host boolean, "
+    "cells array<int>, open boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,7 @@ def join_regions(
         members = (
             lookup(placed, plans.where("pays"), ["region"], "semi")
             .withColumn("cell", F.explode("cells"))
-            .select(F.xxhash64("region", "cell").alias("region"), "set_id", "size", "shingles")
+            .select(F.xxhash64("region", "cell").alias("region"), *_MEMBER[1:])
         )
 
 
@@ -95,7 +101,7 @@ def _divide(members: DataFrame, join: RegionJoin) -> DataFrame:
         links, cells, settled = join.divide(sets, _in_order(pivots))
         offsets, numbers = ragged.offsets_of(cells.sum(axis=1)), cells.nonzero()[1].astype(np.int32)
         placed = (
-            chunk.select(["region", "set_id", "size", "shingles"])
+            chunk.select(_MEMBER)
             .append_column("cells", pa.ListArray.from_arrays(offsets, numbers))
             .append_column("open", pa.array(~settled))
             .filter(~np.isin(sets.ids, pivots["set_id"]))
@@ -111,13 +117,25 @@ def _divide(members: DataFrame, join: RegionJoin) -> DataFrame:
 
 
 def _plans(placed: DataFrame, limits: TaskLimits) -> DataFrame:
-    """For each region with open members: whether dividing `pays`, and its numbers of blocks."""
-    is_open = F.col("open")
-    totals = placed.groupBy("region").agg(
-        F.count("*").alias("sets"),
-        F.count_if(is_open).alias("open_sets"),
-        F.ceil(F.sum(F.when(is_open, limits.load))).alias("open_blocks"),
-        F.ceil(F.sum(F.when(~is_open, limits.load).otherwise(0))).alias("settled_blocks"),
+    """For each unfinished region: whether dividing `pays`, and else how to cut it into blocks.
+
+    Each missing link has an open member at one end, and also a host. Whichever are fewer are the
+    `active` members, which alone have to be compared with all.
+    """
+
+    def option(name: str) -> Column:
+        active = F.col(name)
+        return record(
+            active_sets=F.count_if(active),
+            active=F.lit(name),
+            active_blocks=F.ceil(F.sum(F.when(active, limits.load))),
+            other_blocks=F.ceil(F.sum(F.when(active, 0).otherwise(limits.load))),
+        )
+
+    totals = (
+        placed.groupBy("region")
+        .agg(F.count("*").alias("sets"), F.least(option("open"), option("host")).alias("fewer"))
+        .select("region", "sets", "fewer.*")
     )
     squares = (
         placed.select("region", F.explode("cells").alias("cell"))
@@ -126,31 +144,30 @@ def _plans(placed: DataFrame, limits: TaskLimits) -> DataFrame:
         .groupBy("region")
         .agg(F.sum(F.pow("count", 2)).alias("squares"))
     )
-    pays = dividing_pays(F.col("squares"), F.col("open_sets"), F.col("sets"))
+    pays = dividing_pays(F.col("squares"), F.col("active_sets"), F.col("sets"))
     return (
-        totals.where("open_sets > 0")
+        totals.where("active_sets > 0")
         .join(squares, "region")
-        .select("region", pays.alias("pays"), "open_blocks", "settled_blocks")
+        .select("region", pays.alias("pays"), "active", "active_blocks", "other_blocks")
     )
 
 
 def _compare_tiles(members: DataFrame, join: RegionJoin) -> DataFrame:
-    """Compare the open members of regions that no pivots can divide with all, block by block."""
+    """Compare the active members of regions that no pivots can divide with all, block by block."""
 
     def compare_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return _as_table(join.compare(Sets.of(left), Sets.of(right)))
 
-    lot, open_blocks, block = F.xxhash64("set_id"), F.col("open_blocks"), F.col("block")
+    is_active = F.when(F.col("active") == "host", F.col("host")).otherwise(F.col("open"))
+    lot, active_blocks, block = F.xxhash64("set_id"), F.col("active_blocks"), F.col("block")
+    other_block = active_blocks + F.pmod(lot, "other_blocks")
     in_blocks = members.withColumn(
-        "block",
-        F.when(F.col("open"), F.pmod(lot, open_blocks)).otherwise(
-            open_blocks + F.pmod(lot, "settled_blocks")
-        ),
+        "block", F.when(is_active, F.pmod(lot, active_blocks)).otherwise(other_block)
     )
-    later = F.explode(_up_to(block, open_blocks + F.col("settled_blocks")))
-    earlier = F.explode(_up_to(F.lit(0), F.least(block + 1, open_blocks)))
+    later = F.explode(_up_to(block, active_blocks + F.col("other_blocks")))
+    earlier = F.explode(_up_to(F.lit(0), F.least(block + 1, active_blocks)))
     columns = ["region", "set_id", "shingles"]
-    left = in_blocks.where("open").select(*columns, block.alias("row"), later.alias("column"))
+    left = in_blocks.where(is_active).select(*columns, block.alias("row"), later.alias("column"))
     right = in_blocks.select(*columns, earlier.alias("row"), block.alias("column"))
     tiles = _side_by_side(left, right, ["region", "row", "column"])
     return tiles.applyInArrow(compare_tile, _LINKS)

@@ -10,7 +10,7 @@ Joins in Data Cleaning", 2006).
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm import ragged
@@ -56,25 +56,31 @@ def seed_regions(sets: DataFrame, similarity: Similarity, scratch: Location) ->
     sets that have a shingle among their rarest, the most central one is the pivot for them all.
     Near copies thus gather around few pivots, while a common line or passage gathers nobody.
 
-    If a shingle is the rarest that two sets have in common, its rank bounds their intersection. A
-    set stays out where that is too little even for the smallest holder (Xiao et al., 2008).
+    If a shingle is the rarest that two sets have in common, its rank bounds their intersection
+    (Xiao et al., 2008). A set is a `host` of a region if that bound allows a link with one as large
+    as itself. The smaller set of every link is a host, and a set that is too large even for the
+    smallest host stays out.
     """
-    anchors = materialize(_anchors(sets, similarity, scratch), scratch)
+
+    def may_link_with(size: str) -> Column:
+        return similarity.reached(F.col("rank"), F.col("size") + F.col(size) - F.col("rank"))
+
+    anchors = _anchors(sets, similarity, scratch).withColumn("host", may_link_with("size"))
+    anchors = materialize(anchors, scratch)
     pivots = (
         anchors.groupBy("shingle")
         .agg(
             F.max(F.struct("centrality", "set_id"))["set_id"].alias("region"),
             F.count("*").alias("holders"),
-            F.min("size").alias("smallest"),
+            F.min(F.when(F.col("host"), F.col("size"))).alias("smallest_host"),
         )
         .where("holders > 1")
     )
-    least_union = F.col("size") + F.col("smallest") - F.col("rank")
     return (
         lookup(anchors, pivots, ["shingle"], "inner")
-        .where(similarity.reached(F.col("rank"), least_union))
-        .select("region", "set_id")
-        .distinct()
+        .where(may_link_with("smallest_host"))
+        .groupBy("region", "set_id")
+        .agg(F.bool_or("host").alias("host"))
         .join(sets.select("set_id", "size", "shingles"), "set_id")
     )
 

@@ -92,11 +92,11 @@ class RegionJoin:
         return links[:, links[0] != links[1]]
 
 
-def dividing_pays(squared_cell_sizes, open_sets, all_sets):
-    """Whether the cells hold clearly fewer pairs than comparing the unsettled sets with all would.
+def dividing_pays(squared_cell_sizes, active_sets, all_sets):
+    """Whether the cells hold clearly fewer pairs than comparing some active sets with all would.
 
     Where sets are about equally far from all pivots, every window holds them all and dividing would
     never end. This test makes each level shrink the regions by a fixed share. The arguments may be
     numbers or columns.
     """
-    return squared_cell_sizes <= _MAX_REMAINING_WORK * open_sets * all_sets
+    return squared_cell_sizes <= _MAX_REMAINING_WORK * active_sets * all_sets

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from chartlake.llm import plans, ragged
-from chartlake.llm.jaccard import voronoi
+from chartlake.llm.jaccard import regions, voronoi
 from chartlake.llm.jaccard.join import drop_near_copies, similar_groups, similar_pairs
 from chartlake.llm.jaccard.regions import TaskLimits, join_regions
 from chartlake.llm.jaccard.shingles import Sets, Similarity, overlaps, shingle_sets
@@ -116,8 +116,8 @@ def test_a_region_too_large_for_a_task_is_divided_on_the_cluster(shuffling_spark
     texts = [edited(prose(n % 3, 80), random.randrange(4), random) for n in range(240)]
     sets = shingle_sets(pa.array(texts), 5)
     members = shuffling_spark.createDataFrame(
-        [(0, n, len(hashes), hashes.tobytes()) for n, hashes in enumerate(sets)],
-        "region long, set_id long, size long, shingles binary",
+        [(0, n, len(hashes), hashes.tobytes(), True) for n, hashes in enumerate(sets)],
+        "region long, set_id long, size long, shingles binary, host boolean",
     )
     links = join_regions(members, RegionJoin(Similarity(), spanning), TaskLimits(sets=40), place)
     found, expected = as_pairs(links.collect()), all_links(texts)
@@ -125,6 +125,24 @@ def test_a_region_too_large_for_a_task_is_divided_on_the_cluster(shuffling_spark
     assert components(240, found) == components(240, expected)
 
 
+@pytest.mark.parametrize(("own_words", "groups"), [(1, 1), (15, 6001)])
+def test_a_template_on_most_rows_is_never_compared_pair_by_pair(
+    shuffling_spark, monkeypatch, own_words, groups
+):
+    """The texts are all linked, or all just too far apart. A shorter copy could be near any."""
+    template, tiled, compare = prose(5, 90), [], regions._compare_tiles
+
+    def counting(members, join):
+        tiled.append(members.count())
+        return compare(members, join)
+
+    monkeypatch.setattr(regions, "_compare_tiles", counting)
+    texts = [f"{template} {n} {prose(1000 + n, own_words - 1)}" for n in range(6000)]
+    table = documents(shuffling_spark, list(enumerate([*texts, template.split(maxsplit=9)[-1]])))
+    assert similar_groups(table).select("component_id").distinct().count() == groups
+    assert sum(tiled) == 0
+
+
 def test_the_threshold_is_inclusive_and_only_a_to_z_is_folded(spark):
     rows = [
         (1, "a b c d e f g h"),
@@ -142,7 +160,7 @@ def test_the_threshold_is_inclusive_and_only_a_to_z_is_folded(spark):
     assert [row.component_id for row in found] == [1, 1, 3, 4, 5, 6, 6, 8, 9]
 
 
-@pytest.mark.parametrize("limits", [TaskLimits(), TaskLimits(sets=25)])
+@pytest.mark.parametrize("limits", [TaskLimits(), TaskLimits(sets=25), TaskLimits(shingles=150)])
 def test_groups_equal_brute_force(shuffling_spark, limits):
     texts = families()
     found = similar_groups(documents(shuffling_spark, list(enumerate(texts))), limits=limits)
