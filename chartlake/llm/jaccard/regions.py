@@ -27,6 +27,8 @@ _PLACED = (
     "region long, set_id long, size long, shingles binary, host boolean, "
     "cells array<int>, open boolean"
 )
+# What meets only a few other sets goes to tasks in parts of this load, and so spreads evenly.
+_SMALL_LOAD = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -48,8 +50,7 @@ def join_regions(
     """The links within the regions, as `source` and `target` set ids, perhaps with repeats."""
     links = []
     while True:
-        loads = members.groupBy("region").agg(F.ceil(F.sum(limits.load)).alias("chunks"))
-        large, count = materialize_measuring(loads.where("chunks > 1"), F.count("*"), scratch)
+        large, count = materialize_measuring(_large_regions(members, limits), F.count("*"), scratch)
         if not count:
             return union_all([*links, _join_in_tasks(members, join)])
         links.append(_join_in_tasks(lookup(members, large, ["region"], "anti"), join))
@@ -67,6 +68,12 @@ def join_regions(
         )
 
 
+def _large_regions(members: DataFrame, limits: TaskLimits) -> DataFrame:
+    """The regions that exceed a task, with the number of `chunks` in which to measure them."""
+    loads = members.groupBy("region").agg(F.sum(limits.load).alias("load")).where("load > 1")
+    return loads.select("region", F.ceil(F.col("load") / _SMALL_LOAD).alias("chunks"))
+
+
 def _with_lot(members: DataFrame) -> DataFrame:
     """Pivots are the members with the lowest `lot`: any that names the region, then random ones."""
     is_seed = F.col("set_id") == F.col("region")
@@ -125,11 +132,15 @@ def _plans(placed: DataFrame, limits: TaskLimits) -> DataFrame:
 
     def option(name: str) -> Column:
         active = F.col(name)
+        active_load = F.sum(F.when(active, limits.load))
+        other_load = F.sum(F.when(active, 0).otherwise(limits.load))
+        # Tiles are about square, so copying few active members to many costs little.
+        block_load = F.greatest(F.least(active_load, F.lit(1)), F.lit(_SMALL_LOAD))
         return record(
             active_sets=F.count_if(active),
             active=F.lit(name),
-            active_blocks=F.ceil(F.sum(F.when(active, limits.load))),
-            other_blocks=F.ceil(F.sum(F.when(active, 0).otherwise(limits.load))),
+            active_blocks=F.ceil(active_load),
+            other_blocks=F.ceil(other_load / block_load),
         )
 
     totals = (
