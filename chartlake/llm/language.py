@@ -18,6 +18,7 @@ from chartlake.llm import ragged
 from chartlake.llm.batches import annotate
 from chartlake.llm.documents import labelled_sample, text_of
 from chartlake.llm.optimize import Adam
+from chartlake.operators.ranking import top_rows
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -108,17 +109,21 @@ def train_language_model(
     documents: DataFrame,
     max_rows: int = 4000,
     max_bytes: int = 16 << 20,
+    rows_per_language: int = 1000,
     filters_per_width: int = 16,
     steps: int = 500,
 ) -> LanguageModel:
     """Learn the column `lang` from `text`, on at most `max_rows` texts and `max_bytes` bytes.
 
-    Each step draws windows of random place and length, equally often from every language in the
-    sample. Rows without an id, a language or a letter teach nothing; if that leaves none, the model
-    knows no language. The same documents always give the same model.
+    No language gives more than `rows_per_language`, so a common one cannot crowd out a rare one.
+    Each step draws windows of random place and length, equally often from every language. Rows
+    without an id, a language or a letter teach nothing; if that leaves none, the model knows no
+    language. The same documents always give the same model.
     """
-    labelled = documents.where(F.col("lang").isNotNull())
-    labels = labelled.select("doc_id", F.col("lang").cast("string").alias("label"))
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+    labels = labelled.select("doc_id", F.col("lang").cast("string").alias("label")).distinct()
+    by_lot = [F.xxhash64("label", "doc_id"), "doc_id"]
+    labels = top_rows(labels, ["label"], by_lot, rows_per_language, "place")
     sample = labelled_sample(labelled, labels, max_rows, max_bytes)
     sample = sample.filter(pc.match_substring_regex(sample["text"], r"\pL")).sort_by("label")
     languages, first, count = np.unique(

@@ -60,6 +60,14 @@ def test_only_labelled_texts_with_letters_teach(spark, model, training_rows):
     assert all(map(np.array_equal, model.parameters, again.parameters))
 
 
+def test_a_common_language_does_not_crowd_out_a_rare_one(spark):
+    table = spark.range(20_000).selectExpr(
+        "id AS doc_id", "'word' AS text", "if(id = 7, 'rare', 'common') AS lang"
+    )
+    model = train_language_model(table, max_rows=20, rows_per_language=10, steps=1)
+    assert model.languages == ["common", "rare"]
+
+
 def test_the_whole_text_decides_and_nothing_else(spark, model):
     mixed = prose(200, 2000) + " " + SPELLINGS["bb"](prose(201, 6000))
     rows = [(1, mixed, "aa"), (2, prose(202, 8).upper(), "cc"), (3, SPELLINGS["cc"]("balo"), None)]
