@@ -98,9 +98,9 @@ def format_conversations(
     `turns_per_part`: part n then holds the turns numbered from n times that, in a row of its own.
     Otherwise there is only part 0. Joined in order, the parts are the whole text.
 
-    A null role or text is empty. Null turn numbers come last (in a null part, if there are parts),
-    equal ones are ordered by role and text, and repeated rows are all rendered. Rows with a null
-    `conv_id` are one conversation. No rows give no rows.
+    A null role or text is empty, and a very long one is never shortened. Null turn numbers come
+    last (in a null part, if there are parts), equal ones are ordered by role and text, and repeated
+    rows are all rendered. Rows with a null `conv_id` are one conversation. No rows give no rows.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     source = turns.select(

@@ -47,7 +47,8 @@ def find_copies(
     Texts are equal if they are identical without `WHITE_SPACE`, and `digest` is that of the rest.
     Of equal texts, the one with the most code points stays, and then the smallest id; null ids
     come last. Null, empty and blank texts are one group. Repeated rows count as copies, and exactly
-    one row of each group is `kept`. Other columns are ignored, and no rows give no rows.
+    one row of each group is `kept`. Very long texts are compared whole, other columns are ignored,
+    and no rows give no rows.
     """
     combined = materialize(_combined(documents, salts, digest))
     outcomes = combined.where("won_salt").select(*_SALT_GROUP, "keep_id", "group_size")

@@ -3,8 +3,9 @@
 Documents with equal sets are a class, which takes part in the join once. Shingles are compared by
 64-bit hashes, and whole sets by 128-bit hashes.
 
-For every function here: a null or blank text has an empty set and is linked with nothing; repeated
-rows are one class; a null id counts as greater than all others; columns other than `doc_id` and
+For every function here: a null or blank text has an empty set and is linked with nothing; a very
+long text counts with all its shingles; repeated rows are one class; a null id counts as greater
+than all others, and a hash of the text decides between equal ids; columns other than `doc_id` and
 `text` play no part; and no rows give no rows.
 """
 

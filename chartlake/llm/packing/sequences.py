@@ -32,9 +32,10 @@ def pack_documents(
     `ids`, `doc_tokens`, and its `offset` in the sequence `sequence_id`. Sequences and offsets count
     from 0 without gaps, and do not depend on how the input is partitioned.
 
-    A null or empty text is the end id alone. Rows with null or repeated ids are packed like any
-    others, other columns are ignored, and no rows give no rows. Only the histogram of lengths is
-    gathered, and the layout that is broadcast has a few rows per length.
+    A null or empty text is the end id alone, and a very long one just fills many sequences. Pieces
+    of equal length are placed in the order of a hash. Rows with null or repeated ids are packed
+    like any others, other columns are ignored, and no rows give no rows. Only the histogram of
+    lengths is gathered, and the layout that is broadcast has a few rows per length.
     """
     if window < 1 or depth < 1:
         raise ValueError("the window and the depth must be at least 1")

@@ -19,8 +19,8 @@ def encode_texts(documents: DataFrame, transducer: PieceTransducer) -> DataFrame
     `round_trips` says whether the ids decode to the very text. They do not if it holds the word
     mark U+2581, which comes back as a space, or if the model drops spaces or characters.
 
-    A null or empty text has no ids. Rows are encoded one by one, so repeated rows get equal ids
-    and an empty table stays empty.
+    A null or empty text has no ids, and a very long one is encoded whole. Rows are encoded one by
+    one, so repeated rows get equal ids and an empty table stays empty.
     """
     shared = per_worker(documents.sparkSession, transducer)
 

@@ -43,8 +43,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     then of their starts. All pattern matches are there, even where two kinds overlap; the model
     adds those of its spans that lie within no match.
 
-    A null or empty text has no spans. Rows are searched one by one, so repeated rows get equal
-    spans and an empty table stays empty.
+    A null or empty text has no spans, and a very long one is searched to its end. Rows are searched
+    one by one, so repeated rows get equal spans and an empty table stays empty.
     """
     return annotate(documents, text_of(), lambda texts: {"spans": _spans(texts, model)}, _SPANS)
 

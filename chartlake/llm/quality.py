@@ -64,8 +64,8 @@ def judge_quality(
     - `base_failed`: there are too few words, or too many of them are repeats.
     - `kept`: those rules pass, and the probability reaches its threshold.
 
-    A null or empty text measures 0 throughout and fails. Rows are judged one by one, so repeated
-    rows get equal verdicts and an empty table stays empty.
+    A null or empty text measures 0 throughout and fails, and a very long one is measured whole.
+    Rows are judged one by one, so repeated rows get equal verdicts and an empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> dict:

@@ -49,9 +49,9 @@ def write_token_files(
     executor. Unless their number is given, `shards` are as large as Spark's shuffle partitions.
     Only two counts per shard are gathered, for the prefix sums that give the bases.
 
-    A null or empty text is the end id alone. Null ids come last, equal ids are ordered by a hash of
-    the text, and repeated rows are all written. Other columns are ignored. No rows give a corpus
-    without shards.
+    A null or empty text is the end id alone, and a very long one stays whole in one shard. Null ids
+    come last, equal ids are ordered by a hash of the text, and repeated rows are all written. Other
+    columns are ignored. No rows give a corpus without shards.
     """
     if (folder / MANIFEST).exists():
         raise FileExistsError(f"{folder.uri} holds a corpus already")

@@ -73,8 +73,9 @@ def judge_urls(
     - `rule`: the longest rule that fits, or null. Of two as long, a block wins.
     - `verdict`: that rule's, or else `block` if the probability is over `block_above`.
 
-    A null URL, or one without `://`, has an empty host and path and is judged as such. Rows are
-    judged one by one without a shuffle, so neither repeats nor a very common host matter.
+    A null or empty URL, or one without `://`, has an empty host and path and is judged as such; a
+    very long one is read whole. Rows are judged one by one without a shuffle, so neither repeats
+    nor a very common host matter, and an empty table stays empty.
     """
 
     def score(addresses: pa.Array) -> dict:

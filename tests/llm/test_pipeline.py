@@ -51,6 +51,12 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, name, k
     assert result.count() == kept
 
 
+def test_the_last_stage_takes_odd_rows(spark, tokenizer_dir):
+    table = with_extra_columns(documents(spark, ODD_ROWS), "ids", "ids_crc32", "start")
+    pieces = corpus_pipeline.pack_sequences(spark, table, "").select("length").collect()
+    assert sum(length for (length,) in pieces) == sum(len(library_ids(t)) for _, t in ODD_ROWS)
+
+
 def test_masking_brings_the_length_up_to_date(spark):
     table = documents(spark, [(1, "to ann@mail.test")]).withColumn("n_chars", F.lit(16))
     [row] = corpus_pipeline.mask_personal_data(spark, table, "").collect()
