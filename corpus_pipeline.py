@@ -3,8 +3,8 @@
 Each stage takes the session, the documents that the stage before kept, and the data folder. All
 but the last return the columns that they were given, whatever those are.
 
-Null, empty and very short texts go in the first stage, and repeated rows in the second. Every stage
-also runs by itself on such rows, and on none; its operator says what it then does.
+Every stage also runs by itself. It reads texts whole however long they are, passes on nulls in
+other columns, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,23 +21,35 @@ from chartlake.scratch import materialize, temporary_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the quality rules, or the classifier trained on the folder's `labels`."""
+    """Drop what fails the quality rules, or the classifier trained on the folder's `labels`.
+
+    Null, empty and very short texts go. Repeated rows stay or go together.
+    """
     model = train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the texts that are equal but for white space, then the smallest id."""
+    """Keep the longest of the texts that are equal but for white space, then the smallest id.
+
+    Null, empty and blank texts are all equal. Of repeated rows one stays, and a null id comes last.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that 80 percent shared five-word shingles connect."""
+    """Keep the smallest id of each group that 80 percent shared five-word shingles connect.
+
+    Null, empty and blank texts are near nothing, and stay. Of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, keep every document, and bring `n_chars` up to date."""
+    """Replace personal data by its kind, keep every document, and bring `n_chars` up to date.
+
+    Null and empty texts stay as they are, and repeated rows are masked alike.
+    """
     masked = redact_personal_data(docs, train_span_model(docs))
     if "n_chars" not in docs.columns:
         return masked
@@ -45,7 +57,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its ids, their checksum and its place in a sequence."""
+    """A row per piece of a document, with its ids, their checksum and its place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows are each packed.
+    """
     encoder = byte_pair_encoder()
     return with_checksum(pack_documents(docs, encoder), encoder.dtype).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
