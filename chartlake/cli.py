@@ -42,8 +42,6 @@ _RAW_NAMES = [field.name for field in fields(RawNames)]
 
 Arguments = argparse.Namespace
 
-log = logging.getLogger(__name__)
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its intermediate data is removed when it ends."""
@@ -77,7 +75,6 @@ def import_table(arguments: Arguments) -> None:
 def land(arguments: Arguments) -> None:
     """Land fetched responses in the raw store."""
     store = _stores(arguments).raw
-    _warn_of_unmatched_files(arguments)
     bronze.land(_responses(arguments), store, arguments.run_date, arguments.late_files)
 
 
@@ -85,6 +82,7 @@ def lake(arguments: Arguments) -> None:
     """Load the lake from the raw store, or straight from responses."""
     stores = _stores(arguments)
     raw = _responses(arguments) or stores.raw
+    raw.report_unmatched(arguments.run_date)
     silver.load_lake(raw, stores.lake, arguments.run_date, arguments.clock, first_sightings=True)
 
 
@@ -106,7 +104,6 @@ def run(arguments: Arguments) -> None:
     """Do the whole weekly run: land, lake, warehouse and export."""
     retry = weekly.RetryPolicy(arguments.retries, arguments.pause)
     responses, stores = _responses(arguments), _stores(arguments)
-    _warn_of_unmatched_files(arguments)
     weekly.run_weekly(
         responses, stores, arguments.run_date, arguments.clock, retry, arguments.late_files
     )
@@ -202,14 +199,6 @@ def _responses(arguments: Arguments) -> RawFiles | None:
     return arguments.file_tables and raw_files(arguments.spark, arguments.file_tables)
 
 
-def _warn_of_unmatched_files(arguments: Arguments) -> None:
-    if arguments.json_folder:
-        unmatched = _responses(arguments).unmatched_files(arguments.run_date)
-        count, example = unmatched.selectExpr("count(*)", "min(name)").first()
-        if count:
-            log.warning("%d files match no name and are not landed, such as %s", count, example)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default the configured one")

@@ -29,7 +29,8 @@ def land(
 ) -> None:
     """Land the region list, the category files and the batches of the run dates.
 
-    Broken responses are landed like any other, and landing the same again changes nothing.
+    Broken responses are landed like any other, and landing the same again changes nothing. Files
+    whose names match no kind are reported in the log.
     """
     _land(responses, store, check_run_dates(run_dates), late_files)
 
@@ -47,6 +48,7 @@ def _land(
         lambda: land_region_list(responses, store),
         lambda: land_categories(responses, store),
         lambda: land_batches(responses, store, run_dates, late_files),
+        lambda: responses.report_unmatched(run_dates),
     )
 
 

@@ -27,6 +27,7 @@ def expire_comments(stores: Stores, cut_off: str) -> list[str]:
 
     Earlier versions of the tables become unreadable. Returns the folders that still hold their
     files, which must be expired to finish the job. Exported files go with the next export.
+    Tables that streams keep for themselves are not touched.
     """
     check_run_date(cut_off)
     warehouse, batches = stores.warehouse, stores.raw.batches

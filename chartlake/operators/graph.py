@@ -6,6 +6,7 @@ steps only.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,9 +117,12 @@ def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
         F.count("*").alias("core_links"), F.count("*").alias("all_links")
     )
     hubs = HotKeys.find(both_ways, key)
-    with temporary_folder(links.sparkSession, "core") as scratch:
+    with ExitStack() as last_pass:
         while True:
-            members, any_weak = materialize_measuring(members, F.bool_or(is_weak), scratch)
+            # The tables of the pass before are removed once this one's counts are stored.
+            with last_pass.pop_all():
+                scratch = last_pass.enter_context(temporary_folder(links.sparkSession, "core"))
+                members, any_weak = materialize_measuring(members, F.bool_or(is_weak), scratch)
             if not any_weak:
                 return materialize(members)
             leaving = materialize(members.where(is_weak).select(*key), scratch)

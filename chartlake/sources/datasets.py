@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         stores = Stores.under(folder)
         if name in _KINDS:
             return stores.raw.files(_KINDS[name])
-        return _live_table(stores, name).read()
+        return TABLES[name].conform(_live_table(stores, name).read())
     return spark.read.schema(TABLES[name].schema).parquet((folder / f"{name}.parquet").pattern)
 
 
@@ -62,7 +62,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         stores = Stores.under(folder)
         if name in _KINDS:
             return stores.raw.stream(_KINDS[name])
-        return _live_table(stores, name).stream()
+        return _live_table(stores, name).stream(TABLES[name].columns)
     reader = spark.readStream.schema(TABLES[name].schema)
     # As a glob, the name may be that of a single file as well as of a folder.
     pattern = f"{folder.pattern}/{{{name}.parquet}}"

@@ -37,6 +37,9 @@ class RawFiles(ABC):
         """The run dates that have a video or comment file, oldest first."""
         return dates_of(self.batch_files(), run_date_folder(F.col("path")))
 
+    def report_unmatched(self, run_dates: Collection[str] | None = None) -> None:
+        """Log a warning if the source holds files that are of none of the four kinds."""
+
     def required_files(self, kind: str) -> DataFrame:
         """The files of a kind that a load cannot do without."""
         files = self.files(kind)

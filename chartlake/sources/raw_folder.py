@@ -1,5 +1,6 @@
 """Raw files as a tree of real JSON files, under whatever names the fetcher gives them."""
 
+import logging
 import posixpath
 import re
 import uuid
@@ -22,6 +23,8 @@ from chartlake.sources.raw import FILES_WITH_KIND, RawFiles, of_kind
 from chartlake.sources.storage import Location
 from chartlake.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 # Left alone, Spark starts a task for every 32 files, however small they are.
 _BYTES_PER_TASK = 16 << 20
 
@@ -123,6 +126,13 @@ class RawFolder(RawFiles):
         listing = self._list([*others, *(f"{batches}/{date}" for date in run_dates)])
         return listing.where(self.names.kind_of(F.col("name")).isNull()).select("name", "size")
 
+    def report_unmatched(self, run_dates: Collection[str] | None = None) -> None:
+        if not self.location.exists():
+            return
+        count, example = self.unmatched_files(run_dates).selectExpr("count(*)", "min(name)").first()
+        if count:
+            log.warning("%d files match no name and are not read, such as %s", count, example)
+
     def store(self, files: DataFrame) -> None:
         """Have the executors write each row's `body` as a UTF-8 file at its `path`."""
         self.location.make_folder()
