@@ -34,7 +34,8 @@ def top_videos(videos: DataFrame, count: int = 10) -> DataFrame:
 
 def positions(video_files: DataFrame) -> DataFrame:
     """Each video's rank, which only the order of the raw pages tells, and its latest move."""
-    pages = video_files.withColumn("page", file_number(F.col("path")))
+    # A page without a number comes first.
+    pages = video_files.withColumn("page", F.coalesce(file_number(F.col("path")), F.lit(0)))
     place = F.shiftleft("page", _POSITION_BITS) + F.col("position")
     entries = materialize(
         read_batch_items(pages, "videos", ["id"])
