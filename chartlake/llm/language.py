@@ -18,7 +18,8 @@ from chartlake.llm import ragged
 from chartlake.llm.batches import annotate
 from chartlake.llm.documents import labelled_sample, text_of
 from chartlake.llm.optimize import Adam
-from chartlake.operators.ranking import top_rows
+from chartlake.operators.joins import lookup
+from chartlake.scratch import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -115,16 +116,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the column `lang` from `text`, on at most `max_rows` texts and `max_bytes` bytes.
 
-    No language gives more than `rows_per_language`, so a common one cannot crowd out a rare one.
+    Each language is first thinned to about `rows_per_language`, so that none is crowded out.
     Each step draws windows of random place and length, equally often from every language. Rows
     without an id, a language or a letter teach nothing; if that leaves none, the model knows no
     language. The same documents always give the same model.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    labels = labelled.select("doc_id", F.col("lang").cast("string").alias("label")).distinct()
-    by_lot = [F.xxhash64("label", "doc_id"), "doc_id"]
-    labels = top_rows(labels, ["label"], by_lot, rows_per_language, "place")
-    sample = labelled_sample(labelled, labels, max_rows, max_bytes)
+    labels = labelled.select("doc_id", F.col("lang").cast("string").alias("label"))
+    sample = labelled_sample(labelled, _thinned(labels, rows_per_language), max_rows, max_bytes)
     sample = sample.filter(pc.match_substring_regex(sample["text"], r"\pL")).sort_by("label")
     languages, first, count = np.unique(
         sample["label"].to_numpy(), return_index=True, return_counts=True
@@ -145,6 +144,13 @@ def train_language_model(
     return model
 
 
+def _thinned(labels: DataFrame, rows_per_label: int) -> DataFrame:
+    """Each row draws its own lot, so the rows of a common label never meet in one task."""
+    counts = materialize(labels.groupBy("label").count())
+    lot = F.pmod(F.xxhash64("label", "doc_id"), "count")
+    return lookup(labels, counts, ["label"], "inner").where(lot < rows_per_label)
+
+
 def untrained_model(
     languages: list[str], filters_per_width: int, random: np.random.Generator
 ) -> LanguageModel:

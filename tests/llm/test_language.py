@@ -64,7 +64,7 @@ def test_a_common_language_does_not_crowd_out_a_rare_one(spark):
     table = spark.range(20_000).selectExpr(
         "id AS doc_id", "'word' AS text", "if(id = 7, 'rare', 'common') AS lang"
     )
-    model = train_language_model(table, max_rows=20, rows_per_language=10, steps=1)
+    model = train_language_model(table, max_rows=30, rows_per_language=10, steps=1)
     assert model.languages == ["common", "rare"]
 
 
