@@ -20,7 +20,7 @@ def join_parts(parts: Sequence[Location], target: Location) -> list[int]:
 
     On a mounted file system, each part is copied to its offset by a task of its own. One that can
     relink blocks, such as HDFS, moves no data at all. Any other store lets only one writer make an
-    object, so there one task streams the finished bytes into it.
+    object, so there one task streams the finished bytes into it, on S3 as a multipart upload.
     """
     spark, offsets = target.spark, [0, *accumulate(part.size() for part in parts)]
     if target.mounted_path:

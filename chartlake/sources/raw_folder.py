@@ -9,7 +9,7 @@ from dataclasses import astuple, dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -168,25 +168,40 @@ class RawFolder(RawFiles):
         )
 
     def _list(self, roots: list[str]) -> DataFrame:
-        """The visible files at or under `roots`, listed by a task each."""
-        action = partial(_list_files, self.location.real_uri())
-        return in_tasks(self.location.spark, list(zip(roots)), action, from_arrow_schema(_LISTING))
+        """The visible files at or under `roots`, whose folders are dealt out to many tasks."""
+        spark, tree = self.location.spark, self.location.real_uri()
+        schema = from_arrow_schema(_LISTING)
+        entries = in_tasks(spark, list(zip(roots)), partial(_list_root, tree), schema)
+        spread = entries.repartition(spark.sparkContext.defaultParallelism, "name")
+        return spread.mapInArrow(partial(_list_files, tree), schema)
 
 
-def _list_files(tree_uri: str, root: str) -> Iterator[pa.RecordBatch]:
+def _listing(tree: str, entries: list[FileInfo]) -> pa.RecordBatch:
+    """The entries that Spark would see. A folder has no size."""
+    visible = [entry for entry in entries if not entry.base_name.startswith(("_", "."))]
+    names = [posixpath.relpath(entry.path, tree) for entry in visible]
+    sizes = [entry.size if entry.is_file else None for entry in visible]
+    return pa.record_batch([names, sizes, [entry.mtime for entry in visible]], schema=_LISTING)
+
+
+def _list_root(tree_uri: str, root: str) -> Iterator[pa.RecordBatch]:
     file_system, tree = FileSystem.from_uri(tree_uri)
+    entry = file_system.get_file_info(f"{tree}/{root}")
+    entries = [entry] if entry.is_file else file_system.get_file_info(FileSelector(entry.path))
+    yield _listing(tree, entries)
 
-    def walk(entries: list) -> Iterator[pa.RecordBatch]:
-        visible = [entry for entry in entries if entry.base_name[0] not in "_."]
-        files = [entry for entry in visible if entry.is_file]
-        names = [posixpath.relpath(file.path, tree) for file in files]
-        sizes, times = [file.size for file in files], [file.mtime for file in files]
-        yield pa.record_batch([names, sizes, times], schema=_LISTING)
-        for entry in visible:
-            if entry.type == FileType.Directory:
-                yield from walk(file_system.get_file_info(FileSelector(entry.path)))
-
-    return walk([file_system.get_file_info(f"{tree}/{root}")])
+
+def _list_files(tree_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, tree = FileSystem.from_uri(tree_uri)
+
+    def walk(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield entries.filter(entries["size"].is_valid())
+        for folder in entries["name"].filter(entries["size"].is_null()).to_pylist():
+            inside = file_system.get_file_info(FileSelector(f"{tree}/{folder}"))
+            yield from walk(_listing(tree, inside))
+
+    for batch in batches:
+        yield from walk(batch.cast(_LISTING))
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
