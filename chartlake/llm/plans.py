@@ -63,7 +63,8 @@ def stored_token_ids(
     """Write all documents as token files, and report each one's place and checksum from them."""
     encoder, folder = byte_pair_encoder(tokenizer_dir), scratch_folder(spark, "tokens")
     write_token_files(read_corpus_table(spark, data_dir), encoder, folder)
-    return with_checksum(read_token_files(folder), encoder.dtype).drop("ids")
+    stored = read_token_files(folder, dtype="<u4")
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def sentence_pieces(

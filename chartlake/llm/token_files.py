@@ -37,7 +37,7 @@ MANIFEST = "manifest.json"
 OFFSET = np.dtype("<u8")
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
 
-_IDS_PER_BATCH = 1 << 21
+_IDS_PER_BATCH = 1 << 19
 
 
 def write_token_files(
@@ -74,12 +74,15 @@ def write_token_files(
     draft.move_to(folder / MANIFEST)
 
 
-def read_token_files(folder: Location) -> DataFrame:
-    """Each stored document's `doc_id`, `start` in the corpus, `n_tokens` and binary of `ids`."""
+def read_token_files(folder: Location, dtype: str | None = None) -> DataFrame:
+    """Each stored document's `doc_id`, `start` in the corpus, `n_tokens` and binary of `ids`.
+
+    The ids have the type that they are stored in, or are widened to the numpy `dtype`.
+    """
     manifest = json.loads((folder / MANIFEST).read_text())
     count = len(manifest["shards"])
     return folder.spark.range(count, numPartitions=max(count, 1)).mapInArrow(
-        partial(_read_shards, folder.real_uri(), manifest),
+        partial(_read_shards, folder.real_uri(), manifest, dtype or manifest["dtype"]),
         "doc_id long, start long, n_tokens long, ids binary",
     )
 
@@ -147,20 +150,20 @@ def _write_shard(
 
 
 def _read_shards(
-    folder_uri: str, manifest: dict, batches: Iterator[pa.RecordBatch]
+    folder_uri: str, manifest: dict, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
         entry = manifest["shards"][number]
         shard = Shard(folder_uri, entry["name"], manifest["dtype"])
         for part in ragged.bounded_slices(shard.offsets, _IDS_PER_BATCH):
             offsets, documents = shard.offsets[part.start : part.stop + 1], shard.documents[part]
-            ids = ragged.to_binary(shard.ids(offsets[0], offsets[-1]), offsets - offsets[0])
+            flat = shard.ids(offsets[0], offsets[-1]).astype(dtype, casting="safe", copy=False)
             doc_ids, is_null = documents["doc_id"].copy(), documents["is_null"].copy()
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(doc_ids, mask=is_null),
                     "start": entry["base"] + offsets[:-1],
                     "n_tokens": np.diff(offsets),
-                    "ids": ids.cast(pa.binary()),
+                    "ids": ragged.to_binary(flat, offsets - offsets[0]).cast(pa.binary()),
                 }
             )
