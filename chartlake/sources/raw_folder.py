@@ -4,7 +4,7 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartlake.arguments import is_run_date
 from chartlake.functions.paths import BATCH_FOLDER, CATEGORY_FOLDER, REGION_LIST
-from chartlake.operators.sizes import planned_bytes, spread_over_cores
+from chartlake.operators.sizes import spread_over_cores
+from chartlake.scratch import materialize_measuring
 from chartlake.sources.documents import BATCH_KINDS, check_kind
 from chartlake.sources.parts import in_tasks
 from chartlake.sources.raw import FILES_WITH_KIND, RawFiles, of_kind
@@ -25,8 +26,10 @@ from chartlake.tables import no_rows
 
 log = logging.getLogger(__name__)
 
-# Left alone, Spark starts a task for every 32 files, however small they are.
-_BYTES_PER_TASK = 16 << 20
+_BYTES_PER_TASK = 64 << 20
+_BYTES_PER_BATCH = 4 << 20
+# Opening a file is counted as reading this much, so that tiny files are spread over tasks too.
+_OPENING_BYTES = 4 << 10
 
 _LISTING = pa.schema(
     {"name": pa.string(), "size": pa.int64(), "landed_at": pa.timestamp("us", "UTC")}
@@ -97,9 +100,9 @@ class RawFolder(RawFiles):
     def files(self, kind: str, run_dates: Collection[str] | None = None) -> DataFrame:
         kind, names = check_kind(kind), self.names
         if kind == "regions":
-            return of_kind(self._scan([f"{names.lookup_folder}/{names.region_list}"], 2), kind)
+            return of_kind(self._scan([f"{names.lookup_folder}/{names.region_list}"]), kind)
         if kind == "categories":
-            return of_kind(self._scan([f"{names.lookup_folder}/{names.category_folder}"], 3), kind)
+            return of_kind(self._scan([f"{names.lookup_folder}/{names.category_folder}"]), kind)
         return of_kind(self.batch_files(run_dates), kind)
 
     def batch_files(self, run_dates: Collection[str] | None = None) -> DataFrame:
@@ -109,7 +112,7 @@ class RawFolder(RawFiles):
         for folder in folders:
             if not (self.location / folder).has_files():
                 raise FileNotFoundError(f"there is no file under {(self.location / folder).uri}")
-        return self._scan(folders, depth=4).where(F.col("kind").isin(*BATCH_KINDS))
+        return self._scan(folders).where(F.col("kind").isin(*BATCH_KINDS))
 
     def run_dates(self) -> list[str]:
         runs = self.location / self.names.batch_folder
@@ -140,31 +143,28 @@ class RawFolder(RawFiles):
         written = bodies.mapInArrow(partial(_write_files, self.location.real_uri()), "path string")
         written.write.format("noop").mode("append").save()
 
-    def _scan(self, roots: list[str], depth: int) -> DataFrame:
-        """Whole files under `roots`, whose names below the tree's root have `depth` parts.
+    def _scan(self, roots: list[str]) -> DataFrame:
+        """The whole files that lie at or under `roots` now and have a kind.
 
-        Files that a filter on `kind` rules out are never opened. Spark's readers pass over files of
-        length 0, so those come from a listing.
+        Tasks list the files into a table and read them from it, whereas Spark's own readers gather
+        an entry per file in the session's process. Files that a filter on `kind` rules out are
+        never opened.
         """
         spark = self.location.spark
         roots = [root for root in roots if (self.location / root).exists()]
         if not roots:
             return no_rows(spark, FILES_WITH_KIND)
-        # Folders are listed in parallel; a glob would be expanded file by file.
-        patterns = [(self.location / root).pattern for root in roots]
-        files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
-        tasks = max(spark.sparkContext.defaultParallelism, planned_bytes(files) // _BYTES_PER_TASK)
-        filled = files.select(
-            F.substring_index("_metadata.file_path", "/", -depth).alias("name"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("content").cast("string").alias("body"),
+        listed = self._list(roots).withColumn("kind", self.names.kind_of(F.col("name")))
+        listing, work = materialize_measuring(
+            listed.dropna(subset=["kind"]), F.sum(F.col("size") + _OPENING_BYTES)
         )
-        empty = self._list(roots).where("size = 0").select("name", "landed_at", F.lit(""))
-        return filled.coalesce(tasks).union(empty).select(
+        tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // _BYTES_PER_TASK)
+        read = F.arrow_udf(_file_reader(self.location.real_uri()), "binary")
+        return listing.repartition(tasks, "name").select(
             self.names.standard_path(F.col("name")).alias("path"),
-            "landed_at",
-            "body",
-            self.names.kind_of(F.col("name")).alias("kind"),
+            F.timestamp_millis(F.unix_millis("landed_at")).alias("landed_at"),
+            read("name").cast("string").alias("body"),
+            "kind",
         )
 
     def _list(self, roots: list[str]) -> DataFrame:
@@ -204,6 +204,25 @@ def _list_files(tree_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield from walk(batch.cast(_LISTING))
 
 
+def _file_reader(tree_uri: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """Gives the bytes of the named files, a few megabytes at a time however many are asked for."""
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, tree = FileSystem.from_uri(tree_uri)
+        for names in batches:
+            bodies, size = [], 0
+            for name in names.to_pylist():
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.array(bodies, pa.binary())
+                    bodies, size = [], 0
+                with file_system.open_input_file(f"{tree}/{name}") as file:
+                    bodies.append(file.read())
+                size += len(bodies[-1])
+            yield pa.array(bodies, pa.binary())
+
+    return read
+
+
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name first, so that a lost task leaves none half written."""
     file_system, root = FileSystem.from_uri(root_uri)

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import uuid
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
@@ -113,6 +114,21 @@ def executed_plan(rows):
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def bytes_returned(spark, action):
+    """The bytes that the tasks of `action` send back to the session's process."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).resultSize() for stage in stages)
+
+
 def values(rows, *columns):
     """The rows of a DataFrame, or of some of its columns, as a multiset of tuples."""
     return Counter(tuple(row) for row in rows.select(*columns or rows.columns).collect())

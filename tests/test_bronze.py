@@ -1,13 +1,16 @@
 """Raw files: their sources, landing them and auditing them. Damaged bodies are made up."""
 
+import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from chartlake.jobs import bronze
 from chartlake.jobs.flatten import video_rows
 from chartlake.quality.raw import audit_files
+from chartlake.sources import raw_folder
 from chartlake.sources.raw import RawStore
 from chartlake.sources.raw_folder import RawFolder, RawNames
 from chartlake.sources.snapshots import SnapshotTable
@@ -17,6 +20,7 @@ from tests.support import (
     WEEK_2,
     WEEK_3,
     bag,
+    bytes_returned,
     category_file,
     comment_file,
     frame,
@@ -167,6 +171,35 @@ def test_reading_one_kind_opens_no_file_of_the_other(spark, place):
     assert values(videos, "body") == bag("page")
 
 
+def test_a_scan_returns_nothing_per_file_to_the_session(spark, place):
+    def returned(pages):
+        folder = RawFolder(place / str(pages))
+        files = [video_file("x", region=f"R{n % 40}", number=n + 1) for n in range(40 * pages)]
+        folder.store(frame(spark, RAW_FILES, *files))
+
+        def scan():
+            assert folder.batch_files().where("body = 'x'").count() == len(files)
+
+        return bytes_returned(spark, scan)
+
+    assert returned(pages=100) < 1.2 * returned(pages=1)
+
+
+def test_a_scan_keeps_the_bytes_and_the_time_of_a_file(spark, place):
+    file, body = Path(place.uri, video_file("")["path"]), b"\xef\xbb\xbf\xff\x00\r\n"
+    file.parent.mkdir(parents=True)
+    file.write_bytes(body)
+    os.utime(file, ns=(0, 1_700_000_000_123_456_789))
+    found = RawFolder(place).files("videos").selectExpr("hex(body)", "unix_micros(landed_at)")
+    assert values(found) == bag((body.hex().upper(), 1_700_000_000_123_000))
+
+
+def test_large_files_are_read_a_few_at_a_time(tmp_path):
+    (tmp_path / "large.json").write_bytes(b" " * (raw_folder._BYTES_PER_BATCH // 2))
+    batches = raw_folder._file_reader(tmp_path.as_uri())([pa.array(["large.json"] * 5)])
+    assert [len(batch) for batch in batches] == [2, 2, 1]
+
+
 def test_a_path_that_leads_out_of_the_tree_is_refused(spark, place):
     with pytest.raises(PythonException, match="leads out"):
         RawFolder(place).store(frame(spark, RAW_FILES, raw_file("../outside.json", "")))
