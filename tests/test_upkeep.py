@@ -24,6 +24,7 @@ from tests.support import (
     WEEK_1,
     WEEK_2,
     bag,
+    bytes_returned,
     category_file,
     comment_file,
     comment_item,
@@ -97,6 +98,22 @@ def test_a_stopped_rebuild_from_other_names_is_finished_and_reports(spark, place
     assert values(stores.lake.read("comments"), "like_count") == bag(9)
 
 
+def test_a_rebuild_returns_nothing_per_file_to_the_session(spark, place):
+    def returned(count):
+        archive, stores = RawFolder(place / f"from {count}"), Stores.under(place / f"to {count}")
+        for name in WAREHOUSE_TABLES:
+            stores.warehouse.create(name)
+        pages = [video_file("{cut off", region=f"R{n % 40}", number=n + 1) for n in range(count)]
+        archive.store(frame(spark, RAW_FILES, region_list("US"), category_file("US", "1"), *pages))
+
+        def run():
+            assert rebuild(archive, stores.lake, stores.warehouse).count() == count
+
+        return bytes_returned(spark, run)
+
+    assert returned(4000) < 1.2 * returned(40)
+
+
 def test_a_backfill_takes_only_values_of_the_right_type(spark, stores, outage):
     items = [
         video_item("a", "1", description="fewer views"),
