@@ -2,17 +2,19 @@
 
 All links between authors and channels are factorized by alternating least squares for implicit
 feedback (Hu, Koren and Volinsky, 2008). Authors whose factors point the same way share a taste.
-Every channel is ranked once for each taste, and an author gets the first that are new to them. No
+Every channel is scored once for each taste, and an author gets the best that are new to them. No
 author is compared with all channels, so the work grows in proportion to the links.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.analytics.audience import attributed_comments
@@ -20,7 +22,6 @@ from chartlake.functions.numbers import floor_to
 from chartlake.operators.calendar import dates_of, on_dates
 from chartlake.operators.joins import lookup
 from chartlake.operators.keys import with_row_numbers
-from chartlake.operators.ranking import top_rows
 from chartlake.scratch import materialize
 from chartlake.tables import AUTHOR
 
@@ -50,9 +51,11 @@ def recommend(
     if not regulars.isEmpty():
         author_factors, channel_factors = _factorize(visits, authors, channels, seed)
         regulars, centres = _tastes(regulars.join(author_factors, "id"), tastes, seed)
-        offers = _offers(regulars, _rankings(channels.join(channel_factors, "id"), centres), count)
-        new = offers.join(visits, ["author", "channel"], "anti")
-        picks = top_rows(new, ["author"], ["place"], count, "pick_rank")
+        # So many first places leave `count` new channels, whichever the author knows.
+        regulars = regulars.select("author", "taste", (F.col("links") + count).alias("depth"))
+        depths = dict(regulars.groupBy("taste").max("depth").collect())
+        rankings = _rankings(channels.join(channel_factors, "id"), centres, depths)
+        picks = _picks(regulars, visits, rankings, count)
     return picks.selectExpr(f"author AS {AUTHOR}", "pick_rank", "channel AS channel_id")
 
 
@@ -84,32 +87,66 @@ def _tastes(authors: DataFrame, tastes: int, seed: int) -> tuple[DataFrame, np.n
     return materialize(sorted_in), np.array(model.clusterCenters())
 
 
-def _rankings(channels: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each channel's `place` for each `taste`, from 0. The larger audience wins a tie."""
+def _rankings(channels: DataFrame, centres: np.ndarray, depths: Mapping[int, int]) -> DataFrame:
+    """Each taste's best channels down to its depth, with their `place` from 0.
+
+    The larger audience wins a tie.
+    """
+    contenders = materialize(_contenders(channels, centres, depths))
+    order = ["taste", F.desc("appeal"), F.desc("links"), "channel"]
+    numbered = with_row_numbers(contenders, "number", order)
+    starts = numbered.groupBy("taste").agg(F.min("number").alias("start"))
+    depth = F.lit([depths.get(taste, 0) for taste in range(len(centres))])[F.col("taste")]
+    placed = numbered.join(F.broadcast(starts), "taste").selectExpr(
+        "taste", "channel", "number - start AS place"
+    )
+    return materialize(placed.where(F.col("place") < depth))
+
+
+def _contenders(channels: DataFrame, centres: np.ndarray, depths: Mapping[int, int]) -> DataFrame:
+    """The channels' `appeal` to each `taste`, less those that their own batch puts below its depth.
+
+    A channel can only sink further among all the others, so none of the first places is lost.
+    """
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<struct<taste: int, appeal: double>>")
     def appeals(factors: pa.Array) -> pa.Array:
-        return pa.array(list(factors.flatten().to_numpy().reshape(-1, _FACTORS) @ centres.T))
+        scores = factors.flatten().to_numpy().reshape(-1, _FACTORS) @ centres.T
+        needed = np.full(len(centres), np.inf)
+        for taste, depth in depths.items():
+            beaten = max(len(scores) - depth, 0)
+            needed[taste] = np.partition(scores[:, taste], beaten)[beaten]
+        rows, tastes = np.nonzero(scores >= needed)
+        fields = [tastes.astype(np.int32), scores[rows, tastes]]
+        kept = pa.StructArray.from_arrays(fields, ["taste", "appeal"])
+        return pa.ListArray.from_arrays(np.searchsorted(rows, range(len(scores) + 1)), kept)
 
-    by_taste = F.posexplode(appeals("features")).alias("taste", "appeal")
-    scored = materialize(channels.select("channel", "links", by_taste))
-    order = ["taste", F.desc("appeal"), F.desc("links"), "channel"]
-    place = (F.col("number") % (scored.count() // len(centres))).alias("place")
-    return with_row_numbers(scored, "number", order).select("taste", "channel", place)
+    return channels.select("channel", "links", F.inline(appeals("features")))
 
 
-def _offers(authors: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """So many first places of an author's taste that `count` are left, whichever they know.
+def _picks(authors: DataFrame, visits: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """The first `count` channels of an author's taste that they have not visited, by `pick_rank`.
 
-    Authors ask for places by the page, so that most of them cross the shuffle as a single row.
+    The free places are worked out before any channel is fetched. Authors then ask for them by the
+    page, so that most of them cross the shuffle as a single row, and the picks cross none.
     """
-    last_place = F.col("links") + count - 1
-    pages = F.explode(F.sequence(F.lit(0), last_place, F.lit(_PLACES_PER_PAGE)))
-    offers = lookup(
-        authors.withColumn("page", pages),
-        rankings.withColumn("page", floor_to(F.col("place"), _PLACES_PER_PAGE)),
+    tasted = materialize(lookup(visits, authors, ["author"], "inner"))
+    visited = lookup(tasted, rankings, ["taste", "channel"], "inner").where("place < depth")
+    known = visited.groupBy("author").agg(F.collect_list("place").alias("known"))
+    places = F.sequence(F.lit(0), F.col("depth") - 1)
+    free = F.slice(F.array_except(places, F.coalesce("known", F.array())), 1, count)
+    wanted = authors.join(known, "author", "left").select("author", "taste", free.alias("free"))
+    pages = F.array_distinct(F.transform("free", _page))
+    picks = lookup(
+        materialize(wanted).withColumn("page", F.explode(pages)),
+        rankings.withColumn("page", _page(F.col("place"))),
         ["taste", "page"],
         "inner",
-        where=F.col("place") <= last_place,
+        where=F.array_contains("free", F.col("place")),
     )
-    return offers.select("author", "channel", "place")
+    pick_rank = F.array_position("free", F.col("place")).cast("int")
+    return picks.select("author", "channel", pick_rank.alias("pick_rank"))
+
+
+def _page(place: Column) -> Column:
+    return floor_to(place, _PLACES_PER_PAGE)

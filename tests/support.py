@@ -116,6 +116,16 @@ def executed_plan(rows):
 
 def bytes_returned(spark, action):
     """The bytes that the tasks of `action` send back to the session's process."""
+    return sum(stage.resultSize() for stage in _stages_of(spark, action))
+
+
+def rows_moved(spark, action):
+    """The rows that the tasks of `action` shuffle or write."""
+    stages = _stages_of(spark, action)
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
+def _stages_of(spark, action):
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -126,7 +136,7 @@ def bytes_returned(spark, action):
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).resultSize() for stage in stages)
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def values(rows, *columns):

@@ -13,7 +13,7 @@ from chartlake.operators.calendar import dates_of
 from chartlake.plans import learning
 from chartlake.sources.datasets import read_table
 from chartlake.tables import AUTHOR, COMMENTS, DATE, LAKE_VIDEOS, TEXT
-from tests.support import WEEK_2, bag, frame, rows_of, sql_rows, values
+from tests.support import WEEK_2, bag, frame, rows_moved, rows_of, sql_rows, values
 
 EXAMPLES_SQL = f"""
 WITH sightings AS (
@@ -204,6 +204,45 @@ def test_an_audience_spread_evenly_over_many_channels_still_guides(spark):
     assert np.mean([pick.channel_id.startswith("niche") for pick in picks]) > 0.99
 
 
+def test_recommending_moves_no_row_for_every_pair_of_taste_and_channel(spark):
+    chance, tastes, channels = random.Random(5), 256, 6000
+    visits = [(f"fan {n % 4000}", f"channel {chance.randrange(channels)}") for n in range(12_000)]
+    comments = frame(spark, COMMENTS, *rows_of(f"{AUTHOR} content_channel_id", *visits))
+    moved = rows_moved(spark, lambda: recommendations.recommend(comments, tastes=tastes).collect())
+    assert moved < tastes * channels / 2
+
+
+def test_picks_from_cut_rankings_equal_those_from_whole_ones(shuffling_spark):
+    spark, chance, count = shuffling_spark, np.random.default_rng(6), 10
+    # Whole numbers and repeated factors, so that appeals tie exactly, also at the cuts.
+    centres = chance.integers(-2, 3, (5, recommendations._FACTORS)).astype(float)
+    factors = chance.integers(-2, 3, (40, recommendations._FACTORS)).astype(float)
+    channels = [(f"c{n}", n % 3, factors[n % 40].tolist()) for n in range(400)]
+    authors, visits, expected = [], [], []
+    for number, links in enumerate([2, 3, 7, 30, 395, 2, 5, 6, 3, 400]):
+        author, taste = f"a{number}", [0, 1, 1, 3, 4][number % 5]
+        keys = [(-centres[taste] @ vector, -audience, name) for name, audience, vector in channels]
+        ranking = [name for *_, name in sorted(keys)]
+        known = chance.choice(ranking[: links + 5] if number else ranking[-5:], links, False)
+        new = [name for name in ranking if name not in known][:count]
+        authors.append((author, taste, links + count))
+        visits += [(author, name) for name in known.tolist()]
+        expected += [(author, name, rank) for rank, name in enumerate(new, 1)]
+
+    rankings = recommendations._rankings(
+        spark.createDataFrame(channels, "channel string, links long, features array<float>"),
+        centres,
+        {0: 12, 1: 17, 3: 40, 4: 410},
+    )
+    picks = recommendations._picks(
+        spark.createDataFrame(authors, "author string, taste int, depth long"),
+        spark.createDataFrame(visits, "author string, channel string"),
+        rankings,
+        count,
+    )
+    assert values(picks) == bag(*expected)
+
+
 def test_themes_of_short_words_are_found_among_very_many_words(spark):
     # The comments are made up for this test: short words of a theme, among others at random.
     themes, chance = [["ski", "ice", "cup"], ["rap", "dj", "pop"]], random.Random(4)
