@@ -136,7 +136,9 @@ def _stages_of(spark, action):
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
+    # A long session forgets its skipped stages first, and those ran no task.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return [core.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def values(rows, *columns):
