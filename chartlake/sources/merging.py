@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.calendar import dates_of
+from chartlake.operators.joins import keys_to_match
 from chartlake.operators.merge import replace_rows
 from chartlake.scratch import materialize_measuring, temporary_folder
 from chartlake.sources.snapshots import Snapshot, SnapshotTable
@@ -42,7 +43,7 @@ def merge_staged(
     partition, affected = current.table.partition_by[0], set(partitions)
     if affected and partition not in keys:
         elsewhere = current.read(set(current.partitions) - affected)
-        leaving = elsewhere.join(incoming.select(*keys), list(keys), "semi")
+        leaving = elsewhere.join(keys_to_match(incoming, keys), list(keys), "semi")
         affected.update(dates_of(leaving, partition))
     if affected:
         merged = combine(current.read(affected), incoming, keys)

@@ -53,6 +53,14 @@ def shuffling_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def frugal_spark(spark):
+    """A session whose broadcast limit some thousands of rows exceed."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "512k")
+    return session
+
+
 @pytest.fixture
 def place(spark, tmp_path):
     """An empty folder whose name has characters that are special in URIs and globs."""

@@ -1,5 +1,6 @@
 """Builders of small inputs, and comparisons of results. All content is made up for the tests."""
 
+import hashlib
 import io
 import json
 import math
@@ -33,6 +34,11 @@ def comment_item(comment_id, likes=None, video_id="v1", **snippet):
     return {"snippet": {"topLevelComment": comment, "videoId": video_id}}
 
 
+def long_ids(count):
+    """Distinct ids of 64 characters which, like real ones, hardly compress."""
+    return [hashlib.sha256(str(number).encode()).hexdigest() for number in range(count)]
+
+
 def raw_file(path, content, minute=0):
     """A file whose content is a list of items, or else the body itself."""
     body = content if isinstance(content, str) else json.dumps({"items": content}, indent=1)

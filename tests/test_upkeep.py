@@ -17,7 +17,7 @@ from chartlake.sources import snapshots
 from chartlake.sources.documents import Field
 from chartlake.sources.raw_folder import RawFolder, RawNames
 from chartlake.sources.snapshots import MissingTableError, Snapshot
-from chartlake.sources.storage import OwnFolders
+from chartlake.sources.storage import Location, OwnFolders
 from chartlake.sources.stores import Stores
 from chartlake.tables import COMMENTS, DATE, LAKE_VIDEOS, RAW_FILES, WAREHOUSE_TABLES
 from tests.support import (
@@ -29,6 +29,7 @@ from tests.support import (
     comment_file,
     comment_item,
     frame,
+    long_ids,
     raw_file,
     region_list,
     responses,
@@ -114,6 +115,23 @@ def test_a_rebuild_returns_nothing_per_file_to_the_session(spark, place):
     assert returned(4000) < 1.2 * returned(40)
 
 
+def test_a_rebuild_returns_nothing_per_comment_to_the_session(frugal_spark, tmp_path):
+    def returned(count):
+        place, ids = Location(frugal_spark, str(tmp_path)) / str(count), long_ids(count)
+        archive, stores = RawFolder(place / "archive"), Stores.under(place / "rebuilt")
+        for name in WAREHOUSE_TABLES:
+            stores.warehouse.create(name)
+        first = comment_file([comment_item(comment, 1) for comment in ids])
+        again = comment_file([comment_item(ids[0], 9), comment_item("new", 2)], WEEK_2)
+        others = [region_list("US"), category_file("US", "1"), video_file([video_item("v1")])]
+        archive.store(frame(frugal_spark, RAW_FILES, first, again, *others))
+        size = bytes_returned(frugal_spark, lambda: rebuild(archive, stores.lake, stores.warehouse))
+        assert values(stores.warehouse.read("comments"), "like_count") == bag(*[1] * count, 2)
+        return size
+
+    assert returned(30_000) < 1.2 * returned(30)
+
+
 def test_a_backfill_takes_only_values_of_the_right_type(spark, stores, outage):
     items = [
         video_item("a", "1", description="fewer views"),
